@@ -36,9 +36,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def literal_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """A few rows of metadata as a frame with the given DDL columns. No Python worker is involved."""
-    schema = to_arrow_schema(StructType.fromDDL(columns))
+    schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
