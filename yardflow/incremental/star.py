@@ -11,7 +11,7 @@ from yardflow.operators.integrity import primary_key_violations, require_no_viol
 from yardflow.plans.star_mart import FACT, LOCATIONS, MONTHS, check_star_keys
 from yardflow.schemas import DEFAULT_CODES, BusinessCodes
 from yardflow.sources.extracts import Extracts
-from yardflow.sources.scratch import materialize
+from yardflow.sources.scratch import materialize, scratch_scope
 from yardflow.sources.store import TableStore
 
 
@@ -41,6 +41,7 @@ class FactMerger:
         self._events = events._replace(rows=materialize(events.rows.drop("item_no")))
         self._warehouse = warehouse
 
+    @scratch_scope()
     def merge(self, history: DataFrame, delivery_id: str, sequence: int = 0) -> bool:
         """Add a delivery, unless it has been added already, and say whether it was.
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from yardflow.functions.clock import month_number, month_number_of
-from yardflow.marts.wide import wide_fact, wide_moves
-from yardflow.operators.relational import union_all
+from yardflow.marts.wide import FACT_KEYS, FACT_MEASURES, wide_fact, wide_moves
+from yardflow.operators.relational import join_null_safe, union_all
 from yardflow.schemas import DEFAULT_CODES, BusinessCodes
 from yardflow.sources.extracts import Extracts
 from yardflow.sources.store import TableStore, touched_parts
@@ -40,3 +41,11 @@ def refresh_wide_fact(
         with warehouse.update() as update:
             update.replace_parts(FACT_BY_MONTH, fact, month_number("year", "month"), months)
     return months
+
+
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of a refreshed fact, each marked as 'new', 'updated' or 'same' against an earlier state."""
+    measures = F.struct(*FACT_MEASURES)
+    change = F.when(F.col("earlier").isNull(), "new").when(F.col("earlier") == measures, "same").otherwise("updated")
+    earlier = before.select(*FACT_KEYS, measures.alias("earlier"))
+    return join_null_safe(after, earlier, FACT_KEYS, "left").select(*after.columns, change.alias("change"))

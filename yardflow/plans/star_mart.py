@@ -12,7 +12,7 @@ from yardflow.operators.integrity import foreign_key_violations, primary_key_vio
 from yardflow.operators.skew import repeat_rows
 from yardflow.schemas import DEFAULT_CODES, BusinessCodes
 from yardflow.sources.extracts import Extracts, staged_extracts
-from yardflow.sources.scratch import materialize
+from yardflow.sources.scratch import materialize, scratch_scope
 from yardflow.sources.store import Snapshot, TableStore
 from yardflow.staging.dictionary import WAREHOUSE, workbook_store
 from yardflow.staging.workbook_load import ingest_by_dictionary
@@ -35,6 +35,7 @@ def check_star_keys(fact: DataFrame, locations: DataFrame, months: DataFrame) ->
     require_no_violations(checks)
 
 
+@scratch_scope()
 def build_star_mart(
     extracts: Extracts,
     staging: TableStore,

@@ -6,7 +6,7 @@ from yardflow.marts import wide
 from yardflow.operators.integrity import primary_key_violations, require_no_violations
 from yardflow.schemas import DEFAULT_CODES, BusinessCodes
 from yardflow.sources.extracts import Extracts, staged_extracts
-from yardflow.sources.scratch import materialize
+from yardflow.sources.scratch import materialize, scratch_scope
 from yardflow.sources.store import TableStore
 from yardflow.staging.csv_load import load_csv_folder
 
@@ -16,6 +16,7 @@ FACT = "wide_fact"
 REJECTED_MOVES = "rejected/wide_moves"
 
 
+@scratch_scope()
 def build_wide_mart(
     extracts: Extracts, warehouse: TableStore, codes: BusinessCodes = DEFAULT_CODES, strict: bool = False
 ) -> None:

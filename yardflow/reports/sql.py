@@ -216,3 +216,28 @@ FROM stays d
 LEFT JOIN stays n ON n.stack = d.stack AND n.item_key <> d.item_key AND n.from_ts < d.to_ts AND d.from_ts < n.to_ts
 WHERE d.is_d = 1 GROUP BY ALL
 """
+
+CONTAINER_TURNAROUND = f"""
+SELECT item_key, item_no, (row_number() OVER chain)::INT AS visit_no, lag(item_key) OVER chain AS prev_item_key,
+       {seconds("lag(if(dep_ts >= arr_ts, dep_ts, NULL)) OVER chain", "arr_ts")} AS away_seconds,
+       EXISTS (SELECT 1 FROM ({VISITS}) e WHERE e.item_no = v.item_no AND e.dep_ts > v.arr_ts
+               AND (e.arr_ts < v.arr_ts OR e.arr_ts = v.arr_ts AND e.item_key < v.item_key)) AS is_overlap
+FROM ({VISITS}) v WHERE arr_ts IS NOT NULL AND item_no <> ''
+WINDOW chain AS (PARTITION BY item_no ORDER BY arr_ts, item_key)
+"""
+
+CONTAINER_IDENTITY_GROUPS = f"""
+WITH RECURSIVE ties AS (
+    SELECT DISTINCT item_key, nullif({code("item_no")}, '') AS number
+    FROM (SELECT item_key, item_no FROM item UNION ALL SELECT item_key, item_no FROM pregate_transact)
+    WHERE item_key IS NOT NULL
+), reached AS (
+    SELECT item_key, item_key AS other FROM ties
+    UNION
+    SELECT r.item_key, b.item_key FROM reached r JOIN ties a ON a.item_key = r.other JOIN ties b ON b.number = a.number
+), groups AS (SELECT item_key, min(other) AS group_key, count(*) AS group_visits FROM reached GROUP BY item_key)
+SELECT item_key, group_key, group_visits, group_numbers
+FROM groups JOIN (
+    SELECT group_key, count(DISTINCT number) AS group_numbers FROM groups JOIN ties USING (item_key) GROUP BY group_key
+) USING (group_key)
+"""

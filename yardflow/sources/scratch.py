@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yardflow.sources.filesystem import OwnFolder
 
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -18,19 +23,39 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block, or a decorated function, as soon as it ends.
+
+    For steps that store their results and return no frame, above all the batches of a stream.
+    """
+    made: list[OwnFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors share. It lasts until the application ends."""
-    folder = OwnFolder(spark, f"{_shared_folder(spark)}/yardflow-")
-    folder.remove_at_exit()
+    """A new folder that all executors share. It lasts until its `scratch_scope`, or the application, ends."""
+    folder, made = OwnFolder(spark, f"{_shared_folder(spark)}/yardflow-"), _scope.get()
+    if made is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
     return folder.path
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write rows to scratch and read them back.
+def materialize(rows: DataFrame, partition_by: str | None = None, session: SparkSession | None = None) -> DataFrame:
+    """Write rows to scratch and read them back, in `session` if one is given.
 
     This cuts the lineage in a way that survives the loss of executors, lets later steps read only
     the columns they need, and shows the planner the true size of the rows when it picks a join.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    spark = session or rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

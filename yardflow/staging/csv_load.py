@@ -13,7 +13,7 @@ from yardflow.operators.integrity import width_problem
 from yardflow.schemas import REQUIRED_COLUMNS, STAGING_COLUMNS, staging_schema
 from yardflow.sources.csv import read_csv_sections
 from yardflow.sources.files import list_files
-from yardflow.sources.scratch import materialize
+from yardflow.sources.scratch import materialize, scratch_scope
 from yardflow.sources.store import Snapshot, TableStore
 from yardflow.staging.cleaning import has_required_columns, staged_rows
 from yardflow.staging.csv_extracts import FIELDS, extract_files, parse_extracts
@@ -57,6 +57,7 @@ def _file_outcomes(rows: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def _load_files(source: str, names: Sequence[str], staging: TableStore) -> None:
     """Publish the accepted files' rows and the log entries of all files in one update."""
     parsed = parse_extracts(read_csv_sections(staging.spark, source, names))

@@ -14,9 +14,9 @@ from yardflow.operators.relational import union_all
 from yardflow.operators.skew import spread
 from yardflow.schemas import declared_width
 from yardflow.sources.files import read_files
-from yardflow.sources.scratch import materialize
+from yardflow.sources.scratch import materialize, scratch_scope
 from yardflow.sources.store import TableStore
-from yardflow.sources.workbooks import decode_workbooks, unreadable_workbooks
+from yardflow.sources.workbooks import decode_workbooks, sheet_rows, unreadable_workbooks
 from yardflow.staging.conform import conform_table
 from yardflow.staging.dictionary import (
     STAGING,
@@ -34,6 +34,14 @@ from yardflow.staging.quarantine import REJECTED_FILES, REJECTED_ROWS, data_sche
 WORKBOOK_SUFFIX = ".xlsx"
 
 
+def read_workbooks(source: str, log: TableStore) -> DataFrame:
+    """The text cells of all sheets of all files under `source`. The unreadable files are listed in `log`."""
+    blocks = materialize(decode_workbooks(read_files(log.spark, source)).drop("header"))
+    with log.update() as update:
+        update.replace(REJECTED_FILES, unreadable_workbooks(blocks))
+    return sheet_rows(blocks)
+
+
 def route_files(files: DataFrame, tables: Sequence[str]) -> DataFrame:
     """Choose in every folder the file that feeds each table, and count the candidates.
 
@@ -130,6 +138,7 @@ def _raw_cells(table: TableDefinition) -> Column:
     return F.map_from_arrays(F.lit(table.schema.names), "cells").alias("cells")
 
 
+@scratch_scope()
 def load_workbooks(
     files: DataFrame, definitions: Sequence[TableDefinition], staging: TableStore, keep_missing_dates: bool = False
 ) -> None:
