@@ -1,10 +1,12 @@
 """The Spark session and the sample tables that all tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from yardflow.operators import ordered, skew
 from yardflow.session import create_session
 from yardflow.sources.store import TableStore
 
@@ -35,3 +37,36 @@ def data_root():
 def store(spark, tmp_path):
     """An empty table store."""
     return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def every_key_is_heavy(monkeypatch):
+    """Make keys with a handful of rows heavy, so that small inputs take the salted and split paths."""
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 4)
+    monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 12)
+    monkeypatch.setattr(skew, "TASK_ROWS", 5)
+    monkeypatch.setattr(skew, "COPIES_PER_BLOCK", 3)
+    monkeypatch.setattr(ordered, "VALUES_PER_PIECE", 50)
+
+
+class Killed(BaseException):
+    """Ends a job without letting it tidy up."""
+
+
+@pytest.fixture
+def killed_before_publishing(monkeypatch):
+    """A context in which a job is killed once it has written rows, just before it would publish them."""
+    publish = TableStore.publish
+
+    def die(store, update):
+        if update.written:
+            raise Killed
+        publish(store, update)
+
+    @contextmanager
+    def context():
+        with monkeypatch.context() as patch, pytest.raises(Killed):
+            patch.setattr(TableStore, "publish", die)
+            yield
+
+    return context

@@ -35,16 +35,19 @@ def cluster_stacks(shares: DataFrame, clusters: int = 4, restarts: int = 8) -> D
     """Add a `cluster_id` by k-means on the unscaled shares, keeping the best of several starts.
 
     Fitting on the distinct points, weighted by their stacks and in sorted order, gives equal points
-    the same cluster and every run the same result.
+    the same cluster and every run the same result. With no more points than clusters, each is its own.
     """
-    stacks = materialize(shares)
-    features = array_to_vector(F.array(*SHARES)).alias("features")
-    points = materialize(stacks.groupBy(*SHARES).count().orderBy(*SHARES)).select(features, "count")
-    if points.isEmpty():
-        return stacks.withColumn("cluster_id", F.lit(0))
+    stacks, point = materialize(shares), F.array(*SHARES)
+    features = array_to_vector(point).alias("features")
+    points = materialize(stacks.groupBy(*SHARES).count().orderBy(*SHARES))
+    few = sorted(row[0] for row in points.select(point).take(clusters + 1))
+    if len(few) <= clusters:
+        own_cluster = F.array_position(F.lit(few).cast("array<array<double>>"), point) - 1
+        return stacks.withColumn("cluster_id", own_cluster.cast("int"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_id").fit(points)
+        k_means = KMeans(k=clusters, initSteps=clusters, seed=seed, weightCol="count", predictionCol="cluster_id")
+        return k_means.fit(points.select(features, "count"))
 
     best = max(run_concurrently(shares.sparkSession, fit, range(restarts)), key=_quality)
     return best.transform(stacks.select("*", features)).drop("features")

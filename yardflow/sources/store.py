@@ -123,6 +123,8 @@ class Update(Snapshot):
     def replace_parts(self, name: str, rows: DataFrame, part: Column, parts: Collection[int]) -> None:
         """Make `parts` of a table hold exactly these rows. The other parts keep their files."""
         stored = self._parts_of(name, rows)
+        if WHOLE in stored:
+            raise ValueError(f"table {name} is not partitioned")
         written = self._write(name, rows, part)
         if strays := written.keys() - set(map(str, parts)):
             raise ValueError(f"rows for {name} fall into parts {sorted(strays)}, which are not being replaced")
@@ -130,13 +132,18 @@ class Update(Snapshot):
             stored.pop(str(value), None)
         stored.update(written)
 
-    def merge(
-        self, name: str, changes: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite the parts that `changes` touch as `combine` of their stored rows and the changes."""
-        parts = touched_parts(changes, part)
-        rows = self.read(name, parts).unionByName(changes) if name in self else changes
-        self.replace_parts(name, combine(rows), part, parts)
+    def merge(self, name: str, changes: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the parts that `changes` touch as `combine` of their stored rows and the changes.
+
+        A table that was stored whole is cut into parts by its first merge.
+        """
+        if name not in self:
+            self.replace(name, combine(changes), part)
+        elif WHOLE in self._parts_of(name, changes):
+            self.replace(name, combine(self.read(name).unionByName(changes)), part)
+        else:
+            parts = touched_parts(changes, part)
+            self.replace_parts(name, combine(self.read(name, parts).unionByName(changes)), part, parts)
 
     def mark_applied(self, source: str, sequence: int = 0) -> None:
         """Record, together with the rows themselves, that a delivery or batch is in the tables."""
