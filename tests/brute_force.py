@@ -38,7 +38,8 @@ def timestamp(text):
 def read_csv(table, content):
     """A CSV extract as (staging values, extra cells) per record. Raises ValueError if it is unreadable."""
     try:
-        header, *records = filter(None, csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""), strict=True))
+        lines = io.StringIO(content.removeprefix("\ufeff"), newline="")
+        header, *records = filter(None, csv.reader(lines, strict=True))
     except csv.Error as error:
         raise ValueError(error) from error
     positions = {name: header.index(name.upper()) for name in STAGING_COLUMNS[table]}

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from yardflow.entities.visits import CARGO_LISTS
 from yardflow.schemas import STAGING_COLUMNS, extract_schema
 from yardflow.sources.extracts import Extracts
 
@@ -159,13 +160,14 @@ def messy_tables(seed):
         return rows + rng.choices(rows, k=count // 10) + resaved
 
     mapped = [("A1", "S1", "N"), ("A1", "S1", "M"), ("a1 ", "s1", "n"), ("A1", "S2", None), ("BC", "S2", "A")]
-    odd = [("C", "S3", "AB"), ("OOG 1", "S4", "OUT"), ("A1", None, "N"), (None, "S3", "N"), (" ", " ", ""), ("D", "S5", "N")]
+    odd = [("C", "S3", "AB"), ("OOG 1", "S4", "OUT"), ("A1", None, "N"), (None, "S3", "N"), (" ", " ", "")]
+    unused = [("D", "S5", "N")]
     return {
         "item": with_repeats(item, 220),
         "pregate_transact": with_repeats(gate_order, 220),
         "item_location": with_repeats(history, 900),
-        **{f"item_{name}": with_repeats(lambda: {"item_key": key(0.02)}, 40) for name in ("reefer", "oog", "dangerous")},
-        "yard_area": [place(*codes) for codes in mapped + odd + mapped[:1]],
+        **{name: with_repeats(lambda: {"item_key": key(0.02)}, 40) for name in CARGO_LISTS.values()},
+        "yard_area": [place(*codes) for codes in mapped + odd + unused + mapped[:1]],
     }
 
 
@@ -186,8 +188,9 @@ def workbook(sheets, strings="", styles="", properties=""):
     """An .xlsx file. A sheet is given as rows of values or as the XML of its rows."""
     names = "".join(f'<sheet name={quoteattr(name)} r:id="r{index}"/>' for index, name in enumerate(sheets))
     links = "".join(f'<Relationship Id="r{index}" Target="worksheets/s{-index}.xml"/>' for index in range(len(sheets)))
+    book = f"{properties}<sheets>{names}</sheets>"
     parts = {
-        "workbook.xml": f'<workbook {SPREADSHEET} xmlns:r="{RELATIONSHIPS}">{properties}<sheets>{names}</sheets></workbook>',
+        "workbook.xml": f'<workbook {SPREADSHEET} xmlns:r="{RELATIONSHIPS}">{book}</workbook>',
         "_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
         "sharedStrings.xml": f"<sst {SPREADSHEET}>{strings}</sst>",
         "styles.xml": f"<styleSheet {SPREADSHEET}>{styles}</styleSheet>",

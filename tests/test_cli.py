@@ -1,10 +1,13 @@
 """The command line reaches the jobs and passes their options on."""
 
+import shlex
+
 import pytest
 
 from tests.builders import dictionary_sheet, five_visits, workbook, write_extracts, write_files
 from yardflow.cli import main
 from yardflow.schemas import NUMBER_WIDTHS, STAGING_COLUMNS, TEXT_WIDTHS
+from yardflow.sources.database import Database
 from yardflow.sources.store import TableStore
 
 
@@ -14,7 +17,7 @@ def run(spark, tmp_path, capsys):
     write_extracts(tmp_path / "extracts", **five_visits())
 
     def command(line):
-        main([word.replace("@", f"{tmp_path}/") for word in line.split()])
+        main([word.replace("@", f"{tmp_path}/") for word in shlex.split(line)])
         return capsys.readouterr().out
 
     return command
@@ -31,6 +34,16 @@ def test_staged_tables_feed_the_wide_mart(run, count):
     assert count("warehouse", "wide_moves") == 3
     assert "wide_location" in run("show @warehouse")
     assert "R2B02" in run("show @warehouse wide_location")
+    assert "|13 " in run("sql @warehouse 'SELECT sum(exec_time) FROM wide_moves'")
+
+
+def test_a_database_can_hold_both_the_staging_tables_and_the_mart(spark, run):
+    """Staging drops the repeated lift, so each of the two general-cargo receipts counts once."""
+    url = Database.in_process(spark).url
+    run(f"stage-database @extracts @refused {url}")
+    run(f"star-mart {url} @staging @warehouse")
+    run(f"export-database @warehouse {url}")
+    assert sorted(row.quantity for row in spark.read.jdbc(url, "f_TRANSACT").collect()) == [1, 1, 1, 2]
 
 
 def test_csv_files_load_once(run, tmp_path):

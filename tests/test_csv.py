@@ -21,7 +21,9 @@ from yardflow.staging.quarantine import REJECTED_FILES
 ITEM_HEADER = ",".join(STAGING_COLUMNS["item"]).upper()
 
 ODD_FILES = {
-    "by name/11_YARD_AREA.csv": '\ufeff\r\nSTACK,X,REGION,"AREA",STACK\r\nNA,1, ,"a,""b",ZZ\r\n\r\nS1\r\n"x\ny",,NULL,A1',
+    "by name/11_YARD_AREA.csv": (
+        '\ufeff\r\nSTACK,X,REGION,"AREA",STACK\r\nNA,1, ,"a,""b",ZZ\r\n\r\nS1\r\n"x\ny",,NULL,A1'
+    ),
     "a+b%20[1]/3_ITEM_LOCATION.csv": "ITEM_KEY,STACK,NOTE\n1,S1,a\n1.0,S1,a\n1,S1,b\n2,S1\n2,S1,N/A\n3,,x\n,S2,x\n",
     "dropped row too wide/3_ITEM_LOCATION.csv": "ITEM_KEY,STACK\n12345678901,\n5,S1   \n",
     "times/2_ITEM.csv": f"{ITEM_HEADER}\n" + "1,,,,3/14/2021 2:30:00.7,,,,,a,b\n1,,,,2021-03-14T02:30,,,,,a,b\n",

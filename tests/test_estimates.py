@@ -42,14 +42,16 @@ def test_distinct_visits_are_close_at_every_level(spark, data_dir):
 
 def test_distinct_visits_are_close_when_the_sketch_is_full(spark):
     time = F.make_date(F.lit(2022), (F.col("id") % 3 + 1).cast("int"), F.lit(1)).cast("timestamp_ntz")
-    history = spark.range(600_000).select((F.col("id") % 200_000).alias("item_key"), F.lit("S1").alias("stack"), time.alias("exec_ts"))
+    columns = {"item_key": F.col("id") % 200_000, "stack": F.lit("S1"), "exec_ts": time}
+    history = spark.range(600_000).withColumns(columns)
     estimates = [row.visits for row in sketches.approx_distinct_visits(history).collect()]
     assert estimates == pytest.approx([200_000] * 5, rel=0.05)
 
 
 def test_dwell_quantiles_are_real_dwells_of_nearly_the_right_rank(spark, data_dir):
     dwell = seconds("arr_ts", "dep_ts")
-    groups = exact(data_dir, f"SELECT site_id, fel, year(dep_ts), list({dwell}) FROM ({VISITS}) WHERE dep_ts >= arr_ts GROUP BY ALL")
+    finished = f"({VISITS}) WHERE dep_ts >= arr_ts"
+    groups = exact(data_dir, f"SELECT site_id, fel, year(dep_ts), list({dwell}) FROM {finished} GROUP BY ALL")
     rows = {tuple(row[:3]): row for row in queries.approx_dwell_quantiles(spark, data_dir).collect()}
     assert len(rows) == len(groups)
     for *group, dwells in groups:
@@ -57,13 +59,15 @@ def test_dwell_quantiles_are_real_dwells_of_nearly_the_right_rank(spark, data_di
         assert row.visits == len(dwells)
         for fraction, value in zip((0.5, 0.9, 0.99), row[4:], strict=True):
             assert value in dwells
-            assert bisect_left(dwells, value) + 1 - slack <= fraction * len(dwells) <= bisect_right(dwells, value) + slack
+            first, last = bisect_left(dwells, value) + 1, bisect_right(dwells, value)
+            assert first - slack <= fraction * len(dwells) <= last + slack
 
 
 def test_frequent_values_are_exactly_those_with_one_percent(spark, data_dir):
     frequent = " UNION ALL ".join(
         f"""SELECT '{name}', {value} AS v, count(*), (SELECT count(*) FROM item_location) AS n
-        FROM item_location WHERE v IS NOT NULL GROUP BY v HAVING count(*) * 100 >= (SELECT count(*) FROM item_location)"""
+        FROM item_location WHERE v IS NOT NULL
+        GROUP BY v HAVING count(*) * 100 >= (SELECT count(*) FROM item_location)"""
         for name, value in (("item_key", "item_key::VARCHAR"), ("stack", code("stack")))
     )
     assert_same_rows(queries.frequent_history_keys(spark, data_dir), exact(data_dir, frequent))
@@ -96,6 +100,7 @@ def test_a_sample_keeps_all_rows_of_its_visits_whatever_else_there_is(spark, tmp
     sample_extracts(extracts, store, fraction=0.4)
     chosen = {row.item_key for row in store.read("item").collect()}
     for name, rows in extracts.by_name().items():
-        assert_same_rows(store.read(name), [row for row in rows.collect() if name == "yard_area" or row.item_key in chosen])
+        expected = [row for row in rows.collect() if name == "yard_area" or row.item_key in chosen]
+        assert_same_rows(store.read(name), expected)
     sample_extracts(extracts.replace(item=extracts.item.where("item_key > 10000050")), store, fraction=0.4)
     assert {row.item_key for row in store.read("item").collect()} == {key for key in chosen if key > 10000050} != set()

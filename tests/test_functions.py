@@ -30,7 +30,9 @@ def or_none(parse, *arguments):
         return None
 
 
-@pytest.mark.parametrize(("rule", "expected"), [(text.code, [True, False, False]), (text.strip_text, [False, True, True])])
+@pytest.mark.parametrize(
+    ("rule", "expected"), [(text.code, [True, False, False]), (text.strip_text, [False, True, True])]
+)
 def test_the_two_code_rules_accept_different_spellings(spark, rule, expected):
     matches = text.matches_codes({"site": "CTL"}, rule)
     assert evaluate(spark, matches, "site string", ["ctl  ", " CTL", "CTL\t"]) == expected

@@ -29,7 +29,8 @@ def test_upserts_keep_the_highest_ranking_row(spark, tmp_path, store, killed_bef
 def test_a_return_to_earlier_values_is_a_new_version(spark):
     saves = [{"item_key": 1, "fel": fel, "upd_ts": at(f"2022-01-0{day}")} for day, fel in enumerate("FFEF", start=1)]
     versions = version_history(frame(spark, "item", saves * 2)).select("version_no", "fel", "valid_to", "is_current")
-    assert_same_rows(versions, [(1, "F", at("2022-01-03"), False), (2, "E", at("2022-01-04"), False), (3, "F", None, True)])
+    expected = [(1, "F", at("2022-01-03"), False), (2, "E", at("2022-01-04"), False), (3, "F", None, True)]
+    assert_same_rows(versions, expected)
 
 
 def test_a_refresh_rewrites_only_the_touched_months(spark, tmp_path, store):

@@ -1,4 +1,4 @@
-"""The models, judged on rows that they didn't learn from."""
+"""The models, tried on rows that they didn't learn from."""
 
 import itertools
 import math
@@ -35,7 +35,7 @@ def cluster(spark, points):
 def test_dwell_model_beats_the_median_and_repeats_itself(spark, data_dir):
     hours = f"{seconds('arr_ts', 'dep_ts')} / 3600"
     with connect(data_dir) as connection:
-        finished = connection.sql(f"SELECT arr_ts, dep_ts, {hours} AS hours FROM ({VISITS}) WHERE dep_ts >= arr_ts").df()
+        finished = connection.sql(f"SELECT *, {hours} AS hours FROM ({VISITS}) WHERE dep_ts >= arr_ts").df()
     rows = queries.dwell_time_model(spark, data_dir).collect()
     _, actual, predicted = np.array(rows).T
     assert sorted(actual) == pytest.approx(sorted(finished.hours[finished.arr_ts >= "2023"]), abs=1 / 3600)
@@ -93,10 +93,12 @@ def test_forecast_follows_the_season_and_ignores_later_rows(spark):
         return [order(key, upd_ts=at(f"{year}-{month:02}-15")) for key in range(count)] * 2
 
     def forecasts(rows):
-        result = forecast.forecast_orders(frame(spark, "pregate_transact", rows), date(2021, 1, 1), date(2022, 12, 1), 2)
+        known = frame(spark, "pregate_transact", rows)
+        result = forecast.forecast_orders(known, date(2021, 1, 1), date(2022, 12, 1), horizon=2)
         return [row.forecast_orders for row in result.orderBy("month").collect()]
 
-    past = [row for year in (2021, 2022) for month in range(1, 13) for row in orders(year, month, 40 if month == 2 else 10)]
+    months = itertools.product((2021, 2022), range(1, 13))
+    past = [row for year, month in months for row in orders(year, month, 40 if month == 2 else 10)]
     assert forecasts(past) == pytest.approx([10, 40], rel=0.02)
     assert forecasts(past + orders(2023, 1, 500)) == forecasts(past)
 

@@ -65,7 +65,8 @@ def test_repeat_rows_deals_a_vast_count_out_to_many_tasks(spark):
 @pytest.mark.parametrize("split", [None, "true", "key = 1", "key IS NULL"])
 def test_running_folds_do_not_depend_on_the_pieces(spark, split):
     rng = random.Random(3)
-    rows = [(rng.choice([None, 1, 2]), step, rng.choice([None, *range(-5, 20)])) for step in rng.sample(range(400), 150)]
+    steps = rng.sample(range(400), 150)
+    rows = [(rng.choice([None, 1, 2]), step, rng.choice([None, *range(-5, 20)])) for step in steps]
 
     def fold(aggregate, key, keep):
         values = [value for other, step, value in rows if other == key and keep(step) and value is not None]
@@ -91,7 +92,8 @@ def test_running_folds_do_not_depend_on_the_pieces(spark, split):
 
 
 def test_runs_continue_across_pieces_and_end_at_a_null(spark):
-    steps = literal_table(spark, [(1, *step) for step in enumerate([*"aaa", None, None, *"abb"])], "k int, t int, v string")
+    values = [*"aaa", None, None, *"abb"]
+    steps = literal_table(spark, [(1, *step) for step in enumerate(values)], "k int, t int, v string")
     runs = ordered.collapse_runs(steps, "k", ["t"], "v", skew.Pieces(F.lit(True), F.floor(F.col("t") / 2)))
     assert_same_rows(runs, [(1, 0, "a", 1, 3, 3), (1, 5, "a", 2, 1, 6), (1, 6, "b", 3, 2, None)])
 
@@ -129,7 +131,8 @@ def test_overlapping_owners_count_once_however_often_they_return(spark):
     columns = "group string, owner int, start timestamp_ntz, end timestamp_ntz, asks boolean, one int, weight int"
 
     def brute_force(group, owner, start, end):
-        met = {row[1]: row[6] for row in rows if row[0] == group and row[1] != owner and row[2] < end and start < row[3]}
+        overlapping = [row for row in rows if row[0] == group and row[2] < end and start < row[3]]
+        met = {row[1]: row[6] for row in overlapping if row[1] != owner}
         return group, owner, start, end, True, len(met), sum(met.values())
 
     counted = count_overlapping_owners(literal_table(spark, rows, columns), ["one", "weight"])
@@ -197,7 +200,8 @@ def test_collect_bounded_raises_rather_than_cutting_short(spark):
 def test_key_checks_name_what_breaks_them(spark):
     parent = literal_table(spark, [(1,), (1,), (None,)], "k int")
     child = literal_table(spark, [(1,), (9,), (9,), (None,)], "k int")
-    repeated, orphans = integrity.primary_key_violations(parent, "k"), integrity.foreign_key_violations(child, parent, "k")
+    repeated = integrity.primary_key_violations(parent, "k")
+    orphans = integrity.foreign_key_violations(child, parent, "k")
     assert_same_rows(repeated, [(1, "repeated", 2, 1), (None, "null_key", 1, 1)])
     assert_same_rows(orphans, [(9, 2)])
     integrity.require_no_violations({"sound": orphans.where("k = 1")})

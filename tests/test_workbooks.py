@@ -94,7 +94,8 @@ def test_reconciling_keeps_each_name_with_its_own_type(spark, tmp_path):
     sheet = [*dictionary_sheet(A="DATE", B_C="CHAR(1)", D="DATE"), ["A", "CHAR(9)"]]
     described = make_dictionary(spark, tmp_path, {"T": sheet, "NOTES": [["free text"]]})
     files = {"1_T.xlsx": [["D", None, "B C", "a", "D"]], "NOTES.xlsx": [["x"]], "b/T.xlsx": [[], ["A"]]}
-    source = write_files(tmp_path / "in", {"c/T.xlsx": b"junk"} | {name: workbook({"S": files[name]}) for name in files})
+    readable = {name: workbook({"S": rows}) for name, rows in files.items()}
+    source = write_files(tmp_path / "in", {"c/T.xlsx": b"junk", **readable})
     assert_same_rows(
         workbook_load.reconcile_columns(read_files(spark, source), described).drop("table_name"),
         [
@@ -190,7 +191,8 @@ def test_ingest_types_widens_quarantines_and_can_be_repeated(spark, tmp_path):
 
 
 def test_creating_tables_again_leaves_filled_ones_alone(spark, tmp_path):
-    definitions = dictionary.table_definitions(make_dictionary(spark, tmp_path, {"T": dictionary_sheet(id="NUMBER(9)")}))
+    described = make_dictionary(spark, tmp_path, {"T": dictionary_sheet(id="NUMBER(9)")})
+    definitions = dictionary.table_definitions(described)
     staging = dictionary.create_tables(spark, definitions, str(tmp_path / "out"))["staging"]
     with staging.update() as update:
         update.append("T", literal_table(spark, [(1,)], "id int"))
@@ -202,7 +204,8 @@ def test_ingest_of_the_sample_agrees_with_brute_force(spark, data_root, tmp_path
     files = delivered_files(data_root / "sf0.01", "workbook_files")
     described = read_table(spark, str(data_root / "sf0.01"), "data_dictionary")
     staging = workbook_load.ingest_by_dictionary(described, write_files(tmp_path / "in", files), str(tmp_path / "out"))
-    tables = [table for table in dictionary.table_definitions(described) if table.workbook == "staging" and table.schema]
+    definitions = dictionary.table_definitions(described)
+    tables = [table for table in definitions if table.workbook == "staging" and table.schema]
     assert data_schemas(staging.snapshot()).keys() == {table.name for table in tables}
 
     for table in tables:
@@ -213,11 +216,11 @@ def test_ingest_of_the_sample_agrees_with_brute_force(spark, data_root, tmp_path
                 rows = dict(xlsx.decode(files[path])[0][1])
                 sheets.append(([(name or "").replace(" ", "_") for name in rows.pop(1, [])], rows.values()))
         fields = [field for field in table.schema if not sheets or any(field.name in header for header, _ in sheets)]
-        expected = []
+        types, expected = {field.name: field.dataType.simpleString() for field in fields}, []
         for header, rows in sheets:
             for cells in rows:
                 row = dict(reversed(list(zip(header, cells, strict=False))))
                 with suppress(ValueError):
-                    expected.append([brute_force.sheet_cell(row.get(f.name), f.dataType.simpleString()) for f in fields])
-        assert staging.read(table.name).columns == [field.name for field in fields]
+                    expected.append([brute_force.sheet_cell(row.get(name), kind) for name, kind in types.items()])
+        assert staging.read(table.name).dtypes == list(types.items())
         assert_same_rows(staging.read(table.name), expected)

@@ -24,7 +24,7 @@ from yardflow.sources.filesystem import Folder
 from yardflow.sources.store import TableStore
 from yardflow.staging.cleaning import stage_extracts
 from yardflow.staging.csv_load import load_csv_folder
-from yardflow.staging.database_load import stage_in_database
+from yardflow.staging.database_load import database_extracts, export_tables, stage_in_database
 from yardflow.staging.dictionary import STAGING, WAREHOUSE, read_dictionary
 from yardflow.staging.workbook_load import ingest_by_dictionary
 from yardflow.streaming import loading, placements, tracking, workload
@@ -35,7 +35,8 @@ LOGIN_VARIABLES = {"user": "YARDFLOW_DB_USER", "password": "YARDFLOW_DB_PASSWORD
 
 PATH_HELP = {
     "source": "folder of delivered files",
-    "extracts": "folder with one <table>.parquet per extract, or a staging store",
+    "extracts": "folder with one <table>.parquet per extract, a staging store, or a JDBC URL",
+    "url": "JDBC URL; the login is taken from " + " and ".join(LOGIN_VARIABLES.values()),
     "delivery": "folder with one <table>.parquet of new rows per delivered extract",
     "staging": "store for the staging tables",
     "warehouse": "store for the mart's tables",
@@ -65,6 +66,8 @@ def _codes(args: Namespace) -> BusinessCodes:
 def _extracts(spark: SparkSession, args: Namespace) -> Extracts:
     if args.extracts is None:
         raise SystemExit("this stream needs --extracts")
+    if args.extracts.startswith("jdbc:"):
+        return database_extracts(spark, _database(args.extracts))
     staged = TableStore(spark, args.extracts).snapshot()
     return staged_extracts(staged) if staged.schemas() else read_extracts(spark, args.extracts)
 
@@ -73,8 +76,8 @@ def _dictionary(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_dictionary(spark, {STAGING: args.staging_dictionary, WAREHOUSE: args.warehouse_dictionary})
 
 
-def _database(args: Namespace) -> Database:
-    return Database(args.url, {name: os.environ[key] for name, key in LOGIN_VARIABLES.items() if key in os.environ})
+def _database(url: str) -> Database:
+    return Database(url, {name: os.environ[key] for name, key in LOGIN_VARIABLES.items() if key in os.environ})
 
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
@@ -85,7 +88,12 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
 def _stage_database(spark: SparkSession, args: Namespace) -> None:
     """Clean the seven typed extracts into a database, keeping the refused rows in a store."""
     for table, rows in _extracts(spark, args).by_name().items():
-        stage_in_database(rows, table, _database(args), TableStore(spark, args.store))
+        stage_in_database(rows, table, _database(args.url), TableStore(spark, args.store))
+
+
+def _export_database(spark: SparkSession, args: Namespace) -> None:
+    """Replace a database's copies of all data tables of a store."""
+    export_tables(TableStore(spark, args.store).snapshot(), _database(args.url))
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
@@ -192,6 +200,14 @@ def _show(spark: SparkSession, args: Namespace) -> None:
         print(*snapshot.schemas(), sep="\n")
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL query over the data tables of a store."""
+    snapshot = TableStore(spark, args.store).snapshot()
+    for name in filter(str.isidentifier, snapshot.schemas()):
+        snapshot.read(name).createOrReplaceTempView(name)
+    _deliver(spark.sql(args.statement), args)
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands. Each command's function is in the parsed arguments as `run`."""
     parser = ArgumentParser(prog="yardflow", description=__doc__)
@@ -209,7 +225,8 @@ def build_parser() -> ArgumentParser:
 
     dictionaries = ("staging_dictionary", "warehouse_dictionary")
     command(_stage, "extracts", "staging").add_argument("--min-key", type=int, help="drop rows with a lower item_key")
-    command(_stage_database, "extracts", "store").add_argument("url", help="JDBC URL")
+    command(_stage_database, "extracts", "store", "url")
+    command(_export_database, "store", "url")
     command(_load_csv, "source", "staging")
     command(_ingest, *dictionaries, "source", "target").add_argument("--keep-missing-dates", action="store_true")
     for sub in (
@@ -233,10 +250,12 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--extracts", help="the static tables, for star-fact and area-workload")
     sub.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
     sub.add_argument("--files-per-batch", type=int, default=10_000)
-    query, show = command(_query, "data_dir"), command(_show, "store")
+
+    query, show, sql = command(_query, "data_dir"), command(_show, "store"), command(_sql, "store")
+    sql.add_argument("statement")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     show.add_argument("table", nargs="?")
-    for sub in (query, show):
+    for sub in (query, show, sql):
         sub.add_argument("--output", help="a new folder to write Parquet to")
         sub.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser

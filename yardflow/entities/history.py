@@ -1,7 +1,8 @@
 """The position history: lifts, the transfers between them and the stays they form.
 
 Unidentified lifts are booked to a placeholder visit, so one key holds a large share of this table.
-Everything here that follows a key through time cuts such a key into pieces.
+Everything here that follows a key through time cuts such a key into pieces. A caller that has
+already found the `heavy` keys of the history passes them in, which saves a scan.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from yardflow.functions.text import code, filled_code, strip_text
 from yardflow.operators.ordered import collapse_runs, first_after, max_before, with_running
-from yardflow.operators.skew import time_pieces
+from yardflow.operators.skew import HeavyKeys, time_pieces
 
 
 def yard_map(yard_area: DataFrame) -> DataFrame:
@@ -31,33 +32,33 @@ def lifts(history: DataFrame) -> DataFrame:
     return positions(history).dropna(subset=["stack"]).distinct()
 
 
-def lifts_with_origin(history: DataFrame) -> DataFrame:
+def lifts_with_origin(history: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """Every lift with `from_ts` and `from_stack`, those of the same key's lift before it."""
     order = ["exec_ts", "stack"]
-    pieces = time_pieces(history, "item_key", "exec_ts")
+    pieces = time_pieces(history, "item_key", "exec_ts", heavy)
     chained = with_running(lifts(history), ["item_key"], order, pieces, previous=max_before(F.struct(*order)))
     return chained.select(
         "item_key", *order, F.col("previous.exec_ts").alias("from_ts"), F.col("previous.stack").alias("from_stack")
     )
 
 
-def transfers(history: DataFrame) -> DataFrame:
+def transfers(history: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """The lifts that took a container from one stack to another."""
     return (
-        lifts_with_origin(history)
+        lifts_with_origin(history, heavy)
         .where(F.col("from_stack") != F.col("stack"))
         .withColumnsRenamed({"exec_ts": "to_ts", "stack": "to_stack"})
     )
 
 
-def stack_stays(history: DataFrame) -> DataFrame:
+def stack_stays(history: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """The intervals that each container spent in one stack, numbered per key.
 
     A stay lasts until the next row with another stack or with none; `to_ts` is null while it lasts.
     Among rows of the same instant, leaving the stacks comes last.
     """
     rows = positions(history).distinct().withColumn("leaves", F.col("stack").isNull())
-    pieces = time_pieces(history, "item_key", "exec_ts")
+    pieces = time_pieces(history, "item_key", "exec_ts", heavy)
     return collapse_runs(rows, "item_key", ["exec_ts", "leaves", "stack"], "stack", pieces).select(
         "item_key",
         F.col("run_no").alias("stay_no"),

@@ -30,16 +30,17 @@ def duration(seconds: int) -> Column:
     return F.make_dt_interval(secs=F.lit(seconds))
 
 
-def whole_seconds(time: Column | str) -> Column:
-    """A time without its fraction of a second."""
-    return _column(time) - F.make_dt_interval(secs=F.extract(F.lit("second"), time) % 1)
-
-
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed seconds, truncated toward zero; negative if `end` comes first."""
     return (_column(end) - _column(start)).cast("long")
 
 
+def whole_seconds(time: Column | str) -> Column:
+    """A time without its fraction of a second."""
+    origin = clock_time(datetime.min)
+    return origin + seconds_between(origin, time).cast("interval second")
+
+
 def hours_crossed(start: Column | str, end: Column | str) -> Column:
     """The full clock hours passed on the way: 10:59 to 11:01 is 1, and 10:00 to 10:59 is 0."""
     return F.datediff(F.to_date(end), F.to_date(start)).cast("long") * 24 + F.hour(end) - F.hour(start)
@@ -60,6 +61,13 @@ def month_start(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "month").cast("timestamp_ntz")
 
 
+def months_spanned(first: Column | str, last: Column | str) -> Column:
+    """The first days of all months from that of `first` to that of `last`, which is not earlier."""
+    start = F.trunc(F.to_date(first), "month")
+    count = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+    return F.transform(F.sequence(F.lit(0), count), lambda offset: F.add_months(start, offset))
+
+
 def month_number(year: Column | str, month: Column | str) -> Column:
     """A month as a number such as 202103, and 0 for an unknown month."""
     return F.coalesce(_column(year) * 100 + _column(month), F.lit(0))

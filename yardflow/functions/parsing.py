@@ -20,7 +20,7 @@ MONTH_FIRST_DATE = r"\A(\d+)/(\d+)/(\d+)"
 def parse_number(text: Column | str, number_type: DataType) -> Column:
     """Read decimal digits with optional sign, point and exponent as an integer or decimal type.
 
-    The value never passes through a float. It rounds half away from zero to the type's scale and
+    The value never passes through a float. It is rounded half away from zero to the type's scale and
     is null if it then doesn't fit. Extreme exponents are settled without expanding their digits.
     """
     text = F.trim(text)

@@ -69,12 +69,8 @@ def _cargo_classes(visits: DataFrame, extracts: Extracts) -> DataFrame:
     counts = count_per_key("item_key", tally(visits, "item_key", "item_rows"), *cargo_list_tallies(extracts))
     tags = {tag: F.col("item_rows") * F.col(table) for table, tag in CARGO_TAGS.items()}
     tags[GENERAL_TAG] = (F.greatest(*CARGO_TAGS) == 0).cast("long")
-    return (
-        counts.where(F.col("item_rows") > 0)
-        .withColumns(tags)
-        .unpivot("item_key", list(tags), "item_type", "tags")
-        .where(F.col("tags") > 0)
-    )
+    classes = F.array([F.struct(F.lit(tag).alias("item_type"), count.alias("tags")) for tag, count in tags.items()])
+    return counts.where(F.col("item_rows") > 0).select("item_key", F.inline(classes)).where(F.col("tags") > 0)
 
 
 def classify_cargo(extracts: Extracts, codes: BusinessCodes = DEFAULT_CODES) -> DataFrame:

@@ -14,6 +14,7 @@ from yardflow.entities.visits import with_cargo_flags
 from yardflow.functions.cargo import general_flag, location_key, teu
 from yardflow.functions.clock import hours_crossed, whole_seconds, year_and_month
 from yardflow.functions.text import code, matches_codes
+from yardflow.operators.relational import union_all
 from yardflow.operators.skew import find_heavy_keys, salted_join
 from yardflow.schemas import DEFAULT_CODES, DELIVERY, RECEIPT, REQUIRED_COLUMNS, BusinessCodes
 from yardflow.sources.extracts import Extracts
@@ -47,29 +48,37 @@ def on_delivery_route(codes: BusinessCodes) -> Column:
 
 
 def usable_orders(orders: DataFrame) -> DataFrame:
-    """The gate orders that have all required columns, with direction and area normalised."""
-    complete = orders.dropna(subset=REQUIRED_COLUMNS["pregate_transact"])
-    return complete.withColumns({"r_d": code("r_d"), "area": code("area")})
+    """The key, area and direction of the gate orders that have all required columns."""
+    return orders.dropna(subset=REQUIRED_COLUMNS["pregate_transact"]).select(
+        "item_key",
+        code("area").alias("area"),
+        (code("r_d") == RECEIPT).alias("receipt"),
+        (code("r_d") == DELIVERY).alias("delivery"),
+    )
 
 
 def completed_orders(orders: DataFrame, codes: BusinessCodes) -> DataFrame:
-    """(item_key, r_d, area) of the usable gate orders that have the chosen status."""
-    return usable_orders(orders).where(matches_codes({"hist_flg": codes.status})).select("item_key", "r_d", "area")
+    """The `usable_orders` that have the chosen status."""
+    return usable_orders(orders.where(matches_codes({"hist_flg": codes.status})))
 
 
 def fulfilled_orders(orders: DataFrame, extracts: Extracts) -> DataFrame:
-    """The distinct `orders` whose container stood in the ordered area, with that area's `region`.
+    """One row per key and location where `orders` sent a container that then stood there.
 
-    The history is reduced to the areas that each key reached before it meets the orders, so even
-    the longest history adds only a few rows to the join.
+    Orders and history are both mapped to locations and meet in a single aggregation. Unlike a
+    join, that shuffles each once and shrinks even the longest history before it is shuffled.
     """
-    reached = (
-        extracts.item_location.select("item_key", code("stack").alias("stack"))
-        .join(yard_map(extracts.yard_area), "stack")
-        .select("item_key", "area", "region")
-        .distinct()
+    yard = yard_map(extracts.yard_area).dropna(subset=["area", "stack"])
+    stood = extracts.item_location.select("item_key", code("stack").alias("stack")).join(yard, "stack")
+    ordered = orders.join(yard.select("area", "region").distinct(), "area")
+    return (
+        union_all([ordered.withColumn("ordered", F.lit(True)), stood.withColumn("stood", F.lit(True))])
+        .where(F.col("item_key").isNotNull())
+        .groupBy("item_key", "area", "region")
+        .agg(*(F.bool_or(name).alias(name) for name in ("ordered", "stood", "receipt", "delivery")))
+        .where(F.col("ordered") & F.col("stood"))
+        .drop("ordered", "stood")
     )
-    return orders.distinct().join(reached, ["item_key", "area"])
 
 
 def wide_moves(extracts: Extracts, codes: BusinessCodes = DEFAULT_CODES) -> DataFrame:
@@ -90,11 +99,14 @@ def wide_moves(extracts: Extracts, codes: BusinessCodes = DEFAULT_CODES) -> Data
         )
         .where(F.col("received") | F.col("delivered"))
     )
-    orders = completed_orders(extracts.pregate_transact, codes).where(F.col("r_d").isin(RECEIPT, DELIVERY))
-    placed = with_cargo_flags(fulfilled_orders(orders, extracts), extracts)
+    placed = with_cargo_flags(fulfilled_orders(completed_orders(extracts.pregate_transact, codes), extracts), extracts)
+    directions = F.array(
+        F.when(F.col("received") & F.col("receipt"), RECEIPT), F.when(F.col("delivered") & F.col("delivery"), DELIVERY)
+    )
     return (
         salted_join(visits, placed, ["item_key"], find_heavy_keys(extracts.item, "item_key"))
-        .where(F.when(F.col("r_d") == RECEIPT, F.col("received")).otherwise(F.col("delivered")))
+        .withColumn("r_d", F.explode(directions))
+        .dropna(subset=["r_d"])
         .select(
             "item_key",
             "r_d",
@@ -111,9 +123,8 @@ def wide_moves(extracts: Extracts, codes: BusinessCodes = DEFAULT_CODES) -> Data
 
 def visited_locations(extracts: Extracts) -> DataFrame:
     """Every location that a usable gate order reached, with its number of `visits`."""
-    orders = usable_orders(extracts.pregate_transact).select("item_key", "area")
-    reached = fulfilled_orders(orders, extracts).groupBy("area", "region").agg(F.count("*").alias("visits"))
-    return reached.select(location_key().alias("loc_key"), "*")
+    reached = fulfilled_orders(usable_orders(extracts.pregate_transact), extracts)
+    return reached.groupBy(location_key().alias("loc_key"), "area", "region").agg(F.count("*").alias("visits"))
 
 
 def wide_location(extracts: Extracts) -> DataFrame:
@@ -122,32 +133,55 @@ def wide_location(extracts: Extracts) -> DataFrame:
 
 
 def _sum_where(condition: Column, value: Column) -> Column:
+    """Other rows add 0, so the sum is null only if every row qualifies and has no value."""
     return F.sum(F.when(condition, value).otherwise(0))
 
 
-def _direction_measures(direction: str) -> list[Column]:
-    way, chosen = direction.lower(), F.col("r_d") == direction
-    measures = [
-        F.count_if(chosen).alias(f"total_cont_{way}"),
-        _sum_where(chosen, F.col("teu")).alias(f"total_quantity_{way}"),
-        _sum_where(chosen, F.col("exec_time")).alias(f"sum_exec_{way}"),
+def _directions() -> dict[str, Column]:
+    return {direction.lower(): F.col("r_d") == direction for direction in (RECEIPT, DELIVERY)}
+
+
+def _directions_and_sizes() -> dict[str, Column]:
+    return {
+        f"{way}_{feet}": is_way & (F.col("length") == feet) for way, is_way in _directions().items() for feet in LENGTHS
+    }
+
+
+def count_by_direction() -> list[Column]:
+    """Aggregates over moves: the boxes of any length, per direction."""
+    return [F.count_if(is_way).alias(f"total_cont_{way}") for way, is_way in _directions().items()]
+
+
+def dwell_by_direction() -> list[Column]:
+    """Aggregates over moves: the dwell hours per direction."""
+    return [_sum_where(is_way, F.col("exec_time")).alias(f"sum_exec_{way}") for way, is_way in _directions().items()]
+
+
+def teu_by_size() -> list[Column]:
+    """Aggregates over moves: the TEU per direction, for each length and in total."""
+    units, families = teu(), {"quantity": _directions_and_sizes(), "total_quantity": _directions()}
+    return [
+        _sum_where(chosen, units).alias(f"{family}_{name}")
+        for family, choices in families.items()
+        for name, chosen in choices.items()
+    ]
+
+
+def teu_by_cargo_class() -> list[Column]:
+    """Aggregates over moves: the TEU per cargo class, direction and length. Classes overlap."""
+    units, choices = teu(), _directions_and_sizes()
+    return [
+        _sum_where(chosen, units * F.col(member)).alias(f"quantity_{cargo}_{name}")
+        for cargo, member in CARGO_CLASSES.items()
+        for name, chosen in choices.items()
     ]
-    for length in LENGTHS:
-        sized = chosen & (F.col("length") == length)
-        measures.append(_sum_where(sized, F.col("teu")).alias(f"quantity_{way}_{length}"))
-        measures += [
-            _sum_where(sized, F.col("teu") * F.col(member)).alias(f"quantity_{name}_{way}_{length}")
-            for name, member in CARGO_CLASSES.items()
-        ]
-    return measures
 
 
 def wide_fact(moves: DataFrame) -> DataFrame:
     """Boxes, TEU and dwell hours per location and month of arrival, for deliveries too."""
     return (
-        moves.withColumn("teu", teu())
-        .groupBy(*year_and_month("arr_ts"), "loc_key")
-        .agg(*_direction_measures(RECEIPT), *_direction_measures(DELIVERY))
+        moves.groupBy(*year_and_month("arr_ts"), "loc_key")
+        .agg(*count_by_direction(), *dwell_by_direction(), *teu_by_size(), *teu_by_cargo_class())
         .select(*FACT_KEYS, *FACT_MEASURES)
     )
 

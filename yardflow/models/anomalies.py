@@ -1,6 +1,6 @@
 """Scoring visits by how unusual they are.
 
-Each facet of a visit is judged against its peers by its surprisal: minus the binary logarithm of
+Each facet of a visit is scored among its peers by its surprisal: minus the binary logarithm of
 how often such a thing happens. Ten bits mean one visit in a thousand. The facets add up to the
 score, and the greatest of them tells a clerk where to look.
 """
@@ -16,7 +16,7 @@ from yardflow.operators.relational import count_per_key, tally
 from yardflow.sources.extracts import Extracts
 from yardflow.sources.scratch import materialize
 
-# For each facet: the columns that make visits peers, and the columns whose values are judged.
+# For each facet: the columns that make visits peers, and the columns whose values are scored.
 FACETS = {
     "route": (("site_id",), ("arr_by", "dep_by", "place_of_receipt", "place_of_delivery")),
     "cargo": (("item_type",), ("length", "fel", *CARGO_LISTS)),
@@ -57,8 +57,8 @@ def visit_traits(extracts: Extracts) -> DataFrame:
 
 def _observation(facet: str) -> Column:
     """A facet's peer group and value, each reduced to a 64-bit fingerprint."""
-    peers, judged = (F.xxhash64(F.lit(facet), *names, *map(F.isnull, names)) for names in FACETS[facet])
-    return F.struct(peers.alias("peers"), judged.alias("value"))
+    peers, value = (F.xxhash64(F.lit(facet), *names, *map(F.isnull, names)) for names in FACETS[facet])
+    return F.struct(peers.alias("peers"), value.alias("value"))
 
 
 def _surprisals(observed: DataFrame) -> DataFrame:
@@ -81,6 +81,6 @@ def anomaly_scores(traits: DataFrame) -> DataFrame:
     for facet in FACETS:
         scored = scored.join(surprisals.toDF(facet, f"{facet}_bits"), facet)
     bits = {facet: F.col(f"{facet}_bits") for facet in FACETS}
-    greatest = F.greatest(*(F.struct(value.alias("bits"), F.lit(facet).alias("facet")) for facet, value in bits.items()))
+    greatest = F.greatest(*(F.struct(bits[facet].alias("bits"), F.lit(facet).alias("facet")) for facet in FACETS))
     score = F.round(sum(bits.values()), 4)
     return scored.select(*shown, *bits.values(), score.alias("score"), greatest["facet"].alias("main_reason"))

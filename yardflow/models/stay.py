@@ -62,7 +62,8 @@ def fit_dwell_model(finished: DataFrame) -> PipelineModel | None:
     Traits multiply a stay rather than add to it, and the exponential of a mean logarithm estimates
     the median, which a few forgotten containers cannot drag up.
     """
-    profiles = finished.groupBy("profile").agg(F.avg(F.log1p(_dwell_hours())).alias("label"), F.count("*").alias("weight"))
+    label = F.avg(F.log1p(_dwell_hours())).alias("label")
+    profiles = finished.groupBy("profile").agg(label, F.count("*").alias("weight"))
     return _fit(LinearRegression(weightCol="weight", regParam=RIDGE, solver="normal"), profiles)
 
 
@@ -83,7 +84,8 @@ def backtest_dwell(visits: DataFrame, cut_off: datetime) -> DataFrame:
 
 def fit_long_stay_model(settled: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression of long stays on the profile; None without visits."""
-    profiles = settled.groupBy("profile", _is_long_stay().cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    label = _is_long_stay().cast("double").alias("label")
+    profiles = settled.groupBy("profile", label).agg(F.count("*").alias("weight"))
     return _fit(LogisticRegression(weightCol="weight", regParam=RIDGE, family="binomial"), profiles)
 
 

@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give every node of the undirected (node, neighbour) edges a `label` that names its component.
 
     In each pass every node joins the node with the lowest hash in its neighbourhood, and the edges
-    are contracted accordingly. The graph shrinks by a constant factor per pass whatever its shape,
+    follow their nodes. The graph shrinks by a constant factor per pass whatever its shape,
     so even a long chain takes a logarithmic number of passes (Bögeholz, Brand and Todor,
     "In-database connected component analysis", ICDE 2020).
     """
@@ -93,6 +93,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             passed = join_null_safe(transitions, known, ["node"])
             scores = passed.groupBy(F.col("neighbour").alias("node")).agg(received.alias("score"))
         scores = materialize(scores)
-        moved, total = scores.join(before, "node").agg(F.sum(F.abs(F.col("score") - F.col("before"))), F.sum("score")).first()
+        change = F.abs(F.col("score") - F.col("before"))
+        moved, total = scores.join(before, "node").agg(F.sum(change), F.sum("score")).first()
         if moved < tolerance * total:
             return scores.dropna(subset=["node"]).withColumn("score", F.col("score") / total)

@@ -60,13 +60,14 @@ class Pieces:
     index: Column
 
 
-def time_pieces(rows: DataFrame, key: str, time: str) -> Pieces | None:
+def time_pieces(rows: DataFrame, key: str, time: str, heavy: HeavyKeys | None = None) -> Pieces | None:
     """Cut the heavy keys of `rows` into days, or into shorter spans if a day would overfill a task.
 
     The answer applies to any frame with the same two columns, so `rows` should be the cheap raw
-    table and not something derived from it. It is None if no key needs cutting.
+    table and not something derived from it. It is None if no key needs cutting. Pass `heavy` if
+    the keys have been counted already.
     """
-    heavy = find_heavy_keys(rows, key)
+    heavy = find_heavy_keys(rows, key) if heavy is None else heavy
     if not heavy:
         return None
     seconds = DAY
@@ -86,7 +87,7 @@ def salted_join(
     input partition, so exact copies spread out too and a retried task salts its rows as before.
     `how` is any join type that doesn't keep unmatched lookup rows.
     """
-    if not heavy:
+    if not heavy or (how == "inner" and heavy.row_counts.keys() == {None}):
         return rows.join(lookup, list(on), how)
     salts = max(MIN_SALTS, heavy.most_rows // TASK_ROWS)
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts)).cast("int")

@@ -10,7 +10,7 @@ from yardflow.functions.clock import year_and_month
 from yardflow.functions.text import matches_codes
 from yardflow.marts import star, wide
 from yardflow.operators.relational import count_per_key, tally, union_all
-from yardflow.schemas import DEFAULT_CODES, DELIVERY, RECEIPT, BusinessCodes
+from yardflow.schemas import DEFAULT_CODES, BusinessCodes
 from yardflow.sources.extracts import Extracts
 from yardflow.staging.cleaning import has_required_columns
 
@@ -40,15 +40,10 @@ def wide_exclusion_reasons(extracts: Extracts, codes: BusinessCodes = DEFAULT_CO
             (full & wide.on_receipt_route(codes)).alias("received"),
             (full & wide.on_delivery_route(codes)).alias("delivered"),
         ),
-        orders.select(
-            "item_key",
-            F.lit(True).alias("orders"),
-            (F.col("r_d") == RECEIPT).alias("ordered_in"),
-            (F.col("r_d") == DELIVERY).alias("ordered_out"),
-        ),
+        orders.select("item_key", F.lit(True).alias("orders"), "receipt", "delivery"),
         tally(extracts.item_location.where(has_required_columns("item_location")), "item_key", "stacked"),
         wide.fulfilled_orders(orders, extracts).select(
-            "item_key", (F.col("r_d") == RECEIPT).alias("placed_in"), (F.col("r_d") == DELIVERY).alias("placed_out")
+            "item_key", F.col("receipt").alias("placed_in"), F.col("delivery").alias("placed_out")
         ),
     )
     tests = {
@@ -56,7 +51,7 @@ def wide_exclusion_reasons(extracts: Extracts, codes: BusinessCodes = DEFAULT_CO
         "other_site": _found("at_site"),
         "not_full": _found("full"),
         "no_order": _found("orders"),
-        "other_route": (_found("received") & _found("ordered_in")) | (_found("delivered") & _found("ordered_out")),
+        "other_route": (_found("received") & _found("receipt")) | (_found("delivered") & _found("delivery")),
         "no_history": _found("stacked"),
         "no_yard_match": (_found("received") & _found("placed_in")) | (_found("delivered") & _found("placed_out")),
     }

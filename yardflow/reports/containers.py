@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardflow.functions.clock import seconds_between
-from yardflow.functions.text import filled_code
+from yardflow.functions.clock import seconds_between, year_and_month
+from yardflow.functions.text import code, filled_code
 from yardflow.operators.graph import connected_components, relabel
 from yardflow.operators.ordered import max_before, sum_before, with_running
 from yardflow.operators.relational import union_all
 from yardflow.operators.skew import find_heavy_keys, salted_join, time_pieces
 from yardflow.sources.scratch import materialize
 
+MAX_TYPING_ERRORS = 2
+
 
 def container_turnaround(visits: DataFrame) -> DataFrame:
     """Chain each container's visits: its time away since the one before, and whether it overlaps any."""
@@ -38,6 +40,44 @@ def container_turnaround(visits: DataFrame) -> DataFrame:
     )
 
 
+def gate_number_errors(visits: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per gate and month, how often the container number keyed in differs from the visit's, and how.
+
+    A wrong number is `missing`, `mistyped` within two edits, the number of an `other_container`
+    that the terminal knows, or `unknown`. Orders of visits without a number cannot be checked.
+    """
+    numbers = materialize(visits.where(F.col("item_no") != "").select("item_key", "item_no"))
+    keyed = orders.distinct().select(
+        "item_key",
+        code("receival_place").alias("gate"),
+        *year_and_month("upd_ts"),
+        filled_code("item_no").alias("keyed"),
+    )
+    outcome = (
+        F.when(F.col("keyed").isNull(), "missing")
+        .when(F.col("keyed") == F.col("item_no"), "correct")
+        .when(F.levenshtein("keyed", "item_no", MAX_TYPING_ERRORS) >= 0, "mistyped")
+    )
+    compared = (
+        salted_join(keyed, numbers, ["item_key"], find_heavy_keys(orders, "item_key"))
+        .withColumn("outcome", outcome)
+        .groupBy("gate", "year", "month", "outcome", F.when(F.isnull("outcome"), F.col("keyed")).alias("item_no"))
+        .count()
+    )
+    known = numbers.select("item_no", F.lit("other_container").alias("owner")).distinct()
+    errors = ("missing", "mistyped", "other_container", "unknown")
+    return (
+        compared.join(known, "item_no", "left")
+        .withColumn("outcome", F.coalesce("outcome", "owner", F.lit("unknown")))
+        .groupBy("gate", "year", "month")
+        .agg(
+            F.sum("count").alias("gate_orders"),
+            *(F.sum(F.when(F.col("outcome") == name, F.col("count")).otherwise(0)).alias(name) for name in errors),
+        )
+        .withColumn("error_rate", sum(map(F.col, errors)) / F.col("gate_orders"))
+    )
+
+
 def identity_groups(item: DataFrame, orders: DataFrame) -> DataFrame:
     """Group the visits that shared container numbers tie together, through chains of any length.
 

@@ -52,7 +52,8 @@ def approx_dwell_quantiles(visits: DataFrame, accuracy: int = SKETCH_ACCURACY) -
 
     Each figure is a dwell that occurred, off in rank by at most one part in `accuracy`.
     """
-    estimates = F.percentile_approx(seconds_between("arr_ts", "dep_ts"), [level / 100 for level in PERCENTILES], accuracy)
+    fractions = [level / 100 for level in PERCENTILES]
+    estimates = F.percentile_approx(seconds_between("arr_ts", "dep_ts"), fractions, accuracy)
     return (
         visits.where(F.col("dep_ts") >= F.col("arr_ts"))
         .groupBy("site_id", "fel", F.year("dep_ts").alias("year"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from yardflow.entities.history import positions
 from yardflow.functions.cargo import teu
-from yardflow.functions.clock import DAY, clock_time, month_start, seconds_between, year_and_month
+from yardflow.functions.clock import DAY, clock_time, month_start, months_spanned, seconds_between, year_and_month
 from yardflow.operators.ordered import sum_before, with_running
 from yardflow.operators.skew import time_pieces
 from yardflow.sources.scratch import materialize
@@ -19,6 +19,9 @@ from yardflow.sources.scratch import materialize
 AGE_BANDS = {3: "0-3", 7: "4-7", 14: "8-14", 30: "15-30"}
 OPEN_AGE_BAND = "31+"
 
+# The tiers of the storage tariff by the day of a stay on which they begin. The day of arrival is day 1.
+STORAGE_TIERS = {"free": 1, "standard": 6, "penalty": 15}
+
 
 def _is_in_yard(moment: Column) -> Column:
     return (F.col("arr_ts") <= moment) & (F.col("dep_ts").isNull() | (F.col("dep_ts") > moment))
@@ -89,9 +92,8 @@ def peak_occupancy(visits: DataFrame) -> DataFrame:
         boxes_before=sum_before(F.col("boxes")),
         teu_before=sum_before(F.col("teu")),
     ).withColumns({name: F.zeroifnull(f"{name}_before") + F.col(name) for name in ("boxes", "teu")})
-    fullest_first = F.struct(
-        -F.col("teu"), F.col("time").alias("peak_ts"), F.col("teu").alias("peak_teu"), F.col("boxes").alias("boxes_at_peak")
-    )
+    peak = {"teu": "peak_teu", "time": "peak_ts", "boxes": "boxes_at_peak"}
+    fullest_first = F.struct(-F.col("teu"), *(F.col(name).alias(alias) for name, alias in peak.items()))
     return (
         stock.groupBy("site_id", *year_and_month("time"))
         .agg(F.min(fullest_first).alias("peak"), F.bool_or("arrival").alias("arrival"))
@@ -112,6 +114,38 @@ def long_stay_aging(visits: DataFrame, cut_off: datetime) -> DataFrame:
     )
 
 
+def storage_days(visits: DataFrame, last_day: date, tiers: Mapping[str, int] = STORAGE_TIERS) -> DataFrame:
+    """The calendar days of storage that accrue in each month and tariff tier, per site and load state.
+
+    Both the day of arrival and the day of departure count, and a container that is still there
+    accrues up to `last_day`. Visits with the same two days are counted together before their stay
+    is cut into tiers and months, so the work after the first shuffle is bounded by the calendar.
+    """
+    ordered = sorted(tiers.items(), key=lambda tier: tier[1])
+    starts = [F.date_add("came", first_day - 1) for _, first_day in ordered]
+    ends = [*(F.least(F.date_sub(start, 1), "went") for start in starts[1:]), F.col("went")]
+    spans = [
+        F.struct(F.lit(name).alias("tier"), start.alias("first"), end.alias("last"))
+        for (name, _), start, end in zip(ordered, starts, ends, strict=True)
+    ]
+    days = F.datediff(F.least("last", F.last_day("month_start")), F.greatest("first", "month_start")) + 1
+    return (
+        visits.where(F.coalesce("dep_ts", "arr_ts") >= F.col("arr_ts"))
+        .withColumns({"came": F.to_date("arr_ts"), "went": F.least(F.to_date("dep_ts"), F.lit(last_day))})
+        .groupBy("site_id", "fel", "came", "went")
+        .agg(F.count("*").alias("boxes"), F.sum(teu()).alias("teu"))
+        .select("*", F.inline(F.array(spans)))
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("month_start", F.explode(months_spanned("first", "last")))
+        .groupBy("site_id", "fel", *year_and_month("month_start"), "tier")
+        .agg(
+            F.sum("boxes").alias("visits"),
+            F.sum(days * F.col("boxes")).alias("box_days"),
+            F.sum(days * F.col("teu")).alias("teu_days"),
+        )
+    )
+
+
 def position_snapshots(visits: DataFrame, history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """Where every container that was in the yard stood at each of the given moments.
 

@@ -90,6 +90,11 @@ def long_stay_aging(spark: SparkSession, data_dir: str, cut_off: datetime = AGIN
     return inventory.long_stay_aging(_visits(spark, data_dir), cut_off)
 
 
+def storage_day_accrual(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
+    """The free and chargeable days of storage per site, load state, month and tariff tier."""
+    return inventory.storage_days(_visits(spark, data_dir), last_day)
+
+
 def yard_position_snapshots(spark: SparkSession, data_dir: str, moments: Sequence[datetime] = MONTH_ENDS) -> DataFrame:
     """Where every container in the yard stood at the turn of each month."""
     return inventory.position_snapshots(_visits(spark, data_dir), _history(spark, data_dir), moments)
@@ -100,6 +105,11 @@ def stack_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.stack_stays(_history(spark, data_dir))
 
 
+def stack_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The containers that each stack held on average in each month."""
+    return stacks.stack_occupancy(_history(spark, data_dir))
+
+
 def stack_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The container transfers from each stack to each other stack."""
     return stacks.stack_flows(_history(spark, data_dir))
@@ -145,6 +155,11 @@ def container_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     return containers.container_turnaround(_visits(spark, data_dir))
 
 
+def gate_number_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how, each gate keyed in a wrong container number in each month."""
+    return containers.gate_number_errors(_visits(spark, data_dir), read_table(spark, data_dir, "pregate_transact"))
+
+
 def container_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of visits that shared, and sometimes mis-keyed, container numbers tie together."""
     item, orders = (read_table(spark, data_dir, name) for name in ("item", "pregate_transact"))

@@ -42,11 +42,10 @@ def frequent_history_values(history: DataFrame, share: float = 0.01) -> DataFram
     """
     values = history.select("item_key", code("stack").alias("stack"))
     candidates = dict(zip(values.columns, values.freqItems(values.columns, share / 2).first(), strict=True))
+    if_candidate = {name: F.when(F.col(name).isin(listed), F.col(name)) for name, listed in candidates.items()}
     total = history.count()
     return (
-        values.select(
-            [F.when(F.col(name).isin(listed), F.col(name).cast("string")).alias(name) for name, listed in candidates.items()]
-        )
+        values.select([value.cast("string").alias(name) for name, value in if_candidate.items()])
         .unpivot([], None, "column_name", "frequent_value")
         .dropna()
         .groupBy("column_name", "frequent_value")

@@ -241,3 +241,47 @@ FROM groups JOIN (
     SELECT group_key, count(DISTINCT number) AS group_numbers FROM groups JOIN ties USING (item_key) GROUP BY group_key
 ) USING (group_key)
 """
+
+STORAGE_DAY_ACCRUAL = f"""
+WITH days AS (
+    SELECT *, unnest(generate_series(arr_ts::DATE, least(dep_ts::DATE, DATE '2023-12-31'), INTERVAL 1 DAY)) AS day
+    FROM ({VISITS}) WHERE arr_ts <= coalesce(dep_ts, arr_ts)
+)
+SELECT site_id, fel, year(day)::INT AS year, month(day)::INT AS month,
+       CASE WHEN day::DATE - arr_ts::DATE < 5 THEN 'free' WHEN day::DATE - arr_ts::DATE < 14 THEN 'standard'
+            ELSE 'penalty' END AS tier,
+       count(DISTINCT item_key) AS visits, count(*) AS box_days, sum(teu)::BIGINT AS teu_days
+FROM days GROUP BY ALL
+"""
+
+STACK_OCCUPANCY = f"""
+WITH months AS (
+    SELECT *, unnest(range(date_trunc('month', from_ts), to_ts, INTERVAL 1 MONTH)) AS opens
+    FROM ({STACK_STAYS}) WHERE to_ts > from_ts
+)
+SELECT stack, year(opens)::INT AS year, month(opens)::INT AS month, count(*) AS stays,
+       sum({seconds("greatest(from_ts, opens)", "least(to_ts, opens + INTERVAL 1 MONTH)")})::BIGINT AS box_seconds,
+       box_seconds / {seconds("opens", "opens + INTERVAL 1 MONTH")} AS mean_boxes
+FROM months GROUP BY stack, opens
+"""
+
+
+def _one_byte_each(text: str) -> str:
+    """DuckDB counts edits in bytes, so characters beyond ASCII get a one-byte stand-in."""
+    return f"regexp_replace({text}, '[^[:ascii:]]', '?', 'g')"
+
+
+GATE_NUMBER_ERRORS = f"""
+WITH checked AS (
+    SELECT {code("receival_place")} AS gate, year(upd_ts)::INT AS year, month(upd_ts)::INT AS month,
+           nullif({code("o.item_no")}, '') AS keyed,
+           CASE WHEN keyed IS NULL THEN 'missing' WHEN keyed = v.item_no THEN 'correct'
+                WHEN levenshtein({_one_byte_each("keyed")}, {_one_byte_each("v.item_no")}) <= 2 THEN 'mistyped'
+                WHEN keyed IN (SELECT item_no FROM ({VISITS})) THEN 'other' ELSE 'unknown' END AS outcome
+    FROM (SELECT DISTINCT * FROM pregate_transact) o JOIN ({VISITS}) v USING (item_key) WHERE v.item_no <> ''
+)
+SELECT gate, year, month, count(*) AS gate_orders, count(*) FILTER (outcome = 'missing') AS missing,
+       count(*) FILTER (outcome = 'mistyped') AS mistyped, count(*) FILTER (outcome = 'other') AS other_container,
+       count(*) FILTER (outcome = 'unknown') AS unknown, avg((outcome <> 'correct')::INT) AS error_rate
+FROM checked GROUP BY gate, year, month
+"""

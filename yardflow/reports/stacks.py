@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yardflow.entities.history import lifts, lifts_with_origin, stack_stays, transfers, with_next_stack, yard_map
 from yardflow.entities.visits import with_cargo_flags
-from yardflow.functions.clock import seconds_between, year_and_month
+from yardflow.functions.clock import DAY, months_spanned, seconds_between, year_and_month
 from yardflow.functions.text import filled_code, matches_codes
 from yardflow.operators.graph import page_rank
 from yardflow.operators.intervals import count_overlapping_owners
@@ -52,6 +52,27 @@ def idle_stacks(history: DataFrame, yard_area: DataFrame) -> DataFrame:
     )
 
 
+def stack_occupancy(history: DataFrame) -> DataFrame:
+    """How many containers each stack held on average in each month, weighted by time.
+
+    Lifts show how busy a stack is; this shows how full. A stay that the history never ends is left
+    out, since most such containers have left without a last row.
+    """
+    month_from, month_to = (F.add_months("month_start", step).cast("timestamp_ntz") for step in (0, 1))
+    seconds = seconds_between(F.greatest("from_ts", month_from), F.least("to_ts", month_to))
+    month_seconds = F.dayofmonth(F.last_day("month_start")) * DAY
+    return (
+        stack_stays(history)
+        .where(F.col("to_ts") > F.col("from_ts"))
+        .withColumn("month_start", F.explode(months_spanned("from_ts", "to_ts")))
+        .where(F.col("to_ts") > month_from)
+        .groupBy("stack", "month_start")
+        .agg(F.count("*").alias("stays"), F.sum(seconds).alias("box_seconds"))
+        .withColumn("mean_boxes", F.col("box_seconds") / month_seconds)
+        .select("stack", *year_and_month("month_start"), "stays", "box_seconds", "mean_boxes")
+    )
+
+
 def stack_flows(history: DataFrame) -> DataFrame:
     """The transfers from each stack to each other one, and their share of all that leave the first."""
     return (
@@ -80,9 +101,10 @@ def rehandle_rates(visits: DataFrame, history: DataFrame) -> DataFrame:
     """How often containers are shifted between stacks during their stay, by month of departure and type."""
     closed = visits.where(F.col("dep_ts") >= F.col("arr_ts")).select("item_key", "arr_ts", "dep_ts", "item_type")
     closed = materialize(closed)
-    shifts = transfers(history).select("item_key", "from_ts", "to_ts")
+    heavy = find_heavy_keys(history, "item_key")
+    shifts = transfers(history, heavy).select("item_key", "from_ts", "to_ts")
     rehandled = (
-        salted_join(shifts, closed, ["item_key"], find_heavy_keys(history, "item_key"))
+        salted_join(shifts, closed, ["item_key"], heavy)
         .where((F.col("from_ts") >= F.col("arr_ts")) & (F.col("to_ts") <= F.col("dep_ts")))
         .groupBy(closed.columns)
         .agg(F.count("*").alias("shifts"))
@@ -141,9 +163,10 @@ def dangerous_cargo_neighbours(extracts: Extracts) -> DataFrame:
     """For each finished stack stay of dangerous cargo, the other containers that shared the stack meanwhile."""
     roles = {"item_key": "owner", "stack": "group", "from_ts": "start", "to_ts": "end"}
     weights = {"neighbours": F.lit(1), "dangerous_neighbours": F.col("is_d"), "reefer_neighbours": F.col("is_r")}
-    stays = stack_stays(extracts.item_location).where(F.col("to_ts") > F.col("from_ts")).drop("lifts")
+    heavy = find_heavy_keys(extracts.item_location, "item_key")
+    stays = stack_stays(extracts.item_location, heavy).where(F.col("to_ts") > F.col("from_ts")).drop("lifts")
     intervals = (
-        with_cargo_flags(stays, extracts, find_heavy_keys(extracts.item_location, "item_key"))
+        with_cargo_flags(stays, extracts, heavy)
         .withColumns({**weights, "asks": F.col("is_d") == 1})
         .select(*stays.columns, *weights, "asks")
     )

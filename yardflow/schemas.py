@@ -120,5 +120,6 @@ def staging_schema(table: str) -> StructType:
 
 
 def extract_schema(table: str) -> StructType:
-    """The schema of an extract as the source system delivers it."""
-    return declared_schema(STAGING_COLUMNS[table] + RECORDING_COLUMNS.get(table, ()))
+    """The schema of an extract as the source system delivers it. It has no widths, since it may exceed them."""
+    declared = declared_schema(STAGING_COLUMNS[table] + RECORDING_COLUMNS.get(table, ()))
+    return StructType([StructField(field.name, field.dataType) for field in declared])

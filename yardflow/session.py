@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -21,8 +21,9 @@ LINES_PER_SEGMENT = 8_192
 # A quote opens a quoted cell only as the cell's first character; elsewhere it is plain text.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 CELL = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,\n]*+'
-RECORD = rf"\G(?:\r?\n)*+(?!\r?\z)({CELL}(?:,{CELL})*+)(?:\n|\z)"
-ALL_QUOTES_CLOSED = rf"\A{CELL}(?:[,\n]{CELL})*+\z"
+QUOTES = rf'(?<![^,\n])"{QUOTED_TEXT}"|(?<=[^,\n])"'
+RECORD = rf'\G(?:\r?\n)*+(?!\r?\z)((?:[^"\n]++|{QUOTES})*+)(?:\n|\z)'
+ALL_QUOTES_CLOSED = rf'\A(?:[^"]++|{QUOTES})*+\z'
 
 # The cells that stand for a missing value.
 NULL_MARKS = (

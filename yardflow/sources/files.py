@@ -10,10 +10,10 @@ import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from yardflow.operators.relational import literal_table
 from yardflow.session import session_settings
 from yardflow.sources.filesystem import Folder
 
@@ -39,8 +39,8 @@ def _scan(spark: SparkSession, reader: DataFrameReader, folder: Folder, names: S
 
 
 def _listed(scan: DataFrame, folder: Folder) -> DataFrame:
-    locations = pa.table({"location": pa.array(map(unquote, scan.inputFiles()), pa.string())})
-    return scan.sparkSession.createDataFrame(locations).select(relative_path(F.col("location"), folder))
+    locations = literal_table(scan.sparkSession, ((unquote(uri),) for uri in scan.inputFiles()), "location string")
+    return locations.select(relative_path(F.col("location"), folder))
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -57,7 +57,8 @@ def read_files(spark: SparkSession, path: str, names: Sequence[str] | None = Non
     folder = Folder(spark, path)
     scan = _scan(spark, spark.read.format("binaryFile"), folder, names)
     filled = scan.select(relative_path(F.col("path"), folder), "length", "content")
-    empty = _listed(scan, folder).join(filled, "file_path", "left_anti")
+    listed = _listed(scan, folder) if names is None else literal_table(spark, zip(names), "file_path string")
+    empty = listed.join(filled, "file_path", "left_anti")
     return filled.unionByName(empty.withColumns({"length": F.lit(0), "content": F.lit(b"")}))
 
 

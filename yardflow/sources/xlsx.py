@@ -24,14 +24,14 @@ MAX_ROWS = 1_048_576
 SheetRow = tuple[int, list[str | None]]
 
 
-def _name(qualified: str) -> str:
-    return qualified.rpartition("}")[2]
+def _link_id(sheet: Element) -> str:
+    return {name.rpartition("}")[2]: value for name, value in sheet.items()}["id"]
 
 
 def _rich_text(item: Element) -> str:
     """The text of a string item and of its runs, without phonetic hints."""
-    parts = (part for child in item for part in (child if _name(child.tag) == "r" else [child]))
-    return "".join(part.text or "" for part in parts if _name(part.tag) == "t")
+    parts = (part for child in item for part in (child if child.tag.endswith("}r") else [child]))
+    return "".join(part.text or "" for part in parts if part.tag.endswith("}t"))
 
 
 def _column_index(address: str) -> int:
@@ -51,10 +51,8 @@ class Workbook:
         book = fromstring(self._archive.read("xl/workbook.xml"))
         links = fromstring(self._archive.read("xl/_rels/workbook.xml.rels"))
         targets = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])) for link in links}
-        self.sheets = [
-            (sheet.attrib["name"], targets[{_name(key): value for key, value in sheet.items()}["id"]][1:])
-            for sheet in book.iterfind("{*}sheets/{*}sheet")
-        ]
+        listed = book.iterfind("{*}sheets/{*}sheet")
+        self.sheets = [(sheet.attrib["name"], targets[_link_id(sheet)].lstrip("/")) for sheet in listed]
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
         self._strings = [_rich_text(item) for item in self._optional_part("xl/sharedStrings.xml").iterfind("{*}si")]
         self._date_styles = self._find_date_styles()
@@ -83,9 +81,9 @@ class Workbook:
     def _cell_text(self, cell: Element) -> str | None:
         kind = cell.get("t", "n")
         for child in cell:
-            if _name(child.tag) == "is":
+            if child.tag.endswith("}is"):
                 return _rich_text(child)
-            if _name(child.tag) == "v" and child.text:
+            if child.tag.endswith("}v") and child.text:
                 if kind == "s":
                     return self._strings[int(child.text)]
                 is_date = kind == "n" and cell.get("s", "0") in self._date_styles
@@ -96,7 +94,7 @@ class Workbook:
         """A sheet's rows that have a filled cell: their number, and their cells up to the last filled one."""
         row_no = 0
         for _, element in iterparse(self._archive.open(part)):
-            if not element.tag.endswith("row") or _name(element.tag) != "row":
+            if not element.tag.endswith("}row"):
                 continue
             row_no, column, filled = int(element.get("r", row_no + 1)), -1, {}
             if not 0 < row_no <= MAX_ROWS:

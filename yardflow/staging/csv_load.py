@@ -40,6 +40,7 @@ def _is_kept() -> Column:
 
 def _file_outcomes(rows: DataFrame) -> DataFrame:
     readable = F.col("unreadable").isNull()
+    status = F.when(~readable, "unreadable").when(F.col("too_wide").isNotNull(), "too_wide").otherwise("loaded")
     return (
         rows.groupBy("file_path", "table_name")
         .agg(
@@ -50,7 +51,7 @@ def _file_outcomes(rows: DataFrame) -> DataFrame:
         .select(
             "file_path",
             "table_name",
-            F.when(~readable, "unreadable").when(F.isnotnull("too_wide"), "too_wide").otherwise("loaded").alias("status"),
+            status.alias("status"),
             F.coalesce("unreadable", "too_wide").alias("reason"),
             F.when(readable, F.col("records")).alias("rows_read"),
         )

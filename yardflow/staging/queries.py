@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardflow.operators.skew import spread
 from yardflow.sources.database import Database
 from yardflow.sources.extracts import read_extracts, read_table
 from yardflow.sources.scratch import scratch_folder
@@ -94,5 +95,5 @@ def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept, missing and undeclared columns of each chosen workbook."""
-    files = read_table(spark, data_dir, "workbook_files")
+    files = spread(read_table(spark, data_dir, "workbook_files"), ["file_path"])
     return workbook_load.reconcile_columns(files, read_table(spark, data_dir, "data_dictionary"))

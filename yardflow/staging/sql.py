@@ -64,7 +64,7 @@ WITH cells AS (
         try_cast(part.day AS DATE) + to_hours(('0' || part.hour)::INT) + to_minutes(('0' || part.minute)::INT)
         + to_seconds(('0' || part.second)::INT) + to_microseconds(rpad(part.fraction, 6, '0')::INT) END AS ts
     FROM cells
-), judged AS (
+), checked AS (
     SELECT row_id, side,
            CASE WHEN nullif(cell, 'null') IS NULL THEN 'missing' WHEN ts IS NULL THEN 'unparseable'
                 WHEN ts BETWEEN '1677-09-21 00:12:43.145225' AND '2262-04-11 23:47:16.854775' THEN 'ok'
@@ -74,7 +74,7 @@ WITH cells AS (
 )
 SELECT row_id, a.value AS arr_ts, d.value AS dep_ts, a.status AS arr_status, d.status AS dep_status,
        a.value IS NOT NULL AND d.value IS NOT NULL AS kept
-FROM judged a JOIN judged d USING (row_id) WHERE a.side = 'arr' AND d.side = 'dep'
+FROM checked a JOIN checked d USING (row_id) WHERE a.side = 'arr' AND d.side = 'dep'
 """
 
 

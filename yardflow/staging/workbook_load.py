@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from yardflow.functions.text import clean_text, column_name, file_name, folder_name
 from yardflow.operators.profile import profile_tables
-from yardflow.operators.relational import union_all
-from yardflow.operators.skew import spread
+from yardflow.operators.relational import literal_table, union_all
 from yardflow.schemas import declared_width
 from yardflow.sources.files import read_files
 from yardflow.sources.scratch import materialize, scratch_scope
@@ -29,9 +29,10 @@ from yardflow.staging.dictionary import (
     table_definitions,
     workbook_store,
 )
-from yardflow.staging.quarantine import REJECTED_FILES, REJECTED_ROWS, data_schemas
+from yardflow.staging.quarantine import REJECTED_FILES, REJECTED_ROWS, Verdict, data_schemas
 
 WORKBOOK_SUFFIX = ".xlsx"
+REJECTED_ROW_COLUMNS = "table_name string, file_path string, row_no int, cells map<string,string>, reason string"
 
 
 def read_workbooks(source: str, log: TableStore) -> DataFrame:
@@ -61,9 +62,8 @@ def _routed_sheets(files: DataFrame, tables: Sequence[str]) -> DataFrame:
     """The blocks of each chosen file's first sheet, or its `problem`, once for each table it feeds."""
     routes = route_files(files, tables).dropna().groupBy("file_path").agg(F.collect_list("table_name").alias("tables"))
     routes = materialize(routes)
-    chosen = spread(files.join(routes, "file_path", "left_semi"), ["file_path"])
     return (
-        decode_workbooks(chosen)
+        decode_workbooks(files.join(routes, "file_path", "left_semi"))
         .where(F.col("problem").isNotNull() | (F.col("sheet_no") == 1))
         .join(routes, "file_path")
         .select(
@@ -101,8 +101,10 @@ def reconcile_columns(files: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def _declared_cells(sheets: DataFrame, tables: Sequence[TableDefinition]) -> DataFrame:
     """Every sheet row, header included, with its `cells` in the order of its table's declared columns."""
-    table_no = F.array_position(F.lit([table.name for table in tables]), F.col("table_name")).cast("int") - 1
-    declared_names = F.get(F.lit([table.schema.names for table in tables]), F.col("table_no"))
+    table_names = F.lit([table.name for table in tables]).cast("array<string>")
+    column_names = F.lit([table.schema.names for table in tables]).cast("array<array<string>>")
+    table_no = F.array_position(table_names, F.col("table_name")).cast("int") - 1
+    declared_names = F.get(column_names, F.col("table_no"))
     return (
         sheets.withColumn("table_no", table_no)
         .withColumn("positions", F.transform(declared_names, lambda name: F.array_position("header", name).cast("int")))
@@ -134,8 +136,19 @@ def _delivered_fields(rows: DataFrame, tables: Sequence[TableDefinition]) -> dic
     return delivered
 
 
-def _raw_cells(table: TableDefinition) -> Column:
-    return F.map_from_arrays(F.lit(table.schema.names), "cells").alias("cells")
+def _conform(
+    rows: DataFrame, table: TableDefinition, fields: dict[int, StructField], keep_missing_dates: bool
+) -> Verdict:
+    """Type one table's rows. The rejected ones keep their place in their file and their raw cells by name."""
+    cells = {f"cell_{position}": F.get("cells", position) for position in fields}
+    accepted, rejected = conform_table(
+        rows.where(F.col("row_no") > 1).withColumns(cells),
+        StructType(list(fields.values())),
+        sources=list(cells),
+        keep_missing_dates=keep_missing_dates,
+    )
+    raw_cells = F.map_from_arrays(F.lit(table.schema.names), "cells").alias("cells")
+    return Verdict(accepted, rejected.select("table_name", "file_path", "row_no", raw_cells, "reason"))
 
 
 @scratch_scope()
@@ -148,27 +161,25 @@ def load_workbooks(
     no file. Unreadable files and rows with an unusable time or number are quarantined.
     """
     tables = [table for table in definitions if not table.refusal]
-    stored, contents, rejected = {table.name: table for table in definitions}, {}, []
-    if tables:
-        sheets = _routed_sheets(files, [table.name for table in tables])
-        rows = materialize(_declared_cells(sheets, tables), partition_by="table_no")
-        contents[REJECTED_FILES] = unreadable_workbooks(rows)
-        for table_no, fields in _delivered_fields(rows, tables).items():
-            table, schema = tables[table_no], StructType(list(fields.values()))
-            if not fields:
-                stored[table.name] = TableDefinition(STAGING, table.name, None, "no file has a declared column")
-                continue
-            body = rows.where((F.col("table_no") == table_no) & (F.col("row_no") > 1))
-            cells = [F.get("cells", position) for position in fields]
-            verdict = conform_table(body, schema, cells, keep_missing_dates=keep_missing_dates)
-            stored[table.name] = TableDefinition(STAGING, table.name, schema, None)
-            contents[table.name] = verdict.accepted
-            rejected.append(verdict.rejected.select("table_name", "file_path", "row_no", _raw_cells(table), "reason"))
-    if rejected:
-        contents[REJECTED_ROWS] = union_all(rejected)
+    sheets = _routed_sheets(files, [table.name for table in tables])
+    rows = materialize(_declared_cells(sheets, tables), partition_by="table_no")
+
+    as_stored, verdicts = {table.name: table for table in definitions}, {}
+    for table_no, fields in _delivered_fields(rows, tables).items():
+        table, own_rows = tables[table_no], rows.where(F.col("table_no") == table_no)
+        if fields:
+            as_stored[table.name] = replace(table, schema=StructType(list(fields.values())))
+            verdicts[table.name] = _conform(own_rows, table, fields, keep_missing_dates)
+        else:
+            as_stored[table.name] = replace(table, schema=None, refusal="no file has a declared column")
+
+    contents = {name: verdict.accepted for name, verdict in verdicts.items()}
+    contents[REJECTED_FILES] = unreadable_workbooks(rows)
+    no_rejects = literal_table(staging.spark, [], REJECTED_ROW_COLUMNS)
+    contents[REJECTED_ROWS] = union_all([no_rejects, *(verdict.rejected for verdict in verdicts.values())])
     with staging.update() as update:
-        update.drop([*stored, REJECTED_FILES, REJECTED_ROWS])
-        declare_tables(update, stored.values())
+        update.drop([*as_stored, *contents])
+        declare_tables(update, as_stored.values())
         update.append_all(contents)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,8 +10,9 @@ from yardflow.incremental.star import FactMerger
 from yardflow.plans.star_mart import FACT
 from yardflow.schemas import DEFAULT_CODES, BusinessCodes
 from yardflow.sources.extracts import Extracts
-from yardflow.sources.files import relative_path
+from yardflow.sources.files import listing_settings, relative_path
 from yardflow.sources.filesystem import Folder
+from yardflow.sources.scratch import materialize
 from yardflow.staging.cleaning import has_required_columns
 from yardflow.staging.csv_load import FILES_PER_COMMIT, create_staging_tables, load_new_files
 from yardflow.streaming.runner import LANDING_OPTIONS, StreamTarget
@@ -20,6 +21,14 @@ CLEAN_HISTORY = "clean_history"
 LANDED_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def _watching_session(spark: SparkSession) -> SparkSession:
+    """A file stream lists in its own session for as long as it runs, so the caller's settings won't do."""
+    session = spark.newSession()
+    for name, value in listing_settings(spark).items():
+        session.conf.set(name, value)
+    return session
+
+
 def stream_csv_staging(source: str, target: StreamTarget, files_per_batch: int = FILES_PER_COMMIT) -> StreamingQuery:
     """Load CSV extracts into the seven staging tables as they land under `source`.
 
@@ -29,13 +38,18 @@ def stream_csv_staging(source: str, target: StreamTarget, files_per_batch: int =
     staging = target.store
     create_staging_tables(staging)
     landed = (
-        staging.spark.readStream.format("binaryFile")
+        _watching_session(staging.spark)
+        .readStream.format("binaryFile")
         .schema(LANDED_FILE_COLUMNS)
         .options(**LANDING_OPTIONS, maxFilesPerTrigger=files_per_batch)
         .load(source)
         .select(relative_path(F.col("path"), Folder(staging.spark, source)))
     )
-    return target.start("csv_staging", landed, lambda files, _: load_new_files(source, files, staging))
+
+    def load(files: DataFrame, _batch_no: int) -> None:
+        load_new_files(source, materialize(files, session=staging.spark), staging)
+
+    return target.start("csv_staging", landed, load)
 
 
 def stream_clean_history(history: DataFrame, target: StreamTarget) -> StreamingQuery:

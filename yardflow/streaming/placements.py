@@ -6,12 +6,14 @@ streams feed one stored timeline, and each batch recomputes only the stretches o
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardflow.entities.history import positions
-from yardflow.functions.clock import HOUR, duration, month_number_of, time_slot
+from yardflow.functions.clock import DAY, HOUR, duration, time_slot
 from yardflow.functions.text import code
 from yardflow.operators.ordered import min_after, sum_before, with_running
 from yardflow.operators.relational import greatest_per_key
@@ -57,23 +59,30 @@ def _placements(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _apply(new_events: DataFrame, update: Update) -> None:
-    update.append(TIMELINE, new_events, month_number_of("exec_ts"))
-    reach = duration(2 * PLACEMENT_TIME)
-    around = new_events.select(F.explode(F.array(F.col("exec_ts") - reach, F.col("exec_ts") + reach)).alias("time"))
-    nearby = update.read(TIMELINE, touched_parts(around, month_number_of("time")))
+def _apply(new_events: DataFrame, update: Update, part_seconds: int) -> None:
+    """An order's lifts only grow in number, so of its stored and its recomputed row the greater is right."""
+    update.append(TIMELINE, new_events, time_slot("exec_ts", part_seconds))
+    time, reach = F.col("exec_ts"), duration(2 * PLACEMENT_TIME)
+    around = new_events.select(F.explode(F.array(time - reach, time + reach)).alias("time"))
+    nearby = update.read(TIMELINE, touched_parts(around, time_slot("time", part_seconds)))
     touched = _in_stretches(new_events).select("item_key", "slot").distinct()
     changed = _placements(_in_stretches(nearby).join(touched, ["item_key", "slot"], "left_semi"))
     update.merge(
         ORDER_PLACEMENTS,
         materialize(changed),
-        month_number_of("order_ts"),
+        time_slot("order_ts", part_seconds),
         lambda rows: greatest_per_key(rows, ["item_key", "order_ts"], rank_first=["lifts"]),
     )
 
 
-def stream_order_placements(orders: DataFrame, history: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep, for every receipt order, the lifts within two hours of it. An order with none has 0."""
+def stream_order_placements(
+    orders: DataFrame, history: DataFrame, target: StreamTarget, days_per_part: int = 30
+) -> StreamingQuery:
+    """Keep, for every receipt order, the lifts within two hours of it. An order with none has 0.
+
+    A batch reads only the parts of the timeline around its own rows, so a busy terminal wants a
+    small `days_per_part`. It must stay the same for the life of the store.
+    """
     receipts = orders.where(code("r_d") == RECEIPT).select("item_key", F.col("upd_ts").alias("exec_ts")).dropna()
     timeline = positions(history).dropna().unionByName(receipts, allowMissingColumns=True).dropDuplicates()
-    return target.maintain(ORDER_PLACEMENTS, timeline, _apply)
+    return target.maintain(ORDER_PLACEMENTS, timeline, partial(_apply, part_seconds=days_per_part * DAY))

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yardflow.schemas import extract_schema
 from yardflow.session import session_settings
-from yardflow.sources.files import listing_settings
 from yardflow.sources.scratch import materialize, scratch_scope
 from yardflow.sources.store import TableStore, Update
 
@@ -38,10 +37,12 @@ class StreamTarget:
 
     With an `interval` such as "1 minute" a stream keeps running. Without one it takes in whatever
     has landed and stops. Either way, starting it again resumes where it left off.
+    `state_partitions` is fixed by a stream's first run; by default it is the session's shuffle width.
     """
 
     store: TableStore
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
@@ -53,8 +54,8 @@ class StreamTarget:
             .option("checkpointLocation", f"{self.store.root.path}/_checkpoints/{name}")
             .trigger(**({"processingTime": self.interval} if self.interval else {"availableNow": True}))
         )
-        spark = stream.sparkSession
-        with session_settings(spark, {**STATE_SETTINGS, **listing_settings(spark)}):
+        width = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with session_settings(stream.sparkSession, {**STATE_SETTINGS, **width}):
             return writer.start()
 
     def maintain(
