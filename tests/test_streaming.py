@@ -103,6 +103,14 @@ def test_star_fact_equals_the_batch_result(landing):
     assert_matches_sql(located_fact(landing.run(start, "item_location")), STAR_FACT, landing.data_dir)
 
 
+def test_copies_are_folded_together_before_they_reach_the_state(landing):
+    landing.land("item_location", "copies", [lift(1, "S1", "2022-01-01")] * 5_000)
+    query = loading.stream_clean_history(landing.stream("item_location"), StreamTarget(landing.store))
+    query.awaitTermination()
+    assert landing.store.read(loading.CLEAN_HISTORY).count() == 1
+    assert query.lastProgress["stateOperators"][0]["customMetrics"]["rocksdbGetCount"] < 100
+
+
 def test_a_late_lift_joins_two_sessions_of_a_running_stream(landing):
     def sessions():
         query.processAllAvailable()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from yardflow.marts import star
 from yardflow.operators.dimensions import month_calendar
 from yardflow.operators.integrity import primary_key_violations, require_no_violations
+from yardflow.operators.relational import add_up
 from yardflow.plans.star_mart import FACT, LOCATIONS, MONTHS, check_star_keys
 from yardflow.schemas import DEFAULT_CODES, BusinessCodes
 from yardflow.sources.extracts import Extracts
@@ -23,11 +24,6 @@ def extend_locations(yard_area: DataFrame, warehouse: TableStore) -> None:
         require_no_violations({f"primary key of {LOCATIONS}": primary_key_violations(stored, "loc_id")})
 
 
-def _add_up(fact: DataFrame) -> DataFrame:
-    keys = fact.drop(*star.FACT_MEASURES).columns
-    return fact.groupBy(keys).agg(*(F.sum(name).alias(name) for name in star.FACT_MEASURES))
-
-
 class FactMerger:
     """Adds deliveries of position history to a stored star fact, each exactly once.
 
@@ -60,6 +56,6 @@ class FactMerger:
                 years = years.union(update.read(MONTHS).select("year"))
             months = update.replace(MONTHS, month_calendar(years))
             check_star_keys(increment, locations, months)
-            update.merge(FACT, increment, year, _add_up)
+            update.merge(FACT, increment, year, lambda rows: add_up(rows, star.FACT_MEASURES))
             update.mark_applied(source, sequence)
         return True

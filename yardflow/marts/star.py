@@ -18,7 +18,7 @@ from yardflow.entities.visits import cargo_list_tallies
 from yardflow.functions.clock import month_key_of, seconds_between, year_and_month
 from yardflow.functions.text import matches_codes, strip_text
 from yardflow.operators.dimensions import assign_surrogate_keys, month_calendar
-from yardflow.operators.relational import count_per_key, join_null_safe, tally
+from yardflow.operators.relational import add_up, count_per_key, join_null_safe, tally
 from yardflow.operators.skew import HeavyKeys, find_heavy_keys, repeat_rows, salted_join
 from yardflow.schemas import DEFAULT_CODES, DELIVERY, RECEIPT, BusinessCodes
 from yardflow.sources.extracts import Extracts
@@ -114,8 +114,7 @@ def moves_at_every_stack(events: GateEvents, history: DataFrame) -> DataFrame:
 
 def moves_at_next_stack(events: GateEvents, history: DataFrame) -> DataFrame:
     """Counted moves: each event only at the first stack its container was put in afterwards, if any."""
-    kinds = events.rows.drop("copies").columns
-    distinct_events = materialize(events.rows.groupBy(kinds).agg(F.sum("copies").alias("copies")))
+    distinct_events = materialize(add_up(events.rows, ["copies"]))
     return with_next_stack(distinct_events, history).select(*MOVE_COLUMNS, "copies")
 
 
@@ -152,7 +151,7 @@ def star_location(yard_area: DataFrame, existing: DataFrame | None = None) -> Da
     return assign_surrogate_keys(members, "loc_id", existing)
 
 
-def _add_up(located: DataFrame, grain: Grain) -> DataFrame:
+def _fact_rows(located: DataFrame, grain: Grain) -> DataFrame:
     instant = ["exec_ts"] if grain is Grain.TIMESTAMP else []
     return (
         located.where(F.col("exec_ts").isNotNull())
@@ -167,7 +166,7 @@ def fact_of_moves(moves: DataFrame, locations: DataFrame, grain: Grain = Grain.M
     Moves match locations on area and stack, null matching null. Undated and unmatched moves drop
     out, and a pair that is listed in two regions counts in both.
     """
-    return _add_up(join_null_safe(moves, locations, ["area", "stack"]), grain)
+    return _fact_rows(join_null_safe(moves, locations, ["area", "stack"]), grain)
 
 
 def star_fact(events: GateEvents, history: DataFrame, locations: DataFrame, grain: Grain = Grain.MONTH) -> DataFrame:
@@ -176,7 +175,7 @@ def star_fact(events: GateEvents, history: DataFrame, locations: DataFrame, grai
     The fact is additive in `history`, so it can be computed for one delivery of it at a time.
     """
     mapped = join_null_safe(_rows_per_stack(history), locations.withColumnRenamed("area", "mapped_area"), ["stack"])
-    return _add_up(_multiply(events, mapped).where(F.col("area").eqNullSafe(F.col("mapped_area"))), grain)
+    return _fact_rows(_multiply(events, mapped).where(F.col("area").eqNullSafe(F.col("mapped_area"))), grain)
 
 
 def with_locations(fact: DataFrame, locations: DataFrame) -> DataFrame:

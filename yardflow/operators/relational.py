@@ -76,6 +76,11 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank_first: Sequence[
     return best.select(*keys, "_best.*").select(*rows.columns)
 
 
+def add_up(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Sum the `measures` over rows that are equal in all other columns. A sum of nulls only is null."""
+    return rows.groupBy(rows.drop(*measures).columns).agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def tally(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Input for `count_per_key` that counts every row under `name`."""
     return rows.select(key, F.lit(True).alias(name))

@@ -15,7 +15,7 @@ from yardflow.sources.filesystem import Folder
 from yardflow.sources.scratch import materialize
 from yardflow.staging.cleaning import has_required_columns
 from yardflow.staging.csv_load import FILES_PER_COMMIT, create_staging_tables, load_new_files
-from yardflow.streaming.runner import LANDING_OPTIONS, StreamTarget
+from yardflow.streaming.runner import LANDING_OPTIONS, StreamTarget, first_sightings
 
 CLEAN_HISTORY = "clean_history"
 LANDED_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -54,7 +54,7 @@ def stream_csv_staging(source: str, target: StreamTarget, files_per_batch: int =
 
 def stream_clean_history(history: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append the history rows that have a stack and were not seen before, however long ago."""
-    fresh = history.where(has_required_columns("item_location")).dropDuplicates()
+    fresh = first_sightings(history.where(has_required_columns("item_location")))
     return target.maintain(CLEAN_HISTORY, fresh, lambda rows, update: update.append(CLEAN_HISTORY, rows))
 
 

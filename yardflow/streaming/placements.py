@@ -20,7 +20,7 @@ from yardflow.operators.relational import greatest_per_key
 from yardflow.schemas import RECEIPT
 from yardflow.sources.scratch import materialize
 from yardflow.sources.store import Update, touched_parts
-from yardflow.streaming.runner import StreamTarget
+from yardflow.streaming.runner import StreamTarget, first_sightings
 
 ORDER_PLACEMENTS = "order_placements"
 TIMELINE = "state/order_timeline"
@@ -84,5 +84,5 @@ def stream_order_placements(
     small `days_per_part`. It must stay the same for the life of the store.
     """
     receipts = orders.where(code("r_d") == RECEIPT).select("item_key", F.col("upd_ts").alias("exec_ts")).dropna()
-    timeline = positions(history).dropna().unionByName(receipts, allowMissingColumns=True).dropDuplicates()
+    timeline = first_sightings(positions(history).dropna().unionByName(receipts, allowMissingColumns=True))
     return target.maintain(ORDER_PLACEMENTS, timeline, partial(_apply, part_seconds=days_per_part * DAY))

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardflow.schemas import extract_schema
@@ -31,6 +32,22 @@ def extract_stream(spark: SparkSession, folder: str, table: str, files_per_batch
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first comes.
+
+    `dropDuplicates` would shuffle every copy of a row to the one task that holds its state. An
+    aggregation folds the copies together before the shuffle. Spark fixes the clock per batch, also
+    for a repeated one, so a row is new exactly if it was first and last seen at the same time.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 @dataclass(frozen=True)
 class StreamTarget:
     """The store that streams write to, which also holds their checkpoints.
@@ -44,12 +61,10 @@ class StreamTarget:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def start(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Call `handle` with each batch and its number. After a stop, a batch can come a second time."""
         writer = (
-            stream.writeStream.outputMode(mode)
+            stream.writeStream.outputMode("update")
             .foreachBatch(scratch_scope()(handle))
             .option("checkpointLocation", f"{self.store.root.path}/_checkpoints/{name}")
             .trigger(**({"processingTime": self.interval} if self.interval else {"availableNow": True}))
@@ -58,9 +73,7 @@ class StreamTarget:
         with session_settings(stream.sparkSession, {**STATE_SETTINGS, **width}):
             return writer.start()
 
-    def maintain(
-        self, name: str, stream: DataFrame, apply: Callable[[DataFrame, Update], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def maintain(self, name: str, stream: DataFrame, apply: Callable[[DataFrame, Update], None]) -> StreamingQuery:
         """Apply each batch exactly once, by publishing its number together with its changes.
 
         A repeated batch is still read to its end, since that is what brings the stream's state up to date.
@@ -73,4 +86,4 @@ class StreamTarget:
                     apply(rows, update)
                     update.mark_applied(name, batch_no)
 
-        return self.start(name, stream, handle, mode)
+        return self.start(name, stream, handle)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yardflow.entities.history import lifts, positions
+from yardflow.entities.history import positions
 from yardflow.functions.clock import MINUTE, duration, time_slot
 from yardflow.incremental.visits import key_part
 from yardflow.sources.store import Update
-from yardflow.streaming.runner import StreamTarget
+from yardflow.streaming.runner import StreamTarget, first_sightings
 
 CURRENT_POSITION = "current_position"
 HANDLING_SESSIONS = "handling_sessions"
@@ -80,7 +80,7 @@ def stream_handling_sessions(history: DataFrame, target: StreamTarget, gap: int
     def apply(new_lifts: DataFrame, update: Update) -> None:
         update.merge(HANDLING_SESSIONS, _bursts(new_lifts, gap), key_part(), lambda rows: _join_sessions(rows, gap))
 
-    return target.maintain(HANDLING_SESSIONS, lifts(history), apply)
+    return target.maintain(HANDLING_SESSIONS, first_sightings(positions(history).dropna()), apply)
 
 
 def count_session_stacks(sessions: DataFrame) -> DataFrame:

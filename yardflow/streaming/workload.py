@@ -1,4 +1,7 @@
-"""Live counts of work at the gates and in the yard, by event time."""
+"""Live counts of work at the gates and in the yard, by event time.
+
+Each batch's new rows are counted per window and added to the stored counts, however old the window.
+"""
 
 from __future__ import annotations
 
@@ -8,51 +11,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yardflow.entities.history import lifts, yard_map
+from yardflow.entities.history import positions, yard_map
 from yardflow.functions.clock import month_number_of
 from yardflow.functions.text import code, matches_codes
-from yardflow.operators.relational import greatest_per_key
+from yardflow.operators.relational import add_up
 from yardflow.schemas import DEFAULT_CODES, DELIVERY, RECEIPT, BusinessCodes
+from yardflow.sources.scratch import materialize
 from yardflow.sources.store import Update
-from yardflow.streaming.runner import StreamTarget
+from yardflow.streaming.runner import StreamTarget, first_sightings
 
 GATE_THROUGHPUT = "gate_throughput"
 AREA_WORKLOAD = "area_workload"
 
 
-def _maintain_counts(name: str, counts: DataFrame, keys: Sequence[str], target: StreamTarget) -> StreamingQuery:
-    """Store the windows that a batch changed. Counts only grow, so the greater row is the newer one."""
-
-    def apply(changed: DataFrame, update: Update) -> None:
-        part = month_number_of("window_start")
-        update.merge(name, changed, part, lambda rows: greatest_per_key(rows, ["window_start", *keys]))
-
+def _add_to_windows(update: Update, name: str, counts: DataFrame, measures: Sequence[str]) -> None:
     by_start = counts.select(F.col("window.start").alias("window_start"), *counts.drop("window").columns)
-    return target.maintain(name, by_start, apply, mode="update")
+    update.merge(name, materialize(by_start), month_number_of("window_start"), lambda rows: add_up(rows, measures))
 
 
 def stream_gate_throughput(
     orders: DataFrame, target: StreamTarget, codes: BusinessCodes = DEFAULT_CODES
 ) -> StreamingQuery:
     """Count completed gate orders, and the full ones, per clock hour, gate and direction. Copies count once."""
-    keys = ["receival_place", "r_d"]
-    counts = (
-        orders.where(matches_codes({"hist_flg": codes.status}) & code("r_d").isin(RECEIPT, DELIVERY))
-        .dropna(subset=["upd_ts"])
-        .dropDuplicates()
-        .groupBy(F.window("upd_ts", "1 hour"), *(code(name).alias(name) for name in keys))
-        .agg(F.count("*").alias("order_count"), F.count_if(matches_codes({"fel": codes.load})).alias("full_count"))
-    )
-    return _maintain_counts(GATE_THROUGHPUT, counts, keys, target)
+
+    def apply(new_orders: DataFrame, update: Update) -> None:
+        gate_and_direction = [code(name).alias(name) for name in ("receival_place", "r_d")]
+        counts = new_orders.groupBy(F.window("upd_ts", "1 hour"), *gate_and_direction).agg(
+            F.count("*").alias("order_count"), F.count_if(matches_codes({"fel": codes.load})).alias("full_count")
+        )
+        _add_to_windows(update, GATE_THROUGHPUT, counts, ["order_count", "full_count"])
+
+    completed = orders.where(matches_codes({"hist_flg": codes.status}) & code("r_d").isin(RECEIPT, DELIVERY))
+    return target.maintain(GATE_THROUGHPUT, first_sightings(completed.dropna(subset=["upd_ts"])), apply)
 
 
 def stream_area_workload(history: DataFrame, yard_area: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Count each yard area's lifts over 24-hour windows that start every six hours."""
     areas = yard_map(yard_area).select("stack", "area").dropna().distinct()
-    counts = (
-        lifts(history)
-        .join(areas, "stack")
-        .groupBy(F.window("exec_ts", "24 hours", "6 hours"), "area")
-        .agg(F.count("*").alias("lifts"))
-    )
-    return _maintain_counts(AREA_WORKLOAD, counts, ["area"], target)
+
+    def apply(new_lifts: DataFrame, update: Update) -> None:
+        windows = new_lifts.join(areas, "stack").groupBy(F.window("exec_ts", "24 hours", "6 hours"), "area")
+        _add_to_windows(update, AREA_WORKLOAD, windows.agg(F.count("*").alias("lifts")), ["lifts"])
+
+    return target.maintain(AREA_WORKLOAD, first_sightings(positions(history).dropna()), apply)
