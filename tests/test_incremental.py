@@ -58,6 +58,7 @@ def test_known_locations_keep_their_numbers(spark, store):
     for _ in range(2):
         extend_locations(frame(spark, "yard_area", [place("A", "S1", "N"), place("B\t", " S2", None)]), store)
         assert_same_rows(store.read(LOCATIONS), [(1, "S2", "B", None), (2, "S1", "A", "N")])
+    assert len(store.snapshot().folders(LOCATIONS)) == 2
 
 
 def test_each_history_delivery_counts_exactly_once(spark, tmp_path, store, killed_before_publishing):

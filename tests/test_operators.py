@@ -164,12 +164,12 @@ def test_page_rank_solves_its_equation(spark, monkeypatch, broadcast_bound):
     assert scores == pytest.approx(dict(enumerate(exact)), abs=1e-9)
 
 
-def test_surrogate_keys_survive_an_extension(spark):
+def test_surrogate_keys_continue_after_the_existing_ones(spark):
     old, new = [("b", "x"), (None, "x"), ("", None), ("b", "x")], [("a", "y"), (None, "x"), (None, None)]
     first = assign_surrogate_keys(literal_table(spark, old, "p string, q string"), "id")
     assert_same_rows(first, [(1, None, "x"), (2, "", None), (3, "b", "x")])
     second = assign_surrogate_keys(literal_table(spark, new, "p string, q string"), "id", first)
-    assert_same_rows(second, [*first.collect(), (4, None, None), (5, "a", "y")])
+    assert_same_rows(second, [(4, None, None), (5, "a", "y")])
 
 
 def test_the_calendar_skips_years_without_data(spark):

@@ -16,12 +16,16 @@ from yardflow.sources.scratch import materialize, scratch_scope
 from yardflow.sources.store import TableStore
 
 
+@scratch_scope()
 def extend_locations(yard_area: DataFrame, warehouse: TableStore) -> None:
-    """Add the unknown locations of a yard map to the stored dimension. Known ones keep their `loc_id`."""
+    """Append the unknown locations of a yard map to the stored dimension. Known ones keep their `loc_id`."""
+    stored = warehouse.snapshot()
+    new = materialize(star.star_location(yard_area, stored.read(LOCATIONS) if LOCATIONS in stored else None))
+    if LOCATIONS in stored and new.isEmpty():
+        return
     with warehouse.update() as update:
-        known = update.read(LOCATIONS) if LOCATIONS in update else None
-        stored = update.replace(LOCATIONS, star.star_location(yard_area, known))
-        require_no_violations({f"primary key of {LOCATIONS}": primary_key_violations(stored, "loc_id")})
+        update.append(LOCATIONS, new)
+        require_no_violations({f"primary key of {LOCATIONS}": primary_key_violations(update.read(LOCATIONS), "loc_id")})
 
 
 class FactMerger:

@@ -146,7 +146,7 @@ def star_month(extracts: Extracts, codes: BusinessCodes = DEFAULT_CODES) -> Data
 
 
 def star_location(yard_area: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """The location dimension: every mapped (stack, area, region) with a `loc_id` that never changes."""
+    """The location dimension: every mapped (stack, area, region) that `existing` lacks, with its `loc_id`."""
     members = yard_area.select([strip_text(name).alias(name) for name in LOCATION])
     return assign_surrogate_keys(members, "loc_id", existing)
 

@@ -14,8 +14,8 @@ from yardflow.operators.skew import Pieces
 def assign_surrogate_keys(members: DataFrame, key: str, existing: DataFrame | None = None) -> DataFrame:
     """Number the distinct rows of text columns from 1, without gaps, in their sort order.
 
-    With an `existing` dimension, its members keep their numbers, also those holding nulls, and new
-    members continue after the greatest.
+    With an `existing` dimension, only the members that it lacks are returned, null matching null,
+    and their numbers continue after its greatest.
     """
     columns = members.columns
     new, last_key = members.distinct(), 0
@@ -24,8 +24,7 @@ def assign_surrogate_keys(members: DataFrame, key: str, existing: DataFrame | No
         last_key = existing.agg(F.max(key)).first()[0] or 0
     by_initial = Pieces(F.lit(True), F.ascii(columns[0]))
     counted = with_running(new, [], columns, by_initial, _earlier=sum_before(F.lit(1)))
-    numbered = counted.select((F.zeroifnull("_earlier") + last_key + 1).alias(key), *columns)
-    return numbered if existing is None else existing.unionByName(numbered)
+    return counted.select((F.zeroifnull("_earlier") + last_key + 1).alias(key), *columns)
 
 
 def month_calendar(years: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
-"""What in the raw extracts would break a load or slip through a filter."""
+"""What in the raw extracts would break a load, slip through a filter or come too late for a refresh."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardflow.functions.clock import DAY, HOUR, duration, month_start, seconds_between, year_and_month
 from yardflow.functions.text import code, strip_text
 from yardflow.operators import integrity
 from yardflow.operators.relational import union_all, union_tables
@@ -75,3 +76,25 @@ def code_spellings(item: DataFrame, orders: DataFrame, codes: BusinessCodes = DE
     }
     in_orders = {"r_d": [RECEIPT, DELIVERY], "hist_flg": [codes.status]}
     return union_tables({"item": _spellings(item, in_item), "pregate_transact": _spellings(orders, in_orders)})
+
+
+def recording_delays(history: DataFrame) -> DataFrame:
+    """How late each month's lifts were recorded, which shows how far back a refresh must reach."""
+    delay = F.col("upd_ts") - F.col("exec_ts")
+    counted = {
+        "undated": F.col("upd_ts").isNull(),
+        "early": delay < duration(0),
+        "over_hour": delay > duration(HOUR),
+        "over_day": delay > duration(DAY),
+        "after_month_end": month_start("upd_ts") > F.col("exec_ts"),
+    }
+    return (
+        history.dropna(subset=["exec_ts"])
+        .distinct()
+        .groupBy(*year_and_month("exec_ts"))
+        .agg(
+            F.count("*").alias("lifts"),
+            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+            F.max(seconds_between("exec_ts", "upd_ts")).alias("max_delay_seconds"),
+        )
+    )

@@ -10,7 +10,7 @@ from yardflow.operators import integrity
 from yardflow.operators.profile import profile_tables
 from yardflow.operators.relational import union_tables
 from yardflow.quality import audits
-from yardflow.quality.extracts import code_spellings, orphaned_values, oversized_values
+from yardflow.quality.extracts import code_spellings, orphaned_values, oversized_values, recording_delays
 from yardflow.quality.sampling import sample_extracts
 from yardflow.sources.extracts import read_extracts, read_table, staged_extracts
 from yardflow.sources.store import TableStore
@@ -43,6 +43,11 @@ def match_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return code_spellings(read_table(spark, data_dir, "item"), read_table(spark, data_dir, "pregate_transact"))
 
 
+def late_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the lifts of each month were recorded."""
+    return recording_delays(read_table(spark, data_dir, "item_location"))
+
+
 def location_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide mart's locations whose key collides or is too long."""
     return audits.location_key_conflicts(read_extracts(spark, data_dir))

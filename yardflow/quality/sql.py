@@ -92,6 +92,15 @@ CODE_SPELLINGS = _union(
     )
 )
 
+RECORDING_DELAYS = f"""
+SELECT year(exec_ts)::INT AS year, month(exec_ts)::INT AS month, count(*) AS lifts, count(*) - count(upd_ts) AS undated,
+       count(*) FILTER (upd_ts < exec_ts) AS early, count(*) FILTER (upd_ts > exec_ts + INTERVAL 1 HOUR) AS over_hour,
+       count(*) FILTER (upd_ts > exec_ts + INTERVAL 24 HOUR) AS over_day,
+       count(*) FILTER (upd_ts::DATE > last_day(exec_ts)) AS after_month_end,
+       max({seconds("exec_ts", "upd_ts")}) AS max_delay_seconds
+FROM (SELECT DISTINCT * FROM item_location WHERE exec_ts IS NOT NULL) GROUP BY year, month
+"""
+
 LOCATION_KEY_CONFLICTS = f"""
 SELECT area, region, loc_key, count(*) OVER (PARTITION BY loc_key) > 1 AS shared_key,
        length(loc_key) > 6 AS key_too_long, length(area) > 3 AS area_too_long, visits
