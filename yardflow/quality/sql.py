@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from yardflow.entities.sql import YARD_MAP, code, strip
+from yardflow.entities.sql import YARD_MAP, code, seconds, strip
 from yardflow.marts.sql import CARGO_TAGS, GATE_ORDERS, QUALIFYING_ROWS, STAR_MOVES, VISITED_LOCATIONS, WIDE_MOVES
 from yardflow.schemas import NUMBER_WIDTHS, STAGING_COLUMNS, TEXT_WIDTHS, extract_schema
 
