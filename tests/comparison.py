@@ -7,6 +7,15 @@ import duckdb
 
 DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string", "VARCHAR[]": "array<string>", "TIMESTAMP": "timestamp_ntz"}
 
+# Settings under which small inputs are planned like large ones.
+SHUFFLE_EVERYTHING = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
+
+def largest_share(rows, group):
+    """The share of the rows that the largest group holds."""
+    sizes = [row["count"] for row in rows.groupBy(*group).count().collect()]
+    return max(sizes) / sum(sizes)
+
 
 def _comparable(value):
     if isinstance(value, float):

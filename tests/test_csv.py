@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import at, delivered_files, write_files
-from tests.comparison import assert_same_rows
+from tests.comparison import SHUFFLE_EVERYTHING, assert_same_rows, largest_share
 from yardflow.schemas import ALL_STAGING_COLUMNS, STAGING_COLUMNS
 from yardflow.session import session_settings
 from yardflow.sources import csv as csv_source
@@ -86,6 +86,14 @@ def test_records_equal_those_of_pythons_reader(spark, tmp_path, monkeypatch, who
     assert (sections.count() > 100) == (whole_bytes == 0)
 
 
+def test_the_sections_of_a_large_file_stay_in_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_source, "LINES_PER_SEGMENT", 10)
+    folder = write_files(tmp_path, {"a.csv": "H\n" + "1\n" * 2_000})
+    with session_settings(spark, SHUFFLE_EVERYTHING):
+        sections = csv_source.read_csv_sections(spark, folder, whole_bytes=0)
+        assert largest_share(sections, [F.spark_partition_id(), "header"]) < 0.25
+
+
 def test_a_huge_cell_is_read_whole(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": 'H\n"' + 'say ""hi"",\n' * 100_000 + '"\n'})
     cell = csv_source.split_cells(F.col("records")[0])[0]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at
-from tests.comparison import assert_same_rows
+from tests.comparison import SHUFFLE_EVERYTHING, assert_same_rows, largest_share
 from yardflow.operators import graph, integrity, ordered, relational, skew
 from yardflow.operators.dimensions import assign_surrogate_keys, month_calendar
 from yardflow.operators.intervals import count_overlapping_owners
@@ -17,18 +17,11 @@ from yardflow.operators.relational import literal_table
 from yardflow.schemas import declared_schema
 from yardflow.session import session_settings
 
-SHUFFLE_EVERYTHING = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-
 
 def hours(count):
     return at("2022-01-01") + timedelta(hours=count)
 
 
-def largest_share(rows, group):
-    sizes = [row["count"] for row in rows.groupBy(*group).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def half_on_one_key(spark, hot_key=0):
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key).cast("long")).otherwise(F.col("id"))
     time = F.lit("2022-01-01").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("id").cast("int"))
@@ -48,6 +41,13 @@ def test_salted_join_spreads_a_heavy_key_and_keeps_the_result(spark, hot_key, co
         assert largest_share(salted, [F.spark_partition_id()]) < 0.25
 
 
+@pytest.mark.parametrize(("size", "join"), [(10, "BroadcastHashJoin"), (skew.MAX_BROADCAST_ROWS + 1, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, capsys, size, join):
+    with session_settings(spark, SHUFFLE_EVERYTHING):
+        spark.range(5).join(skew.broadcast_if_small(spark.range(size)), "id").explain()
+    assert join in capsys.readouterr().out
+
+
 def test_time_pieces_shrink_until_they_fit_a_task(spark, monkeypatch):
     rows = half_on_one_key(spark)
     assert skew.time_pieces(rows.where("key > 0"), "key", "time") is None
@@ -151,7 +151,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 
 @pytest.mark.parametrize("broadcast_bound", [100, 0], ids=["broadcast", "shuffled"])
 def test_page_rank_solves_its_equation(spark, monkeypatch, broadcast_bound):
-    monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", broadcast_bound)
+    monkeypatch.setattr(graph, "MAX_BROADCAST_ROWS", broadcast_bound)
     edges, size, damping = [(0, 1, 3), (0, 2, 1), (1, 0, 1), (1, 2, 1), (2, 3, 5), (2, 0, 2), (4, 2, 1)], 6, 0.85
     weights = np.zeros((size, size))
     for source, target, weight in edges:

@@ -19,7 +19,7 @@ from yardflow.functions.clock import month_key_of, seconds_between, year_and_mon
 from yardflow.functions.text import matches_codes, strip_text
 from yardflow.operators.dimensions import assign_surrogate_keys, month_calendar
 from yardflow.operators.relational import add_up, count_per_key, join_null_safe, tally
-from yardflow.operators.skew import HeavyKeys, find_heavy_keys, repeat_rows, salted_join
+from yardflow.operators.skew import HeavyKeys, broadcast_if_small, find_heavy_keys, repeat_rows, salted_join
 from yardflow.schemas import DEFAULT_CODES, DELIVERY, RECEIPT, BusinessCodes
 from yardflow.sources.extracts import Extracts
 from yardflow.sources.scratch import materialize
@@ -166,7 +166,7 @@ def fact_of_moves(moves: DataFrame, locations: DataFrame, grain: Grain = Grain.M
     Moves match locations on area and stack, null matching null. Undated and unmatched moves drop
     out, and a pair that is listed in two regions counts in both.
     """
-    return _fact_rows(join_null_safe(moves, locations, ["area", "stack"]), grain)
+    return _fact_rows(join_null_safe(moves, broadcast_if_small(locations), ["area", "stack"]), grain)
 
 
 def star_fact(events: GateEvents, history: DataFrame, locations: DataFrame, grain: Grain = Grain.MONTH) -> DataFrame:
@@ -174,11 +174,13 @@ def star_fact(events: GateEvents, history: DataFrame, locations: DataFrame, grai
 
     The fact is additive in `history`, so it can be computed for one delivery of it at a time.
     """
-    mapped = join_null_safe(_rows_per_stack(history), locations.withColumnRenamed("area", "mapped_area"), ["stack"])
+    yard = broadcast_if_small(locations.withColumnRenamed("area", "mapped_area"))
+    mapped = join_null_safe(_rows_per_stack(history), yard, ["stack"])
     return _fact_rows(_multiply(events, mapped).where(F.col("area").eqNullSafe(F.col("mapped_area"))), grain)
 
 
 def with_locations(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Show each fact row's stack, area and region next to its `loc_id`."""
     after_key = fact.columns.index("loc_id") + 1
-    return fact.join(locations, "loc_id").select(*fact.columns[:after_key], *LOCATION, *fact.columns[after_key:])
+    described = fact.join(broadcast_if_small(locations), "loc_id")
+    return described.select(*fact.columns[:after_key], *LOCATION, *fact.columns[after_key:])

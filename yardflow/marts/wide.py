@@ -15,7 +15,7 @@ from yardflow.functions.cargo import general_flag, location_key, teu
 from yardflow.functions.clock import hours_crossed, whole_seconds, year_and_month
 from yardflow.functions.text import code, matches_codes
 from yardflow.operators.relational import union_all
-from yardflow.operators.skew import find_heavy_keys, salted_join
+from yardflow.operators.skew import broadcast_if_small, find_heavy_keys, salted_join
 from yardflow.schemas import DEFAULT_CODES, DELIVERY, RECEIPT, REQUIRED_COLUMNS, BusinessCodes
 from yardflow.sources.extracts import Extracts
 
@@ -68,7 +68,7 @@ def fulfilled_orders(orders: DataFrame, extracts: Extracts) -> DataFrame:
     Orders and history are both mapped to locations and meet in a single aggregation. Unlike a
     join, that shuffles each once and shrinks even the longest history before it is shuffled.
     """
-    yard = yard_map(extracts.yard_area).dropna(subset=["area", "stack"])
+    yard = broadcast_if_small(yard_map(extracts.yard_area).dropna(subset=["area", "stack"]))
     stood = extracts.item_location.select("item_key", code("stack").alias("stack")).join(yard, "stack")
     ordered = orders.join(yard.select("area", "region").distinct(), "area")
     return (

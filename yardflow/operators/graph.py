@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardflow.operators.relational import join_null_safe, literal_table, union_all
-from yardflow.operators.skew import HeavyKeys, find_heavy_keys, salted_join
+from yardflow.operators.skew import MAX_BROADCAST_ROWS, HeavyKeys, find_heavy_keys, salted_join
 from yardflow.sources.scratch import materialize
 
 STEPS_PER_PASS = 6
-MAX_BROADCAST_NODES = 200_000
 
 
 def relabel(rows: DataFrame, labels: DataFrame, heavy: HeavyKeys) -> DataFrame:
@@ -89,7 +88,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     while True:
         before = scores.withColumnRenamed("score", "before")
         for _ in range(STEPS_PER_PASS):
-            known = F.broadcast(scores) if node_count <= MAX_BROADCAST_NODES else scores
+            known = F.broadcast(scores) if node_count <= MAX_BROADCAST_ROWS else scores
             passed = join_null_safe(transitions, known, ["node"])
             scores = passed.groupBy(F.col("neighbour").alias("node")).agg(received.alias("score"))
         scores = materialize(scores)

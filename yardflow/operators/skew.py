@@ -19,6 +19,7 @@ MAX_HEAVY_KEYS = 2_000
 TASK_ROWS = 1_000_000
 MIN_SALTS = 64
 COPIES_PER_BLOCK = 10_000
+MAX_BROADCAST_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -97,6 +98,14 @@ def salted_join(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Count a narrow lookup, and broadcast it if it is small, so that the rows it serves needn't move.
+
+    A larger one is left to a shuffle join, whose skewed partitions adaptive execution splits.
+    """
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Deal rows out to all shuffle tasks, ahead of work that is far larger than the rows suggest.
 

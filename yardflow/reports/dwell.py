@@ -10,7 +10,7 @@ from yardflow.functions.cargo import general_flag, teu
 from yardflow.functions.clock import hours_crossed, month_key_of, seconds_between
 from yardflow.operators.ordered import interpolated_percentile, ranked_values, value_at
 from yardflow.operators.relational import join_null_safe
-from yardflow.operators.skew import find_heavy_keys
+from yardflow.operators.skew import broadcast_if_small, find_heavy_keys
 from yardflow.sources.extracts import Extracts
 from yardflow.sources.scratch import materialize
 
@@ -76,7 +76,7 @@ def dwell_outliers(visits: DataFrame) -> DataFrame:
         .agg((upper + FENCE_IN_QUARTILE_RANGES * (upper - lower)).alias("limit_seconds"))
     )
     return (
-        join_null_safe(dwells, materialize(fences), groups, "left")
+        join_null_safe(dwells, broadcast_if_small(materialize(fences)), groups, "left")
         .withColumn("problem", F.when(dwell < 0, "negative").when(dwell > F.col("limit_seconds"), "long"))
         .dropna(subset=["problem"])
     )

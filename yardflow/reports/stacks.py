@@ -12,7 +12,7 @@ from yardflow.functions.text import filled_code, matches_codes
 from yardflow.operators.graph import page_rank
 from yardflow.operators.intervals import count_overlapping_owners
 from yardflow.operators.ordered import max_before, with_running
-from yardflow.operators.skew import find_heavy_keys, repeat_rows, salted_join, time_pieces
+from yardflow.operators.skew import broadcast_if_small, find_heavy_keys, repeat_rows, salted_join, time_pieces
 from yardflow.schemas import DEFAULT_CODES
 from yardflow.sources.extracts import Extracts
 from yardflow.sources.scratch import materialize
@@ -139,7 +139,7 @@ def next_stacks(item: DataFrame, history: DataFrame) -> DataFrame:
 def misplaced_containers(extracts: Extracts, status: str = DEFAULT_CODES.status) -> DataFrame:
     """Completed gate orders whose container was stacked, but never in the ordered area."""
     area, stack = filled_code("area").alias("area"), filled_code("stack").alias("stack")
-    yard = extracts.yard_area.select(area, stack)
+    yard = broadcast_if_small(extracts.yard_area.select(area, stack).distinct())
     areas = F.array_sort(F.array_distinct(F.flatten(F.collect_set("areas"))))
     whereabouts = (
         extracts.item_location.select("item_key", stack)

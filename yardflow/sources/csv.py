@@ -109,6 +109,7 @@ def _section_numbers(segments: DataFrame) -> DataFrame:
 
 
 def _split_files(lines: DataFrame) -> DataFrame:
+    """Regroup lines into sections that start at a record. Only section numbers are ever keyed by file alone."""
     segment = F.floor(F.col("line_id") / LINES_PER_SEGMENT).alias("segment")
     segments = materialize(lines.groupBy("file_path", "block", segment).agg(_joined_in_order(["line_id"], "line")))
     numbers = materialize(_section_numbers(segments))
@@ -118,7 +119,9 @@ def _split_files(lines: DataFrame) -> DataFrame:
         .agg(_joined_in_order(["block", "segment"], "text"))
     )
     is_first = F.col("section") == 0
-    closed = sections.join(sections.where(is_first).select("file_path", _header()), "file_path").select(
+    file_headers = sections.where(is_first).select("file_path", _header())
+    headers = numbers.select("file_path", "section").distinct().join(file_headers, "file_path")
+    closed = sections.join(headers, ["file_path", "section"]).select(
         "file_path", "header", "problem", F.when(is_first, _after_header()).otherwise(F.col("records")).alias("records")
     )
     unclosed = numbers.where("unclosed").select("file_path").distinct()

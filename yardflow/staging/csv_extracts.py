@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, TimestampNTZType
 from yardflow.functions.clock import whole_seconds
 from yardflow.functions.parsing import parse_as
 from yardflow.functions.text import file_name
+from yardflow.operators.skew import broadcast_if_small
 from yardflow.schemas import ALL_STAGING_COLUMNS, STAGING_COLUMNS, TEXT_WIDTHS, declared_schema
 from yardflow.sources.csv import cell_values, read_csv_sections
 from yardflow.sources.scratch import materialize
@@ -91,5 +92,5 @@ def read_csv_extracts(source: str, log: TableStore) -> DataFrame:
     parsed = materialize(parse_extracts(read_csv_sections(log.spark, source)).drop("extras"))
     faults = parsed.dropna(subset=["problem"]).groupBy("file_path").agg(F.min("problem").alias("reason"))
     with log.update() as update:
-        unreadable = update.replace(REJECTED_FILES, faults)
+        unreadable = broadcast_if_small(update.replace(REJECTED_FILES, faults))
     return parsed.where("is_record").join(unreadable, "file_path", "left_anti").drop("is_record", "problem")

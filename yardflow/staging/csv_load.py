@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from yardflow.functions.text import all_of
 from yardflow.operators.integrity import width_problem
+from yardflow.operators.skew import broadcast_if_small
 from yardflow.schemas import REQUIRED_COLUMNS, STAGING_COLUMNS, staging_schema
 from yardflow.sources.csv import read_csv_sections
 from yardflow.sources.files import list_files
@@ -20,7 +21,7 @@ from yardflow.staging.csv_extracts import FIELDS, extract_files, parse_extracts
 
 FILE_LOG = "log/files"
 FILE_LOG_COLUMNS = "file_path string, table_name string, status string, reason string, rows_read bigint"
-FILES_PER_COMMIT = 20_000
+FILES_PER_COMMIT = 100_000
 
 
 def create_staging_tables(staging: TableStore) -> None:
@@ -64,7 +65,8 @@ def _load_files(source: str, names: Sequence[str], staging: TableStore) -> None:
     parsed = parse_extracts(read_csv_sections(staging.spark, source, names))
     rows = materialize(parsed.groupBy(parsed.columns).count().drop("extras"), partition_by="table_name")
     outcomes = materialize(_file_outcomes(rows))
-    accepted = rows.where(_is_kept()).join(outcomes.where(F.col("status") != "loaded"), "file_path", "left_anti")
+    refused = broadcast_if_small(outcomes.where(F.col("status") != "loaded"))
+    accepted = rows.where(_is_kept()).join(refused, "file_path", "left_anti")
     tables = {
         table: accepted.where(F.col("table_name") == table).select(*columns, "file_path")
         for table, columns in STAGING_COLUMNS.items()

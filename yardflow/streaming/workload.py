@@ -15,6 +15,7 @@ from yardflow.entities.history import positions, yard_map
 from yardflow.functions.clock import month_number_of
 from yardflow.functions.text import code, matches_codes
 from yardflow.operators.relational import add_up
+from yardflow.operators.skew import broadcast_if_small
 from yardflow.schemas import DEFAULT_CODES, DELIVERY, RECEIPT, BusinessCodes
 from yardflow.sources.scratch import materialize
 from yardflow.sources.store import Update
@@ -47,7 +48,7 @@ def stream_gate_throughput(
 
 def stream_area_workload(history: DataFrame, yard_area: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Count each yard area's lifts over 24-hour windows that start every six hours."""
-    areas = yard_map(yard_area).select("stack", "area").dropna().distinct()
+    areas = broadcast_if_small(yard_map(yard_area).select("stack", "area").dropna().distinct())
 
     def apply(new_lifts: DataFrame, update: Update) -> None:
         windows = new_lifts.join(areas, "stack").groupBy(F.window("exec_ts", "24 hours", "6 hours"), "area")
