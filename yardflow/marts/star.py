@@ -90,7 +90,12 @@ def gate_events(extracts: Extracts, codes: BusinessCodes = DEFAULT_CODES) -> Gat
     orders = gate_orders(extracts.pregate_transact).groupBy("item_key", "r_d", "area").count()
     heavy = find_heavy_keys(extracts.item, "item_key")
     rows = salted_join(visits, orders.join(_cargo_classes(visits, extracts), "item_key"), ["item_key"], heavy).select(
-        *("item_key", "item_no", "length", "area", "r_d", "item_type"),
+        "item_key",
+        "item_no",
+        "length",
+        "area",
+        "r_d",
+        "item_type",
         seconds_between("arr_ts", "dep_ts").alias("duration"),
         _event_time().alias("exec_ts"),
         (F.col("count") * F.col("tags")).alias("copies"),

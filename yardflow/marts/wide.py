@@ -27,8 +27,16 @@ LENGTHS = (20, 40)
 
 # The fact's measures in published order. Boxes precede TEU for receipts and follow it for deliveries.
 FACT_MEASURES = (
-    *("quantity_r_20", "quantity_r_40", "total_cont_r", "total_quantity_r", "sum_exec_r"),
-    *("quantity_d_20", "quantity_d_40", "total_quantity_d", "total_cont_d", "sum_exec_d"),
+    "quantity_r_20",
+    "quantity_r_40",
+    "total_cont_r",
+    "total_quantity_r",
+    "sum_exec_r",
+    "quantity_d_20",
+    "quantity_d_40",
+    "total_quantity_d",
+    "total_cont_d",
+    "sum_exec_d",
     *(f"quantity_{name}_{way}_{length}" for name in CARGO_CLASSES for way in "rd" for length in LENGTHS),
 )
 
@@ -115,7 +123,12 @@ def wide_moves(extracts: Extracts, codes: BusinessCodes = DEFAULT_CODES) -> Data
             hours_crossed("arr_ts", "dep_ts").alias("exec_time"),
             "length",
             location_key().alias("loc_key"),
-            *("area", "region", "is_r", "is_o", "is_d", "is_g"),
+            "area",
+            "region",
+            "is_r",
+            "is_o",
+            "is_d",
+            "is_g",
         )
         .distinct()
     )

@@ -72,11 +72,14 @@ def _enclosed_gaps(askers: DataFrame, gaps: DataFrame, weights: Sequence[str]) -
     """
     rank = F.col("rank")
     asking = askers.select(
-        *("group", "owner", "start", F.col("end").alias("time")),
+        "group",
+        "owner",
+        "start",
+        F.col("end").alias("time"),
         _tree_nodes(rank, rank.bitwiseXOR(F.col("end_rank")), 0).alias("node"),
     ).withColumn("is_gap", F.lit(False))
     closing = gaps.select(
-        *("group", *weights, F.col("resumed").alias("time")), _tree_nodes(rank, rank, 1).alias("node")
+        "group", *weights, F.col("resumed").alias("time"), _tree_nodes(rank, rank, 1).alias("node")
     ).withColumn("is_gap", F.lit(True))
     visits = materialize(
         asking.unionByName(closing, allowMissingColumns=True).withColumn("node_hash", F.xxhash64("group", "node"))

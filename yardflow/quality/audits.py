@@ -64,7 +64,11 @@ def star_fanout(extracts: Extracts, codes: BusinessCodes = DEFAULT_CODES) -> Dat
     visits, orders = star.qualifying_rows(extracts.item, codes), star.gate_orders(extracts.pregate_transact)
     tags = F.greatest(F.col("item_rows") * F.col("list_rows"), F.lit(1))
     return row_counts_per_visit(extracts.replace(item=visits, pregate_transact=orders)).select(
-        *("item_key", "item_rows", "list_rows", "order_rows", "history_rows"),
+        "item_key",
+        "item_rows",
+        "list_rows",
+        "order_rows",
+        "history_rows",
         (F.col("item_rows") * F.col("order_rows") * F.col("history_rows") * tags).alias("move_rows"),
     )
 

@@ -23,11 +23,15 @@ def visit_measures(extracts: Extracts) -> DataFrame:
     """Every item row with its month, both dwell measures, TEU and cargo flags, free of the marts' filters."""
     rows = extracts.item.select("item_key", "arr_ts", "dep_ts", teu().alias("teu"), general_flag().alias("is_g"))
     return with_cargo_flags(rows, extracts, find_heavy_keys(rows, "item_key")).select(
-        *("item_key", "arr_ts", "dep_ts"),
+        "item_key",
+        "arr_ts",
+        "dep_ts",
         month_key_of("arr_ts").alias("month_key"),
         hours_crossed("arr_ts", "dep_ts").alias("dwell_hours"),
         seconds_between("arr_ts", "dep_ts").alias("dwell_seconds"),
-        *("teu", *CARGO_LISTS, "is_g"),
+        "teu",
+        *CARGO_LISTS,
+        "is_g",
     )
 
 

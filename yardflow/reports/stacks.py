@@ -46,7 +46,10 @@ def idle_stacks(history: DataFrame, yard_area: DataFrame) -> DataFrame:
     )
     mapped = yard_area.select(filled_code("stack").alias("stack")).dropna().distinct()
     return mapped.join(usage, "stack", "left").select(
-        *("stack", F.zeroifnull("lifts").alias("lifts"), "first_ts", "last_ts"),
+        "stack",
+        F.zeroifnull("lifts").alias("lifts"),
+        "first_ts",
+        "last_ts",
         F.col("idle.since").alias("idle_from"),
         seconds_between("idle.since", "idle.exec_ts").alias("idle_seconds"),
     )

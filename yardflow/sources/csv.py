@@ -27,8 +27,24 @@ ALL_QUOTES_CLOSED = rf'\A(?:[^"]++|{QUOTES})*+\z'
 
 # The cells that stand for a missing value.
 NULL_MARKS = (
-    *("", "NA", "N/A", "n/a", "#NA", "#N/A", "#N/A N/A", "<NA>", "NULL", "null"),
-    *("NaN", "-NaN", "nan", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "<NA>",
+    "NULL",
+    "null",
+    "NaN",
+    "-NaN",
+    "nan",
+    "-nan",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
 )
 
 
@@ -101,7 +117,9 @@ def _section_numbers(segments: DataFrame) -> DataFrame:
         .withColumn("inside", (F.zeroifnull(F.last(settled, ignorenulls=True).over(so_far)) + F.col("flips")) % 2)
         .withColumn("at_boundary", at_boundary)
         .select(
-            *("file_path", "block", "segment"),
+            "file_path",
+            "block",
+            "segment",
             F.count_if("at_boundary").over(so_far).alias("section"),
             (F.last("inside").over(whole_file) == 1).alias("unclosed"),
         )

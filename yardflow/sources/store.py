@@ -48,13 +48,15 @@ class Snapshot:
 
     def folders(self, name: str, parts: Collection[int] | None = None) -> list[str]:
         """The Parquet folders that hold a table, or only the given parts of it."""
+        if name not in self:
+            raise LookupError(f"{self.root.path} has no table {name}")
         stored = self.manifest["tables"][name]["parts"]
         wanted = stored if parts is None else map(str, parts)
         return [f"{self.root.path}/{folder}" for part in wanted for folder in stored.get(part, ())]
 
     def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
         """A table, or only the given parts of it."""
-        schema, folders = self.schemas()[name], self.folders(name, parts)
+        folders, schema = self.folders(name, parts), self.schemas()[name]
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
     def has_applied(self, source: str, sequence: int = 0) -> bool:

@@ -48,7 +48,10 @@ def _bind_headers(sections: DataFrame) -> DataFrame:
     missing = F.filter(F.lit(FIELDS.names), lambda _, index: F.get("positions", index) < 0)
     every_position = F.transform("header", lambda _, index: index)
     return sections.withColumn("positions", positions).select(
-        *("file_path", "table_name", "positions", "records"),
+        "file_path",
+        "table_name",
+        "positions",
+        "records",
         F.array_except(every_position, "positions").alias("extra_positions"),
         F.size("header").alias("header_cells"),
         F.coalesce("problem", F.concat(F.lit("no column "), F.upper(F.get(missing, 0)))).alias("problem"),
@@ -78,7 +81,9 @@ def parse_extracts(sections: DataFrame) -> DataFrame:
         .withColumn("cells", cell_values(F.col("record")))
         .withColumns({field.name: parse_as(_cell(field), field.dataType) for field in FIELDS})
         .select(
-            *("file_path", "table_name", *FIELDS.names),
+            "file_path",
+            "table_name",
+            *FIELDS.names,
             F.transform("extra_positions", lambda position: F.get("cells", position)).alias("extras"),
             F.col("record").isNotNull().alias("is_record"),
             F.coalesce("problem", overlong, *unparsed).alias("problem"),

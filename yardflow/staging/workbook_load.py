@@ -68,7 +68,9 @@ def _routed_sheets(files: DataFrame, tables: Sequence[str]) -> DataFrame:
         .join(routes, "file_path")
         .select(
             F.explode("tables").alias("table_name"),
-            *("file_path", "problem", "rows"),
+            "file_path",
+            "problem",
+            "rows",
             F.transform("header", lambda heading: column_name(heading)).alias("header"),
         )
     )
@@ -91,7 +93,9 @@ def reconcile_columns(files: DataFrame, dictionary: DataFrame) -> DataFrame:
         .join(declared, "table_name", "left")
         .withColumn("column_name", F.explode(F.array_union(names, "header")))
         .select(
-            *("table_name", "file_path", "column_name"),
+            "table_name",
+            "file_path",
+            "column_name",
             status.alias("status"),
             ordinal.alias("ordinal"),
             F.get("declared.source_type", F.array_position(names, name).cast("int") - 1).alias("source_type"),
@@ -206,7 +210,11 @@ def ingest_report(staging: TableStore) -> DataFrame:
         list_columns(staging.spark, {STAGING: staging})
         .join(profile, ["table_name", "column_name"])
         .select(
-            *("table_name", "column_name", "ordinal", "column_type", "width"),
+            "table_name",
+            "column_name",
+            "ordinal",
+            "column_type",
+            "width",
             F.col("row_count").alias("table_rows"),
             (F.col("row_count") - F.col("null_count")).alias("filled"),
             F.col("distinct_count").alias("distinct_values"),

@@ -51,7 +51,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StreamTarget:
-    """The store that streams write to, which also holds their checkpoints.
+    """The store that streams write to, which also holds their checkpoints: the two belong together.
 
     With an `interval` such as "1 minute" a stream keeps running. Without one it takes in whatever
     has landed and stops. Either way, starting it again resumes where it left off.
