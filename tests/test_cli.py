@@ -3,6 +3,7 @@
 import shlex
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.builders import dictionary_sheet, five_visits, workbook, write_extracts, write_files
 from yardflow.cli import main
@@ -42,7 +43,10 @@ def test_a_database_can_hold_both_the_staging_tables_and_the_mart(spark, run):
     url = Database.in_process(spark).url
     run(f"stage-database @extracts @refused {url}")
     run(f"star-mart {url} @staging @warehouse")
-    run(f"export-database @warehouse {url}")
+    for _ in range(2):
+        run(f"export-database @warehouse {url}")
+    with pytest.raises(Py4JJavaError, match="foreign key"), Database(url).transaction(spark) as connection:
+        connection.createStatement().executeUpdate("DELETE FROM d_DATE")
     assert sorted(row.quantity for row in spark.read.jdbc(url, "f_TRANSACT").collect()) == [1, 1, 1, 2]
 
 

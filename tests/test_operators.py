@@ -149,9 +149,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert_same_rows(members, [(tuple(nodes),) for nodes in (chain, hub, ring)])
 
 
-@pytest.mark.parametrize("broadcast_bound", [100, 0], ids=["broadcast", "shuffled"])
-def test_page_rank_solves_its_equation(spark, monkeypatch, broadcast_bound):
-    monkeypatch.setattr(graph, "MAX_BROADCAST_ROWS", broadcast_bound)
+def test_page_rank_solves_its_equation(spark):
     edges, size, damping = [(0, 1, 3), (0, 2, 1), (1, 0, 1), (1, 2, 1), (2, 3, 5), (2, 0, 2), (4, 2, 1)], 6, 0.85
     weights = np.zeros((size, size))
     for source, target, weight in edges:

@@ -16,6 +16,7 @@ from yardflow.incremental.visits import upsert_visits
 from yardflow.incremental.wide import FACT_BY_MONTH, refresh_wide_fact, store_wide_fact
 from yardflow.marts.star import Grain
 from yardflow.plans import star_mart, wide_mart
+from yardflow.plans.export import export_tables
 from yardflow.schemas import DEFAULT_CODES, STAGING_COLUMNS, BusinessCodes
 from yardflow.session import create_session
 from yardflow.sources.database import Database
@@ -24,7 +25,7 @@ from yardflow.sources.filesystem import Folder
 from yardflow.sources.store import TableStore
 from yardflow.staging.cleaning import stage_extracts
 from yardflow.staging.csv_load import load_csv_folder
-from yardflow.staging.database_load import database_extracts, export_tables, stage_in_database
+from yardflow.staging.database_load import database_extracts, stage_in_database
 from yardflow.staging.dictionary import STAGING, WAREHOUSE, read_dictionary
 from yardflow.staging.workbook_load import ingest_by_dictionary
 from yardflow.streaming import loading, placements, tracking, workload

@@ -1,5 +1,6 @@
-"""Graph algorithms as iterated joins. Each pass is written to shared scratch space, so plans stay
-short and a lost executor costs only the tasks it was running.
+"""Graph algorithms as iterated joins.
+
+Each pass is written to shared scratch space, so plans stay short and a lost executor costs at most a pass.
 """
 
 from __future__ import annotations
@@ -7,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardflow.operators.relational import join_null_safe, literal_table, union_all
-from yardflow.operators.skew import MAX_BROADCAST_ROWS, HeavyKeys, find_heavy_keys, salted_join
+from yardflow.operators.relational import literal_table, union_all
+from yardflow.operators.skew import HeavyKeys, find_heavy_keys, salted_join
 from yardflow.sources.scratch import materialize
 
-STEPS_PER_PASS = 6
+STEPS_PER_PASS = 8
 
 
 def relabel(rows: DataFrame, labels: DataFrame, heavy: HeavyKeys) -> DataFrame:
@@ -76,23 +77,25 @@ def _transitions(nodes: DataFrame, edges: DataFrame, node_count: int) -> DataFra
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The PageRank `score` of every `node` over directed (node, neighbour, weight) edges; scores sum to 1.
 
-    Iterates until a whole pass moves the scores by less than `tolerance` in total. The scores are
-    broadcast only if the nodes, once counted, are few; otherwise the joins shuffle.
+    Iterates until a whole pass moves the scores by less than `tolerance` in total. The edges are
+    shuffled once per pass, and each step leaves its scores partitioned for the next step's join.
     """
     node_count = nodes.count()
     if not node_count:
         return nodes.withColumn("score", F.lit(0.0))
-    transitions = materialize(_transitions(nodes, edges, node_count))
+    # Inside a struct the extra node's null equals itself, so a plain join finds it.
+    boxed = {name: F.struct(F.col(name).alias("id")) for name in ("node", "neighbour")}
+    transitions = materialize(_transitions(nodes, edges, node_count).withColumns(boxed))
     scores = materialize(transitions.select("node").distinct().withColumn("score", F.lit(1 / node_count)))
     received = (1 - damping) / node_count + damping * F.sum(F.col("score") * F.col("share"))
+    change = F.abs(F.col("score") - F.col("before"))
     while True:
         before = scores.withColumnRenamed("score", "before")
         for _ in range(STEPS_PER_PASS):
-            known = F.broadcast(scores) if node_count <= MAX_BROADCAST_ROWS else scores
-            passed = join_null_safe(transitions, known, ["node"])
+            passed = transitions.join(scores.hint("shuffle_hash"), "node")
             scores = passed.groupBy(F.col("neighbour").alias("node")).agg(received.alias("score"))
         scores = materialize(scores)
-        change = F.abs(F.col("score") - F.col("before"))
-        moved, total = scores.join(before, "node").agg(F.sum(change), F.sum("score")).first()
+        real = scores.where(F.col("node.id").isNotNull())
+        moved, total = real.join(before, "node").agg(F.sum(change), F.sum("score")).first()
         if moved < tolerance * total:
-            return scores.dropna(subset=["node"]).withColumn("score", F.col("score") / total)
+            return real.select(F.col("node.id").alias("node"), (F.col("score") / total).alias("score"))

@@ -29,18 +29,18 @@ def project(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(columns)
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A frame without rows that has the given fields, metadata included."""
-    return project(spark.range(0, numPartitions=1).select(), schema)
-
-
-def literal_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
-    """A few rows of metadata as a frame with the given DDL columns. No Python worker is involved."""
-    schema = StructType.fromDDL(columns)
+def literal_table(spark: SparkSession, rows: Iterable[tuple], columns: StructType | str) -> DataFrame:
+    """A few rows of metadata as a frame with the given schema or DDL. No Python worker is involved."""
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame without rows that has exactly the given fields, metadata included."""
+    return literal_table(spark, [], schema)
+
+
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """Collect metadata that is expected to be small, and raise rather than collect more than `bound` rows."""
     collected = rows.limit(bound + 1).collect()

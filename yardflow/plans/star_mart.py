@@ -23,12 +23,13 @@ MOVES = "star_moves"
 LOCATIONS = "d_LOCATION"
 MONTHS = "d_DATE"
 FACT = "f_TRANSACT"
+DIMENSION_KEYS = {LOCATIONS: "loc_id", MONTHS: "date_id"}
 
 
 def check_star_keys(fact: DataFrame, locations: DataFrame, months: DataFrame) -> None:
     """Raise IntegrityError unless both dimensions have a sound key and every fact row finds both."""
     checks = {}
-    for name, dimension, key in ((LOCATIONS, locations, "loc_id"), (MONTHS, months, "date_id")):
+    for (name, key), dimension in zip(DIMENSION_KEYS.items(), (locations, months), strict=True):
         checks[f"primary key of {name}"] = primary_key_violations(dimension, key)
         checks[f"foreign key to {name}"] = foreign_key_violations(fact, dimension, key)
     checks["fact rows without a key"] = fact.where(F.col("loc_id").isNull() | F.col("date_id").isNull())
