@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardflow.functions.cargo import flag
@@ -26,6 +26,14 @@ VISIT_CODES = (
     "hist_flg",
 )
 
+KEYS_PER_RANGE = 2**20
+KEY_PARTS = 1_024
+
+
+def key_part() -> Column:
+    """Which of a fixed number of key ranges a row is in. Keys are issued in order, so a period touches few."""
+    return F.pmod(F.floor(F.col("item_key") / KEYS_PER_RANGE), F.lit(KEY_PARTS))
+
 
 def latest_rows(item: DataFrame) -> DataFrame:
     """The most recently recorded row of each non-null key, unchanged. The other columns break ties."""

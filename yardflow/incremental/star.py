@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardflow.entities.visits import key_part
 from yardflow.marts import star
 from yardflow.operators.dimensions import month_calendar
 from yardflow.operators.integrity import primary_key_violations, require_no_violations
@@ -13,7 +14,7 @@ from yardflow.plans.star_mart import FACT, LOCATIONS, MONTHS, check_star_keys
 from yardflow.schemas import DEFAULT_CODES, BusinessCodes
 from yardflow.sources.extracts import Extracts
 from yardflow.sources.scratch import materialize, scratch_scope
-from yardflow.sources.store import TableStore
+from yardflow.sources.store import TableStore, touched_parts
 
 
 @scratch_scope()
@@ -32,15 +33,21 @@ class FactMerger:
     """Adds deliveries of position history to a stored star fact, each exactly once.
 
     The fact is a sum over history rows, so a delivery's share can be computed alone and added. The
-    other six extracts are joined once, when the merger is made, and serve all deliveries.
+    other six extracts are joined once, when the merger is made, and kept by key range, so that a
+    delivery reads only the ranges of its own visits.
     """
 
     def __init__(self, extracts: Extracts, warehouse: TableStore, codes: BusinessCodes = DEFAULT_CODES) -> None:
         extend_locations(extracts.yard_area, warehouse)
         events = star.gate_events(extracts, codes)
-        self._events = events._replace(rows=materialize(events.rows.drop("item_no")))
+        by_range = events.rows.drop("item_no").withColumn("key_part", key_part()).hint("rebalance", "key_part")
+        self._events = star.GateEvents(materialize(by_range, partition_by="key_part"), events.heavy)
         self._warehouse = warehouse
 
+    def _events_for(self, history: DataFrame) -> star.GateEvents:
+        in_range = F.col("key_part").isin(touched_parts(history, key_part()))
+        return star.GateEvents(self._events.rows.where(in_range), self._events.heavy)
+
     @scratch_scope()
     def merge(self, history: DataFrame, delivery_id: str, sequence: int = 0) -> bool:
         """Add a delivery, unless it has been added already, and say whether it was.
@@ -54,7 +61,7 @@ class FactMerger:
         year = F.floor(F.col("date_id").cast("int") / 100).cast("int").alias("year")
         with self._warehouse.update() as update:
             locations = update.read(LOCATIONS)
-            increment = materialize(star.star_fact(self._events, history, locations))
+            increment = materialize(star.star_fact(self._events_for(history), history, locations))
             years = increment.select(year)
             if MONTHS in update:
                 years = years.union(update.read(MONTHS).select("year"))

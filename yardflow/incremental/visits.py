@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardflow.entities.visits import latest_rows
+from yardflow.entities.visits import key_part, latest_rows
 from yardflow.operators.ordered import collapse_runs
 from yardflow.operators.skew import time_pieces
 from yardflow.sources.store import TableStore
@@ -13,14 +13,6 @@ from yardflow.sources.store import TableStore
 CURRENT_VISITS = "item_current"
 KEYLESS_VISITS = "rejected/item_current"
 
-KEYS_PER_RANGE = 2**20
-KEY_PARTS = 1_024
-
-
-def key_part() -> Column:
-    """Partition by ranges of `item_key`. Keys are issued in order, so a delivery touches few ranges."""
-    return F.pmod(F.floor(F.col("item_key") / KEYS_PER_RANGE), F.lit(KEY_PARTS))
-
 
 def upsert_visits(delivery: DataFrame, delivery_id: str, store: TableStore) -> None:
     """Merge item rows into the table of current visits, rewriting only the key ranges they touch.

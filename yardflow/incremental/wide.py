@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardflow.entities.visits import key_part
 from yardflow.functions.clock import month_number, month_number_of
 from yardflow.marts.wide import FACT_KEYS, FACT_MEASURES, wide_fact, wide_moves
 from yardflow.operators.relational import join_null_safe, union_all
@@ -23,6 +24,14 @@ def store_wide_fact(extracts: Extracts, warehouse: TableStore, codes: BusinessCo
         update.replace(FACT_BY_MONTH, wide_fact(wide_moves(extracts, codes)), month_number("year", "month"))
 
 
+def _arrived_in(extracts: Extracts, months: list[int]) -> Extracts:
+    """The visits of some months, and of the other extracts only their key ranges, so the rest isn't shuffled."""
+    item = extracts.item.where(month_number_of("arr_ts").isin(months))
+    in_range = key_part().isin(touched_parts(item, key_part()))
+    keyed = {name: rows.where(in_range) for name, rows in extracts.by_name().items() if "item_key" in rows.columns}
+    return extracts.replace(**keyed).replace(item=item)
+
+
 def refresh_wide_fact(
     extracts: Extracts, new_rows: Iterable[DataFrame], warehouse: TableStore, codes: BusinessCodes = DEFAULT_CODES
 ) -> list[int]:
@@ -36,8 +45,7 @@ def refresh_wide_fact(
     arrivals = extracts.item.select("item_key", month_number_of("arr_ts").alias("month")).dropna().distinct()
     months = sorted(touched_parts(arrivals.join(changed_keys, "item_key", "left_semi"), arrivals["month"]))
     if months:
-        affected = extracts.replace(item=extracts.item.where(month_number_of("arr_ts").isin(months)))
-        fact = wide_fact(wide_moves(affected, codes))
+        fact = wide_fact(wide_moves(_arrived_in(extracts, months), codes))
         with warehouse.update() as update:
             update.replace_parts(FACT_BY_MONTH, fact, month_number("year", "month"), months)
     return months

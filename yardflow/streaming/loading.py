@@ -61,4 +61,8 @@ def stream_clean_history(history: DataFrame, target: StreamTarget) -> StreamingQ
 def stream_star_fact(extracts: Extracts, target: StreamTarget, codes: BusinessCodes = DEFAULT_CODES) -> StreamingQuery:
     """Keep the stored star fact current. `extracts.item_location` is a stream; the other six are static."""
     merger = FactMerger(extracts, target.store, codes)
-    return target.start(FACT, extracts.item_location, lambda rows, batch_no: merger.merge(rows, "stream", batch_no))
+
+    def merge(history: DataFrame, batch_no: int) -> None:
+        merger.merge(history, "stream", batch_no)
+
+    return target.start(FACT, extracts.item_location.select("item_key", "stack"), merge)

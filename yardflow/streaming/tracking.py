@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardflow.entities.history import positions
+from yardflow.entities.visits import key_part
 from yardflow.functions.clock import MINUTE, duration, time_slot
-from yardflow.incremental.visits import key_part
 from yardflow.sources.store import Update
 from yardflow.streaming.runner import StreamTarget, first_sightings
 
