@@ -3,10 +3,12 @@
 import csv
 import io
 import random
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests import brute_force
 from tests.builders import at, delivered_files, write_files
@@ -14,6 +16,7 @@ from tests.comparison import SHUFFLE_EVERYTHING, assert_same_rows, largest_share
 from yardflow.schemas import ALL_STAGING_COLUMNS, STAGING_COLUMNS
 from yardflow.session import session_settings
 from yardflow.sources import csv as csv_source
+from yardflow.sources.typed_csv import read_csv
 from yardflow.staging.csv_extracts import EXTRACT_FILES, read_csv_extracts
 from yardflow.staging.csv_load import FILE_LOG, load_csv_folder, load_report
 from yardflow.staging.quarantine import REJECTED_FILES
@@ -100,6 +103,13 @@ def test_a_huge_cell_is_read_whole(spark, tmp_path):
     assert csv_source.read_csv_sections(spark, folder).select(cell).first()[0] == 'say "hi",\n' * 100_000
 
 
+def test_any_schema_can_be_read(spark, tmp_path):
+    folder = write_files(tmp_path, {"one.csv": "B,X,A\n ,x,1.25\nNULL,y,NA\n", "two.csv": "A\n1\n"})
+    rows, unreadable = read_csv(spark, folder, StructType.fromDDL("a decimal(3,1), b string"))
+    assert_same_rows(rows, [("one.csv", Decimal("1.3"), " "), ("one.csv", None, None)])
+    assert_same_rows(unreadable, [("two.csv", "no column B")])
+
+
 def test_cells_bind_by_name_and_null_marks_are_null(tmp_path, store):
     rows = read_csv_extracts(write_files(tmp_path / "in", ODD_FILES), store)
     yard = rows.where(F.col("file_path").startswith("by name")).select("area", "stack", "region")

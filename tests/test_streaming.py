@@ -103,6 +103,23 @@ def test_star_fact_equals_the_batch_result(landing):
     assert_matches_sql(located_fact(landing.run(start, "item_location")), STAR_FACT, landing.data_dir)
 
 
+def test_rows_are_still_new_when_a_batch_that_was_never_published_is_repeated(landing, monkeypatch):
+    def run():
+        loading.stream_clean_history(landing.stream("item_location"), StreamTarget(landing.store)).awaitTermination()
+
+    def crash(store, update):
+        raise RuntimeError("made-up crash")
+
+    landing.land("item_location", "first", [lift(1, "S1")])
+    run()
+    landing.land("item_location", "second", [lift(1, "S1"), lift(2, "S1")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(TableStore, "publish", crash)
+        run()
+    run()
+    assert_same_rows(landing.store.read(loading.CLEAN_HISTORY).select("item_key"), [(1,), (2,)])
+
+
 def test_copies_are_folded_together_before_they_reach_the_state(landing):
     landing.land("item_location", "copies", [lift(1, "S1", "2022-01-01")] * 5_000)
     query = loading.stream_clean_history(landing.stream("item_location"), StreamTarget(landing.store))

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from yardflow.functions.clock import DAY, time_slot
 
+# A key counts as heavy above this many rows, and only this many of the heaviest are split.
 HEAVY_ROWS = 2_000
 MAX_HEAVY_KEYS = 2_000
+
+# How finely to split: the rows meant for one task, the least number of salts, the copies made at once.
 TASK_ROWS = 1_000_000
 MIN_SALTS = 64
 COPIES_PER_BLOCK = 10_000
+
 MAX_BROADCAST_ROWS = 200_000
 
 

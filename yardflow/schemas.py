@@ -60,6 +60,7 @@ STAGING_COLUMNS = {
     "yard_area": ("area", "stack", "region"),
 }
 ALL_STAGING_COLUMNS = tuple(dict.fromkeys(name for names in STAGING_COLUMNS.values() for name in names))
+VISIT_TIMES = ("arr_ts", "dep_ts")
 
 # The times that a raw extract carries after its staging columns.
 RECORDING_COLUMNS = {

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampNTZType
 
 from yardflow.functions.clock import whole_seconds
-from yardflow.functions.parsing import parse_as
 from yardflow.functions.text import file_name
-from yardflow.operators.skew import broadcast_if_small
-from yardflow.schemas import ALL_STAGING_COLUMNS, STAGING_COLUMNS, TEXT_WIDTHS, declared_schema
-from yardflow.sources.csv import cell_values, read_csv_sections
-from yardflow.sources.scratch import materialize
+from yardflow.schemas import ALL_STAGING_COLUMNS, STAGING_COLUMNS, VISIT_TIMES, declared_schema
+from yardflow.sources.csv import read_csv_sections
 from yardflow.sources.store import TableStore
+from yardflow.sources.typed_csv import split_by_readability, typed_records
 from yardflow.staging.quarantine import REJECTED_FILES
 
 # The names under which the extracts are delivered, and their tables.
@@ -36,66 +33,19 @@ def extract_files(files: DataFrame) -> DataFrame:
     return files.withColumn("table_name", tables[file_name("file_path")]).dropna(subset=["table_name"])
 
 
-def _position(name: str) -> Column:
-    """Where a column is in the header, from 0: -1 if it is missing, null if the table has no such column."""
-    tables = [table for table, columns in STAGING_COLUMNS.items() if name in columns]
-    return F.when(F.col("table_name").isin(tables), F.array_position("header", name.upper()).cast("int") - 1)
-
-
-def _bind_headers(sections: DataFrame) -> DataFrame:
-    """Find the positions of the staging columns and of the extra ones, once per section."""
-    positions = F.array(*map(_position, FIELDS.names))
-    missing = F.filter(F.lit(FIELDS.names), lambda _, index: F.get("positions", index) < 0)
-    every_position = F.transform("header", lambda _, index: index)
-    return sections.withColumn("positions", positions).select(
-        "file_path",
-        "table_name",
-        "positions",
-        "records",
-        F.array_except(every_position, "positions").alias("extra_positions"),
-        F.size("header").alias("header_cells"),
-        F.coalesce("problem", F.concat(F.lit("no column "), F.upper(F.get(missing, 0)))).alias("problem"),
-    )
-
-
-def _cell(field: StructField) -> Column:
-    return F.get("cells", F.get("positions", FIELDS.names.index(field.name)))
+def _has_column(name: str) -> Column:
+    return F.col("table_name").isin([table for table, columns in STAGING_COLUMNS.items() if name in columns])
 
 
 def parse_extracts(sections: DataFrame) -> DataFrame:
-    """One typed row per record of an extract file, with all staging columns.
-
-    `extras` holds the cells of the file's other columns, and `problem` says what makes the file
-    unreadable. A section without records gives one row with `is_record` false, so no file is lost.
-    """
-    unparsed = [
-        F.when(_cell(field).isNotNull() & F.col(field.name).isNull(), f"{field.name.upper()} doesn't parse")
-        for field in FIELDS
-        if field.name not in TEXT_WIDTHS
-    ]
-    overlong = F.when(F.array_size("cells") > F.col("header_cells"), "record is longer than the header")
-    times = [field.name for field in FIELDS if isinstance(field.dataType, TimestampNTZType)]
-    return (
-        _bind_headers(extract_files(sections))
-        .withColumn("record", F.explode_outer("records"))
-        .withColumn("cells", cell_values(F.col("record")))
-        .withColumns({field.name: parse_as(_cell(field), field.dataType) for field in FIELDS})
-        .select(
-            "file_path",
-            "table_name",
-            *FIELDS.names,
-            F.transform("extra_positions", lambda position: F.get("cells", position)).alias("extras"),
-            F.col("record").isNotNull().alias("is_record"),
-            F.coalesce("problem", overlong, *unparsed).alias("problem"),
-        )
-        .withColumns({name: whole_seconds(name) for name in times})
-    )
+    """The `typed_records` of all seven kinds of file in one pass, with times cut to whole seconds."""
+    records = typed_records(extract_files(sections), FIELDS, {name: _has_column(name) for name in FIELDS.names})
+    return records.withColumns({name: whole_seconds(name) for name in VISIT_TIMES})
 
 
 def read_csv_extracts(source: str, log: TableStore) -> DataFrame:
     """The records of all readable extract files under `source`. The unreadable ones are listed in `log`."""
-    parsed = materialize(parse_extracts(read_csv_sections(log.spark, source)).drop("extras"))
-    faults = parsed.dropna(subset=["problem"]).groupBy("file_path").agg(F.min("problem").alias("reason"))
+    rows, unreadable = split_by_readability(parse_extracts(read_csv_sections(log.spark, source)))
     with log.update() as update:
-        unreadable = broadcast_if_small(update.replace(REJECTED_FILES, faults))
-    return parsed.where("is_record").join(unreadable, "file_path", "left_anti").drop("is_record", "problem")
+        update.replace(REJECTED_FILES, unreadable)
+    return rows

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardflow.operators.skew import spread
+from yardflow.schemas import VISIT_TIMES
 from yardflow.sources.database import Database
 from yardflow.sources.extracts import read_extracts, read_table
 from yardflow.sources.scratch import scratch_folder
@@ -46,8 +47,8 @@ def conform_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_timestamps(spark: SparkSession, data_dir: str, keep_missing: bool = False) -> DataFrame:
     """The visit sheet's times, parsed and repaired, and whether each row is kept."""
-    sheet = read_table(spark, data_dir, "item_sheet").select("row_id", *item_sheet.TIME_COLUMNS)
-    kept, rejected = conform.repair_timestamps(sheet, item_sheet.TIME_COLUMNS, keep_missing)
+    sheet = read_table(spark, data_dir, "item_sheet").select("row_id", *VISIT_TIMES)
+    kept, rejected = conform.repair_timestamps(sheet, VISIT_TIMES, keep_missing)
     return kept.withColumn("kept", F.lit(True)).unionByName(rejected.withColumn("kept", F.lit(False)))
 
 
