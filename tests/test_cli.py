@@ -5,7 +5,7 @@ import shlex
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.builders import dictionary_sheet, five_visits, workbook, write_extracts, write_files
+from tests.builders import at, dictionary_sheet, five_visits, frame, lift, order, workbook, write_extracts, write_files
 from yardflow.cli import main
 from yardflow.schemas import NUMBER_WIDTHS, STAGING_COLUMNS, TEXT_WIDTHS
 from yardflow.sources.database import Database
@@ -53,6 +53,8 @@ def test_a_database_can_hold_both_the_staging_tables_and_the_mart(spark, run):
 def test_csv_files_load_once(run, tmp_path):
     write_files(tmp_path / "drops", {"5_ITEM_OOG.csv": "ITEM_KEY\n1\n"})
     assert [run("load-csv @drops @staging") for _ in range(2)] == ["1 new files\n", "0 new files\n"]
+    run("csv-to-wide-mart @drops @staging @warehouse --strict")
+    assert "wide_fact" in run("show @warehouse")
 
 
 def test_workbooks_and_their_dictionary_become_a_star_mart(run, count, tmp_path):
@@ -66,6 +68,8 @@ def test_workbooks_and_their_dictionary_become_a_star_mart(run, count, tmp_path)
         cells = [[name.upper() for name in names], *([str(row.get(name, "null")) for name in names] for row in rows)]
         files[f"drops/{table.upper()}.xlsx"] = workbook({"Data": cells})
     write_files(tmp_path, {**files, "staging.xlsx": workbook(sheets), "warehouse.xlsx": workbook({"Empty": []})})
+    run("ingest @staging.xlsx @warehouse.xlsx @drops @marts --keep-missing-dates")
+    assert count("marts/staging", "ITEM") == 5
     run("workbooks-to-star-mart @staging.xlsx @warehouse.xlsx @drops @marts")
     assert count("marts/warehouse", "f_TRANSACT") == 4
 
@@ -83,10 +87,26 @@ def test_a_refresh_follows_the_first_build(spark, run, tmp_path):
     assert [run(refresh), run(refresh)] == ["", "refreshed months: 202101\n"]
 
 
-def test_a_stream_catches_up_and_stops(spark, run, count, tmp_path):
-    spark.read.parquet(f"{tmp_path}/extracts/item_location.parquet").write.parquet(f"{tmp_path}/landing/item_location")
-    run("stream @landing @store clean-history")
-    assert count("store", "clean_history") == 5
+@pytest.mark.parametrize(
+    ("stream", "table", "rows"),
+    [
+        ("csv-staging", "item_oog", 1),
+        ("clean-history", "clean_history", 1),
+        ("star-fact", "f_TRANSACT", 1),
+        ("gate-throughput", "gate_throughput", 1),
+        ("area-workload", "area_workload", 4),
+        ("current-position", "current_position", 1),
+        ("handling-sessions", "handling_sessions", 1),
+        ("order-placements", "order_placements", 1),
+    ],
+)
+def test_a_stream_catches_up_and_stops(spark, run, count, tmp_path, stream, table, rows):
+    landing = write_files(tmp_path / "landing", {"drop/5_ITEM_OOG.csv": "ITEM_KEY\n42\n"})
+    landed = {"item_location": lift(42, "S01", "2021-01-20"), "pregate_transact": order(42, upd_ts=at("2021-01-20"))}
+    for name, row in landed.items():
+        frame(spark, name, [row, row]).write.parquet(f"{landing}/{name}")
+    run(f"stream @landing @store {stream} --extracts @extracts")
+    assert count("store", table) == rows
 
 
 def test_a_query_is_shown_or_written(spark, run, tmp_path):
