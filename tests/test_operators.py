@@ -56,6 +56,15 @@ def test_time_pieces_shrink_until_they_fit_a_task(spark, monkeypatch):
     assert largest_share(rows, ["key", skew.time_pieces(rows, "key", "time").index]) == 100 / 40_000
 
 
+def test_time_pieces_follow_a_burst_but_not_copies(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    moment = F.lit("2022-01-01").cast("timestamp_ntz")
+    burst = spark.range(3_000).select(F.lit(0).alias("key"), (moment + F.make_dt_interval(secs="id")).alias("time"))
+    assert largest_share(burst, [skew.time_pieces(burst, "key", "time").index]) < 250 / 3_000
+    copies = burst.withColumn("time", moment)
+    assert largest_share(burst, [skew.time_pieces(copies, "key", "time").index]) == 1
+
+
 def test_repeat_rows_deals_a_vast_count_out_to_many_tasks(spark):
     repeated = skew.repeat_rows(literal_table(spark, [("a", 1), ("b", 2_000_001)], "name string, n long"), "n")
     assert_same_rows(repeated.groupBy("name").count(), [("a", 1), ("b", 2_000_001)])

@@ -18,11 +18,12 @@ from yardflow.functions.clock import DAY, time_slot
 HEAVY_ROWS = 2_000
 MAX_HEAVY_KEYS = 2_000
 
-# How finely to split: the rows meant for one task, the least number of salts, the copies made at once.
+# A heavy key is split at least MIN_SPLITS ways, into shares of about these many rows at most and at least.
 TASK_ROWS = 1_000_000
-MIN_SALTS = 64
-COPIES_PER_BLOCK = 10_000
+SMALL_TASK_ROWS = 20_000
+MIN_SPLITS = 64
 
+COPIES_PER_BLOCK = 10_000
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -65,8 +66,14 @@ class Pieces:
     index: Column
 
 
+def _fullest_piece(rows: DataFrame, key: str, time: str, seconds: int) -> int:
+    """The rows of the fullest piece, discounting masses at one instant, which no shorter span would part."""
+    partable = F.least(F.count(time), 2 * F.approx_count_distinct(time, 0.1)).alias("partable")
+    return rows.groupBy(key, time_slot(time, seconds)).agg(partable).agg(F.max("partable")).first()[0] or 0
+
+
 def time_pieces(rows: DataFrame, key: str, time: str, heavy: HeavyKeys | None = None) -> Pieces | None:
-    """Cut the heavy keys of `rows` into days, or into shorter spans if a day would overfill a task.
+    """Cut the heavy keys of `rows` into days, and then into ever shorter spans until a burst fits a task.
 
     The answer applies to any frame with the same two columns, so `rows` should be the cheap raw
     table and not something derived from it. It is None if no key needs cutting. Pass `heavy` if
@@ -75,12 +82,14 @@ def time_pieces(rows: DataFrame, key: str, time: str, heavy: HeavyKeys | None =
     heavy = find_heavy_keys(rows, key) if heavy is None else heavy
     if not heavy:
         return None
-    seconds = DAY
-    if heavy.most_rows > TASK_ROWS:
-        days = rows.where(heavy.matches()).groupBy(key, F.to_date(time)).agg(F.count(time).alias("day_rows"))
-        busiest_day = days.agg(F.max("day_rows")).first()[0]
-        seconds = max(1, DAY * TASK_ROWS // max(busiest_day, TASK_ROWS))
-    return Pieces(heavy.matches(), time_slot(time, seconds))
+    is_heavy, seconds = heavy.matches(), DAY
+    wanted = min(TASK_ROWS, max(SMALL_TASK_ROWS, heavy.most_rows // MIN_SPLITS))
+    while heavy.most_rows > 2 * wanted and seconds > 1:
+        fullest = _fullest_piece(rows.where(is_heavy), key, time, seconds)
+        if fullest <= 2 * wanted:
+            break
+        seconds = max(1, seconds * wanted // fullest)
+    return Pieces(is_heavy, time_slot(time, seconds))
 
 
 def salted_join(
@@ -94,7 +103,7 @@ def salted_join(
     """
     if not heavy or (how == "inner" and heavy.row_counts.keys() == {None}):
         return rows.join(lookup, list(on), how)
-    salts = max(MIN_SALTS, heavy.most_rows // TASK_ROWS)
+    salts = max(MIN_SPLITS, heavy.most_rows // TASK_ROWS)
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts)).cast("int")
     last_salt = F.when(heavy.matches(), salts - 1).otherwise(0)
     salted = rows.withColumn("_salt", F.when(heavy.matches(), salt).otherwise(0))
