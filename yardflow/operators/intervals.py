@@ -58,7 +58,11 @@ def _sweep(intervals: DataFrame, weights: Sequence[str]) -> DataFrame:
 
 
 def _tree_nodes(rank: Column, bits_of: Column, bit: int) -> Column:
-    """The nodes of a binary tree over the ranks below which `rank` goes left (0) or right (1)."""
+    """The nodes of a binary tree over the ranks below which `rank` goes left (0) or right (1).
+
+    Only the levels within the length of `bits_of` can matter. A node's number packs the bits of
+    the rank above its level together with that level.
+    """
     levels = F.filter(F.sequence(F.lit(0), F.length(F.bin(bits_of)) - 1), lambda level: F.getbit(rank, level) == bit)
     return F.explode(F.transform(levels, lambda level: F.call_function("shiftright", rank, level + 1) * 64 + level))
 
@@ -81,14 +85,14 @@ def _enclosed_gaps(askers: DataFrame, gaps: DataFrame, weights: Sequence[str]) -
     closing = gaps.select(
         "group", *weights, F.col("resumed").alias("time"), _tree_nodes(rank, rank, 1).alias("node")
     ).withColumn("is_gap", F.lit(True))
-    visits = materialize(
+    at_nodes = materialize(
         asking.unionByName(closing, allowMissingColumns=True).withColumn("node_hash", F.xxhash64("group", "node"))
     )
     counted = with_running(
-        visits,
+        at_nodes,
         ["group", "node"],
         ["time", "is_gap"],
-        time_pieces(visits, "node_hash", "time"),
+        time_pieces(at_nodes, "node_hash", "time"),
         **{name: sum_before(-F.col(name)) for name in weights},
     )
     return counted.where(~F.col("is_gap")).dropna(subset=weights).select("group", "owner", "start", *weights)
