@@ -39,13 +39,20 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def lasting_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder that all executors share. It lasts until the application ends."""
+    folder = OwnFolder(spark, f"{_shared_folder(spark)}/yardflow-")
+    folder.remove_at_exit()
+    return folder
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that all executors share. It lasts until its `scratch_scope`, or the application, ends."""
-    folder, made = OwnFolder(spark, f"{_shared_folder(spark)}/yardflow-"), _scope.get()
+    made = _scope.get()
     if made is None:
-        folder.remove_at_exit()
-    else:
-        made.append(folder)
+        return lasting_folder(spark).path
+    folder = OwnFolder(spark, f"{_shared_folder(spark)}/yardflow-")
+    made.append(folder)
     return folder.path
 
 
