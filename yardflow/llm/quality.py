@@ -43,6 +43,8 @@ SIGNALS = (*CHARACTER_KINDS, *WORD_SIGNALS)
 # A signal is seen through ramps between these distances from its trusted mean, in standard deviations.
 RAMP_EDGES = np.array([1.0, 2.0, 4.0, 8.0])
 MIN_SPREAD = 0.01
+# The shares of a text with fewer words than about this stray by chance, so their distances are discounted.
+STEADY_WORDS = 30
 
 STEPS = 400
 LEARNING_RATE = 0.05
@@ -99,7 +101,9 @@ class QualityModel:
 
     def features(self, signals: np.ndarray) -> np.ndarray:
         """A constant, and for each signal its ramps above and below the centre."""
-        distance = (signals - self.centre) / self.spread
+        is_brevity = np.array(SIGNALS) == "brevity"
+        chance = np.where(is_brevity, 1, np.sqrt(1 + STEADY_WORDS * signals[:, is_brevity] ** 2))
+        distance = (signals - self.centre) / (self.spread * chance)
         ramps = (np.hstack([distance, -distance])[:, :, None] - RAMP_EDGES[:-1]) / np.diff(RAMP_EDGES)
         return np.column_stack([np.ones(len(signals)), ramps.clip(0, 1).reshape(len(signals), -1)])
 
@@ -136,7 +140,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     for half in (0, 1):
         weights = _tell_apart(positive[1 - half :: 2], unlabelled[1 - half :: 2])
         trusted, mixed = np.sort(positive[half::2] @ weights), np.sort(unlabelled[half::2] @ weights)
-        trusted_above, mixed_above = (1 - np.searchsorted(side, trusted - 1e-9) / len(side) for side in (trusted, mixed))
+        cuts = trusted - 1e-9
+        trusted_above, mixed_above = (1 - np.searchsorted(side, cuts) / len(side) for side in (trusted, mixed))
         doubt = len(trusted) ** -0.5 + len(mixed) ** -0.5
         best = np.argmin((mixed_above + doubt) / trusted_above)
         estimates.append(mixed_above[best] / trusted_above[best])
