@@ -24,7 +24,7 @@ from yardflow.llm.tasks import Columns, map_batches, text_bytes, text_chunks, wi
 from yardflow.llm.words import LETTERS_AND_DIGITS, Words, fold_case
 from yardflow.sources.scratch import materialize, scratch_scope
 
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 5, 6, 7)
 ENDING_BYTES = 5
 CUE_BITS = 44
 
