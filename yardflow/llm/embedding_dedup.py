@@ -136,8 +136,8 @@ def near_duplicate_vectors(
     _, dimension = count_and_dimension(rows.where(usable), "embedding")
     fields = "vector array<double>, sketch binary, code long"
     direction = computed(rows.sparkSession, embedding, partial(_directions, dimension, descent.seed), fields)
-    points = rows.where(usable).select("vec_id", "group", direction.alias("direction"))
-    points = materialize(points.select(F.monotonically_increasing_id().alias("point"), "vec_id", "group", "direction.*"))
+    points = rows.where(usable).select("vec_id", "group", direction.alias("unit"))
+    points = materialize(points.select(F.monotonically_increasing_id().alias("point"), "vec_id", "group", "unit.*"))
 
     linked, recall = _link(_bundle(points, BUNDLE_RADIUS * _reach(threshold)), threshold, dimension, descent)
     unusable = rows.where(~usable).select("vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("component_id"))

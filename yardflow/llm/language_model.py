@@ -121,7 +121,8 @@ def _sum_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _train_round(texts: DataFrame, replicas: int, alphabet: Alphabet, maxent: MaxEnt) -> MaxEnt:
     """Let replicas of the model learn from their shares of the texts, and average them."""
-    shared, layout = texts.sparkSession.sparkContext.broadcast((alphabet, maxent)), "shard int, tokens long, change binary"
+    shared = texts.sparkSession.sparkContext.broadcast((alphabet, maxent))
+    layout = "shard int, tokens long, change binary"
     changes = map_partitions(texts.coalesce(replicas), partial(_train_replica, shared), layout)
     while replicas > 1:
         replicas = -(-replicas // REPLICAS_PER_SUM)

@@ -142,9 +142,8 @@ def mix_sources(
     rows with equal id and sources are taken equally often. The texts are never shuffled.
     """
     key = F.to_json(F.sort_array(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array()))))
-    own_lot = lot("doc_id", seed)
-    sized = docs.select(key.alias("pattern"), own_lot.alias("lot"), F.greatest(size.cast("long"), F.lit(0)).alias("size"))
-    sized = materialize(sized)
+    place = [key.alias("pattern"), lot("doc_id", seed).alias("lot")]
+    sized = materialize(docs.select(*place, F.greatest(size.cast("long"), F.lit(0)).alias("size")))
     by_key = dict(sorted(collect_bounded(sized.groupBy("pattern").sum("size"), MAX_PATTERNS, "sets of sources")))
     sizes, source_sizes = {tuple(json.loads(name)): total for name, total in by_key.items()}, Counter()
     for pattern, total in sizes.items():
@@ -164,7 +163,7 @@ def mix_sources(
 
     marks, nothing = _marks(sized, by_key, flows), F.array().cast("array<string>")
     # The input travels as one struct, so none of its names can clash.
-    keyed = docs.select(F.struct("*").alias("row"), key.alias("pattern"), own_lot.alias("lot"))
+    keyed = docs.select(F.struct("*").alias("row"), *place)
     marked = keyed.join(F.broadcast(marks), "pattern", "left")
     drawn = marked.select("row", F.coalesce(F.aggregate("marks", nothing, read_up_to), nothing).alias("drawn_for"))
     return Mix(

@@ -178,14 +178,14 @@ def _refine(nodes: DataFrame, graph: DataFrame | None, limit: float, descent: De
 
     A list that is saturated with close nodes is enlarged to hold them all, so no close pair is ever evicted.
     """
-    unfilled = F.lit(float("inf")).cast("float")
+    unfilled, now = F.lit(float("inf")).cast("float"), {"turn": F.lit(turn)}
     if graph is None:
-        edges = _leaf_proposals(nodes.withColumn("worst", unfilled), limit, descent, turn).withColumn("turn", F.lit(turn))
+        edges = _leaf_proposals(nodes.withColumn("worst", unfilled), limit, descent, turn).withColumns(now)
     else:
         worst = graph.groupBy("node").agg(F.when(F.count("*") >= descent.neighbours, F.max("gap")).alias("worst"))
         nodes = materialize(nodes.join(worst, "node", "left").withColumn("worst", F.coalesce("worst", unfilled)))
-        met = _leaf_proposals(nodes, limit, descent, turn).union(_neighbour_proposals(nodes, graph, limit, descent, turn))
-        edges = graph.unionByName(met.withColumn("turn", F.lit(turn)))
+        met = _neighbour_proposals(nodes, graph, limit, descent, turn)
+        edges = graph.unionByName(met.union(_leaf_proposals(nodes, limit, descent, turn)).withColumns(now))
     edges = edges.groupBy("node", "neighbour").agg(F.min("gap").alias("gap"), F.min("turn").alias("turn"))
     ranked = edges.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy("gap", "neighbour")))
     return materialize(ranked.where((F.col("rank") <= descent.neighbours) | (F.col("gap") <= limit)).drop("rank"))

@@ -124,9 +124,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under the corpus's own language model, and under its unigrams."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_MODEL_FOLD)
     model = train_language_model(docs.where(~held_out))
-    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    scores = score_documents(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    counts = "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def _fingerprints(shingle_words: int, texts: list[bytes]) -> Columns:
     spans = map(slice, memoryview(words.starts[first]), memoryview(words.ends[first + width[text] - 1]))
     hashes = np.fromiter(map(xxh64_intdigest, map(words.buffer.__getitem__, spans), repeat(HASH_SEED)), "<u8")
     # Counting the values of a byte tallies eight bits at once.
-    tallies = (np.bincount(256 * text + byte, minlength=256 * len(texts)) for byte in hashes.view("u1").reshape(-1, 8).T)
+    hash_bytes = hashes.view(np.uint8).reshape(-1, 8).T
+    tallies = (np.bincount(256 * text + byte, minlength=256 * len(texts)) for byte in hash_bytes)
     votes = np.hstack([tally.reshape(-1, 256) @ _BITS_OF_BYTE for tally in tallies])
     return [np.packbits(2 * votes > shingles[:, None]).view("<i8")]
 
@@ -82,4 +83,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
         return docs.join(listed, identity == listed["identity"], how)
 
     kept, repeated = matching(surplus, "left_anti"), firsts.where(F.col("count") > 1)
-    return kept if repeated.isEmpty() else kept.union(matching(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    if repeated.isEmpty():
+        return kept
+    return kept.union(matching(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -81,7 +81,10 @@ class Search:
             queries = matrix_of(part["vector"], len(self.basis))
             own_bounding = self._bounding(queries, own_lengths)
             best, start = Hits(ids[:0], ids[:0], vectors[:0, 0]), 0
-            while start < len(ids) and len(active := np.flatnonzero(own_lengths * lengths[start] * (1 + MARGIN) >= floors)):
+            while start < len(ids):
+                active = np.flatnonzero(own_lengths * lengths[start] * (1 + MARGIN) >= floors)
+                if not len(active):
+                    break
                 # Steps begin small, since the first ones set the floors that prune the later ones.
                 stop = start + min(max(start, 2 * self.k), VECTORS_PER_STEP)
                 query, vector = np.nonzero(own_bounding[active] @ bounding[start:stop].T >= floors[active, None])
@@ -115,6 +118,21 @@ def _rotation(items: DataFrame, dimension: int, sample_size: int) -> tuple[np.nd
     return basis, 1 + int(np.searchsorted(np.cumsum(energies), LEADING_ENERGY * energies.sum()))
 
 
+def _scan_cells(search: Search, asked: DataFrame, items: DataFrame) -> DataFrame:
+    """Let the queries and vectors that share a `block` and a `shard` meet."""
+    cell, number = ["block", "shard"], items.schema["vector"].dataType.elementType.simpleString()
+    sides = (spread(rows.toDF(*rows.columns), cell) for rows in (asked, items))
+    return map_cogroups(*sides, cell, search.scan, f"query long, query_id long, vec_id long, score {number}")
+
+
+def _open_cells(asked: DataFrame, items: DataFrame, every_block: Column) -> DataFrame:
+    """The pairs of a block and a later shard whose longest vector could still reach the floor of a query."""
+    needed = asked.groupBy("block").agg(F.min(F.zeroifnull(F.try_divide("floor", "length"))).alias("needed"))
+    shards = items.where(F.col("shard") > 0).groupBy("shard").agg(F.max("length").alias("longest"))
+    cells = shards.withColumn("block", every_block).join(needed, "block")
+    return materialize(cells.where(F.col("longest") * (1 + MARGIN) >= F.col("needed")).select("block", "shard"))
+
+
 def top_inner_products(
     queries: DataFrame, vectors: DataFrame, k: int, exclude_own: bool = True, rotation_sample: int = 4096
 ) -> DataFrame:
@@ -129,37 +147,27 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    integral = all(isinstance(rows.schema["embedding"].dataType.elementType, IntegralType) for rows in (queries, vectors))
-    number, spark = "long" if integral else "double", vectors.sparkSession
+    elements = [rows.schema["embedding"].dataType.elementType for rows in (queries, vectors)]
+    number = "long" if all(isinstance(element, IntegralType) for element in elements) else "double"
     items = materialize(_usable(vectors, number))
     asked = materialize(_usable(queries, number).withColumn("query", F.monotonically_increasing_id()))
     query_count, query_dimension = count_and_dimension(asked, "vector")
     dimension = max(query_dimension, count_and_dimension(items, "vector")[1])
     search = Search(*_rotation(items, dimension, rotation_sample), k, exclude_own)
 
-    shard_size = max(k + 1, VALUES_PER_SHARD // dimension)
-    blocks = max(1 + query_count // shard_size, min(spark.sparkContext.defaultParallelism, query_count // QUERIES_PER_STEP))
+    shard_size, cores = max(k + 1, VALUES_PER_SHARD // dimension), vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1 + query_count // shard_size, min(cores, query_count // QUERIES_PER_STEP))
     asked = asked.withColumn("block", F.pmod(F.hash("query"), F.lit(blocks)))
     items = with_offsets(items, [F.desc("length"), "vec_id"], F.lit(1))
     items = materialize(items.withColumn("shard", F.floor(F.col("offset") / shard_size)).drop("offset"))
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    def scan(block_rows: DataFrame, shard_rows: DataFrame) -> DataFrame:
-        cell = ["block", "shard"]
-        block_rows, shard_rows = (spread(rows.toDF(*rows.columns), cell) for rows in (block_rows, shard_rows))
-        return map_cogroups(block_rows, shard_rows, cell, search.scan, f"query long, query_id long, vec_id long, score {number}")
-
     opening = asked.withColumns({"shard": F.lit(0).cast("long"), "floor": F.lit(float("-inf"))})
-    first = materialize(scan(opening, items.where(F.col("shard") == 0).withColumn("block", every_block)))
+    first = materialize(_scan_cells(search, opening, items.where(F.col("shard") == 0).withColumn("block", every_block)))
     floors = first.groupBy("query").agg(F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor"))
     asked = materialize(asked.join(floors, "query", "left").fillna({"floor": float("-inf")}))
-
-    shortest_useful = F.coalesce(F.try_divide("floor", "length"), F.lit(0.0))
-    cells = items.where(F.col("shard") > 0).groupBy("shard").agg(F.max("length").alias("longest"))
-    cells = cells.withColumn("block", every_block).join(asked.groupBy("block").agg(F.min(shortest_useful).alias("needed")), "block")
-    cells = cells.where(F.col("longest") * (1 + MARGIN) >= F.col("needed")).select("block", "shard")
-    cells = broadcast_if_small(materialize(cells))
-    hits = first.unionByName(scan(asked.join(cells, "block"), items.join(cells, "shard")))
+    cells = broadcast_if_small(_open_cells(asked, items, every_block))
+    hits = first.unionByName(_scan_cells(search, asked.join(cells, "block"), items.join(cells, "shard")))
 
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
