@@ -41,7 +41,7 @@ WORD_SIGNALS = (
 SIGNALS = (*CHARACTER_KINDS, *WORD_SIGNALS)
 
 # A signal is seen through ramps between these distances from its trusted mean, in standard deviations.
-RAMP_EDGES = np.array([1.0, 2.0, 4.0, 8.0])
+RAMP_EDGES = np.array([2.0, 4.0, 8.0, 16.0])
 MIN_SPREAD = 0.01
 # The shares of a text with fewer words than about this stray by chance, so their distances are discounted.
 STEADY_WORDS = 30
