@@ -29,12 +29,14 @@ ENDING_BYTES = 5
 CUE_BITS = 44
 
 # A cue enters the model if its G statistic, which weighs it against chance, is at least this.
-MIN_EVIDENCE = 6.0
+MIN_EVIDENCE = 7.0
 
 STEPS = 600
 LEARNING_RATE = 0.1
-# A weight w costs SPARSITY * log(1 + w), so a cue is kept only if it explains several documents.
-SPARSITY = 2.0
+L1_PENALTY = 0.1
+L2_PENALTY = 0.0125
+# Each step hides the cues of this share of the sentences, so that one insult doesn't excuse the others of its text.
+DROPOUT = 0.3
 HARMLESS_LOGIT = -12.0
 
 _ENDS_SENTENCE = bytes(chr(byte) in ".!?\n" for byte in range(256))
@@ -94,17 +96,22 @@ def _spans(texts: list[bytes], text: np.ndarray, stretch: np.ndarray) -> tuple[n
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's logit is `bias` plus the `weights` of the distinct `cues` that it holds."""
+    """A sentence's logit is `bias` plus the `weights` of the distinct `cues` that it holds.
+
+    `leak` is the logit that a text is toxic for no reason that the model knows. Without it, such texts
+    would raise the bias, and any text would turn toxic by mere length.
+    """
 
     cues: np.ndarray
     weights: np.ndarray
     bias: float
+    leak: float
 
     def score(self, threshold: float, texts: list[bytes]) -> Columns:
         """Each text's chance of being toxic, and its sentences whose own chance is at least `threshold`."""
         sentences = Sentences.of(texts, self.cues)
         logits = self.bias + np.bincount(sentences.holder, self.weights[sentences.cue], len(sentences.text))
-        scores = 1 - np.exp(-np.bincount(sentences.text, np.logaddexp(0, logits), len(texts)))
+        scores = 1 - sigmoid(-self.leak) * np.exp(-np.bincount(sentences.text, np.logaddexp(0, logits), len(texts)))
         blamed = np.flatnonzero(sigmoid(logits) >= threshold)
         start, end = _spans(texts, sentences.text[blamed], sentences.stretch[blamed])
         found = pa.StructArray.from_arrays([start, end, sigmoid(logits[blamed])], ["start", "end", "score"])
@@ -147,7 +154,7 @@ def _bags(cues: np.ndarray, texts: list[bytes]) -> Columns:
     return sizes, lists_of(sentences.holder - offsets_of(sizes)[text], hits), lists_of(sentences.cue, hits)
 
 
-def _fit_noisy_or(bags: pa.Table, cues: np.ndarray) -> ToxicityModel:
+def _fit_noisy_or(bags: pa.Table, cues: np.ndarray, seed: int) -> ToxicityModel:
     """Maximise the likelihood of the labels over weights of at least 0. Sentences without cues are only counted."""
     toxic, sizes = bags["toxic"].to_numpy() == 1, bags["sentences"].to_numpy()
     (place, hits), (cue, _) = flatten(bags["holders"]), flatten(bags["cues"])
@@ -158,19 +165,20 @@ def _fit_noisy_or(bags: pa.Table, cues: np.ndarray) -> ToxicityModel:
 
     # A cue starts out the stronger, the more exclusively toxic documents hold it.
     purity = np.bincount(cue, toxic[owner], len(cues)) / (np.bincount(cue, minlength=len(cues)) + 2)
-    parameters, optimiser = np.append(-HARMLESS_LOGIT * purity**4 / 2, HARMLESS_LOGIT * 2 / 3), Adam()
+    parameters = np.append(-HARMLESS_LOGIT * purity**4 / 2, [HARMLESS_LOGIT * 2 / 3, HARMLESS_LOGIT / 3])
+    lowest, optimiser, rng = np.append(np.zeros(len(cues)), [HARMLESS_LOGIT] * 2), Adam(), np.random.default_rng(seed)
     for _ in range(STEPS):
-        weights, bias = parameters[:-1], parameters[-1]
-        logits = bias + np.bincount(holder, weights[cue], len(document))
-        hazard = plain * np.logaddexp(0, bias) + np.bincount(document, np.logaddexp(0, logits), len(bags))
-        slope = np.where(toxic, -1 / np.expm1(hazard.clip(1e-12, 50)), 1)
+        weights, (bias, leak), shown = parameters[:-2], parameters[-2:], rng.random(len(document)) >= DROPOUT
+        logits = bias + shown * np.bincount(holder, weights[cue], len(document))
+        hazard = np.logaddexp(0, leak) + plain * np.logaddexp(0, bias)
+        hazard += np.bincount(document, np.logaddexp(0, logits), len(bags))
+        slope = np.where(toxic, -1 / np.expm1(hazard.clip(max=50)), 1)
         blame = slope[document] * sigmoid(logits)
-        gradient = np.bincount(cue, blame[holder], len(cues)) + SPARSITY / (1 + weights)
-        bias_gradient = blame.sum() + slope @ plain * sigmoid(bias)
-        parameters += LEARNING_RATE * optimiser.direction(np.append(gradient, bias_gradient))
-        parameters = np.maximum(parameters, np.append(np.zeros(len(cues)), HARMLESS_LOGIT))
-    used = parameters[:-1] > 0
-    return ToxicityModel(cues[used], parameters[:-1][used], float(parameters[-1]))
+        gradient = np.bincount(cue, (shown * blame)[holder], len(cues)) + L1_PENALTY + L2_PENALTY * weights
+        shared = [blame.sum() + slope @ plain * sigmoid(bias), slope.sum() * sigmoid(leak)]
+        parameters = np.maximum(parameters + LEARNING_RATE * optimiser.direction(np.append(gradient, shared)), lowest)
+    used = parameters[:-2] > 0
+    return ToxicityModel(cues[used], parameters[:-2][used], *parameters[-2:].tolist())
 
 
 @scratch_scope()
@@ -188,14 +196,14 @@ def fit_toxicity_model(
     bags = with_text_results(sample, partial(_bags, cues), "sentences long, holders array<long>, cues array<long>")
     bags = with_offsets(materialize(bags.drop("text")), [F.hash("doc_id"), "doc_id"], F.size("cues"))
     fitting = bags.where(F.col("offset") + F.size("cues") <= max_hits)
-    return _fit_noisy_or(collect_sample(fitting, "doc_id", sample_size), cues)
+    return _fit_noisy_or(collect_sample(fitting, "doc_id", sample_size), cues, seed)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
     """Add each whole text's `score` from 0 to 1, and its `offending` sentences as (start, end, score).
 
-    Positions are code points, the end exclusive. A text that is null or has no word scores 0. Every
-    row is scored on its own, from its text alone.
+    Positions are code points, the end exclusive. A text that is null or has no word gets the lowest
+    score, the leak's. Every row is scored on its own, from its text alone.
     """
     added = "score double, offending array<struct<start long, end long, score double>>"
     return with_text_results(docs, partial(model.score, sentence_threshold), added)
