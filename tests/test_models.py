@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, extracts, frame, lift, messy_tables, order, visit, write_extracts
 from tests.comparison import assert_same_rows, connect
 from yardflow.entities.sql import VISITS, seconds
-from yardflow.models import anomalies, forecast, queries, stack_usage
+from yardflow.models import anomalies, forecast, queries, stack_usage, stay
 from yardflow.operators.relational import literal_table
 from yardflow.sources.extracts import read_table
 
@@ -77,6 +77,45 @@ def test_messy_tables_give_finite_figures(spark, tmp_path, query, column):
     assert figures and all(math.isfinite(figure) and figure >= 0 for figure in figures)
 
 
+def test_a_long_stay_is_one_of_over_five_days_or_still_open(spark, tmp_path):
+    later = [
+        visit(1, "2023-01-01", "2023-01-06"),
+        visit(2, "2023-01-01", "2023-01-06 00:00:01"),
+        visit(3, "2023-12-25 23:59", None),
+    ]
+    left_out = [visit(4, "2023-12-26", None), visit(5, "2023-02-02", "2023-02-01"), visit(6, "2022-12-31", None)]
+    rows = queries.long_stay_model(spark, write_extracts(tmp_path, item=later + left_out))
+    assert_same_rows(rows.drop("probability"), [(1, False), (2, True), (3, True)])
+
+
+def test_busy_places_are_told_apart_among_thousands_of_traits(spark):
+    def stays(place, hours, keys):
+        left = str(at("2022-01-03") + timedelta(hours=hours))
+        return [visit(key, "2022-01-03", left, place_of_receipt=place) for key in keys]
+
+    item = stays("SLOW", 400, range(1_000)) + stays("QUICK", 4, range(1_000, 2_000))
+    item += [row for key in range(2_000, 6_200) for row in stays(f"P{key}", 40 + 100 * (key % 2), [key])]
+    visits = stay.arrivals(extracts(spark, item=item))
+    asked = visits.where("item_key IN (0, 1000)").orderBy("item_key")
+    hours = [row.predicted_hours for row in stay.predict_dwell(stay.fit_dwell_model(visits), asked).collect()]
+    chances = [row.probability for row in stay.predict_long_stay(stay.fit_long_stay_model(visits), asked).collect()]
+    assert hours == pytest.approx([400, 4], rel=0.02)
+    assert chances == pytest.approx([1, 0], abs=0.02)
+
+
+def test_forecast_follows_fourfold_growth_and_counts_distinct_completed_orders(spark):
+    def orders(period):
+        recorded = at(f"{2021 + period // 12}-{period % 12 + 1:02}-15")
+        return [order(key, upd_ts=recorded) for key in range(round(20 * 4 ** (period / 12)))]
+
+    rows = [row for period in range(30) for row in orders(period)]
+    rows += orders(29) + [{**row, "item_key": -row["item_key"], "hist_flg": "N"} for row in orders(29)]
+    result = forecast.forecast_orders(frame(spark, "pregate_transact", rows), date(2021, 1, 1), date(2022, 12, 1))
+    *_, actual, predicted = zip(*sorted(result.collect()), strict=True)
+    assert actual == tuple(len(orders(period)) for period in range(24, 30))
+    assert predicted == pytest.approx(actual, rel=0.03)
+
+
 def test_forecast_beats_each_areas_mean(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     volumes = forecast.monthly_volumes(read_table(spark, data_dir, "pregate_transact"))
@@ -103,6 +142,13 @@ def test_forecast_follows_the_season_and_ignores_later_rows(spark):
     assert forecasts(past + orders(2023, 1, 500)) == forecasts(past)
 
 
+def test_cargo_shares_count_each_visit_of_a_stack_once(spark):
+    history = [lift(1, "A"), lift(1, "a "), lift(2, "A"), lift(2, "B"), lift(None, "B"), lift(3, " ")]
+    lists = {"item_reefer": [{"item_key": 1}] * 2, "item_dangerous": [{"item_key": 1}, {"item_key": 2}]}
+    shares = stack_usage.cargo_shares(extracts(spark, item_location=history, **lists))
+    assert_same_rows(shares, [("A", 2, 0.5, 0.0, 1.0), ("B", 1, 0.0, 0.0, 1.0)])
+
+
 def test_clusters_are_nearly_the_best_possible(spark):
     rng = random.Random(9)
     points, labels = cluster(spark, [(rng.random(), rng.random(), rng.random()) for _ in range(8)])

@@ -19,7 +19,6 @@ from yardflow.sources.scratch import materialize
 
 SHARE_HALF_LIFE_MONTHS = 12
 SHRINKAGE = 0.01
-MAX_YEARLY_GROWTH = 2.0
 
 
 def _month_index(month: date) -> int:
@@ -49,7 +48,6 @@ def _terminal_curve(totals: Mapping[int, int], periods: range) -> list[float]:
     known = design(np.array(list(totals)))
     penalty = SHRINKAGE * np.diag([0.0] + [1.0] * 13)
     terms = np.linalg.solve(known.T @ known + penalty, known.T @ np.log(list(totals.values())))
-    terms[1] = np.clip(terms[1], -np.log(MAX_YEARLY_GROWTH), np.log(MAX_YEARLY_GROWTH))
     return np.exp(design(np.array(periods)) @ terms).tolist()
 
 

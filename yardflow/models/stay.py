@@ -23,10 +23,12 @@ from yardflow.sources.extracts import Extracts
 from yardflow.sources.scratch import materialize
 
 KNOWN_ON_ARRIVAL = ("site_id", "arr_by", "fel", "length", "place_of_receipt", "place_of_delivery", "item_type")
-MAX_FEATURES = 512
 RIDGE = 0.001
 LONG_STAY_HOURS = 120
 
+# Spark's encoder keeps only the commonest traits unless it is given the largest size that it accepts.
+EVERY_TRAIT = 2**31 - 1
+
 # Predictions are cut to this many decimals, so that the order of floating-point sums doesn't show.
 DECIMALS = 4
 
@@ -44,7 +46,7 @@ def _fit(estimator: Estimator, profiles: DataFrame) -> PipelineModel | None:
     profiles = materialize(profiles)
     if profiles.isEmpty():
         return None
-    encoder = CountVectorizer(inputCol="profile", outputCol="features", vocabSize=MAX_FEATURES)
+    encoder = CountVectorizer(inputCol="profile", outputCol="features", vocabSize=EVERY_TRAIT)
     return Pipeline(stages=[encoder, estimator]).fit(profiles)
 
 
@@ -64,7 +66,7 @@ def fit_dwell_model(finished: DataFrame) -> PipelineModel | None:
     """
     label = F.avg(F.log1p(_dwell_hours())).alias("label")
     profiles = finished.groupBy("profile").agg(label, F.count("*").alias("weight"))
-    return _fit(LinearRegression(weightCol="weight", regParam=RIDGE, solver="normal"), profiles)
+    return _fit(LinearRegression(weightCol="weight", regParam=RIDGE), profiles)
 
 
 def predict_dwell(model: PipelineModel | None, visits: DataFrame) -> DataFrame:
