@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from yardflow.entities.visits import CARGO_LISTS, cargo_list_tallies, current_visits
 from yardflow.functions.clock import HOUR, seconds_between
 from yardflow.operators.relational import count_per_key, tally
-from yardflow.operators.skew import broadcast_if_small
+from yardflow.operators.skew import join_lookup
 from yardflow.sources.extracts import Extracts
 from yardflow.sources.scratch import materialize
 
@@ -78,9 +78,9 @@ def anomaly_scores(traits: DataFrame) -> DataFrame:
     """Score every visit: the bits of each facet, their sum as `score`, and the greatest as `main_reason`."""
     shown = ["item_key", "dwell_hours", "lifts", "gate_orders"]
     scored = observed = materialize(traits.select(*shown, *(_observation(facet).alias(facet) for facet in FACETS)))
-    surprisals = broadcast_if_small(_surprisals(observed))
+    surprisals = _surprisals(observed)
     for facet in FACETS:
-        scored = scored.join(surprisals.toDF(facet, f"{facet}_bits"), facet)
+        scored = join_lookup(scored, surprisals.toDF(facet, f"{facet}_bits"), [facet])
     bits = {facet: F.col(f"{facet}_bits") for facet in FACETS}
     greatest = F.greatest(*(F.struct(bits[facet].alias("bits"), F.lit(facet).alias("facet")) for facet in FACETS))
     score = F.round(sum(bits.values()), 4)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardflow.operators.skew import Pieces
+from yardflow.sources.scratch import materialize
 
 VALUES_PER_PIECE = 16_384
 
@@ -98,8 +99,10 @@ def collapse_runs(rows: DataFrame, key: str, order: Sequence[str], value: str, p
         _rows_after=sum_after(F.lit(1)),
     )
     changes = scanned.where(~F.col("_previous._value").eqNullSafe(F.col(value))).fillna({"_rows_after": 0})
+    changes = changes.drop("_previous")
+    # A split pass reads its input twice, so the second would otherwise repeat the first.
     runs = with_running(
-        changes.drop("_previous"),
+        materialize(changes) if pieces else changes,
         [key],
         order,
         pieces,

@@ -119,6 +119,17 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a narrow lookup by broadcast if it is small, and otherwise with the commonest keys of `rows` salted.
+
+    Both sides are read twice, so they should be stored tables.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    rows, lookup = (side.withColumn("_key", F.xxhash64(*on)) for side in (rows, lookup))
+    return salted_join(rows, lookup, [*on, "_key"], find_heavy_keys(rows, "_key"), how).drop("_key")
+
+
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Deal rows out to all shuffle tasks, ahead of work that is far larger than the rows suggest.
 
@@ -130,13 +141,12 @@ def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Return each row as often as its positive `copies` column says, without that column.
 
-    Jobs carry a count in place of repeated rows through their shuffles and expand it last. The
-    copies are dealt out in blocks first, so a row with a vast count is expanded by many tasks.
+    Jobs carry a count in place of repeated rows through their shuffles and expand it last. Only a row
+    with a vast count is shuffled: its copies are dealt out in blocks, so that many tasks expand them.
     """
-    blocks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_BLOCK))))
-    block_size = F.least(F.col(copies) - F.col("_done"), F.lit(COPIES_PER_BLOCK)).cast("int")
-    return (
-        spread(blocks, blocks.columns)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), block_size)))
-        .drop(copies, "_done", "_copy")
-    )
+    count, is_vast = F.col(copies), F.col(copies) > COPIES_PER_BLOCK
+    block_starts = F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_BLOCK))
+    blocks = rows.where(is_vast).withColumn("_done", F.explode(block_starts))
+    dealt = spread(blocks, blocks.columns).withColumn(copies, F.least(count - F.col("_done"), F.lit(COPIES_PER_BLOCK)))
+    counted = rows.where(~is_vast).unionByName(dealt.drop("_done"))
+    return counted.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), count.cast("int")))).drop(copies, "_copy")

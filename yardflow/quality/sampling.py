@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from yardflow.operators.skew import join_lookup
 from yardflow.sources.extracts import Extracts
 from yardflow.sources.scratch import materialize
 from yardflow.sources.store import TableStore
@@ -26,7 +27,7 @@ def sample_extracts(extracts: Extracts, sample: TableStore, fraction: float = 0.
     chosen = is_sampled(fraction, seed)
     keys = materialize(extracts.item.where(chosen).select("item_key").dropna().distinct())
     tables = {
-        name: rows.where(chosen).join(keys, "item_key", "left_semi") if "item_key" in rows.columns else rows
+        name: join_lookup(rows.where(chosen), keys, ["item_key"], "left_semi") if "item_key" in rows.columns else rows
         for name, rows in extracts.by_name().items()
     }
     with sample.update() as update:

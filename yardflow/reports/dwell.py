@@ -9,8 +9,7 @@ from yardflow.entities.visits import CARGO_LISTS, with_cargo_flags
 from yardflow.functions.cargo import general_flag, teu
 from yardflow.functions.clock import hours_crossed, month_key_of, seconds_between
 from yardflow.operators.ordered import interpolated_percentile, ranked_values, value_at
-from yardflow.operators.relational import join_null_safe
-from yardflow.operators.skew import broadcast_if_small, find_heavy_keys
+from yardflow.operators.skew import join_lookup, find_heavy_keys
 from yardflow.sources.extracts import Extracts
 from yardflow.sources.scratch import materialize
 
@@ -79,8 +78,11 @@ def dwell_outliers(visits: DataFrame) -> DataFrame:
         .groupBy(groups)
         .agg((upper + FENCE_IN_QUARTILE_RANGES * (upper - lower)).alias("limit_seconds"))
     )
+    # Inside a struct, null matches null.
+    group = {"group": F.struct(groups)}
     return (
-        join_null_safe(dwells, broadcast_if_small(materialize(fences)), groups, "left")
+        join_lookup(dwells.withColumns(group), materialize(fences).withColumns(group).drop(*groups), ["group"], "left")
+        .drop("group")
         .withColumn("problem", F.when(dwell < 0, "negative").when(dwell > F.col("limit_seconds"), "long"))
         .dropna(subset=["problem"])
     )

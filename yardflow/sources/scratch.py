@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yardflow.operators.relational import named
 from yardflow.sources.filesystem import OwnFolder
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -65,4 +66,4 @@ def materialize(rows: DataFrame, partition_by: str | None = None, session: Spark
     spark = session or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*map(named, rows.columns))

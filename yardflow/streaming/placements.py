@@ -17,6 +17,7 @@ from yardflow.functions.clock import DAY, HOUR, duration, time_slot
 from yardflow.functions.text import code
 from yardflow.operators.ordered import min_after, sum_before, with_running
 from yardflow.operators.relational import greatest_per_key
+from yardflow.operators.skew import join_lookup, time_pieces
 from yardflow.schemas import RECEIPT
 from yardflow.sources.scratch import materialize
 from yardflow.sources.store import Update, touched_parts
@@ -42,11 +43,12 @@ def _placements(stretches: DataFrame) -> DataFrame:
     time, is_lift = F.col("exec_ts"), F.col("stack").isNotNull()
     steps = F.when(is_lift, F.lit([LIFT])).otherwise(F.lit([ORDER_OPENS, ORDER_CLOSES]))
     moment = F.when(F.col("step") == ORDER_CLOSES, time + duration(PLACEMENT_TIME)).otherwise(time)
+    moments = materialize(stretches.withColumn("step", F.explode(steps)).withColumn("moment", moment))
     scanned = with_running(
-        stretches.withColumn("step", F.explode(steps)).withColumn("moment", moment),
+        moments,
         ["item_key", "slot"],
         ["moment", "step"],
-        pieces=None,
+        time_pieces(moments, "item_key", "moment"),
         seen=sum_before(is_lift.cast("int")),
         upcoming=min_after(F.when(is_lift, F.struct(time.alias("first_lift_ts"), F.col("stack").alias("first_stack")))),
     )
@@ -66,7 +68,7 @@ def _apply(new_events: DataFrame, update: Update, part_seconds: int) -> None:
     around = new_events.select(F.explode(F.array(time - reach, time + reach)).alias("time"))
     nearby = update.read(TIMELINE, touched_parts(around, time_slot("time", part_seconds)))
     touched = _in_stretches(new_events).select("item_key", "slot").distinct()
-    changed = _placements(_in_stretches(nearby).join(touched, ["item_key", "slot"], "left_semi"))
+    changed = _placements(join_lookup(_in_stretches(nearby), touched, ["item_key", "slot"], "left_semi"))
     update.merge(
         ORDER_PLACEMENTS,
         materialize(changed),
