@@ -43,8 +43,9 @@ def container_turnaround(visits: DataFrame) -> DataFrame:
 def gate_number_errors(visits: DataFrame, orders: DataFrame) -> DataFrame:
     """Per gate and month, how often the container number keyed in differs from the visit's, and how.
 
-    A wrong number is `missing`, `mistyped` within two edits, the number of an `other_container`
-    that the terminal knows, or `unknown`. Orders of visits without a number cannot be checked.
+    A wrong number is `missing`, that of an `other_container` that the terminal knows, `mistyped` within
+    two edits, or `unknown`. `mistyped_as_other` counts those of another container that are also within
+    two edits. Orders of visits without a number cannot be checked.
     """
     numbers = materialize(visits.where(F.col("item_no") != "").select("item_key", "item_no"))
     keyed = orders.distinct().select(
@@ -53,26 +54,28 @@ def gate_number_errors(visits: DataFrame, orders: DataFrame) -> DataFrame:
         *year_and_month("upd_ts"),
         filled_code("item_no").alias("keyed"),
     )
-    outcome = (
+    comparison = (
         F.when(F.col("keyed").isNull(), "missing")
         .when(F.col("keyed") == F.col("item_no"), "correct")
         .when(F.levenshtein("keyed", "item_no", MAX_TYPING_ERRORS) >= 0, "mistyped")
+        .otherwise("unknown")
     )
+    wrong_number = F.when(F.col("keyed") != F.col("item_no"), F.col("keyed"))
     compared = (
         salted_join(keyed, numbers, ["item_key"], find_heavy_keys(orders, "item_key"))
-        .withColumn("outcome", outcome)
-        .groupBy("gate", "year", "month", "outcome", F.when(F.isnull("outcome"), F.col("keyed")).alias("item_no"))
+        .groupBy("gate", "year", "month", comparison.alias("comparison"), wrong_number.alias("item_no"))
         .count()
     )
     known = numbers.select("item_no", F.lit("other_container").alias("owner")).distinct()
     errors = ("missing", "mistyped", "other_container", "unknown")
+    counted = {name: F.coalesce("owner", "comparison") == name for name in errors}
+    counted["mistyped_as_other"] = F.col("owner").isNotNull() & (F.col("comparison") == "mistyped")
     return (
         compared.join(known, "item_no", "left")
-        .withColumn("outcome", F.coalesce("outcome", "owner", F.lit("unknown")))
         .groupBy("gate", "year", "month")
         .agg(
             F.sum("count").alias("gate_orders"),
-            *(F.sum(F.when(F.col("outcome") == name, F.col("count")).otherwise(0)).alias(name) for name in errors),
+            *(F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(name) for name, applies in counted.items()),
         )
         .withColumn("error_rate", sum(map(F.col, errors)) / F.col("gate_orders"))
     )

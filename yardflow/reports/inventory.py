@@ -118,8 +118,9 @@ def storage_days(visits: DataFrame, last_day: date, tiers: Mapping[str, int] = S
     """The calendar days of storage that accrue in each month and tariff tier, per site and load state.
 
     Both the day of arrival and the day of departure count, and a container that is still there
-    accrues up to `last_day`. Visits with the same two days are counted together before their stay
-    is cut into tiers and months, so the work after the first shuffle is bounded by the calendar.
+    accrues up to `last_day`. Visits without a departure are shown apart, as `is_open`: a few that were
+    never closed can run up most of the penalty days. Visits with the same two days are counted together
+    before their stay is cut into tiers and months, so the later work is bounded by the calendar.
     """
     ordered = sorted(tiers.items(), key=lambda tier: tier[1])
     starts = [F.date_add("came", first_day - 1) for _, first_day in ordered]
@@ -132,12 +133,12 @@ def storage_days(visits: DataFrame, last_day: date, tiers: Mapping[str, int] = S
     return (
         visits.where(F.coalesce("dep_ts", "arr_ts") >= F.col("arr_ts"))
         .withColumns({"came": F.to_date("arr_ts"), "went": F.least(F.to_date("dep_ts"), F.lit(last_day))})
-        .groupBy("site_id", "fel", "came", "went")
+        .groupBy("site_id", "fel", "came", "went", F.col("dep_ts").isNull().alias("is_open"))
         .agg(F.count("*").alias("boxes"), F.sum(teu()).alias("teu"))
         .select("*", F.inline(F.array(spans)))
         .where(F.col("first") <= F.col("last"))
         .withColumn("month_start", F.explode(months_spanned("first", "last")))
-        .groupBy("site_id", "fel", *year_and_month("month_start"), "tier")
+        .groupBy("site_id", "fel", *year_and_month("month_start"), "tier", "is_open")
         .agg(
             F.sum("boxes").alias("visits"),
             F.sum(days * F.col("boxes")).alias("box_days"),

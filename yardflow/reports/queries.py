@@ -91,7 +91,7 @@ def long_stay_aging(spark: SparkSession, data_dir: str, cut_off: datetime = AGIN
 
 
 def storage_day_accrual(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
-    """The free and chargeable days of storage per site, load state, month and tariff tier."""
+    """The free and chargeable days of storage per site, load state, month and tier, open visits apart."""
     return inventory.storage_days(_visits(spark, data_dir), last_day)
 
 
@@ -105,9 +105,9 @@ def stack_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.stack_stays(_history(spark, data_dir))
 
 
-def stack_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stack_occupancy(spark: SparkSession, data_dir: str, period_end: datetime = MONTH_ENDS[-1]) -> DataFrame:
     """The containers that each stack held on average in each month."""
-    return stacks.stack_occupancy(_history(spark, data_dir))
+    return stacks.stack_occupancy(_visits(spark, data_dir), _history(spark, data_dir), period_end)
 
 
 def stack_flows(spark: SparkSession, data_dir: str) -> DataFrame:

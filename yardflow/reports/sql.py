@@ -249,20 +249,32 @@ WITH days AS (
 )
 SELECT site_id, fel, year(day)::INT AS year, month(day)::INT AS month,
        CASE WHEN day::DATE - arr_ts::DATE < 5 THEN 'free' WHEN day::DATE - arr_ts::DATE < 14 THEN 'standard'
-            ELSE 'penalty' END AS tier,
+            ELSE 'penalty' END AS tier, dep_ts IS NULL AS is_open,
        count(DISTINCT item_key) AS visits, count(*) AS box_days, sum(teu)::BIGINT AS teu_days
 FROM days GROUP BY ALL
 """
 
 STACK_OCCUPANCY = f"""
-WITH months AS (
-    SELECT *, unnest(range(date_trunc('month', from_ts), to_ts, INTERVAL 1 MONTH)) AS opens
-    FROM ({STACK_STAYS}) WHERE to_ts > from_ts
+WITH stays AS (
+    SELECT stack, from_ts, least(coalesce(s.to_ts, dep_ts), TIMESTAMP '2024-01-01') AS ends,
+           s.to_ts IS NULL AND dep_ts IS NULL AS is_open
+    FROM ({STACK_STAYS}) s LEFT JOIN ({VISITS}) USING (item_key) WHERE item_key <> 9999
+), months AS (
+    SELECT *, unnest(range(date_trunc('month', from_ts), ends, INTERVAL 1 MONTH)) AS opens
+    FROM stays WHERE ends > from_ts
+), entries AS (
+    SELECT stack, opens, is_open, {seconds("greatest(from_ts, opens)", "least(ends, opens + INTERVAL 1 MONTH)")} AS held
+    FROM months
+    UNION ALL
+    SELECT stack, date_trunc('month', exec_ts), NULL, NULL
+    FROM ({LIFTS}) WHERE item_key = 9999 AND exec_ts < TIMESTAMP '2024-01-01'
 )
-SELECT stack, year(opens)::INT AS year, month(opens)::INT AS month, count(*) AS stays,
-       sum({seconds("greatest(from_ts, opens)", "least(to_ts, opens + INTERVAL 1 MONTH)")})::BIGINT AS box_seconds,
+SELECT stack, year(opens)::INT AS year, month(opens)::INT AS month, count(held) AS stays,
+       coalesce(sum(held), 0)::BIGINT AS box_seconds,
+       coalesce(sum(held) FILTER (is_open), 0)::BIGINT AS open_box_seconds,
+       count(*) - count(held) AS unidentified_lifts,
        box_seconds / {seconds("opens", "opens + INTERVAL 1 MONTH")} AS mean_boxes
-FROM months GROUP BY stack, opens
+FROM entries GROUP BY stack, opens
 """
 
 
@@ -275,13 +287,16 @@ GATE_NUMBER_ERRORS = f"""
 WITH checked AS (
     SELECT {code("receival_place")} AS gate, year(upd_ts)::INT AS year, month(upd_ts)::INT AS month,
            nullif({code("o.item_no")}, '') AS keyed,
+           levenshtein({_one_byte_each("keyed")}, {_one_byte_each("v.item_no")}) <= 2 AS is_near,
            CASE WHEN keyed IS NULL THEN 'missing' WHEN keyed = v.item_no THEN 'correct'
-                WHEN levenshtein({_one_byte_each("keyed")}, {_one_byte_each("v.item_no")}) <= 2 THEN 'mistyped'
-                WHEN keyed IN (SELECT item_no FROM ({VISITS})) THEN 'other' ELSE 'unknown' END AS outcome
+                WHEN keyed IN (SELECT item_no FROM ({VISITS})) THEN 'other'
+                WHEN is_near THEN 'mistyped' ELSE 'unknown' END AS outcome
     FROM (SELECT DISTINCT * FROM pregate_transact) o JOIN ({VISITS}) v USING (item_key) WHERE v.item_no <> ''
 )
 SELECT gate, year, month, count(*) AS gate_orders, count(*) FILTER (outcome = 'missing') AS missing,
        count(*) FILTER (outcome = 'mistyped') AS mistyped, count(*) FILTER (outcome = 'other') AS other_container,
-       count(*) FILTER (outcome = 'unknown') AS unknown, avg((outcome <> 'correct')::INT) AS error_rate
+       count(*) FILTER (outcome = 'unknown') AS unknown,
+       count(*) FILTER (outcome = 'other' AND is_near) AS mistyped_as_other,
+       avg((outcome <> 'correct')::INT) AS error_rate
 FROM checked GROUP BY gate, year, month
 """

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardflow.entities.history import lifts, lifts_with_origin, stack_stays, transfers, with_next_stack, yard_map
 from yardflow.entities.visits import with_cargo_flags
-from yardflow.functions.clock import DAY, months_spanned, seconds_between, year_and_month
+from yardflow.functions.clock import clock_time, months_spanned, seconds_between, year_and_month
 from yardflow.functions.text import filled_code, matches_codes
 from yardflow.operators.graph import page_rank
 from yardflow.operators.intervals import count_overlapping_owners
 from yardflow.operators.ordered import max_before, with_running
+from yardflow.operators.relational import union_all
 from yardflow.operators.skew import broadcast_if_small, find_heavy_keys, repeat_rows, salted_join, time_pieces
-from yardflow.schemas import DEFAULT_CODES
+from yardflow.schemas import DEFAULT_CODES, PLACEHOLDER_KEY
 from yardflow.sources.extracts import Extracts
 from yardflow.sources.scratch import materialize
 
@@ -55,24 +58,42 @@ def idle_stacks(history: DataFrame, yard_area: DataFrame) -> DataFrame:
     )
 
 
-def stack_occupancy(history: DataFrame) -> DataFrame:
-    """How many containers each stack held on average in each month, weighted by time.
+def stack_occupancy(
+    visits: DataFrame, history: DataFrame, period_end: datetime, placeholder: int = PLACEHOLDER_KEY
+) -> DataFrame:
+    """How many containers each stack held on average in each month up to `period_end`, weighted by time.
 
-    Lifts show how busy a stack is; this shows how full. A stay that the history never ends is left
-    out, since most such containers have left without a last row.
+    Lifts show how busy a stack is; this shows how full. A stay that the history never ends lasts until
+    its visit's departure, or else until `period_end`. The time of the latter is also shown on its own,
+    since some of those containers have left unrecorded. The `placeholder` visit stands for many
+    containers that cannot be followed, so its lifts are only counted, as `unidentified_lifts`.
     """
+    end, is_placeholder = clock_time(period_end), F.col("item_key") == placeholder
+    heavy = find_heavy_keys(history.where(~is_placeholder), "item_key")
+    stays = stack_stays(history.where(~is_placeholder), heavy)
+    known_end = F.coalesce("to_ts", "dep_ts")
     month_from, month_to = (F.add_months("month_start", step).cast("timestamp_ntz") for step in (0, 1))
-    seconds = seconds_between(F.greatest("from_ts", month_from), F.least("to_ts", month_to))
-    month_seconds = F.dayofmonth(F.last_day("month_start")) * DAY
-    return (
-        stack_stays(history)
+    monthly_stays = (
+        salted_join(stays, visits.select("item_key", "dep_ts"), ["item_key"], heavy, "left")
+        .withColumns({"is_open": known_end.isNull(), "to_ts": F.least(known_end, end)})
         .where(F.col("to_ts") > F.col("from_ts"))
         .withColumn("month_start", F.explode(months_spanned("from_ts", "to_ts")))
         .where(F.col("to_ts") > month_from)
+        .withColumn("seconds", seconds_between(F.greatest("from_ts", month_from), F.least("to_ts", month_to)))
+    )
+    unidentified = lifts(history.where(is_placeholder & (F.col("exec_ts") < end)))
+    totals = {
+        "stays": F.count("seconds"),
+        "box_seconds": F.sum(F.zeroifnull("seconds")),
+        "open_box_seconds": F.sum(F.when(F.col("is_open"), F.col("seconds")).otherwise(0)),
+        "unidentified_lifts": F.count_if(is_placeholder),
+    }
+    return (
+        union_all([monthly_stays, unidentified.withColumn("month_start", F.trunc(F.to_date("exec_ts"), "month"))])
         .groupBy("stack", "month_start")
-        .agg(F.count("*").alias("stays"), F.sum(seconds).alias("box_seconds"))
-        .withColumn("mean_boxes", F.col("box_seconds") / month_seconds)
-        .select("stack", *year_and_month("month_start"), "stays", "box_seconds", "mean_boxes")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumn("mean_boxes", F.try_divide("box_seconds", seconds_between(month_from, F.least(month_to, end))))
+        .select("stack", *year_and_month("month_start"), *totals, "mean_boxes")
     )
 
 

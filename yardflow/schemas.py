@@ -76,6 +76,9 @@ REQUIRED_COLUMNS = {
     "pregate_transact": ("receival_place", "place_of_delivery", "r_d", "area"),
 }
 
+# The visit to which lifts of unidentified containers are booked.
+PLACEHOLDER_KEY = 9999
+
 # The directions of a gate order, and the container type that counts as general cargo.
 RECEIPT = "R"
 DELIVERY = "D"
