@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from yardflow.plans.star_mart import DIMENSION_KEYS, FACT
-from yardflow.sources.database import Database, create_database_table, declare_key, load_database_tables
+from yardflow.sources.database import Database, declare_key, load_database_tables
 from yardflow.sources.store import Snapshot
 from yardflow.staging.quarantine import data_schemas
 
 
-def _with_required(schema: StructType, key: str) -> StructType:
-    return StructType([StructField(field.name, field.dataType, field.name != key, field.metadata) for field in schema])
+def _with_required(rows: DataFrame, key: str) -> DataFrame:
+    """Declare a key not null, as a primary key must be. A null one fails the load."""
+    missing = F.raise_error(f"{key} is null").cast(rows.schema[key].dataType)
+    required = F.coalesce(key, missing, F.lit(0).cast(rows.schema[key].dataType))
+    return rows.withColumn(key, required).withMetadata(key, rows.schema[key].metadata)
 
 
 def export_tables(tables: Snapshot, database: Database) -> None:
@@ -22,10 +26,10 @@ def export_tables(tables: Snapshot, database: Database) -> None:
     The tables of a star mart get their primary and foreign keys, so the database enforces them too.
     """
     spark, schemas = tables.spark, data_schemas(tables)
-    keys = {name: key for name, key in DIMENSION_KEYS.items() if FACT in schemas and key in schemas[FACT].names}
-    for name, key in keys.items():
-        create_database_table(spark, database, name, _with_required(schemas[name], key))
-    parents_first = {re.sub(r"[^A-Za-z0-9]", "_", name): tables.read(name) for name in (*keys, *schemas)}
-    load_database_tables(spark, database, parents_first)
+    spelt = {column.lower(): column for column in schemas[FACT].names} if FACT in schemas else {}
+    keys = {name: spelt[key] for name, key in DIMENSION_KEYS.items() if name in schemas and key in spelt}
+    parents = {name: _with_required(tables.read(name), key) for name, key in keys.items()}
+    others = {re.sub(r"[^A-Za-z0-9]", "_", name): tables.read(name) for name in schemas if name not in parents}
+    load_database_tables(spark, database, parents | others)
     for name, key in keys.items():
         declare_key(spark, database, name, FACT, key)
