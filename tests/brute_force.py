@@ -7,6 +7,7 @@ from datetime import datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
 
 from yardflow.schemas import NUMBER_WIDTHS, REQUIRED_COLUMNS, STAGING_COLUMNS, TEXT_WIDTHS
+from yardflow.sources import xlsx
 from yardflow.sources.csv import NULL_MARKS
 
 EXACT = Context(prec=2_000, rounding=ROUND_HALF_UP)
@@ -75,6 +76,12 @@ def load_csv(table, content):
     return "loaded", len(records), [tuple(row.values()) for row in kept]
 
 
+def sheets(content):
+    """The rows of every sheet of a workbook. Raises one of the decoding errors if any part is unreadable."""
+    workbook = xlsx.Workbook(content)
+    return [list(workbook.rows(part)) for _, part in workbook.sheets]
+
+
 def sheet_cell(text, column_type):
     """A sheet's cell as a value of a column type. Raises ValueError if its row must be rejected."""
     if column_type == "string" and text:

@@ -1,6 +1,8 @@
 """Comparing Spark results with each other and with DuckDB."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,6 +19,13 @@ def largest_share(rows, group):
     return max(sizes) / sum(sizes)
 
 
+def physical_plan(rows):
+    """The formatted plan of a frame: a tree of numbered nodes, and then the details of each."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.9g}")

@@ -113,3 +113,21 @@ def test_a_query_is_shown_or_written(spark, run, tmp_path):
     assert "202212" in run("query @extracts star_month --rows 24")
     run("query @extracts star_month --output @months")
     assert spark.read.parquet(f"{tmp_path}/months").count() == 24
+
+
+def test_csv_options_a_retry_and_a_withdrawal(run, count, tmp_path):
+    write_files(tmp_path / "drops", {"monday/5_ITEM_OOG.csv": "ITEM_KEY\n1\n20\nnone\n"})
+    run("csv-to-wide-mart @drops @staging @warehouse")
+    assert run("retry-csv @drops @staging --null-mark none --min-key 10 --date-form d.M.yyyy") == "1 recovered files\n"
+    assert count("staging", "item_oog") == 2
+    assert "boxes_before" in run("withdraw @staging @warehouse monday")
+    assert count("staging", "item_oog") == 0
+
+
+def test_marts_are_declared_by_a_dictionary_and_published_by_name(spark, run, tmp_path):
+    write_files(tmp_path, {"warehouse.xlsx": workbook({"f_TRANSACT": dictionary_sheet(QUANTITY="NUMBER(4)")})})
+    run("declared-star-mart @warehouse.xlsx @extracts @marts")
+    run("publish @marts/warehouse declared")
+    assert spark.table("declared.f_TRANSACT").dtypes == [("QUANTITY", "int")]
+    run("catalog-star-mart @extracts staged @staging mart @warehouse --delivery-id monday")
+    assert spark.table("mart.f_TRANSACT").count() == spark.table("declared.f_TRANSACT").count() == 4

@@ -1,6 +1,7 @@
 """Reading and loading CSV extracts. The malformed files here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 from decimal import Decimal
@@ -16,9 +17,18 @@ from tests.comparison import SHUFFLE_EVERYTHING, assert_same_rows, largest_share
 from yardflow.schemas import ALL_STAGING_COLUMNS, STAGING_COLUMNS
 from yardflow.session import session_settings
 from yardflow.sources import csv as csv_source
-from yardflow.sources.typed_csv import read_csv
+from yardflow.sources.files import list_files
+from yardflow.sources.typed_csv import CellFormat, read_csv
 from yardflow.staging.csv_extracts import EXTRACT_FILES, read_csv_extracts
-from yardflow.staging.csv_load import FILE_LOG, load_csv_folder, load_report
+from yardflow.staging.csv_load import (
+    FILE_LOG,
+    WITHDRAWN_FOLDERS,
+    LoadSettings,
+    load_account,
+    load_csv_folder,
+    load_report,
+    retry_refused_files,
+)
 from yardflow.staging.quarantine import REJECTED_FILES
 
 ITEM_HEADER = ",".join(STAGING_COLUMNS["item"]).upper()
@@ -41,6 +51,7 @@ ODD_FILES = {
     "junk/5_ITEM_OOG.csv": "ITEM_KEY\n1\n \n",
     "overflow/5_ITEM_OOG.csv": "ITEM_KEY\n1e19\n",
     "unclosed/3_ITEM_LOCATION.csv": 'ITEM_KEY,STACK\n1,S1\n2,"S2\n3,S3\n',
+    "_backfill/.deep/er/still/5_ITEM_OOG.csv": "ITEM_KEY\n8\n",
     "other/notes.csv": "ITEM_KEY\n1\n",
 }
 
@@ -69,38 +80,54 @@ def random_csv(rng):
     return "\n" * rng.choice([0, 200]) + rng.choice(["\n", "\r\n"]).join(["H,I", *lines]) + rng.choice(["", "\n"])
 
 
-@pytest.mark.parametrize("whole_bytes", [10**6, 0], ids=["whole", "split"])
-def test_records_equal_those_of_pythons_reader(spark, tmp_path, monkeypatch, whole_bytes):
+def sections_of(spark, folder, **options):
+    return csv_source.read_csv_sections(list_files(spark, folder), folder, **options)
+
+
+@pytest.mark.parametrize("segment_bytes", [10**6, 40], ids=["whole", "split"])
+def test_records_equal_those_of_pythons_reader(spark, tmp_path, segment_bytes):
     rng = random.Random(11)
     sound = {f"a b+{index}%.csv": random_csv(rng) for index in range(6)}
-    broken = {"open.csv": random_csv(rng) + '\n1,"never closed\n' + "x\n" * 100, "bytes.csv": b"H\n\xff\xfe\n"}
-    folder = write_files(tmp_path, {name: "\ufeff" + text for name, text in sound.items()} | broken)
-    monkeypatch.setattr(csv_source, "LINES_PER_SEGMENT", 4)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "160", "spark.sql.files.openCostInBytes": "0"}):
-        sections = csv_source.read_csv_sections(spark, folder, whole_bytes=whole_bytes)
+    never_closed = random_csv(rng) + '\n1,"never closed\n' + "x\n" * 100
+    not_text = {"bytes.csv": b"H\n\xff\xfe\n", "both.csv": never_closed.encode() + b"\xff"}
+    not_text["packed.csv.gz"] = gzip.compress(random_csv(rng).encode())
+    marked = {name: "\ufeff" + text for name, text in sound.items()}
+    folder = write_files(tmp_path, {**marked, **not_text, "open.csv": never_closed})
+    sections = sections_of(spark, folder, segment_bytes=segment_bytes)
     problems = sections.select("file_path", "problem").dropna()
-    assert_same_rows(problems, [("open.csv", "unclosed quote"), ("bytes.csv", "not UTF-8")])
+    assert_same_rows(problems, [("open.csv", "unclosed quote"), *((name, "not UTF-8") for name in not_text)])
     records = sections.where(F.col("file_path").isin(*sound)).withColumn("record", F.explode("records"))
     expected = {name: list(filter(None, csv.reader(io.StringIO(text, newline="")))) for name, text in sound.items()}
     assert_same_rows(
         records.select("file_path", "header", csv_source.split_cells(F.col("record"))),
         [(name, header, cells) for name, (header, *body) in expected.items() for cells in body],
     )
-    assert (sections.count() > 100) == (whole_bytes == 0)
+    assert (sections.count() > 100) == (segment_bytes == 40)
 
 
-def test_the_sections_of_a_large_file_stay_in_many_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_source, "LINES_PER_SEGMENT", 10)
+def test_the_sections_of_a_large_file_stay_in_many_tasks(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "H\n" + "1\n" * 2_000})
     with session_settings(spark, SHUFFLE_EVERYTHING):
-        sections = csv_source.read_csv_sections(spark, folder, whole_bytes=0)
+        sections = sections_of(spark, folder, segment_bytes=20)
         assert largest_share(sections, [F.spark_partition_id(), "header"]) < 0.25
 
 
 def test_a_huge_cell_is_read_whole(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": 'H\n"' + 'say ""hi"",\n' * 100_000 + '"\n'})
     cell = csv_source.split_cells(F.col("records")[0])[0]
-    assert csv_source.read_csv_sections(spark, folder).select(cell).first()[0] == 'say "hi",\n' * 100_000
+    for options in ({}, {"segment_bytes": 100_000}):
+        assert sections_of(spark, folder, **options).select(cell).first()[0] == 'say "hi",\n' * 100_000
+
+
+def test_quoted_text_that_no_task_could_hold_is_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_source, "MAX_SECTION_BYTES", 500)
+    folder = write_files(tmp_path, {"a.csv": 'H\n"stray\n' + "x\n" * 400 + '"\n'})
+    assert_same_rows(sections_of(spark, folder, segment_bytes=50).select("problem"), [("quoted text is too long",)])
+
+
+def test_the_listing_has_every_file_at_any_depth(spark, tmp_path):
+    files = {"_a": "1", ".b/c": "", "d/e/f/g/_h i%20+.csv": "123"}
+    assert_same_rows(list_files(spark, write_files(tmp_path / "x y%", files)), [(n, len(t)) for n, t in files.items()])
 
 
 def test_any_schema_can_be_read(spark, tmp_path):
@@ -146,15 +173,35 @@ def test_a_killed_load_resumes_in_portions_and_then_has_nothing_to_do(tmp_path,
         load_csv_folder(source, store)
     assert_loaded_once(store, {})
     write_files(source, ODD_FILES)
-    assert load_csv_folder(source, store, files_per_commit=8) == len(ODD_FILES) - 1
+    assert load_csv_folder(source, store, LoadSettings(files_per_commit=8)) == len(ODD_FILES) - 1
     published = store.snapshot().manifest
     assert load_csv_folder(source, store) == 0
     assert store.snapshot().manifest == published
     assert_loaded_once(store, ODD_FILES)
 
 
+def test_refused_files_are_recovered_under_corrected_settings(tmp_path, store):
+    files = {
+        "a/3_ITEM_LOCATION.csv": "ITEM_KEY,STACK\n50,S1\n50,S1\n1,TOO WIDE\n1,\n,S2\n",
+        "b/2_ITEM.csv": f"{ITEM_HEADER}\n60,,,,2021/3/4 5:06,,31.12.2021,,,a,b\n",
+        "b/5_ITEM_OOG.csv": "ITEM_KEY\nsee note\n",
+        "c/5_ITEM_OOG.csv": "ITEM_KEY\nsee note\n12345678901\n",
+    }
+    source = write_files(tmp_path / "in", files)
+    load_csv_folder(source, store, LoadSettings(min_key=10))
+    write_files(source, {"a/3_ITEM_LOCATION.csv": "spoilt since"})
+    corrected = LoadSettings(CellFormat(["yyyy/M/d", "MM.dd.yyyy", "dd.MM.yyyy"], ["", "see note"]), min_key=10)
+    assert retry_refused_files(source, store, corrected) == 2
+    published = store.snapshot().manifest
+    assert retry_refused_files(source, store, corrected) == 0 and store.snapshot().manifest == published
+    outcomes = [("loaded", 5, 1, 1, 1, 2), *[("recovered", 1, 0, 0, 0, 1)] * 2, ("too_wide", None, None, None, None, 0)]
+    account = load_account(store.snapshot()).drop("table_name")
+    assert_same_rows(account, [(path, *outcome) for path, outcome in zip(files, outcomes, strict=True)])
+    assert_same_rows(store.read("item").select("arr_ts", "dep_ts"), [(at("2021-03-04 05:06"), at("2021-12-31"))])
+
+
 def test_an_empty_folder_gives_seven_empty_typed_tables(tmp_path, store):
     assert load_csv_folder(write_files(tmp_path / "in", {}), store) == 0
-    assert store.snapshot().schemas().keys() == {*STAGING_COLUMNS, FILE_LOG}
+    assert store.snapshot().schemas().keys() == {*STAGING_COLUMNS, FILE_LOG, WITHDRAWN_FOLDERS}
     assert store.read("yard_area").schema["area"].metadata == {"width": 5}
     assert read_csv_extracts(str(tmp_path / "in"), store).isEmpty()

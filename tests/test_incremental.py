@@ -1,14 +1,20 @@
 """Stored tables end up the same however their deliveries are ordered, repeated or interrupted."""
 
+from datetime import date
+
+from pyspark.sql import functions as F
+
 from tests.builders import at, extracts, five_visits, frame, lift, messy_tables, order, place, visit, write_extracts
-from tests.comparison import assert_matches_sql, assert_same_rows, bag
+from tests.comparison import assert_matches_sql, assert_same_rows, bag, physical_plan
 from yardflow.entities.sql import LATEST_ROWS
+from yardflow.entities.visits import latest_rows
+from yardflow.incremental.keyed import in_key_ranges
 from yardflow.incremental.star import FactMerger, extend_locations
 from yardflow.incremental.visits import CURRENT_VISITS, KEYLESS_VISITS, upsert_visits, version_history
-from yardflow.incremental.wide import FACT_BY_MONTH, fact_changes, refresh_wide_fact, store_wide_fact
+from yardflow.incremental.wide import FACT_BY_MONTH, arrived_in, fact_changes, refresh_wide_fact, store_wide_fact
 from yardflow.marts.sql import STAR_FACT, WIDE_FACT
-from yardflow.plans.star_mart import LOCATIONS, MONTHS, build_star_mart, located_fact
-from yardflow.sources.extracts import read_extracts
+from yardflow.plans.star_mart import FACT, LOCATIONS, MONTHS, build_star_mart, located_fact
+from yardflow.sources.extracts import read_extracts, read_table
 from yardflow.sources.store import TableStore
 
 
@@ -82,3 +88,51 @@ def test_a_merge_continues_a_full_build_and_adds_its_years(spark, tmp_path, stor
     FactMerger(early, store).merge(frame(spark, "item_location", late), "late")
     assert store.read(MONTHS).count() == 24
     assert_matches_sql(located_fact(store.snapshot()), STAR_FACT, write_extracts(tmp_path / "all", **tables))
+
+
+def test_a_rebuild_forgets_the_deliveries_that_it_does_not_hold(spark, store):
+    base, late = extracts(spark, **five_visits()), frame(spark, "item_location", [lift(42, "S01")] * 2)
+
+    def quantity():
+        return store.read(FACT).agg(F.sum("quantity")).first()[0]
+
+    for _ in range(2):
+        build_star_mart(base, TableStore.temporary(spark), store)
+        assert quantity() == 6
+        assert FactMerger(base, store).merge(late, "late") and quantity() == 8
+    including_late = base.replace(item_location=base.item_location.union(late))
+    build_star_mart(including_late, TableStore.temporary(spark), store, held_deliveries=["late"])
+    assert not FactMerger(base, store).merge(late, "late") and quantity() == 8
+
+
+def test_a_refresh_pushes_time_and_key_ranges_to_the_scans(spark, data_root):
+    narrowed = arrived_in(read_extracts(spark, str(data_root / "sf0.001")), [202112, 202201, 202305])
+    pushed = {name: physical_plan(rows).partition("PushedFilters")[2] for name, rows in narrowed.by_name().items()}
+    assert "GreaterThanOrEqual(arr_ts,2021-12-01T00:00),LessThan(arr_ts,2022-02-01T00:00)" in pushed["item"]
+    assert all("LessThanOrEqual(item_key," in pushed[name] for name in ("item_location", "pregate_transact"))
+
+
+def test_key_ranges_cover_every_key_and_leave_out_the_wide_gaps(spark):
+    keys = [None, -(2**63), 5, 5 + 2**30, *range(2**31, 2**31 + 10**7, 10**5), 2**63 - 1]
+    outside = [-7, 2**30 + 10**8, 2**40]
+    rows, probes = (frame(spark, "item_oog", [{"item_key": key} for key in some]) for some in (keys, keys + outside))
+    assert_same_rows(probes.where(in_key_ranges(rows)), zip(keys[1:]))
+    assert probes.where(in_key_ranges(rows.limit(0))).isEmpty()
+
+
+def test_one_days_delivery_leaves_most_stored_files_untouched(spark, data_root, store):
+    item = read_table(spark, str(data_root / "sf0.1"), "item")
+    on_the_day = F.to_date("upd_ts").eqNullSafe(date(2023, 6, 15))
+    upsert_visits(item.where(~on_the_day), "the rest", store)
+    before = store.snapshot()
+    upsert_visits(item.where(on_the_day), "the day", store)
+    untouched = set(before.folders(CURRENT_VISITS)) & set(store.snapshot().folders(CURRENT_VISITS))
+    assert spark.read.parquet(*untouched).count() > 0.7 * before.read(CURRENT_VISITS).count()
+    assert_same_rows(store.read(CURRENT_VISITS), latest_rows(item))
+
+
+def test_a_table_is_cut_anew_when_its_part_size_changes(spark, store):
+    for fel, keys_per_part in (("E", 10), ("F", 1_000)):
+        rows = frame(spark, "item", [{"item_key": key, "fel": fel} for key in (5, 50)])
+        upsert_visits(rows, fel, store, keys_per_part)
+    assert_same_rows(store.read(CURRENT_VISITS).select("item_key", "fel"), [(5, "F"), (50, "F")])

@@ -9,7 +9,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows, bag
 from yardflow.marts import star, wide
 from yardflow.marts.sql import STAR_FACT
 from yardflow.operators.integrity import IntegrityError
-from yardflow.plans import star_mart, wide_mart
+from yardflow.plans import declared_mart, star_mart, wide_mart
 from yardflow.plans.sql import FACT_OF_SINGLE_MOVES
 from yardflow.schemas import STAGING_COLUMNS, BusinessCodes
 from yardflow.sources.extracts import read_extracts, read_table, staged_extracts
@@ -156,7 +156,7 @@ def test_csv_files_give_the_mart_of_their_rows_even_if_delivered_twice(data_root
 def test_workbooks_give_the_star_fact_of_their_staged_rows(spark, data_root, tmp_path, staging):
     source = write_files(tmp_path / "in", delivered_files(data_root / "sf0.001", "workbook_files"))
     dictionary = read_table(spark, str(data_root / "sf0.001"), "data_dictionary")
-    fact = star_mart.located_fact(star_mart.workbooks_to_star_mart(dictionary, source, str(tmp_path)).snapshot())
+    fact = star_mart.located_fact(declared_mart.workbooks_to_star_mart(dictionary, source, str(tmp_path)).snapshot())
     staged = {name: rows.toArrow().to_pylist() for name, rows in staged_extracts(staging.snapshot()).by_name().items()}
     assert not fact.isEmpty()
     assert_matches_sql(fact, STAR_FACT, write_extracts(tmp_path / "rows", **staged))

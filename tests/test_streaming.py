@@ -166,3 +166,15 @@ def test_each_landing_file_loads_once_and_a_refused_one_stops_nothing(spark, tmp
     loading.stream_csv_staging(source, StreamTarget(store)).awaitTermination()
     assert_same_rows(store.read("item_oog"), [(1, "a/5_ITEM_OOG.csv"), (1, "b/5_ITEM_OOG.csv")])
     assert_same_rows(store.read(FILE_LOG).select("reason"), [(None,), (None,), ("no column ITEM_KEY",)])
+
+
+def test_the_stream_logs_empty_files_and_loads_hidden_folders(tmp_path, store):
+    source = write_files(tmp_path / "in", {"_early/5_ITEM_OOG.csv": "ITEM_KEY\n1\n"})
+    query = loading.stream_csv_staging(source, StreamTarget(store, "0 seconds"))
+    try:
+        write_files(source, {"a/4_ITEM_REEFER.csv": ""})
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    logged = [("_early/5_ITEM_OOG.csv", "loaded", None), ("a/4_ITEM_REEFER.csv", "unreadable", "no column ITEM_KEY")]
+    assert_same_rows(store.read(FILE_LOG).select("file_path", "status", "reason"), logged)

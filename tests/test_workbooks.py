@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.builders import at, delivered_files, dictionary_sheet, workbook, write_files
 from tests.comparison import assert_same_rows
 from yardflow.operators.relational import literal_table
-from yardflow.sources import xlsx
+from yardflow.sources import workbooks, xlsx
 from yardflow.sources.extracts import read_table
 from yardflow.sources.files import read_files
 from yardflow.staging import dictionary, workbook_load
@@ -27,7 +27,7 @@ STYLES = """
 
 
 def cells_of(cells, **parts):
-    ((_, [(_, decoded)]),) = xlsx.decode(workbook({"S": f"<row>{cells}</row>"}, **parts))
+    [[(_, decoded)]] = brute_force.sheets(workbook({"S": f"<row>{cells}</row>"}, **parts))
     return decoded
 
 
@@ -83,6 +83,15 @@ def test_an_unreadable_file_yields_nothing_and_stops_nothing(tmp_path, store):
     assert {row.file_path for row in store.read(REJECTED_FILES).collect()} == broken.keys()
 
 
+def test_a_workbook_too_large_to_hold_is_still_read_wholly_or_not_at_all(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "ROWS_PER_BLOCK", 2)
+    long_sheet = [[number] for number in range(99)]
+    files = {"sound": workbook({"Long": long_sheet, "B": [["x"]]}), "bad": workbook({"Long": long_sheet, "B": "<c>"})}
+    blocks = workbooks.decode_workbooks(read_files(spark, write_files(tmp_path, files)), first_sheet_only=True)
+    assert_same_rows(workbooks.sheet_rows(blocks), [("sound", 1, "Long", n + 1, [str(n)]) for n in range(99)])
+    assert_same_rows(workbooks.unreadable_workbooks(blocks).select("file_path"), [("bad",)])
+
+
 def test_routing_matches_literal_text_and_takes_the_greatest_path(spark):
     paths = ["a/1_DRAFT_ITEM.xlsx", "a/2_ITEM.xlsx", "a/2_ITEM.xlsx.new", "ITEM.xlsx/item.xlsx", "ITEMxxlsx"]
     routes = workbook_load.route_files(literal_table(spark, zip(paths), "file_path string"), ["ITEM", "DRAFT_ITEM"])
@@ -168,7 +177,7 @@ def test_ingest_types_widens_quarantines_and_can_be_repeated(spark, tmp_path):
     accepted = [*[(1, "ab", at("2021-03-04 05:06"), None)] * 2, (None, None, at("1900-12-31 23:00"), None)]
     assert_same_rows(staging.read("BOX"), accepted)
     assert_same_rows(
-        workbook_load.ingest_report(staging),
+        workbook_load.ingest_report(staging.snapshot()),
         [
             ("BOX", "KEY", 1, "int", None, 3, 2, 1),
             ("BOX", "A.B_C", 2, "string", 10, 3, 2, 1),
@@ -190,6 +199,51 @@ def test_ingest_types_widens_quarantines_and_can_be_repeated(spark, tmp_path):
     assert dictionary.workbook_store(spark, target, "warehouse").read("BOX").dtypes == [("ID", "int")]
 
 
+def test_a_resumed_ingest_opens_only_new_folders_and_equals_a_full_one(spark, tmp_path, killed_before_publishing):
+    sheets = {
+        "GAINS_TIME": dictionary_sheet(KEY="NUMBER(9)", TS="DATE"),
+        "WIDENS": dictionary_sheet(NAME="CHAR(2)", KEY="NUMBER(9)"),
+        "LATE": dictionary_sheet(X="CHAR(1)"),
+    }
+    early = {
+        "GAINS_TIME": [["KEY"], [1], ["junk"]],
+        "WIDENS": [["NAME", "KEY"], ["abc"], ["b", "junk"]],
+        "LATE": [["Y"], [1]],
+    }
+    late = {"GAINS_TIME": [["KEY", "TS"], [2, "2021-01-01"]], "WIDENS": [["NAME"], ["abcde"]], "LATE": [["X"], ["x"]]}
+    early, late = (
+        {f"{folder}/{name}.xlsx": workbook({"S": rows}) for name, rows in tables.items()}
+        | {f"{folder}2/LATE.xlsx": b"junk"}
+        for folder, tables in (("a", early), ("_b", late))
+    )
+    described, source = make_dictionary(spark, tmp_path, sheets), write_files(tmp_path / "in", early)
+
+    def ingest(folder, target):
+        return workbook_load.ingest_by_dictionary(described, folder, str(tmp_path / target)).snapshot()
+
+    first = ingest(source, "resumed")
+    write_files(source, late | dict.fromkeys(early, b"spoilt since"))
+    with killed_before_publishing():
+        ingest(source, "resumed")
+    second, full = ingest(source, "resumed"), ingest(write_files(tmp_path / "all", early | late), "full")
+    assert ingest(source, "resumed").manifest == second.manifest
+    assert data_schemas(second) == data_schemas(full)
+    for table in (*sheets, REJECTED_FILES, REJECTED_SHEETS):
+        assert_same_rows(second.read(table), full.read(table))
+    assert_same_rows(second.read(REJECTED_ROWS).drop("cells"), full.read(REJECTED_ROWS).drop("cells"))
+    assert first.folders("WIDENS")[0] in second.folders("WIDENS")
+    assert_same_rows(
+        workbook_load.growth_report(first, second).drop("ordinal", "column_type", "distinct_values"),
+        [
+            ("GAINS_TIME", "KEY", None, 1, 1, None, 1, 1),
+            ("GAINS_TIME", "TS", None, 1, 1, None, None, 1),
+            ("WIDENS", "NAME", 5, 2, 2, 3, 1, 1),
+            ("WIDENS", "KEY", None, 2, 0, None, 1, 1),
+            ("LATE", "X", 1, 2, 1, None, None, 2),
+        ],
+    )
+
+
 def test_creating_tables_again_leaves_filled_ones_alone(spark, tmp_path):
     described = make_dictionary(spark, tmp_path, {"T": dictionary_sheet(id="NUMBER(9)")})
     definitions = dictionary.table_definitions(described)
@@ -213,7 +267,7 @@ def test_ingest_of_the_sample_agrees_with_brute_force(spark, data_root, tmp_path
         sheets = []
         for path in {posixpath.dirname(path): path for path in candidates}.values():
             with suppress(*xlsx.DECODING_ERRORS):
-                rows = dict(xlsx.decode(files[path])[0][1])
+                rows = dict(brute_force.sheets(files[path])[0])
                 sheets.append(([(name or "").replace(" ", "_") for name in rows.pop(1, [])], rows.values()))
         fields = [field for field in table.schema if not sheets or any(field.name in header for header, _ in sheets)]
         types, expected = {field.name: field.dataType.simpleString() for field in fields}, []

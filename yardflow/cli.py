@@ -6,27 +6,35 @@ import inspect
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yardflow.catalog import QUERIES
+from yardflow.functions.parsing import DATE_FORMS
+from yardflow.incremental.keyed import KEYS_PER_PART
 from yardflow.incremental.star import FactMerger
 from yardflow.incremental.visits import upsert_visits
 from yardflow.incremental.wide import FACT_BY_MONTH, refresh_wide_fact, store_wide_fact
 from yardflow.marts.star import Grain
-from yardflow.plans import star_mart, wide_mart
+from yardflow.operators.relational import literal_table
+from yardflow.plans import declared_mart, star_mart, wide_mart
+from yardflow.plans.catalog_mart import catalog_star_mart
 from yardflow.plans.export import export_tables
 from yardflow.schemas import DEFAULT_CODES, STAGING_COLUMNS, BusinessCodes
 from yardflow.session import create_session
+from yardflow.sources.csv import NULL_MARKS
 from yardflow.sources.database import Database
 from yardflow.sources.extracts import Extracts, read_extracts, read_table, staged_extracts
 from yardflow.sources.filesystem import Folder
+from yardflow.sources.metastore import Namespace
 from yardflow.sources.store import TableStore
+from yardflow.sources.typed_csv import CellFormat
 from yardflow.staging.cleaning import stage_extracts
-from yardflow.staging.csv_load import load_csv_folder
+from yardflow.staging.csv_load import LoadSettings, load_csv_folder, retry_refused_files
 from yardflow.staging.database_load import database_extracts, stage_in_database
 from yardflow.staging.dictionary import STAGING, WAREHOUSE, read_dictionary
+from yardflow.staging.quarantine import data_schemas
 from yardflow.staging.workbook_load import ingest_by_dictionary
 from yardflow.streaming import loading, placements, tracking, workload
 from yardflow.streaming.runner import StreamTarget, extract_stream
@@ -42,6 +50,9 @@ PATH_HELP = {
     "staging": "store for the staging tables",
     "warehouse": "store for the mart's tables",
     "store": "table store",
+    "namespace": "database of the catalog",
+    "staging_namespace": "database of the catalog for the staging tables",
+    "warehouse_namespace": "database of the catalog for the mart's tables",
     "target": "folder for the staging and warehouse stores",
     "staging_dictionary": ".xlsx dictionary of the staging tables",
     "warehouse_dictionary": ".xlsx dictionary of the warehouse tables",
@@ -64,6 +75,15 @@ def _codes(args: Namespace) -> BusinessCodes:
     return BusinessCodes(**{name: getattr(args, name) for name in asdict(DEFAULT_CODES)})
 
 
+def _load_settings(args: Namespace) -> LoadSettings:
+    return LoadSettings(CellFormat(args.date_form or DATE_FORMS, (*NULL_MARKS, *args.null_mark)), args.min_key)
+
+
+def _delivery(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
+    delivered = (table for table in STAGING_COLUMNS if Folder(spark, args.delivery).matching(f"{table}.parquet"))
+    return {table: read_table(spark, args.delivery, table) for table in delivered}
+
+
 def _extracts(spark: SparkSession, args: Namespace) -> Extracts:
     if args.extracts is None:
         raise SystemExit("this stream needs --extracts")
@@ -99,11 +119,23 @@ def _export_database(spark: SparkSession, args: Namespace) -> None:
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load the new CSV extracts of a folder into staging, each exactly once."""
-    print(f"{load_csv_folder(args.source, TableStore(spark, args.staging))} new files")
+    print(f"{load_csv_folder(args.source, TableStore(spark, args.staging), _load_settings(args))} new files")
+
+
+def _retry_csv(spark: SparkSession, args: Namespace) -> None:
+    """Read the refused CSV extracts again, corrected or under other settings."""
+    print(f"{retry_refused_files(args.source, TableStore(spark, args.staging), _load_settings(args))} recovered files")
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take delivery folders back out of staging, restate the wide mart, and show what changes."""
+    stores = TableStore(spark, args.staging), TableStore(spark, args.warehouse)
+    folders = literal_table(spark, zip(args.folders), "folder string")
+    _deliver(wide_mart.withdraw_deliveries(folders, *stores, _codes(args)), args)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Load workbooks into the staging tables that a data dictionary describes."""
+    """Load the new folders of workbooks into the staging tables that a data dictionary describes."""
     ingest_by_dictionary(_dictionary(spark, args), args.source, args.target, args.keep_missing_dates)
 
 
@@ -115,23 +147,45 @@ def _wide_mart(spark: SparkSession, args: Namespace) -> None:
 def _csv_to_wide_mart(spark: SparkSession, args: Namespace) -> None:
     """Load new CSV extracts and rebuild the wide mart."""
     stores = TableStore(spark, args.staging), TableStore(spark, args.warehouse)
-    wide_mart.csv_to_wide_mart(args.source, *stores, _codes(args), args.strict)
+    wide_mart.csv_to_wide_mart(args.source, *stores, _codes(args), args.strict, _load_settings(args))
 
 
 def _star_mart(spark: SparkSession, args: Namespace) -> None:
     """Rebuild and check the star mart from the extracts."""
     stores = TableStore(spark, args.staging), TableStore(spark, args.warehouse)
-    star_mart.build_star_mart(_extracts(spark, args), *stores, _codes(args), Grain(args.grain), args.next_stack_only)
+    options = Grain(args.grain), args.next_stack_only, args.holds
+    star_mart.build_star_mart(_extracts(spark, args), *stores, _codes(args), *options)
+
+
+def _declared_star_mart(spark: SparkSession, args: Namespace) -> None:
+    """Load the star mart into the tables that the warehouse dictionary declares, quarantining what doesn't fit."""
+    dictionary = read_dictionary(spark, {WAREHOUSE: args.warehouse_dictionary})
+    declared_mart.load_declared_warehouse(dictionary, _extracts(spark, args), args.target, _codes(args))
+
+
+def _catalog_star_mart(spark: SparkSession, args: Namespace) -> None:
+    """Append a delivery to staging tables in the catalog, and publish the rebuilt star mart there."""
+    staging = Namespace(spark, args.staging_namespace, args.staging)
+    warehouse = Namespace(spark, args.warehouse_namespace, args.warehouse)
+    catalog_star_mart(_delivery(spark, args), args.delivery_id, staging, warehouse, _codes(args))
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Make all data tables of a store readable by name in the catalog."""
+    stored, namespace = TableStore(spark, args.store).snapshot(), Namespace(spark, args.namespace, args.store)
+    for table in data_schemas(stored):
+        namespace.publish(stored, table)
 
 
 def _workbooks_to_star_mart(spark: SparkSession, args: Namespace) -> None:
     """Ingest workbooks and rebuild the star mart."""
-    star_mart.workbooks_to_star_mart(_dictionary(spark, args), args.source, args.target, _codes(args))
+    declared_mart.workbooks_to_star_mart(_dictionary(spark, args), args.source, args.target, _codes(args))
 
 
 def _upsert_visits(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of item rows into the table of current visits."""
-    upsert_visits(read_table(spark, args.delivery, "item"), args.delivery_id, TableStore(spark, args.store))
+    delivery = read_table(spark, args.delivery, "item")
+    upsert_visits(delivery, args.delivery_id, TableStore(spark, args.store), args.keys_per_part)
 
 
 def _merge_history(spark: SparkSession, args: Namespace) -> None:
@@ -144,12 +198,11 @@ def _merge_history(spark: SparkSession, args: Namespace) -> None:
 def _refresh_wide_fact(spark: SparkSession, args: Namespace) -> None:
     """Recompute the months of the stored wide fact that a delivery touches; the first run builds them all."""
     extracts, warehouse = _extracts(spark, args), TableStore(spark, args.warehouse)
-    tables = [table for table in STAGING_COLUMNS if Folder(spark, args.delivery).matching(f"{table}.parquet")]
+    tables = _delivery(spark, args)
     if FACT_BY_MONTH not in warehouse.snapshot() or "yard_area" in tables:
         store_wide_fact(extracts, warehouse, _codes(args))
     elif tables:
-        new_rows = [read_table(spark, args.delivery, table) for table in tables]
-        print("refreshed months:", *refresh_wide_fact(extracts, new_rows, warehouse, _codes(args)))
+        print("refreshed months:", *refresh_wide_fact(extracts, tables.values(), warehouse, _codes(args)))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -161,7 +214,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
     match args.name:
         case "csv-staging":
-            query = loading.stream_csv_staging(args.source, target, args.files_per_batch)
+            settings = replace(_load_settings(args), files_per_commit=args.files_per_batch)
+            query = loading.stream_csv_staging(args.source, target, settings)
         case "clean-history":
             query = loading.stream_clean_history(landing("item_location"), target)
         case "star-fact":
@@ -209,6 +263,14 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+def _with_csv_options(command: ArgumentParser) -> ArgumentParser:
+    forms = " and ".join(DATE_FORMS)
+    command.add_argument("--date-form", action="append", help=f"a form of dates to try, in order (default {forms})")
+    command.add_argument("--null-mark", action="append", default=[], help="one more cell that stands for null")
+    command.add_argument("--min-key", type=int, help="drop CSV rows with a lower item_key")
+    return command
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands. Each command's function is in the parsed arguments as `run`."""
     parser = ArgumentParser(prog="yardflow", description=__doc__)
@@ -228,25 +290,35 @@ def build_parser() -> ArgumentParser:
     command(_stage, "extracts", "staging").add_argument("--min-key", type=int, help="drop rows with a lower item_key")
     command(_stage_database, "extracts", "store", "url")
     command(_export_database, "store", "url")
-    command(_load_csv, "source", "staging")
+    command(_publish, "store", "namespace")
+    _with_csv_options(command(_load_csv, "source", "staging"))
+    _with_csv_options(command(_retry_csv, "source", "staging"))
+    withdraw = command(_withdraw, "staging", "warehouse", codes=True)
+    withdraw.add_argument("folders", nargs="+", help="the delivery folders, relative to the source")
     command(_ingest, *dictionaries, "source", "target").add_argument("--keep-missing-dates", action="store_true")
     for sub in (
         command(_wide_mart, "extracts", "warehouse", codes=True),
-        command(_csv_to_wide_mart, "source", "staging", "warehouse", codes=True),
+        _with_csv_options(command(_csv_to_wide_mart, "source", "staging", "warehouse", codes=True)),
     ):
         sub.add_argument("--strict", action="store_true", help="fail if a visit has several moves")
     sub = command(_star_mart, "extracts", "staging", "warehouse", codes=True)
     sub.add_argument("--grain", choices=[grain.value for grain in Grain], default=Grain.MONTH.value)
     sub.add_argument("--next-stack-only", action="store_true", help="count a move at its next stack only")
+    sub.add_argument("--holds", action="append", default=[], help="a merged delivery that the extracts include")
+    command(_declared_star_mart, "warehouse_dictionary", "extracts", "target", codes=True)
     command(_workbooks_to_star_mart, *dictionaries, "source", "target", codes=True)
+    upsert = command(_upsert_visits, "delivery", "store")
+    upsert.add_argument("--keys-per-part", type=int, default=KEYS_PER_PART, help="the keys that are stored together")
+    namespaces = ("staging_namespace", "staging", "warehouse_namespace", "warehouse")
     for sub in (
-        command(_upsert_visits, "delivery", "store"),
+        upsert,
+        command(_catalog_star_mart, "delivery", *namespaces, codes=True),
         command(_merge_history, "extracts", "delivery", "warehouse", codes=True),
     ):
         sub.add_argument("--delivery-id", required=True, help="the name by which a replay is recognised")
     command(_refresh_wide_fact, "extracts", "delivery", "warehouse", codes=True)
 
-    sub = command(_stream, "source", "store", codes=True)
+    sub = _with_csv_options(command(_stream, "source", "store", codes=True))
     sub.add_argument("name", choices=STREAMS)
     sub.add_argument("--extracts", help="the static tables, for star-fact and area-workload")
     sub.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
@@ -256,7 +328,7 @@ def build_parser() -> ArgumentParser:
     sql.add_argument("statement")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     show.add_argument("table", nargs="?")
-    for sub in (query, show, sql):
+    for sub in (query, show, sql, withdraw):
         sub.add_argument("--output", help="a new folder to write Parquet to")
         sub.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser

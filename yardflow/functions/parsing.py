@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType, TimestampNTZType
@@ -10,11 +13,11 @@ NUMBER = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 VANISHING_NUMBER = r"\A[+-]?[0.]+[eE]|[eE]-0*[1-9]\d{4}"
 ASTRONOMIC_NUMBER = r"[eE]\+?0*[1-9]\d{4}"
 
-YEAR = r"(?!0000)\d{4}"
-DATE = rf"(?:{YEAR}-\d\d-\d\d|\d\d?/\d\d?/{YEAR})"
+DATE_FORMS = ("yyyy-MM-dd", "M/d/yyyy")
+
+# The fields of a date form and the digits that each stands for. Anything else in a form is literal text.
+DATE_FIELDS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "M": r"\d\d?", "dd": r"\d\d", "d": r"\d\d?"}
 TIME_OF_DAY = r"\d\d?:\d\d(?::\d\d(?:\.\d+)?)?"
-TIMESTAMP = rf"\A{DATE}(?:[ T]{TIME_OF_DAY})?\z"
-MONTH_FIRST_DATE = r"\A(\d+)/(\d+)/(\d+)"
 
 
 def parse_number(text: Column | str, number_type: DataType) -> Column:
@@ -34,17 +37,25 @@ def parse_number(text: Column | str, number_type: DataType) -> Column:
     return digits.try_cast(exact_type).try_cast(number_type)
 
 
-def parse_timestamp(text: Column | str) -> Column:
-    """Read `yyyy-MM-dd` or `M/d/yyyy` with an optional time of day, to the microsecond."""
-    text = F.trim(text)
-    year_first = F.when(text.contains("/"), F.regexp_replace(text, MONTH_FIRST_DATE, "$3-$1-$2")).otherwise(text)
-    return F.when(text.rlike(TIMESTAMP), year_first).try_cast("timestamp_ntz")
+def _parse_in_form(text: Column, form: str) -> Column:
+    parts = re.split(f"({'|'.join(DATE_FIELDS)})", form)
+    if sorted(field[0] for field in parts[1::2]) != sorted("yMd"):
+        raise ValueError(f"a date form needs one year, month and day: {form}")
+    date = "".join(f"(?<{part[0]}>{DATE_FIELDS[part]})" if part in DATE_FIELDS else re.escape(part) for part in parts)
+    pattern = rf"\A{date}(?=(?:[ T]{TIME_OF_DAY})?\z)"
+    year_first = text if form == "yyyy-MM-dd" else F.regexp_replace(text, pattern, "${y}-${M}-${d}")
+    return F.when(text.rlike(pattern), year_first).try_cast("timestamp_ntz")
+
+
+def parse_timestamp(text: Column | str, date_forms: Sequence[str] = DATE_FORMS) -> Column:
+    """Read a date in the first of the forms that makes it a real one, and an optional time to the microsecond."""
+    return F.coalesce(*(_parse_in_form(F.trim(text), form) for form in date_forms))
 
 
-def parse_as(text: Column, data_type: DataType) -> Column:
+def parse_as(text: Column, data_type: DataType, date_forms: Sequence[str] = DATE_FORMS) -> Column:
     """Read text as a value of the given text, timestamp or number type."""
     if isinstance(data_type, StringType):
         return text
     if isinstance(data_type, TimestampNTZType):
-        return parse_timestamp(text)
+        return parse_timestamp(text, date_forms)
     return parse_number(text, data_type)

@@ -5,27 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardflow.entities.visits import key_part
+from yardflow.incremental.keyed import key_part
 from yardflow.marts import star
 from yardflow.operators.dimensions import month_calendar
 from yardflow.operators.integrity import primary_key_violations, require_no_violations
-from yardflow.operators.relational import add_up
-from yardflow.plans.star_mart import FACT, LOCATIONS, MONTHS, check_star_keys
+from yardflow.operators.relational import add_up, project
+from yardflow.plans.star_mart import FACT, LOCATIONS, MONTHS, check_star_keys, delivery_mark, mart_table
 from yardflow.schemas import DEFAULT_CODES, BusinessCodes
 from yardflow.sources.extracts import Extracts
 from yardflow.sources.scratch import materialize, scratch_scope
-from yardflow.sources.store import TableStore, touched_parts
+from yardflow.sources.store import Snapshot, TableStore, touched_parts
+
+
+def _as_stored(rows: DataFrame, stored: Snapshot, name: str) -> DataFrame:
+    """Rows of the mart in the columns that a table is stored with, which a dictionary may have declared."""
+    return project(rows, stored.schemas()[name]) if name in stored else rows
 
 
 @scratch_scope()
 def extend_locations(yard_area: DataFrame, warehouse: TableStore) -> None:
     """Append the unknown locations of a yard map to the stored dimension. Known ones keep their `loc_id`."""
     stored = warehouse.snapshot()
-    new = materialize(star.star_location(yard_area, stored.read(LOCATIONS) if LOCATIONS in stored else None))
+    new = materialize(star.star_location(yard_area, mart_table(stored, LOCATIONS) if LOCATIONS in stored else None))
     if LOCATIONS in stored and new.isEmpty():
         return
     with warehouse.update() as update:
-        update.append(LOCATIONS, new)
+        update.append(LOCATIONS, _as_stored(new, update, LOCATIONS))
         require_no_violations({f"primary key of {LOCATIONS}": primary_key_violations(update.read(LOCATIONS), "loc_id")})
 
 
@@ -55,18 +60,21 @@ class FactMerger:
         The fact, the months it needs and the record of the delivery are published together, so a
         stopped merge can simply be repeated. A stream numbers its batches with `sequence`.
         """
-        source = f"{FACT}:{delivery_id}"
+        source = delivery_mark(delivery_id)
         if self._warehouse.snapshot().has_applied(source, sequence):
             return False
         year = F.floor(F.col("date_id").cast("int") / 100).cast("int").alias("year")
         with self._warehouse.update() as update:
-            locations = update.read(LOCATIONS)
+            if FACT in update and "exec_ts" in mart_table(update, FACT).columns:
+                raise ValueError("only a fact by month can be merged into")
+            locations = mart_table(update, LOCATIONS)
             increment = materialize(star.star_fact(self._events_for(history), history, locations))
             years = increment.select(year)
             if MONTHS in update:
-                years = years.union(update.read(MONTHS).select("year"))
-            months = update.replace(MONTHS, month_calendar(years))
-            check_star_keys(increment, locations, months)
-            update.merge(FACT, increment, year, lambda rows: add_up(rows, star.FACT_MEASURES))
+                years = years.union(mart_table(update, MONTHS).select("year"))
+            update.replace(MONTHS, _as_stored(month_calendar(years), update, MONTHS))
+            check_star_keys(increment, locations, mart_table(update, MONTHS))
+            changes = _as_stored(increment, update, FACT)
+            update.merge(FACT, changes, year, lambda rows: _as_stored(add_up(rows, star.FACT_MEASURES), update, FACT))
             update.mark_applied(source, sequence)
         return True

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardflow.entities.visits import key_part, latest_rows
+from yardflow.entities.visits import latest_rows
+from yardflow.incremental.keyed import KEYS_PER_PART, merge_by_key
 from yardflow.operators.ordered import collapse_runs
 from yardflow.operators.skew import time_pieces
 from yardflow.sources.store import TableStore
@@ -14,7 +15,7 @@ CURRENT_VISITS = "item_current"
 KEYLESS_VISITS = "rejected/item_current"
 
 
-def upsert_visits(delivery: DataFrame, delivery_id: str, store: TableStore) -> None:
+def upsert_visits(delivery: DataFrame, delivery_id: str, store: TableStore, keys_per_part: int = KEYS_PER_PART) -> None:
     """Merge item rows into the table of current visits, rewriting only the key ranges they touch.
 
     A stored row gives way only to one that ranks higher, so neither the order of deliveries nor a
@@ -22,7 +23,7 @@ def upsert_visits(delivery: DataFrame, delivery_id: str, store: TableStore) -> N
     """
     source = f"{CURRENT_VISITS}:{delivery_id}"
     with store.update() as update:
-        update.merge(CURRENT_VISITS, delivery.dropna(subset=["item_key"]), key_part(), latest_rows)
+        merge_by_key(update, CURRENT_VISITS, delivery.dropna(subset=["item_key"]), latest_rows, keys_per_part)
         if not update.has_applied(source):
             update.append(KEYLESS_VISITS, delivery.where(F.col("item_key").isNull()))
             update.mark_applied(source)

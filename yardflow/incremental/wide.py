@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardflow.entities.visits import key_part
 from yardflow.functions.clock import month_number, month_number_of
+from yardflow.incremental.keyed import in_key_ranges
 from yardflow.marts.wide import FACT_KEYS, FACT_MEASURES, wide_fact, wide_moves
 from yardflow.operators.relational import join_null_safe, union_all
 from yardflow.schemas import DEFAULT_CODES, BusinessCodes
@@ -24,10 +26,23 @@ def store_wide_fact(extracts: Extracts, warehouse: TableStore, codes: BusinessCo
         update.replace(FACT_BY_MONTH, wide_fact(wide_moves(extracts, codes)), month_number("year", "month"))
 
 
-def _arrived_in(extracts: Extracts, months: list[int]) -> Extracts:
-    """The visits of some months, and of the other extracts only their key ranges, so the rest isn't shuffled."""
-    item = extracts.item.where(month_number_of("arr_ts").isin(months))
-    in_range = key_part().isin(touched_parts(item, key_part()))
+def _arrives_in(months: list[int]) -> Column:
+    """Whether `arr_ts` is in one of the months, as one plain range for each run of consecutive months."""
+    running = {month // 100 * 12 + month % 100 - 1 for month in months if month}
+    following = {month + 1 for month in running}
+
+    def start_of(month: int) -> Column:
+        return F.make_date(F.lit(month // 12), F.lit(month % 12 + 1), F.lit(1)).cast("timestamp_ntz")
+
+    time, runs = F.col("arr_ts"), zip(sorted(running - following), sorted(following - running), strict=True)
+    ranges = ((time >= start_of(first)) & (time < start_of(after)) for first, after in runs)
+    return reduce(operator.or_, ranges, time.isNull() & F.lit(0 in months))
+
+
+def arrived_in(extracts: Extracts, months: list[int]) -> Extracts:
+    """The visits of some months, and of the other extracts only their key ranges. Both filters reach the scans."""
+    item = extracts.item.where(_arrives_in(months))
+    in_range = in_key_ranges(item)
     keyed = {name: rows.where(in_range) for name, rows in extracts.by_name().items() if "item_key" in rows.columns}
     return extracts.replace(**keyed).replace(item=item)
 
@@ -42,10 +57,11 @@ def refresh_wide_fact(
     a repeated refresh harmless. A change to the yard map calls for `store_wide_fact` instead.
     """
     changed_keys = union_all(rows.select("item_key") for rows in new_rows).distinct()
-    arrivals = extracts.item.select("item_key", month_number_of("arr_ts").alias("month")).dropna().distinct()
+    nearby = extracts.item.where(in_key_ranges(changed_keys))
+    arrivals = nearby.select("item_key", month_number_of("arr_ts").alias("month")).dropna().distinct()
     months = sorted(touched_parts(arrivals.join(changed_keys, "item_key", "left_semi"), arrivals["month"]))
     if months:
-        fact = wide_fact(wide_moves(_arrived_in(extracts, months), codes))
+        fact = wide_fact(wide_moves(arrived_in(extracts, months), codes))
         with warehouse.update() as update:
             update.replace_parts(FACT_BY_MONTH, fact, month_number("year", "month"), months)
     return months

@@ -55,19 +55,20 @@ def on_delivery_route(codes: BusinessCodes) -> Column:
     )
 
 
-def usable_orders(orders: DataFrame) -> DataFrame:
-    """The key, area and direction of the gate orders that have all required columns."""
+def usable_orders(orders: DataFrame, codes: BusinessCodes = DEFAULT_CODES) -> DataFrame:
+    """The key and area of the gate orders that have all required columns, and which direction each completes."""
+    completed = matches_codes({"hist_flg": codes.status})
     return orders.dropna(subset=REQUIRED_COLUMNS["pregate_transact"]).select(
         "item_key",
         code("area").alias("area"),
-        (code("r_d") == RECEIPT).alias("receipt"),
-        (code("r_d") == DELIVERY).alias("delivery"),
+        (completed & (code("r_d") == RECEIPT)).alias("receipt"),
+        (completed & (code("r_d") == DELIVERY)).alias("delivery"),
     )
 
 
 def completed_orders(orders: DataFrame, codes: BusinessCodes) -> DataFrame:
     """The `usable_orders` that have the chosen status."""
-    return usable_orders(orders.where(matches_codes({"hist_flg": codes.status})))
+    return usable_orders(orders.where(matches_codes({"hist_flg": codes.status})), codes)
 
 
 def fulfilled_orders(orders: DataFrame, extracts: Extracts) -> DataFrame:
@@ -89,11 +90,14 @@ def fulfilled_orders(orders: DataFrame, extracts: Extracts) -> DataFrame:
     )
 
 
-def wide_moves(extracts: Extracts, codes: BusinessCodes = DEFAULT_CODES) -> DataFrame:
+def wide_moves(extracts: Extracts, codes: BusinessCodes = DEFAULT_CODES, reached: DataFrame | None = None) -> DataFrame:
     """The distinct receipts and deliveries, with dwell hours, yard location and cargo flags.
 
-    A visit that was recorded in two versions or reached two locations has several moves.
+    A visit that was recorded in two versions or reached two locations has several moves. A caller
+    that has the `fulfilled_orders` already passes them as `reached`, which saves a pass over the history.
     """
+    if reached is None:
+        reached = fulfilled_orders(completed_orders(extracts.pregate_transact, codes), extracts)
     visits = (
         extracts.item.where(matches_codes({"site_id": codes.site, "fel": codes.load}))
         .select(
@@ -107,7 +111,7 @@ def wide_moves(extracts: Extracts, codes: BusinessCodes = DEFAULT_CODES) -> Data
         )
         .where(F.col("received") | F.col("delivered"))
     )
-    placed = with_cargo_flags(fulfilled_orders(completed_orders(extracts.pregate_transact, codes), extracts), extracts)
+    placed = with_cargo_flags(reached, extracts)
     directions = F.array(
         F.when(F.col("received") & F.col("receipt"), RECEIPT), F.when(F.col("delivered") & F.col("delivery"), DELIVERY)
     )
@@ -134,15 +138,16 @@ def wide_moves(extracts: Extracts, codes: BusinessCodes = DEFAULT_CODES) -> Data
     )
 
 
-def visited_locations(extracts: Extracts) -> DataFrame:
+def visited_locations(extracts: Extracts, reached: DataFrame | None = None) -> DataFrame:
     """Every location that a usable gate order reached, with its number of `visits`."""
-    reached = fulfilled_orders(usable_orders(extracts.pregate_transact), extracts)
+    if reached is None:
+        reached = fulfilled_orders(usable_orders(extracts.pregate_transact), extracts)
     return reached.groupBy(location_key().alias("loc_key"), "area", "region").agg(F.count("*").alias("visits"))
 
 
-def wide_location(extracts: Extracts) -> DataFrame:
+def wide_location(extracts: Extracts, reached: DataFrame | None = None) -> DataFrame:
     """The location dimension. No filter on site, route or status applies, so it covers the fact."""
-    return visited_locations(extracts).drop("visits")
+    return visited_locations(extracts, reached).drop("visits")
 
 
 def _sum_where(condition: Column, value: Column) -> Column:

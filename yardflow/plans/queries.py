@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardflow.plans import star_mart, wide_mart
-from yardflow.sources.extracts import read_extracts
+from yardflow.plans import declared_mart, star_mart, wide_mart
+from yardflow.sources.extracts import read_extracts, read_table
+from yardflow.sources.scratch import scratch_folder
 from yardflow.sources.store import TableStore
 
 
@@ -21,3 +22,10 @@ def star_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     staging, warehouse = TableStore.temporary(spark), TableStore.temporary(spark)
     star_mart.build_star_mart(read_extracts(spark, data_dir), staging, warehouse)
     return star_mart.monthly_summary(staging.snapshot(), warehouse.snapshot())
+
+
+def dictionary_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star mart into the tables that the warehouse dictionary declares, and profile their columns."""
+    dictionary, extracts = read_table(spark, data_dir, "data_dictionary"), read_extracts(spark, data_dir)
+    warehouse = declared_mart.load_declared_warehouse(dictionary, extracts, scratch_folder(spark))
+    return declared_mart.warehouse_report(warehouse.snapshot())

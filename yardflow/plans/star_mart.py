@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from yardflow.functions.clock import month_key_of
 from yardflow.marts import star
 from yardflow.operators.dimensions import month_calendar
 from yardflow.operators.integrity import foreign_key_violations, primary_key_violations, require_no_violations
-from yardflow.operators.skew import repeat_rows
+from yardflow.operators.relational import project
+from yardflow.operators.skew import broadcast_if_small, repeat_rows
 from yardflow.schemas import DEFAULT_CODES, BusinessCodes
-from yardflow.sources.extracts import Extracts, staged_extracts
+from yardflow.sources.extracts import Extracts, NamedTables
 from yardflow.sources.scratch import materialize, scratch_scope
-from yardflow.sources.store import Snapshot, TableStore
-from yardflow.staging.dictionary import WAREHOUSE, workbook_store
-from yardflow.staging.workbook_load import ingest_by_dictionary
+from yardflow.sources.store import Snapshot, TableStore, Update
 
 MOVES = "star_moves"
 
@@ -25,6 +27,33 @@ MONTHS = "d_DATE"
 FACT = "f_TRANSACT"
 DIMENSION_KEYS = {LOCATIONS: "loc_id", MONTHS: "date_id"}
 
+# Their columns as the mart computes them. A dictionary may have them stored in other types and spellings.
+MART_COLUMNS = {
+    LOCATIONS: "loc_id bigint, stack string, area string, region string",
+    MONTHS: "date_id string, year int, month int",
+    FACT: "exec_ts timestamp_ntz, date_id string, loc_id bigint, r_d string, length bigint, item_type string, "
+    "quantity bigint, sum_duration bigint",
+}
+
+
+def mart_table(warehouse: NamedTables, name: str) -> DataFrame:
+    """A stored table of the mart in the mart's own columns, however it is declared."""
+    rows, fields = warehouse.read(name), StructType.fromDDL(MART_COLUMNS[name])
+    stored = {column.lower() for column in rows.columns}
+    return project(rows, StructType([field for field in fields if field.name in stored]))
+
+
+def delivery_mark(delivery_id: str) -> str:
+    """The name under which the warehouse records that a delivery of history is in the fact."""
+    return f"{FACT}:{delivery_id}"
+
+
+def restart_deliveries(update: Update, held: Iterable[str] = ()) -> None:
+    """Record that a rebuilt fact holds just these deliveries, so that any other can be merged again."""
+    update.forget_applied(delivery_mark(""))
+    for delivery_id in held:
+        update.mark_applied(delivery_mark(delivery_id))
+
 
 def check_star_keys(fact: DataFrame, locations: DataFrame, months: DataFrame) -> None:
     """Raise IntegrityError unless both dimensions have a sound key and every fact row finds both."""
@@ -36,6 +65,24 @@ def check_star_keys(fact: DataFrame, locations: DataFrame, months: DataFrame) ->
     require_no_violations(checks)
 
 
+def counted_moves(extracts: Extracts, codes: BusinessCodes, next_stack_only: bool = False) -> DataFrame:
+    """The moves with their `copies`, computed once for all that is derived from them."""
+    place = star.moves_at_next_stack if next_stack_only else star.moves_at_every_stack
+    return materialize(place(star.gate_events(extracts, codes), extracts.item_location))
+
+
+def store_moves(moves: DataFrame, staging: TableStore) -> None:
+    """Replace the staged moves by counted ones, each as often as it counts."""
+    with staging.update() as update:
+        update.replace(MOVES, repeat_rows(moves, "copies"))
+
+
+def star_tables(moves: DataFrame, yard_area: DataFrame, grain: star.Grain = star.Grain.MONTH) -> dict[str, DataFrame]:
+    """Both dimensions and the fact of counted moves, by table name."""
+    locations, years = materialize(star.star_location(yard_area)), moves.select(F.year("exec_ts").alias("year"))
+    return {LOCATIONS: locations, MONTHS: month_calendar(years), FACT: star.fact_of_moves(moves, locations, grain)}
+
+
 @scratch_scope()
 def build_star_mart(
     extracts: Extracts,
@@ -44,36 +91,31 @@ def build_star_mart(
     codes: BusinessCodes = DEFAULT_CODES,
     grain: star.Grain = star.Grain.MONTH,
     next_stack_only: bool = False,
+    held_deliveries: Iterable[str] = (),
 ) -> None:
     """Replace the moves in staging, and both dimensions and the fact in the warehouse.
 
     The three warehouse tables are checked as written and published together, or not at all. With
     `next_stack_only`, a move counts at its next stack and not at every stack of its history.
+    Of the deliveries merged so far, only the `held_deliveries`, which `extracts` include, still count as merged.
     """
-    place = star.moves_at_next_stack if next_stack_only else star.moves_at_every_stack
-    moves = materialize(place(star.gate_events(extracts, codes), extracts.item_location))
-    with staging.update() as update:
-        update.replace(MOVES, repeat_rows(moves, "copies"))
+    moves = counted_moves(extracts, codes, next_stack_only)
+    store_moves(moves, staging)
     with warehouse.update() as update:
-        years = moves.select(F.year("exec_ts").alias("year"))
-        update.replace_all({LOCATIONS: star.star_location(extracts.yard_area), MONTHS: month_calendar(years)})
-        fact = update.replace(FACT, star.fact_of_moves(moves, update.read(LOCATIONS), grain))
-        check_star_keys(fact, update.read(LOCATIONS), update.read(MONTHS))
+        update.replace_all(star_tables(moves, extracts.yard_area, grain))
+        check_star_keys(update.read(FACT), update.read(LOCATIONS), update.read(MONTHS))
+        restart_deliveries(update, held_deliveries)
 
 
-def workbooks_to_star_mart(
-    dictionary: DataFrame, source: str, target: str, codes: BusinessCodes = DEFAULT_CODES
-) -> TableStore:
-    """Ingest the workbooks under `source`, build the mart from them, and return `<target>/warehouse`."""
-    staging = ingest_by_dictionary(dictionary, source, target)
-    warehouse = workbook_store(staging.spark, target, WAREHOUSE)
-    build_star_mart(staged_extracts(staging.snapshot()), staging, warehouse, codes)
-    return warehouse
+def located_fact(warehouse: NamedTables) -> DataFrame:
+    """The stored fact with the stack, area and region of its locations."""
+    return star.with_locations(mart_table(warehouse, FACT), mart_table(warehouse, LOCATIONS))
 
 
-def located_fact(warehouse: Snapshot) -> DataFrame:
-    """The stored fact with the stack, area and region of its locations."""
-    return star.with_locations(warehouse.read(FACT), warehouse.read(LOCATIONS))
+def described_fact(warehouse: NamedTables) -> DataFrame:
+    """`located_fact` with the year and month of the month dimension."""
+    fact, months = located_fact(warehouse), mart_table(warehouse, MONTHS)
+    return fact.join(broadcast_if_small(months), "date_id").select(*months.columns, *fact.drop("date_id").columns)
 
 
 def monthly_summary(staging: Snapshot, warehouse: Snapshot) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 from yardflow.marts import wide
 from yardflow.operators.integrity import primary_key_violations, require_no_violations
+from yardflow.operators.relational import union_all
 from yardflow.schemas import DEFAULT_CODES, BusinessCodes
 from yardflow.sources.extracts import Extracts, staged_extracts
 from yardflow.sources.scratch import materialize, scratch_scope
 from yardflow.sources.store import TableStore
-from yardflow.staging.csv_load import load_csv_folder
+from yardflow.staging.csv_load import DEFAULT_SETTINGS, LoadSettings, load_csv_folder, withdraw_folders
 
 MOVES = "wide_moves"
 LOCATIONS = "wide_location"
@@ -25,7 +29,8 @@ def build_wide_mart(
     Where a visit has several moves, none is picked: all go to quarantine and stay out of the fact.
     With `strict`, such a visit raises IntegrityError instead and nothing is written.
     """
-    moves = materialize(wide.wide_moves(extracts, codes))
+    reached = materialize(wide.fulfilled_orders(wide.usable_orders(extracts.pregate_transact, codes), extracts))
+    moves = materialize(wide.wide_moves(extracts, codes, reached))
     repeated = materialize(primary_key_violations(moves.select("item_key"), "item_key").drop("distinct_rows"))
     if strict:
         require_no_violations({f"primary key of {MOVES}": repeated})
@@ -34,15 +39,54 @@ def build_wide_mart(
             {
                 MOVES: moves.join(repeated, "item_key", "left_anti"),
                 REJECTED_MOVES: moves.join(repeated, "item_key", "left_semi"),
-                LOCATIONS: wide.wide_location(extracts),
+                LOCATIONS: wide.wide_location(extracts, reached),
             }
         )
         update.replace(FACT, wide.wide_fact(update.read(MOVES)))
 
 
 def csv_to_wide_mart(
-    source: str, staging: TableStore, warehouse: TableStore, codes: BusinessCodes = DEFAULT_CODES, strict: bool = False
+    source: str,
+    staging: TableStore,
+    warehouse: TableStore,
+    codes: BusinessCodes = DEFAULT_CODES,
+    strict: bool = False,
+    settings: LoadSettings = DEFAULT_SETTINGS,
 ) -> None:
     """Stage the new CSV files under `source`, then rebuild the mart from everything staged so far."""
-    load_csv_folder(source, staging)
+    load_csv_folder(source, staging, settings)
     build_wide_mart(staged_extracts(staging.snapshot()), warehouse, codes, strict)
+
+
+def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Boxes and TEU of two states of the fact side by side, each row 'removed', 'new', 'updated' or the 'same'."""
+    states = {"before": before, "after": after}
+    both = union_all(fact.withColumn(state, F.struct(*wide.FACT_MEASURES)) for state, fact in states.items())
+
+    def totals(measure: str, name: str) -> list[Column]:
+        sums = {state: F.col(state)[f"{measure}_r"] + F.col(state)[f"{measure}_d"] for state in states}
+        return [F.zeroifnull(total).alias(f"{name}_{state}") for state, total in sums.items()]
+
+    change = (
+        F.when(F.col("after").isNull(), "removed")
+        .when(F.col("before").isNull(), "new")
+        .when(F.col("before") == F.col("after"), "same")
+        .otherwise("updated")
+    )
+    key = ["year", "month", "loc_key"]
+    compared = both.groupBy(key).agg(*(F.max(state).alias(state) for state in states))
+    figures = totals("total_cont", "boxes") + totals("total_quantity", "teu")
+    return compared.select(*key, *figures, change.alias("change"))
+
+
+def withdraw_deliveries(
+    folders: DataFrame, staging: TableStore, warehouse: TableStore, codes: BusinessCodes = DEFAULT_CODES
+) -> DataFrame:
+    """Take each delivery `folder` back out of staging, restate the stored mart, and return the `restatement`.
+
+    Staging changes first and the mart always follows, so a stopped withdrawal is simply repeated.
+    """
+    published = warehouse.read(FACT)
+    withdraw_folders(folders, staging)
+    build_wide_mart(staged_extracts(staging.snapshot()), warehouse, codes)
+    return restatement(published, warehouse.read(FACT))

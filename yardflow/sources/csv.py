@@ -2,21 +2,23 @@
 
 Spark's CSV reader binds columns by position for all files at once, cannot split a file whose cells
 hold line breaks, and passes over an unclosed quote. This reader gives each file its own header,
-reports malformed files, and reads a file of any size in parallel. It uses JVM expressions only.
+reports malformed files, and reads a file of any size in parallel. JVM expressions do the parsing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardflow.sources.files import read_files, read_lines
+from yardflow.sources.files import read_segments
 from yardflow.sources.scratch import materialize
 
-MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
-LINES_PER_SEGMENT = 8_192
+SEGMENT_BYTES = 4 << 20
+
+# A task cannot hold more text than this at once. A file whose quoted cells run on for longer is reported.
+MAX_SECTION_BYTES = 256 << 20
 
 # A quote opens a quoted cell only as the cell's first character; elsewhere it is plain text.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -61,9 +63,9 @@ def split_cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(quoted_cells, _unquoted)).otherwise(F.split(line, ","))
 
 
-def cell_values(record: Column) -> Column:
+def cell_values(record: Column, null_marks: Sequence[str] = NULL_MARKS) -> Column:
     """Like `split_cells`, with null in place of every null mark."""
-    return F.transform(split_cells(record), lambda cell: F.when(~cell.isin(*NULL_MARKS), cell))
+    return F.transform(split_cells(record), lambda cell: F.when(~cell.isin(list(null_marks)), cell))
 
 
 def _ends_inside_quotes(text: Column) -> Column:
@@ -83,15 +85,15 @@ def _after_header() -> Column:
     return F.slice("records", 2, F.size("records"))
 
 
-def _whole_files(files: DataFrame) -> DataFrame:
+def _texts(files: DataFrame, folder: str, segment_bytes: int) -> DataFrame:
     text = F.col("content").cast("string")
-    without_mark = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
-    parsed = _with_records(files.select("file_path", without_mark.alias("text")))
-    return parsed.select("file_path", _header(), "problem", _after_header().alias("records"))
+    is_marked = (F.col("start") == 0) & text.startswith("\N{BYTE ORDER MARK}")
+    unmarked = F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text)
+    return read_segments(files, folder, segment_bytes).select("file_path", "start", unmarked.alias("text"))
 
 
-def _joined_in_order(order: Sequence[str], text: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "\n").alias("text")
+def _whole_files(texts: DataFrame) -> DataFrame:
+    return _with_records(texts).select("file_path", _header(), "problem", _after_header().alias("records"))
 
 
 def _section_numbers(segments: DataFrame) -> DataFrame:
@@ -103,58 +105,60 @@ def _section_numbers(segments: DataFrame) -> DataFrame:
     """
     from_outside = _ends_inside_quotes(F.col("text")).cast("int")
     from_inside = _ends_inside_quotes(F.concat(F.lit('"'), "text")).cast("int")
-    in_file = Window.partitionBy("file_path").orderBy("block", "segment")
+    in_file = Window.partitionBy("file_path").orderBy("start")
     so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     settled = F.when(F.col("from_outside") == F.col("from_inside"), F.col("from_outside") - F.col("flips"))
     at_boundary = F.lag((F.col("inside") == 0) & F.col("has_header"), default=False).over(in_file)
+    fault = (
+        F.when(~F.min("is_utf8").over(whole_file), "not UTF-8")
+        .when(F.last("inside").over(whole_file) == 1, "unclosed quote")
+        .when(F.max("section_bytes").over(whole_file) > MAX_SECTION_BYTES, "quoted text is too long")
+    )
     return (
         segments.withColumns({"from_outside": from_outside, "from_inside": from_inside})
         .withColumn("filled", F.col("text").rlike(r"[^\r\n]"))
+        .withColumns({"bytes": F.octet_length("text"), "is_utf8": F.is_valid_utf8("text")})
         .drop("text")
         .withColumn("flips", F.count_if(F.col("from_outside") > F.col("from_inside")).over(so_far))
         .withColumn("has_header", F.max("filled").over(so_far))
         .withColumn("inside", (F.zeroifnull(F.last(settled, ignorenulls=True).over(so_far)) + F.col("flips")) % 2)
         .withColumn("at_boundary", at_boundary)
-        .select(
-            "file_path",
-            "block",
-            "segment",
-            F.count_if("at_boundary").over(so_far).alias("section"),
-            (F.last("inside").over(whole_file) == 1).alias("unclosed"),
-        )
+        .withColumn("section", F.count_if("at_boundary").over(so_far))
+        .withColumn("section_bytes", F.sum("bytes").over(Window.partitionBy("file_path", "section")))
+        .select("file_path", "start", "section", fault.alias("fault"))
     )
 
 
-def _split_files(lines: DataFrame) -> DataFrame:
-    """Regroup lines into sections that start at a record. Only section numbers are ever keyed by file alone."""
-    segment = F.floor(F.col("line_id") / LINES_PER_SEGMENT).alias("segment")
-    segments = materialize(lines.groupBy("file_path", "block", segment).agg(_joined_in_order(["line_id"], "line")))
+def _split_files(texts: DataFrame) -> DataFrame:
+    """Regroup segments into sections that start at a record. Only section numbers are ever keyed by file alone."""
+    segments = materialize(texts)
     numbers = materialize(_section_numbers(segments))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("start", "text")))["text"], "")
     sections = _with_records(
-        segments.join(numbers.where(~F.col("unclosed")), ["file_path", "block", "segment"])
+        segments.join(numbers.where(F.col("fault").isNull()), ["file_path", "start"])
         .groupBy("file_path", "section")
-        .agg(_joined_in_order(["block", "segment"], "text"))
+        .agg(joined.alias("text"))
     )
     is_first = F.col("section") == 0
     file_headers = sections.where(is_first).select("file_path", _header())
     headers = numbers.select("file_path", "section").distinct().join(file_headers, "file_path")
-    closed = sections.join(headers, ["file_path", "section"]).select(
+    sound = sections.join(headers, ["file_path", "section"]).select(
         "file_path", "header", "problem", F.when(is_first, _after_header()).otherwise(F.col("records")).alias("records")
     )
-    unclosed = numbers.where("unclosed").select("file_path").distinct()
-    return closed.union(unclosed.select("file_path", F.array(), F.lit("unclosed quote"), F.array()))
+    faulty = numbers.select("file_path", "fault").dropna().distinct()
+    return sound.union(faulty.select("file_path", F.array(), "fault", F.array()))
 
 
-def read_csv_sections(
-    spark: SparkSession, folder: str, names: Sequence[str] | None = None, whole_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Read the files of a folder, or the named ones, as sections of whole records.
+def read_csv_sections(files: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+    """Read listed files of a folder as sections of whole records.
 
     Gives `file_path`, the file's `header` cells, the section's `records` without header and empty
-    lines, and its `problem`, if any. Every file has a section; one above `whole_bytes` has many.
+    lines, and its `problem`, if any. Every file has a section. One above `segment_bytes` has many,
+    which hold the same records and report the same problem as a single one would.
     """
-    files = read_files(spark, folder, names)
-    sections = _whole_files(files.where(F.col("length") <= whole_bytes))
-    large = [row.file_path for row in files.where(F.col("length") > whole_bytes).select("file_path").collect()]
-    return sections.unionByName(_split_files(read_lines(spark, folder, large))) if large else sections
+    files, is_large = files.select("file_path", "length"), F.col("length") > segment_bytes
+    sections = _whole_files(_texts(files.where(~is_large), folder, segment_bytes))
+    if files.where(is_large).isEmpty():
+        return sections
+    return sections.unionByName(_split_files(_texts(files.where(is_large), folder, segment_bytes)))

@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yardflow.operators.relational import empty_table, project
 from yardflow.schemas import STAGING_COLUMNS, extract_schema
-from yardflow.sources.store import Snapshot
+
+
+class NamedTables(Protocol):
+    """Tables that are read by name: a snapshot of a store, or a namespace of the catalog."""
+
+    spark: SparkSession
+
+    def __contains__(self, name: str, /) -> bool: ...
+
+    def read(self, name: str, /) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -46,7 +56,7 @@ def read_extracts(spark: SparkSession, data_dir: str) -> Extracts:
     return Extracts(**{name: read_table(spark, data_dir, name) for name in STAGING_COLUMNS})
 
 
-def staged_extracts(staging: Snapshot) -> Extracts:
+def staged_extracts(staging: NamedTables) -> Extracts:
     """Take staging tables, named in lower or upper case, as the extracts.
 
     A missing table counts as empty and a missing column as null.

@@ -1,74 +1,74 @@
 """Delivery folders as frames of files.
 
-`file_path` is always relative to the delivery folder. As everywhere in Spark, files and folders
-whose name starts with `_` or `.` count as unfinished and are skipped.
+Executors list the folders and read the files, so a listing is a table like any other: it can be
+filtered and joined with a log before a file is opened, and no one process ever holds it. Unlike
+Spark's file sources, this also sees files of no bytes and names that start with `_` or `.`.
+`file_path` is always relative to the delivery folder.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from urllib.parse import unquote
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardflow.operators.relational import literal_table
-from yardflow.session import session_settings
+from yardflow.sources import task_files
 from yardflow.sources.filesystem import Folder
+from yardflow.sources.scratch import materialize
 
-SCHEME_AND_HOST = r"\A[^/]*:(?://[^/]*)?"
+# The readers travel with the tasks, so the executors don't need this package installed.
+cloudpickle.register_pickle_by_value(task_files)
 
+# The folders of this many levels are dealt out anew. Below that, each task walks its own.
+DEALT_LEVELS = 2
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List many paths with one task per core, where Spark would start one task per path."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+# A task reads about this much. Opening a file counts as reading some bytes.
+TASK_BYTES = 32 << 20
+OPENING_BYTES = 32 << 10
 
+END_OF_FILE = 1 << 62
 
-def relative_path(location: Column, folder: Folder) -> Column:
-    """The `file_path` of a file's full location."""
-    prefix = re.sub(SCHEME_AND_HOST, "", folder.path).rstrip("/")
-    return F.substr(F.regexp_replace(location, SCHEME_AND_HOST, ""), F.lit(len(prefix) + 2)).alias("file_path")
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_path` and `length` of every file under a folder, at any depth."""
+    location, columns = Folder(spark, path).path, "file_path string, length long"
+    entries = literal_table(spark, [("", None)], columns)
+    for _ in range(DEALT_LEVELS):
+        entries = entries.mapInArrow(partial(task_files.list_entries, location, False), columns)
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return materialize(entries.mapInArrow(partial(task_files.list_entries, location, True), columns))
 
-def _scan(spark: SparkSession, reader: DataFrameReader, folder: Folder, names: Sequence[str] | None) -> DataFrame:
-    paths = [folder.path] if names is None else [f"{folder.path}/{name}" for name in names]
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    with session_settings(spark, listing_settings(spark)):
-        return reader.option("recursiveFileLookup", True).load(literal_paths)
 
+def _read_ranges(ranges: DataFrame, path: str) -> DataFrame:
+    spark, size = ranges.sparkSession, F.least("stop", "length") - F.col("start") + OPENING_BYTES
+    tasks = max(spark.sparkContext.defaultParallelism, (ranges.agg(F.sum(size)).first()[0] or 0) // TASK_BYTES)
+    schema = ranges.withColumn("content", F.lit(b"")).schema.toNullable()
+    read = partial(task_files.read_ranges, Folder(spark, path).path)
+    return ranges.repartition(tasks, "file_path", "start").mapInArrow(read, schema).drop("stop")
 
-def _listed(scan: DataFrame, folder: Folder) -> DataFrame:
-    locations = literal_table(scan.sparkSession, ((unquote(uri),) for uri in scan.inputFiles()), "location string")
-    return locations.select(relative_path(F.col("location"), folder))
 
+def with_contents(files: DataFrame, path: str) -> DataFrame:
+    """Add the whole `content` to rows of the listing of a folder."""
+    return _read_ranges(files.withColumns({"start": F.lit(0), "stop": F.lit(END_OF_FILE)}), path).drop("start")
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_path` of every file under a folder, taken from Spark's file index without opening any."""
-    folder = Folder(spark, path)
-    return _listed(_scan(spark, spark.read.format("binaryFile"), folder, None), folder)
-
-
-def read_files(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
-    """(file_path, length, content) of all files under a folder, or of the named ones.
-
-    Spark's scan leaves out files of no bytes. They are added, since a failed export must be reported.
-    """
-    folder = Folder(spark, path)
-    scan = _scan(spark, spark.read.format("binaryFile"), folder, names)
-    filled = scan.select(relative_path(F.col("path"), folder), "length", "content")
-    listed = _listed(scan, folder) if names is None else literal_table(spark, zip(names), "file_path string")
-    empty = listed.join(filled, "file_path", "left_anti")
-    return filled.unionByName(empty.withColumns({"length": F.lit(0), "content": F.lit(b"")}))
-
-
-def read_lines(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """The lines of large text files, read in parallel. (block, line_id) gives their order in a file."""
-    folder = Folder(spark, path)
-    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return _scan(spark, spark.read.format("text").option("lineSep", "\n"), folder, names).select(
-        relative_path(location, folder),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-    )
+
+def read_segments(files: DataFrame, path: str, segment_bytes: int) -> DataFrame:
+    """Read listed files in parallel, as segments of whole lines. `start` gives their order in a file."""
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(segment_bytes))
+    ranges = files.withColumn("start", F.explode(starts)).withColumn("stop", F.col("start") + segment_bytes)
+    return _read_ranges(ranges, path)
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """(file_path, length, content) of all files under a folder."""
+    return with_contents(list_files(spark, path), path)
+
+
+def read_file(spark: SparkSession, path: str) -> DataFrame:
+    """(file_path, content) of a single file."""
+    folder, _, name = Folder(spark, path).path.rpartition("/")
+    listing = literal_table(spark, [(name, 0)], "file_path string, length long")
+    return with_contents(listing, f"{folder}/").drop("length")

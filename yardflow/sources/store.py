@@ -72,14 +72,14 @@ class Update(Snapshot):
         self.manifest["version"] += 1
         self.written: list[OwnFolder] = []
 
-    def _write(self, name: str, rows: DataFrame, part: Column | None) -> dict[str, list[str]]:
+    def _write(self, name: str, rows: DataFrame, part: Column | int | None) -> dict[str, list[str]]:
         safe_name = re.sub(r"[^A-Za-z0-9]", "_", name)
         folder = OwnFolder(self.spark, f"{self.root.path}/{safe_name}/")
         self.written.append(folder)
         relative = folder.path.removeprefix(f"{self.root.path}/")
-        if part is None:
+        if not isinstance(part, Column):
             rows.write.parquet(folder.path)
-            return {WHOLE: [relative]}
+            return {WHOLE if part is None else str(part): [relative]}
         rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(folder.path)
         return {entry.removeprefix(f"{PART}="): [f"{relative}/{entry}"] for entry in folder.matching(f"{PART}=*")}
 
@@ -91,17 +91,18 @@ class Update(Snapshot):
             raise ValueError(f"table {name} has the columns {declared}, not {dict(rows.dtypes)}")
         return self.manifest["tables"][name]["parts"]
 
-    def create(self, name: str, schema: StructType) -> None:
-        """Make `name` an empty table with this schema, field metadata included."""
-        self.manifest["tables"][name] = {"schema": schema.jsonValue(), "parts": {}}
+    def create(self, name: str, schema: StructType, keep_rows: bool = False) -> None:
+        """Give `name` this schema, field metadata included, and unless `keep_rows` make it empty."""
+        parts = self.manifest["tables"][name]["parts"] if keep_rows else {}
+        self.manifest["tables"][name] = {"schema": schema.toNullable().jsonValue(), "parts": parts}
 
     def drop(self, names: Iterable[str]) -> None:
         """Take tables out of the store, if they are in it. Their files stay for readers of older snapshots."""
         for name in names:
             self.manifest["tables"].pop(name, None)
 
-    def append(self, name: str, rows: DataFrame, part: Column | None = None) -> None:
-        """Add rows to a table, creating it if need be. A non-null integer `part` partitions it."""
+    def append(self, name: str, rows: DataFrame, part: Column | int | None = None) -> None:
+        """Add rows to a table, creating it if need be. `part`, a number or a non-null column of them, partitions it."""
         stored = self._parts_of(name, rows)
         for value, folders in self._write(name, rows, part).items():
             stored.setdefault(value, []).extend(folders)
@@ -112,9 +113,9 @@ class Update(Snapshot):
         self.append(name, rows, part)
         return self.read(name)
 
-    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def append_all(self, tables: Mapping[str, DataFrame], part: int | None = None) -> None:
         """Append to several independent tables at once."""
-        run_concurrently(self.spark, lambda name: self.append(name, tables[name]), tables)
+        run_concurrently(self.spark, lambda name: self.append(name, tables[name], part), tables)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables at once."""
@@ -122,7 +123,7 @@ class Update(Snapshot):
             self.create(name, rows.schema)
         self.append_all(tables)
 
-    def replace_parts(self, name: str, rows: DataFrame, part: Column, parts: Collection[int]) -> None:
+    def replace_parts(self, name: str, rows: DataFrame, part: Column | int, parts: Collection[int]) -> None:
         """Make `parts` of a table hold exactly these rows. The other parts keep their files."""
         stored = self._parts_of(name, rows)
         if WHOLE in stored:
@@ -151,6 +152,11 @@ class Update(Snapshot):
         """Record, together with the rows themselves, that a delivery or batch is in the tables."""
         self.manifest["applied"][source] = sequence
 
+    def forget_applied(self, prefix: str) -> None:
+        """Drop the records of all deliveries and streams whose names start with `prefix`."""
+        applied = self.manifest["applied"]
+        self.manifest["applied"] = {source: applied[source] for source in applied if not source.startswith(prefix)}
+
 
 class TableStore:
     """A folder of tables, such as a staging area or a warehouse."""

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from yardflow.functions.parsing import parse_as
+from yardflow.functions.parsing import DATE_FORMS, parse_as
 from yardflow.operators.skew import broadcast_if_small
-from yardflow.sources.csv import cell_values, read_csv_sections
+from yardflow.sources.csv import NULL_MARKS, cell_values, read_csv_sections
+from yardflow.sources.files import list_files
 from yardflow.sources.scratch import materialize
 
 
+@dataclass(frozen=True)
+class CellFormat:
+    """How files write dates, in the order in which the forms are tried, and which cells stand for null."""
+
+    date_forms: Sequence[str] = DATE_FORMS
+    null_marks: Sequence[str] = NULL_MARKS
+
+
+DEFAULT_FORMAT = CellFormat()
+
+
 def _bind_headers(sections: DataFrame, names: list[str], needed: Mapping[str, Column]) -> DataFrame:
     """Find each column's position once per section: from 0, or -1 if it is missing, or null if not needed."""
     headings = [name.upper() for name in names]
@@ -31,7 +44,9 @@ def _bind_headers(sections: DataFrame, names: list[str], needed: Mapping[str, Co
     )
 
 
-def typed_records(sections: DataFrame, schema: StructType, needed: Mapping[str, Column] | None = None) -> DataFrame:
+def typed_records(
+    sections: DataFrame, schema: StructType, form: CellFormat, needed: Mapping[str, Column] | None = None
+) -> DataFrame:
     """One row per record with the fields of `schema`, whose upper-case names are looked up in the header.
 
     `needed` can limit a field to some of the files; elsewhere it is null. `extras` holds the cells
@@ -48,8 +63,8 @@ def typed_records(sections: DataFrame, schema: StructType, needed: Mapping[str,
     return (
         _bind_headers(sections, schema.names, needed or {})
         .withColumn("_record", F.explode_outer("records"))
-        .withColumn("_cells", cell_values(F.col("_record")))
-        .withColumns({field.name: parse_as(cells[field.name], field.dataType) for field in schema})
+        .withColumn("_cells", cell_values(F.col("_record"), form.null_marks))
+        .withColumns({field.name: parse_as(cells[field.name], field.dataType, form.date_forms) for field in schema})
         .select(
             *sections.drop("header", "records", "problem").columns,
             *schema.names,
@@ -69,6 +84,8 @@ def split_by_readability(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return readable.drop("is_record", "problem"), unreadable
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+def read_csv(
+    spark: SparkSession, folder: str, schema: StructType, form: CellFormat = DEFAULT_FORMAT
+) -> tuple[DataFrame, DataFrame]:
     """Read all files under a folder into `schema`: the typed rows, and the files that are unreadable."""
-    return split_by_readability(typed_records(read_csv_sections(spark, folder), schema))
+    return split_by_readability(typed_records(read_csv_sections(list_files(spark, folder), folder), schema, form))

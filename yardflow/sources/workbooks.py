@@ -1,18 +1,20 @@
 """Reading many .xlsx workbooks in parallel.
 
 A workbook is a zip archive and cannot be split, so each is decoded by one task; the format limits a
-sheet to about a million rows. This is the only place where the library runs Python on executors.
+sheet to about a million rows.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from yardflow.sources import xlsx
 
@@ -20,10 +22,10 @@ from yardflow.sources import xlsx
 cloudpickle.register_pickle_by_value(xlsx)
 
 ROWS_PER_BLOCK = 5_000
+HELD_BLOCKS = 20
 
 BLOCK_SCHEMA = pa.schema(
     {
-        "file_path": pa.string(),
         "problem": pa.string(),
         "sheet_no": pa.int32(),
         "sheet_name": pa.string(),
@@ -33,38 +35,49 @@ BLOCK_SCHEMA = pa.schema(
 )
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Turn (file_path, content) into blocks of sheet rows, each with its sheet's row 1 as `header`.
+def decode_workbooks(files: DataFrame, first_sheet_only: bool = False) -> DataFrame:
+    """Replace each file's `content` by blocks of sheet rows, each with its sheet's row 1 as `header`.
 
-    Every sheet has at least one block. An unreadable file has a single one, with its `problem`.
+    Every wanted sheet has at least one block. A file with an unreadable part, wanted or not, has a
+    single one, with its `problem`.
     """
-
-    def blocks_of(file_path: str, content: bytes) -> Iterator[dict]:
+    schema = pa.schema([*to_arrow_schema(files.drop("content").schema), *BLOCK_SCHEMA])
+
+    def sheet_blocks(workbook: xlsx.Workbook) -> Iterator[dict]:
+        for sheet_no, (sheet_name, part) in enumerate(workbook.sheets, start=1):
+            rows = workbook.rows(part)
+            if first_sheet_only and sheet_no > 1:
+                deque(rows, maxlen=0)
+                continue
+            block = list(islice(rows, ROWS_PER_BLOCK))
+            sheet = {"sheet_no": sheet_no, "sheet_name": sheet_name, "header": dict(reversed(block)).get(1, [])}
+            yield {**sheet, "rows": block}
+            while block := list(islice(rows, ROWS_PER_BLOCK)):
+                yield {**sheet, "rows": block}
+
+    def blocks_of(content: bytes) -> Iterator[dict]:
+        """No block leaves before the whole file has proved readable. A file too large to hold is read twice."""
         try:
-            sheets = xlsx.decode(content)
+            workbook = xlsx.Workbook(content)
+            held = deque(sheet_blocks(workbook), maxlen=HELD_BLOCKS)
         except xlsx.DECODING_ERRORS as error:
-            yield {"file_path": file_path, "problem": f"{type(error).__name__}: {error}", "rows": []}
-            return
-        for sheet_no, (sheet_name, rows) in enumerate(sheets, start=1):
-            header = next((cells for row_no, cells in rows if row_no == 1), [])
-            sheet = {"file_path": file_path, "sheet_no": sheet_no, "sheet_name": sheet_name, "header": header}
-            for start in range(0, len(rows) or 1, ROWS_PER_BLOCK):
-                yield {**sheet, "rows": rows[start : start + ROWS_PER_BLOCK]}
+            return iter([{"problem": f"{type(error).__name__}: {error}", "rows": []}])
+        return iter(held) if len(held) < HELD_BLOCKS else sheet_blocks(workbook)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, held_rows = [], 0
         for batch in batches:
-            for file_path, content in zip(*batch.columns, strict=True):
-                for block in blocks_of(file_path.as_py(), content.as_py()):
-                    blocks.append(block)
+            for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"], strict=True):
+                for block in blocks_of(content.as_py()):
+                    blocks.append(file | block)
                     held_rows += len(block["rows"])
                     if held_rows >= ROWS_PER_BLOCK:
-                        yield pa.RecordBatch.from_pylist(blocks, BLOCK_SCHEMA)
+                        yield pa.RecordBatch.from_pylist(blocks, schema)
                         blocks, held_rows = [], 0
         if blocks:
-            yield pa.RecordBatch.from_pylist(blocks, BLOCK_SCHEMA)
+            yield pa.RecordBatch.from_pylist(blocks, schema)
 
-    return files.select("file_path", "content").mapInArrow(decode, from_arrow_schema(BLOCK_SCHEMA))
+    return files.mapInArrow(decode, from_arrow_schema(schema))
 
 
 def sheet_rows(blocks: DataFrame) -> DataFrame:

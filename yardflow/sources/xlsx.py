@@ -106,9 +106,3 @@ class Workbook:
             element.clear()
             if filled:
                 yield row_no, [filled.get(index) for index in range(max(filled) + 1)]
-
-
-def decode(content: bytes) -> list[tuple[str, list[SheetRow]]]:
-    """The name and rows of every sheet. Raises one of `DECODING_ERRORS` if any part is unreadable."""
-    workbook = Workbook(content)
-    return [(name, list(workbook.rows(part))) for name, part in workbook.sheets]

@@ -9,8 +9,9 @@ from yardflow.functions.clock import whole_seconds
 from yardflow.functions.text import file_name
 from yardflow.schemas import ALL_STAGING_COLUMNS, STAGING_COLUMNS, VISIT_TIMES, declared_schema
 from yardflow.sources.csv import read_csv_sections
+from yardflow.sources.files import list_files
 from yardflow.sources.store import TableStore
-from yardflow.sources.typed_csv import split_by_readability, typed_records
+from yardflow.sources.typed_csv import DEFAULT_FORMAT, CellFormat, split_by_readability, typed_records
 from yardflow.staging.quarantine import REJECTED_FILES
 
 # The names under which the extracts are delivered, and their tables.
@@ -37,15 +38,16 @@ def _has_column(name: str) -> Column:
     return F.col("table_name").isin([table for table, columns in STAGING_COLUMNS.items() if name in columns])
 
 
-def parse_extracts(sections: DataFrame) -> DataFrame:
+def parse_extracts(sections: DataFrame, form: CellFormat) -> DataFrame:
     """The `typed_records` of all seven kinds of file in one pass, with times cut to whole seconds."""
-    records = typed_records(extract_files(sections), FIELDS, {name: _has_column(name) for name in FIELDS.names})
+    records = typed_records(extract_files(sections), FIELDS, form, {name: _has_column(name) for name in FIELDS.names})
     return records.withColumns({name: whole_seconds(name) for name in VISIT_TIMES})
 
 
-def read_csv_extracts(source: str, log: TableStore) -> DataFrame:
+def read_csv_extracts(source: str, log: TableStore, form: CellFormat = DEFAULT_FORMAT) -> DataFrame:
     """The records of all readable extract files under `source`. The unreadable ones are listed in `log`."""
-    rows, unreadable = split_by_readability(parse_extracts(read_csv_sections(log.spark, source)))
+    sections = read_csv_sections(extract_files(list_files(log.spark, source)), source)
+    rows, unreadable = split_by_readability(parse_extracts(sections, form))
     with log.update() as update:
         update.replace(REJECTED_FILES, unreadable)
     return rows

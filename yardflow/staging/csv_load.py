@@ -1,108 +1,226 @@
-"""Loading delivered CSV files into staging: each file wholly or not at all, and exactly once."""
+"""Loading delivered CSV files into staging: each file wholly or not at all, and exactly once.
+
+A log holds the outcome of every file. Refused files can be tried again under other settings, and
+whole delivery folders can be withdrawn. Every load is a numbered part of each table, so taking rows
+back rewrites only the loads that brought them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yardflow.functions.text import all_of
+from yardflow.functions.text import all_of, folder_name
 from yardflow.operators.integrity import width_problem
 from yardflow.operators.skew import broadcast_if_small
 from yardflow.schemas import REQUIRED_COLUMNS, STAGING_COLUMNS, staging_schema
+from yardflow.session import run_concurrently
 from yardflow.sources.csv import read_csv_sections
 from yardflow.sources.files import list_files
 from yardflow.sources.scratch import materialize, scratch_scope
-from yardflow.sources.store import Snapshot, TableStore
-from yardflow.staging.cleaning import has_required_columns, staged_rows
+from yardflow.sources.store import Snapshot, TableStore, Update
+from yardflow.sources.typed_csv import CellFormat
+from yardflow.staging.cleaning import has_low_key, has_required_columns, staged_rows
 from yardflow.staging.csv_extracts import FIELDS, extract_files, parse_extracts
 
 FILE_LOG = "log/files"
-FILE_LOG_COLUMNS = "file_path string, table_name string, status string, reason string, rows_read bigint"
+WITHDRAWN_FOLDERS = "log/withdrawn_folders"
 FILES_PER_COMMIT = 100_000
 
+# A file's status is one of these, or else 'withdrawn'.
+ACCEPTED = ("loaded", "recovered")
+REFUSED = ("unreadable", "too_wide")
+
+DROPPED_COUNTS = ("dropped_null", "dropped_low_key", "dropped_repeat")
+LOG_COLUMNS = {
+    FILE_LOG: "file_path string, table_name string, status string, reason string, rows_read bigint, "
+    + "".join(f"{name} bigint, " for name in DROPPED_COUNTS)
+    + "load_no int",
+    WITHDRAWN_FOLDERS: "folder string",
+}
+
+
+@dataclass(frozen=True)
+class LoadSettings:
+    """How cells are written, the least `item_key` to keep, and about how many files are published together."""
+
+    cells: CellFormat = CellFormat()
+    min_key: int | None = None
+    files_per_commit: int = FILES_PER_COMMIT
+
+
+DEFAULT_SETTINGS = LoadSettings()
+
 
 def create_staging_tables(staging: TableStore) -> None:
-    """Create the file log and the seven tables, whose rows name their file, unless they exist."""
+    """Create the logs and the seven tables, whose rows name their file, unless they exist."""
     schemas = {table: staging_schema(table).add("file_path", "string") for table in STAGING_COLUMNS}
-    schemas[FILE_LOG] = StructType.fromDDL(FILE_LOG_COLUMNS)
+    schemas |= {log: StructType.fromDDL(columns) for log, columns in LOG_COLUMNS.items()}
     if missing := schemas.keys() - staging.snapshot().schemas().keys():
         with staging.update() as update:
             for table in missing:
                 update.create(table, schemas[table])
 
 
-def _is_kept() -> Column:
+def _fate(min_key: int | None) -> Column:
+    """Whether a record is 'kept', or why it is dropped. Null for the stand-in of a file without records."""
     complete = all_of((F.col("table_name") != table) | has_required_columns(table) for table in REQUIRED_COLUMNS)
-    return F.col("is_record") & complete
+    fate = F.when(~complete, "dropped_null").when(has_low_key("item", min_key), "dropped_low_key").otherwise("kept")
+    return F.when(F.col("is_record"), fate)
 
 
-def _file_outcomes(rows: DataFrame) -> DataFrame:
-    readable = F.col("unreadable").isNull()
-    status = F.when(~readable, "unreadable").when(F.col("too_wide").isNotNull(), "too_wide").otherwise("loaded")
+def _file_outcomes(rows: DataFrame, accepted_as: str) -> DataFrame:
+    fate, copies, readable = F.col("fate"), F.col("count"), F.col("unreadable").isNull()
+    counted = {
+        "rows_read": F.when(fate.isNotNull(), copies),
+        "dropped_null": F.when(fate == "dropped_null", copies),
+        "dropped_low_key": F.when(fate == "dropped_low_key", copies),
+        "dropped_repeat": F.when(fate == "kept", copies - 1),
+    }
+    status = F.when(~readable, "unreadable").when(F.col("too_wide").isNotNull(), "too_wide").otherwise(accepted_as)
     return (
         rows.groupBy("file_path", "table_name")
         .agg(
             F.min("problem").alias("unreadable"),
-            F.min(F.when(_is_kept(), width_problem(FIELDS))).alias("too_wide"),
-            F.sum(F.when(F.col("is_record"), F.col("count")).otherwise(0)).alias("records"),
+            F.min(F.when(fate == "kept", width_problem(FIELDS))).alias("too_wide"),
+            *(F.sum(amount.otherwise(0)).alias(name) for name, amount in counted.items()),
         )
         .select(
             "file_path",
             "table_name",
             status.alias("status"),
             F.coalesce("unreadable", "too_wide").alias("reason"),
-            F.when(readable, F.col("records")).alias("rows_read"),
+            *(F.when(readable, F.col(name)).alias(name) for name in counted),
         )
     )
 
 
-@scratch_scope()
-def _load_files(source: str, names: Sequence[str], staging: TableStore) -> None:
-    """Publish the accepted files' rows and the log entries of all files in one update."""
-    parsed = parse_extracts(read_csv_sections(staging.spark, source, names))
-    rows = materialize(parsed.groupBy(parsed.columns).count().drop("extras"), partition_by="table_name")
-    outcomes = materialize(_file_outcomes(rows))
-    refused = broadcast_if_small(outcomes.where(F.col("status") != "loaded"))
-    accepted = rows.where(_is_kept()).join(refused, "file_path", "left_anti")
+def _read_portion(
+    source: str, files: DataFrame, settings: LoadSettings, accepted_as: str
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The rows of the accepted files by table, and the outcome of every file."""
+    parsed = parse_extracts(read_csv_sections(files, source), settings.cells)
+    distinct = parsed.groupBy(parsed.columns).count().withColumn("fate", _fate(settings.min_key))
+    rows = materialize(distinct.drop("extras"), partition_by="table_name")
+    outcomes = materialize(_file_outcomes(rows, accepted_as))
+    refused = broadcast_if_small(outcomes.where(F.col("status").isin(*REFUSED)))
+    accepted = rows.where(F.col("fate") == "kept").join(refused, "file_path", "left_anti")
     tables = {
         table: accepted.where(F.col("table_name") == table).select(*columns, "file_path")
         for table, columns in STAGING_COLUMNS.items()
     }
-    with staging.update() as update:
-        update.append_all({**tables, FILE_LOG: outcomes})
+    return tables, outcomes
 
 
-def load_new_files(source: str, files: DataFrame, staging: TableStore, files_per_commit: int = FILES_PER_COMMIT) -> int:
-    """Load all extracts among `files` that the log doesn't list yet, and return how many there were.
+def _portions(files: DataFrame, count: int, settings: LoadSettings) -> Iterator[DataFrame]:
+    """The files in shares that keep each folder together."""
+    portions = -(-count // settings.files_per_commit)
+    return (files.where(F.pmod(F.hash(folder_name("file_path")), portions) == number) for number in range(portions))
+
+
+def _by_folder(rows: DataFrame, folders: DataFrame, how: str) -> DataFrame:
+    return rows.join(folders, folder_name("file_path") == F.col("folder"), how)
+
+
+@scratch_scope()
+def load_new_files(
+    source: str, files: DataFrame, staging: TableStore, settings: LoadSettings = DEFAULT_SETTINGS
+) -> int:
+    """Load the extracts of a listing that are neither logged nor withdrawn, and return how many there were.
 
     Files are taken in portions, each published on its own, so a long backfill keeps its progress
     when it is stopped. Files that are already in the log are not opened again.
     """
-    extracts, handled = extract_files(files).select("file_path"), 0
-    while True:
-        pending = extracts.join(staging.read(FILE_LOG), "file_path", "left_anti")
-        names = [row.file_path for row in pending.orderBy("file_path").limit(files_per_commit).collect()]
-        if names:
-            _load_files(source, names, staging)
-        handled += len(names)
-        if len(names) < files_per_commit:
-            return handled
-
-
-def load_csv_folder(source: str, staging: TableStore, files_per_commit: int = FILES_PER_COMMIT) -> int:
+    stored = staging.snapshot()
+    unlogged = extract_files(files).join(stored.read(FILE_LOG), "file_path", "left_anti")
+    pending = materialize(_by_folder(unlogged, stored.read(WITHDRAWN_FOLDERS), "left_anti"))
+    count = pending.count()
+    for portion in _portions(pending, count, settings):
+        with scratch_scope(), staging.update() as update:
+            tables, outcomes = _read_portion(source, portion, settings, "loaded")
+            load_no = update.manifest["version"]
+            update.append_all({**tables, FILE_LOG: outcomes.withColumn("load_no", F.lit(load_no))}, load_no)
+    return count
+
+
+@scratch_scope()
+def load_csv_folder(source: str, staging: TableStore, settings: LoadSettings = DEFAULT_SETTINGS) -> int:
     """Read, clean, validate and append every new extract file under `source`.
 
     A file is refused, with its reason in the log, if it is unreadable or if a row that would be
     kept is too wide. Run this again after a stop, or whenever more files have come.
     """
     create_staging_tables(staging)
-    return load_new_files(source, list_files(staging.spark, source), staging, files_per_commit)
+    return load_new_files(source, list_files(staging.spark, source), staging, settings)
+
+
+def _relog(update: Update, entries: DataFrame) -> None:
+    """Put entries in the place of those that the log has for the same files."""
+    others = update.read(FILE_LOG).join(entries, "file_path", "left_anti")
+    update.replace(FILE_LOG, others.unionByName(entries), F.col("load_no"))
+
+
+@scratch_scope()
+def retry_refused_files(source: str, staging: TableStore, settings: LoadSettings = DEFAULT_SETTINGS) -> int:
+    """Read only the refused files again, corrected or under other settings, and return how many were recovered.
+
+    A file that is refused again gets its new reason. If no outcome changes, nothing is written.
+    """
+    refused, recovered = staging.read(FILE_LOG).where(F.col("status").isin(*REFUSED)), 0
+    files = materialize(list_files(staging.spark, source).join(refused, "file_path", "left_semi"))
+    for portion in _portions(files, files.count(), settings):
+        with scratch_scope():
+            tables, outcomes = _read_portion(source, portion, settings, "recovered")
+            if outcomes.join(refused, ["file_path", "status", "reason"], "left_anti").isEmpty():
+                continue
+            with staging.update() as update:
+                update.append_all(tables, update.manifest["version"])
+                _relog(update, outcomes.withColumn("load_no", F.lit(update.manifest["version"])))
+            recovered += outcomes.where(F.col("status") == "recovered").count()
+    return recovered
+
+
+def _take_back(update: Update, folders: DataFrame, load: tuple[str, int]) -> None:
+    table, load_no = load
+    update.replace_parts(table, _by_folder(update.read(table, [load_no]), folders, "left_anti"), load_no, [load_no])
+
+
+@scratch_scope()
+def withdraw_folders(folders: DataFrame, staging: TableStore) -> None:
+    """Take the rows of each delivery `folder` out of staging, and have later loads skip it.
+
+    No delivered file is opened. Equal rows from other folders stay. The rows, the log and the list
+    of withdrawn folders change together, and folders that are withdrawn already change nothing.
+    """
+    create_staging_tables(staging)
+    new = materialize(folders.select("folder").dropna().subtract(staging.read(WITHDRAWN_FOLDERS)))
+    if new.isEmpty():
+        return
+    with staging.update() as update:
+        listed = broadcast_if_small(new)
+        entries = _by_folder(update.read(FILE_LOG), listed, "left_semi")
+        loads = entries.where(F.col("status").isin(*ACCEPTED)).select("table_name", "load_no").distinct().collect()
+        run_concurrently(staging.spark, partial(_take_back, update, listed), loads)
+        _relog(update, entries.withColumn("status", F.lit("withdrawn")))
+        update.append(WITHDRAWN_FOLDERS, new)
+
+
+def _log_with_stored_rows(staging: Snapshot) -> DataFrame:
+    stored = staged_rows(staging).groupBy("file_path").agg(F.count("*").alias("rows_stored"))
+    return staging.read(FILE_LOG).drop("reason", "load_no").join(stored, "file_path", "left").fillna({"rows_stored": 0})
 
 
 def load_report(staging: Snapshot) -> DataFrame:
     """Each logged file with its status, its records and the rows that staging really holds from it."""
-    stored = staged_rows(staging).groupBy("file_path").agg(F.count("*").alias("rows_stored"))
-    return staging.read(FILE_LOG).drop("reason").join(stored, "file_path", "left").fillna({"rows_stored": 0})
+    return _log_with_stored_rows(staging).drop(*DROPPED_COUNTS)
+
+
+def load_account(staging: Snapshot) -> DataFrame:
+    """Account for every record of each accepted file: dropped, and why, or stored. Other files have no counts."""
+    counts = {name: F.when(F.col("status").isin(*ACCEPTED), F.col(name)) for name in ("rows_read", *DROPPED_COUNTS)}
+    return _log_with_stored_rows(staging).withColumns(counts)

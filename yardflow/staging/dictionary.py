@@ -13,9 +13,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 from yardflow.functions.text import column_name
 from yardflow.operators.relational import collect_bounded, literal_table, union_all
 from yardflow.schemas import declared_width
-from yardflow.sources.files import read_files
+from yardflow.sources.files import read_file
 from yardflow.sources.scratch import materialize
-from yardflow.sources.store import TableStore, Update
+from yardflow.sources.store import Snapshot, TableStore, Update
 from yardflow.sources.workbooks import decode_workbooks, sheet_rows, unreadable_workbooks
 from yardflow.staging.quarantine import REJECTED_SHEETS, data_schemas
 
@@ -45,7 +45,7 @@ COLUMN_LISTING = "table_name string, ordinal int, column_name string, column_typ
 
 def read_dictionary(spark: SparkSession, workbooks: Mapping[str, str]) -> DataFrame:
     """Read dictionary workbooks, given as {workbook name: .xlsx path}, as (workbook, sheet_name, row_no, cells)."""
-    files = union_all(read_files(spark, path).withColumn("file_path", F.lit(name)) for name, path in workbooks.items())
+    files = union_all(read_file(spark, path).withColumn("file_path", F.lit(name)) for name, path in workbooks.items())
     blocks = materialize(decode_workbooks(files))
     if unreadable := unreadable_workbooks(blocks).first():
         raise ValueError(f"the {unreadable.file_path} dictionary is unreadable: {unreadable.reason}")
@@ -168,12 +168,12 @@ def create_tables(spark: SparkSession, definitions: list[TableDefinition], targe
     return stores
 
 
-def list_columns(spark: SparkSession, stores: Mapping[str, TableStore]) -> DataFrame:
+def list_columns(spark: SparkSession, stores: Mapping[str, Snapshot]) -> DataFrame:
     """One row per column of the stores' tables, as their own schemas have it."""
     columns = [
         (workbook, table, ordinal, field.name, field.dataType.simpleString(), declared_width(field))
         for workbook, store in stores.items()
-        for table, schema in data_schemas(store.snapshot()).items()
+        for table, schema in data_schemas(store).items()
         for ordinal, field in enumerate(schema, start=1)
     ]
     return literal_table(spark, columns, f"workbook string, {COLUMN_LISTING}")

@@ -85,7 +85,8 @@ def widen_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def dictionary_create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty typed table for every dictionary sheet, and list the created columns."""
     definitions = dictionary.table_definitions(read_table(spark, data_dir, "data_dictionary"))
-    return dictionary.list_columns(spark, dictionary.create_tables(spark, definitions, scratch_folder(spark)))
+    stores = dictionary.create_tables(spark, definitions, scratch_folder(spark))
+    return dictionary.list_columns(spark, {workbook: store.snapshot() for workbook, store in stores.items()})
 
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:

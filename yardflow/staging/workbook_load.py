@@ -1,11 +1,16 @@
-"""Loading delivered workbooks into the typed staging tables that a data dictionary describes."""
+"""Loading delivered workbooks into the typed staging tables that a data dictionary describes.
+
+A workbook is opened once. Its declared cells are kept as text, so that a table can be typed anew
+from them when a later delivery brings one more of its columns.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -13,11 +18,11 @@ from yardflow.functions.text import clean_text, column_name, file_name, folder_n
 from yardflow.operators.profile import profile_tables
 from yardflow.operators.relational import literal_table, union_all
 from yardflow.schemas import declared_width
-from yardflow.sources.files import read_files
+from yardflow.sources.files import list_files, read_files, with_contents
 from yardflow.sources.scratch import materialize, scratch_scope
-from yardflow.sources.store import TableStore
+from yardflow.sources.store import Snapshot, TableStore, Update
 from yardflow.sources.workbooks import decode_workbooks, sheet_rows, unreadable_workbooks
-from yardflow.staging.conform import conform_table
+from yardflow.staging.conform import conform_rows
 from yardflow.staging.dictionary import (
     STAGING,
     TableDefinition,
@@ -29,15 +34,24 @@ from yardflow.staging.dictionary import (
     table_definitions,
     workbook_store,
 )
-from yardflow.staging.quarantine import REJECTED_FILES, REJECTED_ROWS, Verdict, data_schemas
+from yardflow.staging.quarantine import REJECTED_FILES, REJECTED_ROWS, data_schemas
 
 WORKBOOK_SUFFIX = ".xlsx"
 REJECTED_ROW_COLUMNS = "table_name string, file_path string, row_no int, cells map<string,string>, reason string"
 
+# What the ingest remembers: the routes of finished folders, their cells, and the measures of their columns.
+FOLDER_LOG = "log/folders"
+CELL_LOG = "log/cells"
+COLUMN_LOG = "log/columns"
+RULES_MARK = "ingest rules/"
+
+# By position among the declared columns, the fields that a table keeps.
+KeptFields = dict[int, StructField]
+
 
 def read_workbooks(source: str, log: TableStore) -> DataFrame:
     """The text cells of all sheets of all files under `source`. The unreadable files are listed in `log`."""
-    blocks = materialize(decode_workbooks(read_files(log.spark, source)).drop("header"))
+    blocks = materialize(decode_workbooks(read_files(log.spark, source).drop("length")).drop("header"))
     with log.update() as update:
         update.replace(REJECTED_FILES, unreadable_workbooks(blocks))
     return sheet_rows(blocks)
@@ -58,22 +72,10 @@ def route_files(files: DataFrame, tables: Sequence[str]) -> DataFrame:
     )
 
 
-def _routed_sheets(files: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """The blocks of each chosen file's first sheet, or its `problem`, once for each table it feeds."""
-    routes = route_files(files, tables).dropna().groupBy("file_path").agg(F.collect_list("table_name").alias("tables"))
-    routes = materialize(routes)
-    return (
-        decode_workbooks(files.join(routes, "file_path", "left_semi"))
-        .where(F.col("problem").isNotNull() | (F.col("sheet_no") == 1))
-        .join(routes, "file_path")
-        .select(
-            F.explode("tables").alias("table_name"),
-            "file_path",
-            "problem",
-            "rows",
-            F.transform("header", lambda heading: column_name(heading)).alias("header"),
-        )
-    )
+def _first_sheets(chosen: DataFrame) -> DataFrame:
+    """The blocks of the first sheet, or the `problem`, of each (table_name, file_path, content)."""
+    blocks = decode_workbooks(chosen.select("table_name", "file_path", "content"), first_sheet_only=True)
+    return blocks.withColumn("header", F.transform("header", lambda heading: column_name(heading)))
 
 
 def reconcile_columns(files: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -83,7 +85,8 @@ def reconcile_columns(files: DataFrame, dictionary: DataFrame) -> DataFrame:
         .groupBy("table_name")
         .agg(F.sort_array(F.collect_list(F.struct("ordinal", "column_name", "source_type"))).alias("declared"))
     )
-    headers = _routed_sheets(files, staging_sheet_names(dictionary)).where(F.col("problem").isNull())
+    routes = materialize(route_files(files, staging_sheet_names(dictionary)))
+    headers = _first_sheets(files.join(routes, "file_path")).where(F.col("problem").isNull())
     names, name = F.coalesce("declared.column_name", F.array()), F.col("column_name")
     ordinal = F.nullifzero(F.array_position(F.array_intersect(names, "header"), name)).cast("int")
     status = F.when(ordinal.isNotNull(), "kept").when(F.array_contains(names, name), "missing").otherwise("undeclared")
@@ -118,19 +121,29 @@ def _declared_cells(sheets: DataFrame, tables: Sequence[TableDefinition]) -> Dat
     )
 
 
-def _delivered_fields(rows: DataFrame, tables: Sequence[TableDefinition]) -> dict[int, dict[int, StructField]]:
-    """By table and position, the declared fields that some header names, widened to fit their values.
-
-    Only tables with a readable file appear. What is collected is one row per declared column.
-    """
+def _column_measures(rows: DataFrame) -> DataFrame:
+    """For each declared column of a table with a readable file: whether a header names it, and its longest value."""
     is_header = F.col("row_no") == 1
-    measured = (
+    return (
         rows.where(F.col("problem").isNull())
         .select("table_no", "row_no", F.posexplode("cells").alias("position", "cell"))
         .groupBy("table_no", "position")
-        .agg(F.bool_or(is_header & F.isnotnull("cell")), F.max(F.when(~is_header, F.length(clean_text("cell")))))
+        .agg(
+            F.bool_or(is_header & F.isnotnull("cell")).alias("is_present"),
+            F.max(F.when(~is_header, F.length(clean_text("cell")))).alias("longest"),
+        )
     )
-    delivered: dict[int, dict[int, StructField]] = {}
+
+
+def _delivered_fields(stored: Snapshot, tables: Sequence[TableDefinition]) -> dict[int, KeptFields]:
+    """By table, the declared fields that some header has named so far, widened to fit their values.
+
+    Only tables with a readable file appear. What is collected is one row per declared column.
+    """
+    delivered: dict[int, KeptFields] = {}
+    if COLUMN_LOG not in stored:
+        return delivered
+    measured = stored.read(COLUMN_LOG).groupBy("table_no", "position").agg(F.max("is_present"), F.max("longest"))
     for table_no, position, is_present, longest in sorted(measured.collect()):
         field, fields = tables[table_no].schema[position], delivered.setdefault(table_no, {})
         if is_present:
@@ -140,74 +153,114 @@ def _delivered_fields(rows: DataFrame, tables: Sequence[TableDefinition]) -> dic
     return delivered
 
 
-def _conform(
-    rows: DataFrame, table: TableDefinition, fields: dict[int, StructField], keep_missing_dates: bool
-) -> Verdict:
+def _conform(rows: DataFrame, table: TableDefinition, fields: KeptFields, keep_missing_dates: bool) -> DataFrame:
     """Type one table's rows. The rejected ones keep their place in their file and their raw cells by name."""
     cells = {f"cell_{position}": F.get("cells", position) for position in fields}
-    accepted, rejected = conform_table(
-        rows.where(F.col("row_no") > 1).withColumns(cells),
-        StructType(list(fields.values())),
-        sources=list(cells),
-        keep_missing_dates=keep_missing_dates,
-    )
-    raw_cells = F.map_from_arrays(F.lit(table.schema.names), "cells").alias("cells")
-    return Verdict(accepted, rejected.select("table_name", "file_path", "row_no", raw_cells, "reason"))
+    sheet = rows.where(F.col("row_no") > 1).withColumns(cells)
+    checked = conform_rows(sheet, StructType(list(fields.values())), list(cells), keep_missing_dates)
+    raw_cells = F.when(F.col("reason").isNotNull(), F.map_from_arrays(F.lit(table.schema.names), "cells"))
+    return checked.select("table_no", "table_name", "file_path", "row_no", raw_cells.alias("cells"), "reason", "typed")
+
+
+def _split_verdicts(checked: Mapping[int, DataFrame], tables: Sequence[TableDefinition]) -> dict[str, DataFrame]:
+    """Run the typing of all tables as one job, and return the accepted rows by table beside all rejected rows."""
+    if not checked:
+        return {}
+    together = union_all(rows.withColumnRenamed("typed", f"typed_{number}") for number, rows in checked.items())
+    together = materialize(together, partition_by="table_no")
+    accepted = together.where(F.col("reason").isNull())
+    return {
+        **{tables[no].name: accepted.where(F.col("table_no") == no).select(f"typed_{no}.*") for no in checked},
+        REJECTED_ROWS: together.dropna(subset=["reason"]).select(StructType.fromDDL(REJECTED_ROW_COLUMNS).names),
+    }
+
+
+def _add_cells(update: Update, cells: DataFrame, definitions: Sequence[TableDefinition], keep_missing: bool) -> None:
+    """Log new cells and add their rows to the tables. A table that gains a column is typed anew from the log."""
+    tables, run_no = [table for table in definitions if not table.refusal], update.manifest["version"]
+    before = _delivered_fields(update, tables)
+    update.append(CELL_LOG, cells.sortWithinPartitions("table_no"), run_no)
+    cells = update.read(CELL_LOG, [run_no])
+    update.append(COLUMN_LOG, _column_measures(cells))
+
+    as_stored, checked, retyped = {table.name: table for table in definitions}, {}, []
+    for table_no, fields in _delivered_fields(update, tables).items():
+        table, schema = tables[table_no], StructType(list(fields.values()))
+        if not fields:
+            as_stored[table.name] = replace(table, schema=None, refusal="no file has a declared column")
+            update.drop([table.name])
+            continue
+        same_columns = fields.keys() == before.get(table_no, {}).keys()
+        if before.get(table_no) and not same_columns:
+            retyped.append(table.name)
+        as_stored[table.name] = replace(table, schema=schema)
+        update.create(table.name, schema, keep_rows=same_columns)
+        rows = (cells if same_columns else update.read(CELL_LOG)).where(F.col("table_no") == table_no)
+        checked[table_no] = _conform(rows, table, fields, keep_missing)
+    if retyped:
+        update.replace(REJECTED_ROWS, update.read(REJECTED_ROWS).where(~F.col("table_name").isin(retyped)))
+    declare_tables(update, as_stored.values())
+    update.append_all({**_split_verdicts(checked, tables), REJECTED_FILES: unreadable_workbooks(cells)})
+
+
+def _rules_mark(definitions: Sequence[TableDefinition], keep_missing_dates: bool) -> str:
+    rules = [keep_missing_dates, *((table.name, table.refusal or table.schema.json()) for table in definitions)]
+    return RULES_MARK + hashlib.sha256(repr(rules).encode()).hexdigest()
 
 
 @scratch_scope()
 def load_workbooks(
-    files: DataFrame, definitions: Sequence[TableDefinition], staging: TableStore, keep_missing_dates: bool = False
+    source: str, definitions: Sequence[TableDefinition], staging: TableStore, keep_missing_dates: bool = False
 ) -> None:
-    """Replace the defined tables by the rows of their workbooks among `files`, in a single update.
+    """Add the workbooks of the folders under `source` that no earlier run has finished, in a single update.
 
     A table keeps the declared columns that at least one of its files has, and stays empty if it has
-    no file. Unreadable files and rows with an unusable time or number are quarantined.
+    no file. Unreadable files and rows with an unusable time or number are quarantined. However the
+    folders are spread over runs, the tables end up the same. Other definitions or options start afresh.
     """
-    tables = [table for table in definitions if not table.refusal]
-    sheets = _routed_sheets(files, [table.name for table in tables])
-    rows = materialize(_declared_cells(sheets, tables), partition_by="table_no")
-
-    as_stored, verdicts = {table.name: table for table in definitions}, {}
-    for table_no, fields in _delivered_fields(rows, tables).items():
-        table, own_rows = tables[table_no], rows.where(F.col("table_no") == table_no)
-        if fields:
-            as_stored[table.name] = replace(table, schema=StructType(list(fields.values())))
-            verdicts[table.name] = _conform(own_rows, table, fields, keep_missing_dates)
-        else:
-            as_stored[table.name] = replace(table, schema=None, refusal="no file has a declared column")
-
-    contents = {name: verdict.accepted for name, verdict in verdicts.items()}
-    contents[REJECTED_FILES] = unreadable_workbooks(rows)
-    no_rejects = literal_table(staging.spark, [], REJECTED_ROW_COLUMNS)
-    contents[REJECTED_ROWS] = union_all([no_rejects, *(verdict.rejected for verdict in verdicts.values())])
+    mark, stored = _rules_mark(definitions, keep_missing_dates), staging.snapshot()
+    resumes, files = stored.has_applied(mark), list_files(staging.spark, source)
+    if resumes:
+        finished = stored.read(FOLDER_LOG).select("folder")
+        files = files.join(finished, folder_name("file_path") == F.col("folder"), "left_anti")
+    routes = materialize(route_files(files, [table.name for table in definitions if not table.refusal]))
+    if resumes and routes.isEmpty():
+        return
+    sheets = _first_sheets(with_contents(files.join(routes, "file_path"), source))
     with staging.update() as update:
-        update.drop([*as_stored, *contents])
-        declare_tables(update, as_stored.values())
-        update.append_all(contents)
+        if not resumes:
+            update.drop([*(table.name for table in definitions), FOLDER_LOG, CELL_LOG, COLUMN_LOG, REJECTED_FILES])
+            update.create(REJECTED_ROWS, StructType.fromDDL(REJECTED_ROW_COLUMNS))
+            update.forget_applied(RULES_MARK)
+            update.mark_applied(mark)
+        cells = _declared_cells(sheets, [table for table in definitions if not table.refusal])
+        _add_cells(update, cells, definitions, keep_missing_dates)
+        update.append(FOLDER_LOG, routes)
 
 
-def ingest_by_dictionary(
-    dictionary: DataFrame, source: str, target: str, keep_missing_dates: bool = False
+def ingest_definitions(
+    spark: SparkSession, definitions: list[TableDefinition], source: str, target: str, keep_missing_dates: bool = False
 ) -> TableStore:
-    """Load the workbooks under `source` into `<target>/staging`, and create the warehouse tables beside it.
-
-    Every schema comes from `dictionary` at run time. Returns the staging store.
-    """
-    spark, definitions = dictionary.sparkSession, table_definitions(dictionary)
+    """Load the new folders under `source` into `<target>/staging`, and create the other tables beside it."""
     create_tables(spark, [table for table in definitions if table.workbook != STAGING], target)
     staging = workbook_store(spark, target, STAGING)
-    staging_tables = [table for table in definitions if table.workbook == STAGING]
-    load_workbooks(read_files(spark, source), staging_tables, staging, keep_missing_dates)
+    load_workbooks(source, [table for table in definitions if table.workbook == STAGING], staging, keep_missing_dates)
     return staging
 
 
-def ingest_report(staging: TableStore) -> DataFrame:
-    """Every column of the staging tables with its type and width, and how well it is filled."""
-    snapshot = staging.snapshot()
-    profile = profile_tables(staging.spark, {name: snapshot.read(name) for name in data_schemas(snapshot)})
+def ingest_by_dictionary(
+    dictionary: DataFrame, source: str, target: str, keep_missing_dates: bool = False
+) -> TableStore:
+    """`ingest_definitions`, with every schema taken from `dictionary` at run time. Returns the staging store."""
+    definitions = table_definitions(dictionary)
+    return ingest_definitions(dictionary.sparkSession, definitions, source, target, keep_missing_dates)
+
+
+def ingest_report(stored: Snapshot) -> DataFrame:
+    """Every column of the stored tables with its type and width, and how well it is filled."""
+    profile = profile_tables(stored.spark, {name: stored.read(name) for name in data_schemas(stored)})
     return (
-        list_columns(staging.spark, {STAGING: staging})
+        list_columns(stored.spark, {STAGING: stored})
         .join(profile, ["table_name", "column_name"])
         .select(
             "table_name",
@@ -220,3 +273,13 @@ def ingest_report(staging: TableStore) -> DataFrame:
             F.col("distinct_count").alias("distinct_values"),
         )
     )
+
+
+def growth_report(first: Snapshot, latest: Snapshot) -> DataFrame:
+    """`ingest_report` of the latest tables, with each column's first width and rows, and the files opened since."""
+    column = ["table_name", "column_name"]
+    at_first = ingest_report(first).select(*column, "width", "table_rows").toDF(*column, "first_width", "first_rows")
+    later_routes = latest.read(FOLDER_LOG).join(first.read(FOLDER_LOG), "folder", "left_anti")
+    opened = later_routes.groupBy("table_name").agg(F.count("file_path").alias("new_files"))
+    report = ingest_report(latest).join(at_first, column, "left").join(opened, "table_name", "left")
+    return report.fillna({"new_files": 0})

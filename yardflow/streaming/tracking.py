@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardflow.entities.history import positions
-from yardflow.entities.visits import key_part
 from yardflow.functions.clock import MINUTE, duration, time_slot
+from yardflow.incremental.keyed import KEYS_PER_PART, merge_by_key
 from yardflow.sources.store import Update
 from yardflow.streaming.runner import StreamTarget, first_sightings
 
@@ -24,14 +24,16 @@ def _latest_positions(sightings: DataFrame) -> DataFrame:
     )
 
 
-def stream_current_position(history: DataFrame, target: StreamTarget) -> StreamingQuery:
+def stream_current_position(
+    history: DataFrame, target: StreamTarget, keys_per_part: int = KEYS_PER_PART
+) -> StreamingQuery:
     """Keep each container's latest position. An older row that arrives later never replaces a newer one.
 
     On a tie, having left the stacks wins. The stored table is all the state that this needs.
     """
 
     def apply(sightings: DataFrame, update: Update) -> None:
-        update.merge(CURRENT_POSITION, sightings, key_part(), _latest_positions)
+        merge_by_key(update, CURRENT_POSITION, sightings, _latest_positions, keys_per_part)
 
     seen = F.col("exec_ts")
     sightings = positions(history).select("item_key", "stack", seen.alias("last_ts"), seen.alias("first_ts"))
@@ -70,7 +72,9 @@ def _join_sessions(sessions: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def stream_handling_sessions(history: DataFrame, target: StreamTarget, gap: int = SESSION_GAP) -> StreamingQuery:
+def stream_handling_sessions(
+    history: DataFrame, target: StreamTarget, gap: int = SESSION_GAP, keys_per_part: int = KEYS_PER_PART
+) -> StreamingQuery:
     """Group each container's lifts into sessions with pauses of at most `gap` seconds.
 
     Spark's session windows emit a session only once a watermark has closed it. Here new lifts are
@@ -78,7 +82,8 @@ def stream_handling_sessions(history: DataFrame, target: StreamTarget, gap: int
     """
 
     def apply(new_lifts: DataFrame, update: Update) -> None:
-        update.merge(HANDLING_SESSIONS, _bursts(new_lifts, gap), key_part(), lambda rows: _join_sessions(rows, gap))
+        bursts = _bursts(new_lifts, gap)
+        merge_by_key(update, HANDLING_SESSIONS, bursts, lambda rows: _join_sessions(rows, gap), keys_per_part)
 
     return target.maintain(HANDLING_SESSIONS, first_sightings(positions(history).dropna()), apply)
 
