@@ -126,8 +126,9 @@ def _train_round(texts: DataFrame, replicas: int, alphabet: Alphabet, maxent: Ma
     changes = map_partitions(texts.coalesce(replicas), partial(_train_replica, shared), layout)
     while replicas > 1:
         replicas = -(-replicas // REPLICAS_PER_SUM)
-        summed_with = F.pmod(F.xxhash64("change"), F.lit(replicas))
-        changes = map_partitions(changes.repartition(SHARDS * replicas, "shard", summed_with), _sum_changes, layout)
+        teams = changes.withColumn("team", F.spark_partition_id() % replicas)
+        teams = teams.repartition(SHARDS * replicas, "shard", "team").drop("team")
+        changes = map_partitions(teams, _sum_changes, layout)
     means = [np.frombuffer(change, np.float32) / np.float32(tokens) for _, tokens, change in sorted(changes.collect())]
     shared.unpersist()
     if not means:
