@@ -10,6 +10,7 @@ import corpus_pipeline
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.builders import ODD_ROWS, prose, with_clashing_columns, words_of, write_tables
 from yardflow.llm import queries, sql
+from yardflow.llm.__main__ import main
 from yardflow.session import run_concurrently
 from yardflow.sources.extracts import read_table
 from yardflow.sources.scratch import materialize
@@ -43,6 +44,11 @@ def test_empty_tables_give_no_rows_in_the_declared_columns(spark, tmp_path):
     assert run_concurrently(spark, run, LEADING_COLUMNS) == [(0, columns) for columns in LEADING_COLUMNS.values()]
 
 
+def test_the_command_line_writes_a_whole_result(spark, data_dir, tmp_path):
+    main(["secret_findings", data_dir, f"{tmp_path}/found"])
+    assert spark.read.parquet(f"{tmp_path}/found").count() == read_table(spark, data_dir, "documents").count()
+
+
 def test_the_search_matches_its_sql(spark, data_dir):
     assert_matches_sql(queries.nearest_by_inner_product(spark, data_dir), sql.TOP_INNER_PRODUCTS, data_dir)
 

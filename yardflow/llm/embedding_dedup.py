@@ -126,6 +126,7 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. A
     shorter vector counts as padded with zeros. Repeated rows, and rows with null ids, link like any others.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")

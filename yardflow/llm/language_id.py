@@ -140,7 +140,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     A text that is null or has no letter is `und` with score 0, as is every text if no language was
     learnt. A tie goes to the language first by code point. A run of over `LONGEST_WORD` bytes of
-    letters is read as several words. Every row is scored on its own, from its text alone.
+    letters is read as several words. Every row is scored on its own, from its text alone, repeated or
+    not. Other columns stay, except those named like the two. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     return with_text_results(docs, partial(_identify, shared), "lang_pred string, score double")

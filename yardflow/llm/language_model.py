@@ -178,7 +178,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Beside `doc_id` it has the whole text's `n_tokens`, the `n_known` of them that were seen in training,
     and two log10 probabilities: `base_score` under add-one unigrams, and `score` under the model.
-    A null or blank text is just the end mark.
+    A null or blank text is just the end mark. Other columns are ignored, and an empty table gives no rows.
     """
     frequent = _most_used(model.counts.drop("ending"), BROADCAST_WORDS).combine_chunks()
     shared = docs.sparkSession.sparkContext.broadcast((model.alphabet, model.maxent, frequent))

@@ -139,7 +139,8 @@ def mix_sources(
 
     Null is a source like any other. A null array, or a source without a weight, gives nothing. A null
     or negative size counts as 0. The choice depends only on ids, sizes, sources and the seed, so
-    rows with equal id and sources are taken equally often. The texts are never shuffled.
+    rows with equal id and sources are taken equally often. All columns pass through, whatever their
+    names, and the texts are never shuffled. An empty table gives an empty mix.
     """
     key = F.to_json(F.sort_array(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array()))))
     place = [key.alias("pattern"), lot("doc_id", seed).alias("lot")]

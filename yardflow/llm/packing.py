@@ -107,7 +107,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | Path, capacity: int =
 
     The documents are dealt out evenly, so each task packs a cross-section of the corpus and no token
     is shuffled. A null or empty text is just the end id. Every row is packed, repeated ones and those
-    with a null id too. An empty table gives no sequence.
+    with a null id too. Equal lengths go by id. Other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_bytes())
     # Even an empty document takes up memory.

@@ -188,7 +188,11 @@ def fit_quality_model(
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score`, from 0 to 1 and higher for better text. It depends on the whole text alone; null is empty."""
+    """Add `score`, from 0 to 1 and higher for better text.
+
+    It depends on the whole text alone, so equal texts tie, and a null text scores as an empty one. All
+    rows stay, repeated or not, and so do other columns, except one named `score`. No rows give no rows.
+    """
     return with_text_results(docs, model.score, "score double")
 
 

@@ -61,6 +61,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     Fingerprints are linked if they differ in at most `max_distance` bits, and no link is missed.
     `component_id` is the smallest id that links lead to. Null and blank texts are linked with each
     other. A row with a null id links like any other, and a group with only such rows has a null id.
+    Texts count whole, other columns are ignored, and an empty table gives no rows.
     """
     grouped = _grouped(with_fingerprints(docs, shingle_words).select("doc_id", "fingerprint"), max_distance)
     return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
@@ -70,6 +71,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """Keep exactly one row, with all its columns, of each group that `near_duplicate_groups` finds.
 
     It is the one with the smallest id, null last. Of rows with equal id and text, any one stays.
+    So one of all null and blank texts stays, and an empty table stays empty.
     """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
     rows = with_fingerprints(docs, shingle_words).select("doc_id", "fingerprint", identity.alias("identity"))

@@ -144,6 +144,7 @@ def top_inner_products(
 
     A shorter vector counts as padded with zeros. A row takes no part if its id or vector is null, a
     component is null or not finite, or its product with itself would overflow. Repeated rows count again.
+    Other columns are ignored. If either table is empty, there are no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")

@@ -203,7 +203,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: flo
     """Add each whole text's `score` from 0 to 1, and its `offending` sentences as (start, end, score).
 
     Positions are code points, the end exclusive. A text that is null or has no word gets the lowest
-    score, the leak's. Every row is scored on its own, from its text alone.
+    score, the leak's. Every row is scored on its own, from its text alone, repeated or not. Other
+    columns stay, except those named like the two. An empty table stays empty.
     """
     added = "score double, offending array<struct<start long, end long, score double>>"
     return with_text_results(docs, partial(model.score, sentence_threshold), added)
