@@ -2,10 +2,16 @@
 
 Each stage takes what the one before it kept, and all but the last return the columns of `documents`.
 Every stage's result is written to Parquet, so a lost executor costs at most part of one stage.
+
+In every stage a text counts whole and a null one as empty, a null source is a source, and an empty
+table gives an empty one. Further columns pass through, whatever their names, until packing drops them.
+Repeated rows are treated alike, except that only one of them outlasts the removal of near duplicates.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +23,7 @@ from yardflow.llm.secret_scan import redact_secrets
 from yardflow.llm.simhash import drop_near_duplicates
 from yardflow.llm.tokens import vocabulary_file
 from yardflow.llm.words import word_count
+from yardflow.session import create_session
 from yardflow.sources.extracts import read_table
 from yardflow.sources.scratch import materialize
 
@@ -63,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write the packed pieces."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder to write Parquet to")
+    args = parser.parse_args()
+    run(create_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
