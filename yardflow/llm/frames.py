@@ -1,4 +1,4 @@
-"""Seeded samples, held-out folds and running offsets over whole tables."""
+"""Seeded samples, held-out folds, frequent words and running offsets over whole tables."""
 
 from __future__ import annotations
 
@@ -36,6 +36,19 @@ def collect_sample(sample: DataFrame, key: str, bound: int) -> pa.Table:
     return sample.orderBy(F.hash(key), *sample.columns).limit(bound).toArrow()
 
 
+def most_used(counts: DataFrame, size: int) -> pa.Table:
+    """The `size` rows of a stored table (word, uses, ...) with the most uses; ties go to the smaller word.
+
+    A histogram of doubling bands first tells how few uses can qualify, so tasks send on only real contenders.
+    """
+    bands = counts.groupBy(F.length(F.bin("uses"))).agg(F.min("uses"), F.count("*")).collect()
+    fewest, found = 0, 0
+    for _, fewest, words in sorted(bands, reverse=True):
+        if (found := found + words) >= size:
+            break
+    return counts.where(F.col("uses") >= fewest).orderBy(F.desc("uses"), "word").limit(size).toArrow()
+
+
 def with_offsets(rows: DataFrame, order: Sequence[Column | str], size: Column) -> DataFrame:
     """Add `offset`, the total `size` of the rows that come before a row in `order`.
 
