@@ -162,7 +162,7 @@ def load_csv_folder(source: str, staging: TableStore, settings: LoadSettings = D
 def _relog(update: Update, entries: DataFrame) -> None:
     """Put entries in the place of those that the log has for the same files."""
     others = update.read(FILE_LOG).join(entries, "file_path", "left_anti")
-    update.replace(FILE_LOG, others.unionByName(entries), F.col("load_no"))
+    update.replace(FILE_LOG, others.unionByName(entries))
 
 
 @scratch_scope()
