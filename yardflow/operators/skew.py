@@ -18,6 +18,9 @@ from yardflow.functions.clock import DAY, time_slot
 HEAVY_ROWS = 2_000
 MAX_HEAVY_KEYS = 2_000
 
+# Keys are counted in a sample that holds about this many rows of a key that is just heavy.
+SAMPLED_HEAVY_ROWS = 100
+
 # A heavy key is split at least MIN_SPLITS ways, into shares of about these many rows at most and at least.
 TASK_ROWS = 1_000_000
 SMALL_TASK_ROWS = 20_000
@@ -29,7 +32,7 @@ MAX_BROADCAST_ROWS = 200_000
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The heavy values of one key column, with their numbers of rows."""
+    """The heavy values of one key column, with their estimated numbers of rows."""
 
     key: str
     row_counts: dict[object, int]
@@ -49,12 +52,15 @@ class HeavyKeys:
 
 
 def find_heavy_keys(rows: DataFrame, key: str) -> HeavyKeys:
-    """Count the rows per key, reading that column only, and return the heaviest keys.
+    """Estimate the rows per key from a sample of that column only, and return the heaviest keys.
 
-    At most `MAX_HEAVY_KEYS` are collected. A key that is left out has no more than `HEAVY_ROWS`
+    At most `MAX_HEAVY_KEYS` are collected. A key that is left out has no more than about `HEAVY_ROWS`
     rows or less than one part in `MAX_HEAVY_KEYS` of the table, and is simply processed unsplit.
     """
-    heaviest = rows.groupBy(key).count().where(F.col("count") > HEAVY_ROWS).orderBy(F.desc("count"))
+    fraction = min(1.0, SAMPLED_HEAVY_ROWS / HEAVY_ROWS)
+    estimate = F.round(F.count("*") / fraction).cast("long").alias("_rows")
+    counts = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).agg(estimate)
+    heaviest = counts.where(F.col("_rows") > HEAVY_ROWS).orderBy(F.desc("_rows"))
     return HeavyKeys(key, dict(heaviest.limit(MAX_HEAVY_KEYS).collect()))
 
 
