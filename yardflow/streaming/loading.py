@@ -52,7 +52,8 @@ def stream_csv_staging(source: str, target: StreamTarget, settings: LoadSettings
         return list_files(staging.spark, source).where((F.col("length") == 0) | F.col("file_path").rlike(HIDDEN_PATH))
 
     def load(files: DataFrame, _batch_no: int) -> None:
-        load_new_files(source, materialize(files, session=staging.spark).union(omitted()).distinct(), staging, settings)
+        seen = materialize(materialize(files, session=staging.spark).union(omitted()))
+        load_new_files(source, seen.distinct(), staging, settings)
 
     create_staging_tables(staging)
     with scratch_scope():
