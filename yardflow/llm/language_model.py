@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardflow.llm.arrays import lists_of, scramble
-from yardflow.llm.frames import lot
+from yardflow.llm.frames import lot, most_used
 from yardflow.llm.maxent import Learner, MaxEnt
 from yardflow.llm.tasks import Columns, map_partitions, map_texts, text_bytes, text_chunks, with_text_results
 from yardflow.llm.words import Words
@@ -81,13 +81,9 @@ def _count_words(groups: int, texts: list[bytes]) -> Columns:
     return coded.dictionary, endings, np.bincount(uses)
 
 
-def _most_used(counts: DataFrame, size: int) -> pa.Table:
-    return counts.orderBy(F.desc("uses"), "word").limit(size).toArrow()
-
-
 def _alphabet(counts: DataFrame, size: int, groups: int) -> Alphabet:
     """Number the symbols by falling frequency, so that each class holds symbols of like frequency."""
-    listed, by_ending = _most_used(counts, size - groups), np.ones(groups)
+    listed, by_ending = most_used(counts, size - groups), np.ones(groups)
     for ending, mass in counts.groupBy("ending").agg(F.sum(F.col("uses") + 1)).collect():
         by_ending[ending] += mass
     own = listed["uses"].to_numpy() + 1
@@ -180,7 +176,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     and two log10 probabilities: `base_score` under add-one unigrams, and `score` under the model.
     A null or blank text is just the end mark. Other columns are ignored, and an empty table gives no rows.
     """
-    frequent = _most_used(model.counts.drop("ending"), BROADCAST_WORDS).combine_chunks()
+    frequent = most_used(model.counts.drop("ending"), BROADCAST_WORDS).combine_chunks()
     shared = docs.sparkSession.sparkContext.broadcast((model.alphabet, model.maxent, frequent))
     parts = "n_tokens long, n_frequent long, log_counts double, log_shares double, rare array<binary>"
     scored = with_text_results(docs.select("doc_id", "text"), partial(_score_texts, shared), parts)
