@@ -13,6 +13,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,16 @@ from yardflow.llm.arrays import flatten, lists_of, matrix_of, offsets_of
 from yardflow.llm.components import with_components
 from yardflow.llm.nn_descent import SKETCH_ERROR, Descent, close_pairs, sign_codes
 from yardflow.llm.tasks import Columns, computed, map_batches
-from yardflow.llm.vectors import count_and_dimension, distance, is_finite
+from yardflow.llm.vectors import count_and_dimension, direction_of, distance, is_finite
 from yardflow.operators.relational import union_all
 from yardflow.operators.skew import find_heavy_keys, salted_join
 from yardflow.sources.scratch import materialize
 
 # The radius of a bundle, as a share of the reach. It must be below one half.
-BUNDLE_RADIUS = 0.3
+BUNDLE_RADIUS = 0.49
+
+# Vectors are bundled if they lie on the same side of this many hyperplanes, of which few cut a tight cluster.
+CELL_BITS = 32
 
 # The members of a bundle are compared in tiles of about this many.
 TILE_SIZE = 256
@@ -36,29 +41,42 @@ def _directions(dimension: int, seed: int, embeddings: pa.Array) -> Iterator[Col
     vectors = matrix_of(embeddings, dimension)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    sketches = [sketch.tobytes() for sketch in vectors.astype(np.float16)]
-    yield lists_of(vectors.ravel(), np.full(len(vectors), dimension)), sketches, sign_codes(vectors, seed)
+    yield lists_of(vectors.ravel(), np.full(len(vectors), dimension)), sign_codes(vectors, seed) >> (64 - CELL_BITS)
+
+
+def _sketches(dimension: int, centres: pa.Array) -> Iterator[Columns]:
+    yield [[sketch.tobytes() for sketch in matrix_of(centres, dimension).astype(np.float16)]]
 
 
-def _gather(points: DataFrame, cell: Column, radius: float) -> DataFrame:
-    """Draw a leader in each cell. It is the `node` of the points within `radius`; other points get null."""
-    points = points.select("point", "vec_id", "group", "vector", "sketch", cell.alias("cell"))
-    drawn = F.min_by(F.struct("point", "group", "vector"), F.xxhash64("point"))
-    leaders = points.groupBy("cell").agg(drawn.alias("leader"), F.ceil(F.count("*") / TILE_SIZE).alias("tiles"))
-    led = salted_join(points, leaders, ["cell"], find_heavy_keys(points, "cell"))
-    led = led.withColumn("distance", distance(F.col("vector"), F.col("leader.vector")))
-    near = (F.col("distance") <= radius) & (F.col("group") == F.col("leader.group"))
-    placed = {"node": F.when(near, F.col("leader.point")), "tile": F.pmod(F.hash("point"), "tiles")}
-    return materialize(led.withColumns(placed).drop("cell", "leader", "tiles"))
+def _node_named_after(point: Column, attempt: int) -> Column:
+    """A point can lend its number to a node in each of the three attempts to place it."""
+    return 3 * point + attempt
+
+
+def _gather(points: DataFrame, cell: Column, radius: float, attempt: int) -> DataFrame:
+    """Make the points within `radius` of their cell's mean direction a `node` with that `centre`. Others get null."""
+    points = points.select("point", "vec_id", "group", "vector", cell.alias("cell"))
+    cells = points.groupBy("cell", "group").agg(
+        _node_named_after(F.min("point"), attempt).alias("node"),
+        vector_to_array(Summarizer.mean(array_to_vector(F.col("vector")))).alias("mean"),
+        F.ceil(F.count("*") / TILE_SIZE).alias("tiles"),
+    )
+    cells = cells.withColumn("centre", direction_of(F.col("mean"))).drop("mean")
+    placed = salted_join(points, cells, ["cell", "group"], find_heavy_keys(points, "cell"))
+    placed = placed.withColumn("distance", distance(F.col("vector"), F.col("centre")))
+    seats = {"node": F.when(F.col("distance") <= radius, F.col("node")), "tile": F.pmod(F.hash("point"), "tiles")}
+    return materialize(placed.withColumns(seats).drop("cell", "tiles"))
 
 
 def _bundle(points: DataFrame, radius: float) -> DataFrame:
     """Put each point in a `node`: by its sign code if it can, else with its exact copies, else alone."""
     stray = F.col("node").isNull()
-    by_code = _gather(points, F.xxhash64("group", "code"), radius)
-    by_value = _gather(by_code.where(stray), F.xxhash64("group", "vector"), radius)
-    alone = by_value.where(stray).withColumns({"node": F.col("point"), "distance": F.lit(0.0)})
-    return union_all([by_code.where(~stray), by_value.where(~stray), alone])
+    by_code = _gather(points, F.xxhash64("group", "code"), radius, 0)
+    by_value = _gather(by_code.where(stray), F.xxhash64("group", "vector"), radius, 1)
+    alone = {"node": _node_named_after(F.col("point"), 2), "centre": F.col("vector"), "distance": F.lit(0.0)}
+    placed = [by_code.where(~stray), by_value.where(~stray), by_value.where(stray).withColumns(alone)]
+    # Stored, since Spark 4.1 can misjudge the partitioning of a union that a join has been pushed into.
+    return materialize(union_all(placed))
 
 
 def _compare_tiles(threshold: float, dimension: int, batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -86,12 +104,13 @@ def _link(members: DataFrame, threshold: float, dimension: int, descent: Descent
     """The `n_links` and `component_id` of every member, and the audited recall."""
     nodes = members.groupBy("node").agg(
         F.min("group").alias("group"),
-        F.min(F.when(F.col("point") == F.col("node"), F.col("sketch"))).alias("sketch"),
+        F.min("centre").alias("centre"),
         F.max("distance").alias("radius"),
         F.count("*").alias("size"),
         F.min("vec_id").alias("first_id"),
     )
-    nodes = materialize(nodes)
+    sketch = computed(nodes.sparkSession, F.col("centre"), partial(_sketches, dimension), "sketch binary")["sketch"]
+    nodes = materialize(nodes.withColumn("sketch", sketch).drop("centre"))
     pairs, recall = close_pairs(nodes, _reach(threshold), descent)
     pairs = pairs.union(pairs.select("neighbour", "node", "gap")).join(nodes.select("node", "radius"), "node")
     others = nodes.select("node", "radius", "size").toDF("neighbour", "other_radius", "links")
@@ -135,12 +154,14 @@ def near_duplicate_vectors(
     embedding = F.col("embedding")
     usable = F.col("group").isNotNull() & is_finite(embedding) & F.exists(embedding, lambda x: x != 0)
     _, dimension = count_and_dimension(rows.where(usable), "embedding")
-    fields = "vector array<double>, sketch binary, code long"
+    fields = "vector array<double>, code long"
     direction = computed(rows.sparkSession, embedding, partial(_directions, dimension, descent.seed), fields)
     points = rows.where(usable).select("vec_id", "group", direction.alias("unit"))
     points = materialize(points.select(F.monotonically_increasing_id().alias("point"), "vec_id", "group", "unit.*"))
 
-    linked, recall = _link(_bundle(points, BUNDLE_RADIUS * _reach(threshold)), threshold, dimension, descent)
+    # At a threshold of 1, rounding must not keep exact copies from their own mean.
+    radius = max(BUNDLE_RADIUS * _reach(threshold), 1e-12)
+    linked, recall = _link(_bundle(points, radius), threshold, dimension, descent)
     unusable = rows.where(~usable).select("vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("component_id"))
     verdict = {"kept": F.col("vec_id").eqNullSafe(F.col("component_id")), "audited_recall": F.lit(recall)}
     return linked.unionByName(unusable).withColumns(verdict)

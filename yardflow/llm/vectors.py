@@ -17,6 +17,15 @@ def length_of(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
 
 
+def direction_of(vector: Column) -> Column:
+    """A vector of doubles scaled to length 1. The components of a zero vector become null."""
+
+    def scaled(squares: Column) -> Column:
+        return F.transform(vector, lambda x: F.try_divide(x, F.sqrt(squares)))
+
+    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x, scaled)
+
+
 def distance(left: Column, right: Column) -> Column:
     """The Euclidean distance between two vectors of the same size."""
     return length_of(F.zip_with(left, right, lambda x, y: x - y))
