@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers on held-out texts. The junk and the insults are made up for the tests."""
 
 import random
+import string
 
 import numpy as np
 import pytest
@@ -72,6 +73,25 @@ def test_document_labels_teach_which_sentence_offends(spark, bounds):
     assert {row.score for row in found if row.doc_id in (9001, 9002, 9003)} == {min(row.score for row in found)}
 
 
+def test_thousands_of_cues_are_all_learnt(spark):
+    insults = ["".join(random.Random(seed).choices(string.ascii_lowercase, k=12)) for seed in range(600)]
+    rows = [(key, f"{prose(key, 8)} You {insult}!", 1) for key, insult in enumerate(insults * 5)]
+    rows += [(key, f"{prose(key, 8)} You too!", 0) for key in range(3_000, 10_000)]
+    model = toxicity.fit_toxicity_model(documents(spark, rows, ", toxic int"))
+    scores, _ = model.score(0.5, [f"{prose(-1)} You {word}!".encode() for word in ["too", *insults]])
+    assert len(model.cues) > 3_000 and scores[0] < 0.5 <= scores[1:].min()
+
+
+def test_a_much_copied_toxic_text_does_not_crowd_out_other_insults(spark):
+    rng = random.Random(0)
+    rant = " ".join("".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(500))
+    rows = [(key, f"İß {prose(key)}", 0) if key % 10 else (key, insulting(key)[0], 1) for key in range(400)]
+    rows += [(key, rant, 1) for key in range(400, 460)]
+    model = toxicity.fit_toxicity_model(documents(spark, rows, ", toxic int"))
+    [insulted, clean], _ = model.score(0.5, [insulting(1_000)[0].encode(), prose(1_000).encode()])
+    assert clean < 0.5 <= insulted
+
+
 def test_a_document_score_is_the_noisy_or_of_its_sentences():
     model = toxicity.ToxicityModel(np.zeros(0, np.int64), np.zeros(0), bias=0.0, leak=-np.inf)
     scores, sentences = model.score(0.5, [b"One. Two 2.5!\n\n... three", b"?!"])

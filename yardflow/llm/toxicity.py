@@ -30,6 +30,9 @@ CUE_BITS = 44
 
 # A cue enters the model if its G statistic, which weighs it against chance, is at least this.
 MIN_EVIDENCE = 7.0
+# It must also seem to turn this share of its otherwise clean holders toxic. In a large sample even everyday words
+# beat chance, if only because toxic texts are a little longer.
+MIN_POWER = 0.1
 
 STEPS = 600
 LEARNING_RATE = 0.1
@@ -128,8 +131,8 @@ def _count_cues(batch: pa.RecordBatch) -> Iterator[Columns]:
         yield cue[starts], np.diff(starts, append=len(cue)), np.add.reduceat(toxic[text], starts)
 
 
-def _telling_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """The cues that toxic documents hold more often than chance would have it, the most telling first."""
+def _telling_cues(sample: DataFrame) -> np.ndarray:
+    """All cues that toxic documents hold clearly more often than chance would have it, the most telling first."""
     documents, toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic or toxic == documents:
         return np.zeros(0, np.int64)
@@ -142,8 +145,9 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
 
     holders, hits = F.col("holders"), F.col("toxic")
     evidence = surprise(holders, hits) + surprise(documents - holders, toxic - hits)
-    telling = counts.where((hits * documents > holders * toxic) & (evidence >= MIN_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "cue").limit(max_cues).toArrow()["cue"].to_numpy()
+    power = (hits / holders - toxic / documents) / (1 - toxic / documents)
+    telling = counts.where((power >= MIN_POWER) & (evidence >= MIN_EVIDENCE))
+    return telling.orderBy(evidence.desc(), "cue").toArrow()["cue"].to_numpy()
 
 
 def _bags(cues: np.ndarray, texts: list[bytes]) -> Columns:
@@ -183,16 +187,16 @@ def _fit_noisy_or(bags: pa.Table, cues: np.ndarray, seed: int) -> ToxicityModel:
 
 @scratch_scope()
 def fit_toxicity_model(
-    labelled: DataFrame, sample_size: int = 20_000, max_hits: int = 1_000_000, max_cues: int = 2048, seed: int = 0
+    labelled: DataFrame, sample_size: int = 20_000, max_hits: int = 1_000_000, seed: int = 0
 ) -> ToxicityModel:
     """Fit the model to documents whose `toxic` is 1 or 0. Rows with a null label are left out.
 
     It learns from a seeded sample of at most `sample_size` whole texts, and of no more than hold
-    `max_hits` occurrences of the `max_cues` most telling cues. Unless both labels occur, no cue is learnt.
+    `max_hits` occurrences of telling cues. The cues may be of any number. Unless both labels occur, there are none.
     """
     labelled = labelled.select("doc_id", "text", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     sample = materialize(seeded_sample(labelled, "doc_id", sample_size, seed))
-    cues = _telling_cues(sample, max_cues)
+    cues = _telling_cues(sample)
     bags = with_text_results(sample, partial(_bags, cues), "sentences long, holders array<long>, cues array<long>")
     bags = with_offsets(materialize(bags.drop("text")), [F.hash("doc_id"), "doc_id"], F.size("cues"))
     fitting = bags.where(F.col("offset") + F.size("cues") <= max_hits)
