@@ -22,13 +22,14 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardflow.llm.arrays import bounded_slices, flatten, lists_of, offsets_of, run_members, run_starts, split_runs
 from yardflow.llm.components import merge_groups
 from yardflow.llm.tasks import Columns, map_batches
-from yardflow.operators.skew import spread
+from yardflow.operators.ordered import sum_after, sum_before, with_running
+from yardflow.operators.skew import Pieces, spread
 from yardflow.sources.scratch import materialize
 
 BITS = 64
@@ -95,13 +96,17 @@ def _cut_pages(page_size: int, batch: pa.RecordBatch) -> Iterator[Columns]:
 
 
 def build_pages(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Store the index of distinct fingerprints, in column `node`. A page is named by its first Gray `rank`."""
+    """Store the index of distinct fingerprints, in column `node`.
+
+    A page is named by its first Gray `rank`. The pages that one task cuts form a `volume`, numbered in Gray order.
+    """
     layouts = layouts_for(fingerprints.count(), max_distance)
     place = "layout int, root long, rank long"
     entries = map_batches(fingerprints.select("node"), partial(_entries, layouts), f"{place}, fingerprint long")
     in_order = entries.repartitionByRange("layout", "rank").sortWithinPartitions("layout", "rank")
     page = f"{place}, ones long, zeros long, members array<long>"
-    return materialize(map_batches(in_order, partial(_cut_pages, PAGE_SIZE), page))
+    pages = map_batches(in_order, partial(_cut_pages, PAGE_SIZE), page)
+    return materialize(pages.withColumn("volume", F.spark_partition_id()))
 
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
@@ -110,11 +115,11 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
 
 def close_pages(pages: DataFrame, max_distance: int) -> DataFrame:
     """Descend from the roots to the pairs of different pages, (left_rank, right_rank), that no node rules out."""
-    tree = ["layout", "root"]
-    in_tree = Window.partitionBy(*tree)
-    place, size = F.row_number().over(in_tree.orderBy("rank")) - 1, F.count("*").over(in_tree)
-    heads = materialize(pages.drop("members").withColumns({"place": place, "size": size}).where(F.col("size") > 1))
-    most_pages, spans = heads.agg(F.max("size")).first()[0] or 0, [1]
+    tree, by_volume = ["layout", "root"], Pieces(F.lit(True), F.col("volume"))
+    counts = {"place": sum_before(F.lit(1)), "later": sum_after(F.lit(1))}
+    heads = with_running(pages.drop("members"), tree, ["rank"], by_volume, **counts)
+    heads = materialize(heads.dropna("all", subset=list(counts)).fillna(0))
+    most_pages, spans = heads.agg(F.max("place") + 1).first()[0] or 0, [1]
     while spans[0] * PAGES_PER_NODE < most_pages:
         spans.insert(0, spans[0] * PAGES_PER_NODE)
 
@@ -187,7 +192,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
     pages = build_pages(fingerprints, max_distance)
-    contents, pairs = pages.drop("ones", "zeros"), close_pages(pages, max_distance)
+    contents, pairs = pages.drop("ones", "zeros", "volume"), close_pages(pages, max_distance)
     for side in ("left", "right"):
         pairs = pairs.join(_side(contents, side), ["layout", "root", f"{side}_rank"])
     searches = pairs.unionByName(_side(contents.where(F.size("members") > 1), "left"), allowMissingColumns=True)
