@@ -1,6 +1,8 @@
 """Searches among embeddings against all pairs."""
 
 import math
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,9 @@ from yardflow.llm import embedding_dedup, nn_descent, top_k
 from yardflow.llm.embedding_dedup import near_duplicate_vectors
 from yardflow.llm.nn_descent import Descent
 from yardflow.llm.vectors import quantised
+from yardflow.operators.skew import HeavyKeys
+from yardflow.session import session_settings
+from yardflow.sources.scratch import materialize
 
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
 
@@ -92,6 +97,20 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch):
     assert_same_rows(found, expected + [(key, 0, key, True, 1.0) for key, *_ in odd])
 
 
+def test_a_vast_bundle_meets_its_neighbours_in_small_tiles_on_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_SIZE", 20)
+    point = F.col("id").alias("point")
+    seats = F.when(point < 600, 0).otherwise(point).alias("node"), (point % 30).alias("tile")
+    members = spark.range(700).select(point, F.array(F.lit(1.0)).alias("vector"), *seats)
+    visits = spark.range(600, 700).selectExpr("id AS node", "1L AS size", "0L AS host", "29L AS last_tile")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tiles = embedding_dedup.facing_tiles(materialize(visits), materialize(members), HeavyKeys("node", {0: 600}))
+        tiles = tiles.select("guests.point", "residents.point", F.spark_partition_id()).collect()
+    met = [pair for guests, residents, _ in tiles for pair in product(guests, residents)]
+    assert sorted(met) == list(product(range(600, 700), range(600)))
+    assert len(tiles) == 5 * 30 and max(Counter(task for *_, task in tiles).values()) <= len(tiles) / 3
+
+
 def test_repeated_unnamed_short_and_huge_vectors_link_like_any_other(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1e300, 1e298]), (2, [1e-300]), (None, [0.0, 1.0])]
     expected = [*[(1, 3, 1, True)] * 2, (None, 3, 1, False), (2, 3, 1, False), (None, 0, None, True)]

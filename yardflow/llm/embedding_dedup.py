@@ -18,13 +18,13 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardflow.llm.arrays import flatten, lists_of, matrix_of, offsets_of
+from yardflow.llm.arrays import lists_of, matrix_of, offsets_of
 from yardflow.llm.components import with_components
 from yardflow.llm.nn_descent import SKETCH_ERROR, Descent, close_pairs, sign_codes
 from yardflow.llm.tasks import Columns, computed, map_batches
 from yardflow.llm.vectors import count_and_dimension, direction_of, distance, is_finite
 from yardflow.operators.relational import union_all
-from yardflow.operators.skew import find_heavy_keys, salted_join
+from yardflow.operators.skew import HeavyKeys, find_heavy_keys, salted_join, spread
 from yardflow.sources.scratch import materialize
 
 # The radius of a bundle, as a share of the reach. It must be below one half.
@@ -79,51 +79,72 @@ def _bundle(points: DataFrame, radius: float) -> DataFrame:
     return materialize(union_all(placed))
 
 
+def _matrices(tiles: pa.ListArray, dimension: int) -> list[np.ndarray]:
+    vectors = matrix_of(tiles.flatten().field("vector"), dimension)
+    return np.split(vectors, offsets_of(tiles.value_lengths().to_numpy())[1:-1])
+
+
 def _compare_tiles(threshold: float, dimension: int, batch: pa.RecordBatch) -> Iterator[Columns]:
-    """For each point of a tile, its number of links into another tile."""
-    (points, sizes), other_sizes = flatten(batch["points"]), batch["others"].value_lengths().to_numpy()
-    tiles = np.split(matrix_of(batch["vectors"].flatten(), dimension), offsets_of(sizes)[1:-1])
-    others = np.split(matrix_of(batch["others"].flatten(), dimension), offsets_of(other_sizes)[1:-1])
-    links = np.concatenate([(own @ other.T >= threshold).sum(axis=1) for own, other in zip(tiles, others, strict=True)])
-    node, neighbour = (np.repeat(batch[name].to_numpy(), sizes) for name in ("node", "neighbour"))
-    yield node[links > 0], neighbour[links > 0], points[links > 0], links[links > 0]
-
-
-def _checked_links(pairs: DataFrame, members: DataFrame, threshold: float, dimension: int) -> DataFrame:
-    """Compare the members of pairs of nodes in double precision: (node, neighbour, point, links)."""
-    tiles = members.join(pairs.select("node"), "node", "left_semi").groupBy("node", "tile")
-    tiles = tiles.agg(F.collect_list(F.struct("point", "vector")).alias("members"))
-    own = tiles.select("node", F.col("members.point").alias("points"), F.col("members.vector").alias("vectors"))
-    others = tiles.select(F.col("node").alias("neighbour"), F.col("members.vector").alias("others"))
-    compared = pairs.select("node", "neighbour").join(own, "node").join(others, "neighbour")
-    compare = partial(_compare_tiles, threshold, dimension)
-    return materialize(map_batches(compared, compare, "node long, neighbour long, point long, links long"))
+    """For each point of two tiles, its number of links into the other one."""
+    sides = batch["guests"], batch["residents"]
+    facing = zip(*(_matrices(side, dimension) for side in sides), strict=True)
+    linked = (guests @ residents.T >= threshold for guests, residents in facing)
+    counts = zip(*((matrix.sum(axis=1), matrix.sum(axis=0)) for matrix in linked), strict=True)
+    for side, links in zip(sides, map(np.concatenate, counts), strict=True):
+        node, point = (side.flatten().field(name).to_numpy() for name in ("node", "point"))
+        host = np.repeat(batch["host"].to_numpy(), side.value_lengths().to_numpy())
+        yield [column[links > 0] for column in (node, host, point, links)]
+
+
+def facing_tiles(visits: DataFrame, members: DataFrame, heavy: HeavyKeys) -> DataFrame:
+    """The tiles of `guests` and `residents` to compare when each `node`, of some `size`, visits a `host`.
+
+    All guests of a host share tiles, however many nodes they come from, and these travel to each of
+    the host's own tiles, up to its `last_tile`. So a vast host is neither copied nor brought to one task.
+    """
+    members = members.select("node", "point", "vector", "tile")
+    tile = F.collect_list(F.struct("node", "point", "vector"))
+    hosts = visits.groupBy("host", "last_tile").agg(F.ceil(F.sum("size") / TILE_SIZE).alias("parties"))
+    guests = salted_join(members, visits.select("node", "host").join(hosts, "host"), ["node"], heavy)
+    guests = guests.groupBy("host", "last_tile", F.pmod(F.xxhash64("point"), "parties")).agg(tile.alias("guests"))
+    guests = guests.select("host", "guests", F.explode(F.sequence(F.lit(0), F.col("last_tile"))).alias("tile"))
+    residents = salted_join(members, hosts.select(F.col("host").alias("node")), ["node"], heavy, "left_semi")
+    residents = residents.groupBy(F.col("node").alias("host"), "tile").agg(tile.alias("residents"))
+    return spread(guests, ["host", "tile"]).join(residents, ["host", "tile"])
 
 
 def _link(members: DataFrame, threshold: float, dimension: int, descent: Descent) -> tuple[DataFrame, float]:
     """The `n_links` and `component_id` of every member, and the audited recall."""
+    heavy = find_heavy_keys(members, "node")
     nodes = members.groupBy("node").agg(
         F.min("group").alias("group"),
         F.min("centre").alias("centre"),
         F.max("distance").alias("radius"),
         F.count("*").alias("size"),
+        F.max("tile").alias("last_tile"),
         F.min("vec_id").alias("first_id"),
     )
     sketch = computed(nodes.sparkSession, F.col("centre"), partial(_sketches, dimension), "sketch binary")["sketch"]
     nodes = materialize(nodes.withColumn("sketch", sketch).drop("centre"))
     pairs, recall = close_pairs(nodes, _reach(threshold), descent)
-    pairs = pairs.union(pairs.select("neighbour", "node", "gap")).join(nodes.select("node", "radius"), "node")
-    others = nodes.select("node", "radius", "size").toDF("neighbour", "other_radius", "links")
+    pairs = pairs.union(pairs.select("neighbour", "node", "gap")).join(nodes.select("node", "radius", "size"), "node")
+    others = nodes.select("node", "radius", "size", "last_tile").toDF("neighbour", "other_radius", "links", "last_tile")
     pairs = materialize(pairs.join(others, "neighbour"))
     farthest = F.col("gap") + 2 * (F.col("radius") + F.col("other_radius")) + SKETCH_ERROR
-    certain = pairs.where(farthest <= _reach(threshold))
-    checked = _checked_links(pairs.where(farthest > _reach(threshold)), members, threshold, dimension)
+    certain, doubtful = pairs.where(farthest <= _reach(threshold)), pairs.where(farthest > _reach(threshold))
+
+    # Of two nodes in doubt, the smaller visits the larger, and their members are compared in double precision.
+    visits = doubtful.where(F.array("size", "node") < F.array("links", "neighbour"))
+    tiles = facing_tiles(visits.withColumnRenamed("neighbour", "host"), members, heavy)
+    compare = partial(_compare_tiles, threshold, dimension)
+    checked = materialize(map_batches(tiles, compare, "node long, neighbour long, point long, links long"))
 
-    links = union_all(found.select("node", "neighbour") for found in (certain, checked)).where("node < neighbour")
+    links = certain.where("node < neighbour"), checked.where("node != neighbour")
+    links = union_all(found.select("node", "neighbour") for found in links).distinct()
     shared = certain.groupBy("node").agg(F.sum("links").alias("shared_links"))
-    nodes = with_components(nodes.select("node", "first_id", "size").join(shared, "node", "left"), links.distinct())
+    nodes = with_components(nodes.select("node", "first_id", "size").join(shared, "node", "left"), links)
     own = checked.groupBy("point").agg(F.sum("links").alias("own_links"))
-    linked = salted_join(members.select("point", "vec_id", "node"), nodes, ["node"], find_heavy_keys(members, "node"))
+    linked = salted_join(members.select("point", "vec_id", "node"), nodes, ["node"], heavy)
     linked = linked.join(own, "point", "left").fillna(0, ["shared_links", "own_links"])
     n_links = F.col("size") - 1 + F.col("shared_links") + F.col("own_links")
     return linked.select("vec_id", n_links.alias("n_links"), "component_id"), recall
