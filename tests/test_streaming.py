@@ -1,6 +1,7 @@
 """Streams store what a batch over all rows would, despite disorder, repeats, restarts and replays."""
 
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -96,6 +97,16 @@ def test_sessions_equal_the_batch_result(landing):
     assert_matches_sql(tracking.count_session_stacks(stored), sql.HANDLING_SESSIONS, landing.data_dir)
 
 
+def test_sessions_of_heavy_keys_are_joined_across_their_spans_of_time(landing, every_key_is_heavy):
+    midnight = at("2022-01-02 00:00")
+    minutes = [*range(-40, 3_000, 20), *range(4_000, 9_000, 31)]
+    lifts = [lift(7, stack, str(midnight + timedelta(minutes=minute))) for minute in minutes for stack in ("S1", "S2")]
+    landing.tables["item_location"] += lifts
+    stored = landing.run(tracking.stream_handling_sessions, "item_location").read(tracking.HANDLING_SESSIONS)
+    data_dir = write_extracts(landing.folder / "busy", **landing.tables)
+    assert_matches_sql(tracking.count_session_stacks(stored), sql.HANDLING_SESSIONS, data_dir)
+
+
 def test_star_fact_equals_the_batch_result(landing):
     def start(history, target):
         return loading.stream_star_fact(landing.static.replace(item_location=history), target)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardflow.entities.history import positions
 from yardflow.functions.clock import MINUTE, duration, time_slot
 from yardflow.incremental.keyed import KEYS_PER_PART, merge_by_key
+from yardflow.operators.ordered import max_before, with_running
+from yardflow.operators.skew import time_pieces
+from yardflow.sources.scratch import materialize
 from yardflow.sources.store import Update
 from yardflow.streaming.runner import StreamTarget, first_sightings
 
@@ -55,13 +58,18 @@ def _bursts(new_lifts: DataFrame, gap: int) -> DataFrame:
 
 
 def _join_sessions(sessions: DataFrame, gap: int) -> DataFrame:
-    """Join sessions that lie within `gap` of each other. A key has at most two rows per slot of time."""
-    by_start = Window.partitionBy("item_key").orderBy("session_start", "session_end")
-    reach = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1)) + duration(gap)
+    """Join sessions that lie within `gap` of each other. A heavy key is scanned in spans of time, side by side."""
+    key, order = ["item_key"], ["session_start", "session_end"]
+    pieces = time_pieces(sessions, "item_key", "session_start")
+    scanned = with_running(sessions, key, order, pieces, reach=max_before(F.col("session_end")))
+    opens = F.col("reach").isNull() | (F.col("session_start") > F.col("reach") + duration(gap))
+    marked = scanned.withColumn("continues", ~opens).drop("reach")
+    # Of rows with equal times, the one that opens the session must come first in the second pass too.
+    opening = F.when(~F.col("continues"), F.col("session_start"))
+    marked, order = materialize(marked) if pieces else marked, [*order, "continues"]
     return (
-        sessions.withColumn("opens", F.col("session_start") > reach)
-        .withColumn("session", F.count_if("opens").over(by_start))
-        .groupBy("item_key", "session")
+        with_running(marked, key, order, pieces, opened=max_before(opening))
+        .groupBy("item_key", F.coalesce(opening, "opened").alias("session"))
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
