@@ -115,11 +115,12 @@ def test_a_query_is_shown_or_written(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/months").count() == 24
 
 
-def test_csv_options_a_retry_and_a_withdrawal(run, count, tmp_path):
+def test_csv_options_a_retry_a_compaction_and_a_withdrawal(run, count, tmp_path):
     write_files(tmp_path / "drops", {"monday/5_ITEM_OOG.csv": "ITEM_KEY\n1\n20\nnone\n"})
     run("csv-to-wide-mart @drops @staging @warehouse")
     assert run("retry-csv @drops @staging --null-mark none --min-key 10 --date-form d.M.yyyy") == "1 recovered files\n"
     assert count("staging", "item_oog") == 2
+    assert run("compact @staging --verify").count("true") == len(STAGING_COLUMNS)
     assert "boxes_before" in run("withdraw @staging @warehouse monday")
     assert count("staging", "item_oog") == 0
 

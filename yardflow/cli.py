@@ -31,6 +31,7 @@ from yardflow.sources.metastore import Namespace
 from yardflow.sources.store import TableStore
 from yardflow.sources.typed_csv import CellFormat
 from yardflow.staging.cleaning import stage_extracts
+from yardflow.staging.compaction import ROWS_PER_LOAD, compact_loads, compaction_report
 from yardflow.staging.csv_load import LoadSettings, load_csv_folder, retry_refused_files
 from yardflow.staging.database_load import database_extracts, stage_in_database
 from yardflow.staging.dictionary import STAGING, WAREHOUSE, read_dictionary
@@ -127,6 +128,15 @@ def _retry_csv(spark: SparkSession, args: Namespace) -> None:
     print(f"{retry_refused_files(args.source, TableStore(spark, args.staging), _load_settings(args))} recovered files")
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small loads of the CSV staging tables into few large ones."""
+    staging = TableStore(spark, args.staging)
+    before = staging.snapshot()
+    compact_loads(staging, args.rows_per_load)
+    if args.verify:
+        compaction_report(before, staging.snapshot()).show(truncate=False)
+
+
 def _withdraw(spark: SparkSession, args: Namespace) -> None:
     """Take delivery folders back out of staging, restate the wide mart, and show what changes."""
     stores = TableStore(spark, args.staging), TableStore(spark, args.warehouse)
@@ -293,6 +303,9 @@ def build_parser() -> ArgumentParser:
     command(_publish, "store", "namespace")
     _with_csv_options(command(_load_csv, "source", "staging"))
     _with_csv_options(command(_retry_csv, "source", "staging"))
+    sub = command(_compact, "staging")
+    sub.add_argument("--rows-per-load", type=int, default=ROWS_PER_LOAD, help="the most rows of a merged load")
+    sub.add_argument("--verify", action="store_true", help="read all rows before and after, and compare checksums")
     withdraw = command(_withdraw, "staging", "warehouse", codes=True)
     withdraw.add_argument("folders", nargs="+", help="the delivery folders, relative to the source")
     command(_ingest, *dictionaries, "source", "target").add_argument("--keep-missing-dates", action="store_true")
