@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.llm.builders import ODD_ROWS, documents, words_of
-from yardflow.llm.mixing import cyclic_weights, mix_sources, route, share_out
+from yardflow.llm.mixing import cyclic_weights, mix_sources, route, share_out, whole_quotas
 from yardflow.llm.words import word_count
 
 
@@ -22,6 +22,11 @@ def test_the_excess_of_a_full_source_is_shared_again_until_none_is_above():
     assert targets == {"a": 30, "b": 45, "c": 15, "d": 30, "unweighted": 0}
 
 
+def test_whole_quotas_add_up_to_the_budget():
+    targets = share_out(12, dict.fromkeys("abcd", 1), {"a": 9, "b": 2, "c": 9, "d": 9})
+    assert whole_quotas(targets) == {"a": 3, "b": 2, "c": 3, "d": 4}
+
+
 @pytest.mark.parametrize("seed", range(25))
 def test_the_flow_is_the_cheapest_of_the_largest(seed):
     rng = random.Random(seed)
@@ -69,3 +74,26 @@ def test_odd_rows_are_sized_whole_and_never_taken_over_three_times(spark):
     assert_same_rows(mix.sources.drop("routed"), expected)
     copies = mix.documents.select("doc_id", F.size("drawn_for"))
     assert_same_rows(copies, [(key, 1 if key == 9006 else 3) for key, _ in ODD_ROWS])
+
+
+def taken_by_source(mix):
+    return dict(mix.documents.select(F.explode("drawn_for"), "words").groupBy("col").sum("words").collect())
+
+
+def test_a_very_long_document_at_the_end_of_a_quota_gives_way_to_short_ones(spark):
+    rng, sources = random.Random(0), [f"source {number}" for number in range(12)]
+    sizes = [(source, rng.randint(0, 200) if place else 500_000) for source in sources for place in range(1_500)]
+    docs = documents(spark, [(key, None, *row) for key, row in enumerate(sizes)], ", source string, words long")
+    mix = mix_sources(docs, F.array("source"), F.col("words"), dict.fromkeys(sources, 1), budget=12 * 80_000)
+    assert taken_by_source(mix) == pytest.approx(dict.fromkeys(sources, 80_000), abs=100)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_sources_that_share_uneven_documents_stay_within_one_document_of_their_flows(spark, seed):
+    rng, weights = random.Random(seed), {"a": 1, "b": 9, "c": 2, "d": 1}
+    sizes = [rng.choice([0, 1, 7, 30, 400]) for _ in range(40)]
+    docs = documents(spark, [(key, None, size) for key, size in enumerate(sizes)], ", words long")
+    mix = mix_sources(docs, F.lit(list(weights)), F.col("words"), weights, budget=(seed + 1) * sum(sizes), seed=seed)
+    taken = taken_by_source(mix)
+    assert all(abs(taken.get(row.source, 0) - row.routed) <= 400 for row in mix.sources.collect())
+    assert_same_rows(mix.documents.select(F.size("drawn_for")), [(seed + 1,)] * len(sizes))

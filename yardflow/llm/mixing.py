@@ -12,9 +12,9 @@ from collections import Counter, deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardflow.llm.frames import lot, with_offsets
@@ -28,6 +28,10 @@ Weights = Mapping[Source, float]
 # The flow network is solved in one process and its result is broadcast. A larger one is an error.
 MAX_PATTERNS = 200_000
 
+# A flow that ends inside a document looks this many documents ahead for a closer fit, and may pass over this many.
+LOOK_AHEAD = 1_000
+MAX_SKIPS = 16
+
 
 def cyclic_weights(sources: Sequence[Source], cycle: Sequence[float] = (1, 2, 3)) -> Weights:
     """Deal the weights of `cycle` to the sources over and over, in code point order with null last."""
@@ -45,6 +49,12 @@ def share_out(budget: int, weights: Weights, limits: Mapping[Source, int]) -> di
     return targets
 
 
+def whole_quotas(targets: Mapping[Source, Fraction]) -> dict[Source, int]:
+    """Round each target up or down so that their total stays the same."""
+    edges = map(int, accumulate(targets.values(), initial=0))
+    return {source: end - start for source, (start, end) in zip(targets, pairwise(edges), strict=True)}
+
+
 def _augmenting_path(
     start: Pattern, flows: Mapping[Source, Counter], unmet: Mapping[Source, int], dead_ends: set[Source]
 ) -> list[tuple[Pattern, Source]]:
@@ -85,25 +95,58 @@ def route(sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], max_epochs
     return flows
 
 
+def _closest_end(ahead: Column, stop: Column, skips: Column) -> Column:
+    """The `last` lot to read, and the lots `skipped` before it, that bring a flow closest to its `stop`.
+
+    `ahead` holds the documents from the one that the stop falls in. Each that fits the remaining gap
+    is read, and up to `skips` that don't are passed over. The miss is at most half of that first document.
+    """
+
+    def end(miss: Column, last: Column, skipped: Column) -> Column:
+        return F.struct(F.abs(miss).alias("miss"), last.alias("last"), skipped.alias("skipped"))
+
+    def walk(gap: Column, skipped: Column, best: Column) -> Column:
+        return F.struct(gap.alias("gap"), skipped.alias("skipped"), best.alias("best"))
+
+    def step(so_far: Column, document: Column) -> Column:
+        left, skipped = so_far["gap"] - document["size"], so_far["skipped"]
+        best = F.least(so_far["best"], end(left, document["lot"], skipped))
+        return (
+            F.when(F.size(skipped) > skips, so_far)
+            .when(left >= 0, walk(left, skipped, best))
+            .otherwise(walk(so_far["gap"], F.concat(skipped, F.array(document["lot"])), best))
+        )
+
+    gap, none = stop - ahead[0]["offset"], F.array().cast("array<long>")
+    return F.aggregate(ahead, walk(gap, none, end(gap, ahead[0]["lot"] - 1, none)), step)["best"]
+
+
 def _marks(sized: DataFrame, sizes: Mapping[str, int], flows: Mapping[Source, Counter]) -> DataFrame:
     """For each pattern, the `marks` at which its sources stop reading it, one after the other.
 
-    A mark is a number of whole `epochs` and the `last` lot of a partial one. A document that a flow
-    ends in is read if most of it lies before that end.
+    A mark is a number of whole `epochs` and the `end` of a partial one. Only a pattern's last source
+    may pass over documents, since the next source reads on from where any other one stops.
     """
     stops, start = [], 0
     for key, size in sizes.items():
         pattern, read = tuple(json.loads(key)), 0
-        for turn, source in enumerate(source for source in pattern if flows[source][pattern]):
+        readers = [source for source in pattern if flows[source][pattern]]
+        for turn, source in enumerate(readers, start=1):
             read += flows[source][pattern]
-            stops.append((key, turn, source, read // size, start + read % size))
+            stops.append((key, turn, source, read // size, start + read % size, MAX_SKIPS * (turn == len(readers))))
         start += size
-    stops = literal_table(sized.sparkSession, stops, "pattern string, turn int, source string, epochs int, stop long")
+    columns = "pattern string, turn int, source string, epochs int, stop long, skips int"
+    stops = literal_table(sized.sparkSession, stops, columns)
     lots = sized.groupBy("pattern", "lot").agg(F.sum("size").alias("size"))
     tape = with_offsets(lots, ["pattern", "lot"], F.col("size")).join(F.broadcast(stops), "pattern")
-    last = F.max(F.when(2 * F.col("offset") + F.col("size") < 2 * F.col("stop"), F.col("lot")).otherwise(-1))
-    marks = tape.groupBy("pattern", "turn", "source", "epochs").agg(last.alias("last"))
-    in_turn = F.sort_array(F.collect_list(F.struct("turn", "source", "epochs", "last")))
+    unread = tape.where(F.col("offset") + F.greatest("size", F.lit(1)) > F.col("stop"))
+    # Spark applies this limit before the shuffle too, so a vast pattern doesn't come to one task.
+    place = F.row_number().over(Window.partitionBy("pattern", "turn").orderBy("lot"))
+    nearest = unread.withColumn("place", place).where(F.col("place") <= LOOK_AHEAD)
+    ahead = F.sort_array(F.collect_list(F.struct("lot", "offset", "size")))
+    marks = nearest.groupBy(stops.columns).agg(ahead.alias("ahead"))
+    marks = marks.withColumn("end", _closest_end(F.col("ahead"), F.col("stop"), F.col("skips")))
+    in_turn = F.sort_array(F.collect_list(F.struct("turn", "source", "epochs", "end")))
     return materialize(marks.groupBy("pattern").agg(in_turn.alias("marks")))
 
 
@@ -135,7 +178,8 @@ def mix_sources(
     `sources` is the array of sources that a document belongs to and `size` its tokens. `weights` may be
     a function of the sources found. The budget defaults to the size of the corpus. A target stops at
     `max_epochs` times its source's size. Sources that compete for the same documents may be routed
-    less than their targets. What a source takes of a pattern is within one document of its flow.
+    less than their targets. What a source takes of a pattern is within one document of its flow, and
+    mostly far closer: a document that is too long for the rest of a flow gives way to shorter ones.
 
     Null is a source like any other. A null array, or a source without a weight, gives nothing. A null
     or negative size counts as 0. The choice depends only on ids, sizes, sources and the seed, so
@@ -155,11 +199,12 @@ def mix_sources(
         weights(list(source_sizes)) if callable(weights) else weights,
         {source: max_epochs * total for source, total in source_sizes.items()},
     )
-    flows = route(sizes, {source: round(target) for source, target in targets.items()}, max_epochs)
+    flows = route(sizes, whole_quotas(targets), max_epochs)
     report = [(source, total, float(targets[source]), flows[source].total()) for source, total in source_sizes.items()]
 
     def read_up_to(drawn: Column, mark: Column) -> Column:
-        copies = mark["epochs"] + (F.col("lot") <= mark["last"]).cast("int")
+        once_more = (F.col("lot") <= mark["end"]["last"]) & ~F.array_contains(mark["end"]["skipped"], F.col("lot"))
+        copies = mark["epochs"] + once_more.cast("int")
         return F.concat(drawn, F.array_repeat(mark["source"], copies - F.size(drawn)))
 
     marks, nothing = _marks(sized, by_key, flows), F.array().cast("array<string>")
