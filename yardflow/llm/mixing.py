@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardflow.llm.frames import lot, with_offsets
+from yardflow.llm.frames import LOTS, lot, with_offsets
 from yardflow.operators.relational import collect_bounded, literal_table
 from yardflow.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ Weights = Mapping[Source, float]
 # The flow network is solved in one process and its result is broadcast. A larger one is an error.
 MAX_PATTERNS = 200_000
 
-# A flow that ends inside a document looks this many documents ahead for a closer fit, and may pass over this many.
+# A flow that ends inside a document looks about this many documents ahead for a closer fit, and may skip this many.
 LOOK_AHEAD = 1_000
 MAX_SKIPS = 16
 
@@ -140,9 +140,10 @@ def _marks(sized: DataFrame, sizes: Mapping[str, int], flows: Mapping[Source, Co
     lots = sized.groupBy("pattern", "lot").agg(F.sum("size").alias("size"))
     tape = with_offsets(lots, ["pattern", "lot"], F.col("size")).join(F.broadcast(stops), "pattern")
     unread = tape.where(F.col("offset") + F.greatest("size", F.lit(1)) > F.col("stop"))
-    # Spark applies this limit before the shuffle too, so a vast pattern doesn't come to one task.
-    place = F.row_number().over(Window.partitionBy("pattern", "turn").orderBy("lot"))
-    nearest = unread.withColumn("place", place).where(F.col("place") <= LOOK_AHEAD)
+    # Lots are spread evenly, so a filter on them finds the next documents, and no task has to rank a vast pattern.
+    horizon = F.min("lot") + LOOK_AHEAD * ((LOTS - F.min("lot")) / F.count("*"))
+    horizons = materialize(unread.groupBy("pattern", "turn").agg(horizon.alias("horizon")))
+    nearest = unread.join(F.broadcast(horizons), ["pattern", "turn"]).where(F.col("lot") <= F.col("horizon"))
     ahead = F.sort_array(F.collect_list(F.struct("lot", "offset", "size")))
     marks = nearest.groupBy(stops.columns).agg(ahead.alias("ahead"))
     marks = marks.withColumn("end", _closest_end(F.col("ahead"), F.col("stop"), F.col("skips")))
