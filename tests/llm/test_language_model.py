@@ -64,3 +64,37 @@ def test_the_probabilities_of_all_continuations_add_up_to_one():
     texts = np.array(list(itertools.product(range(16), repeat=3)))
     by_token = learner.model.log10_probabilities(texts.ravel(), np.full(len(texts), 3))
     assert (10 ** by_token.reshape(-1, 3).sum(axis=1)).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_pairs_are_learnt_among_many_words_of_one_ending(spark, monkeypatch):
+    def paired(kinds, shift=0):
+        return " ".join(f"ask{kind}ing answer{(kind + shift) % 600}ing" for kind in kinds)
+
+    monkeypatch.setattr(language_model, "BROADCAST_WORDS", 500)
+    common = " ".join(f"common{word}" for word in range(200))
+    rows = [(key, f"{common} {paired(random.Random(key).sample(range(600), 300))}") for key in range(150)]
+    model = train_language_model(documents(spark, rows))
+    assert sorted(row.symbol for row in model.counts.collect()) == list(range(model.words))
+    kinds = random.Random("held out").sample(range(600), 600)
+    held_out = documents(spark, [(1, paired(kinds)), (2, paired(kinds, shift=300))])
+    fluent, shuffled = sorted(score_documents(held_out, model).collect())
+    assert fluent.base_score == pytest.approx(shuffled.base_score)
+    assert fluent.score > shuffled.score + 300
+
+
+def test_every_symbol_of_a_deep_tree_has_its_own_share_of_one():
+    bands = [(0, 50, 1), (1, 2, 37), (1, 3, 5), (1, 9, 2), (5, 2, 70), (1, 1, 1), (5, 1, 1)]
+    groups, masses, sizes = np.array(bands).T
+    learner = Learner(MaxEnt.from_masses(np.bincount(groups, masses * sizes, 16).reshape(4, 4), 10, bands))
+    symbols = np.arange(sizes.sum())
+    untrained = 10 ** learner.model.log10_probabilities(symbols, np.array([len(symbols)]))
+    assert untrained == pytest.approx(np.repeat(masses, sizes) / (masses @ sizes), rel=1e-5)
+    learner.learn(np.tile(symbols, 200), np.array([200 * len(symbols)]))
+    texts = np.array(list(itertools.product(symbols, repeat=2)))
+    by_token = learner.model.log10_probabilities(texts.ravel(), np.full(len(texts), 2))
+    assert (10 ** by_token[1::2].reshape(len(symbols), -1)).sum(axis=1) == pytest.approx(1, abs=1e-5)
+
+
+def test_the_tables_keep_growing_with_the_corpus():
+    bits = [language_model.table_bits(10**power) for power in range(6, 13)]
+    assert bits == sorted(set(bits))

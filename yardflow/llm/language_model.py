@@ -1,13 +1,14 @@
 """Scoring documents with a language model that is trained on a whole corpus.
 
-Tokens are words, with A-Z in lower case, and one end mark per text. Each token is a symbol of a
-maximum-entropy model: the most frequent words are symbols of their own, and the others are grouped
-by their endings. Within its symbol, a word's probability follows its exact corpus count plus one.
-So the model has a fixed size and the vocabulary, a distributed table, has no limit.
+Tokens are words, with A-Z in lower case, and one end mark per text. Every training word is a symbol of
+its own in a maximum-entropy model, both as a context and as a target. The softmax first picks a group,
+which is a very frequent word or the words of some endings, and then the word in it. The vocabulary is a
+distributed table without a limit, and the tables of weights grow with the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -16,21 +17,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardflow.llm.arrays import lists_of, scramble
-from yardflow.llm.frames import lot, most_used
+from yardflow.llm.arrays import bounded_slices, flatten, lists_of, offsets_of, scramble
+from yardflow.llm.class_tree import Band
+from yardflow.llm.frames import lot, most_used, with_offsets
 from yardflow.llm.maxent import Learner, MaxEnt
-from yardflow.llm.tasks import Columns, map_partitions, map_texts, text_bytes, text_chunks, with_text_results
+from yardflow.llm.tasks import Columns, map_batches, map_partitions, map_texts, with_text_results
 from yardflow.llm.words import Words
+from yardflow.operators.relational import literal_table
 from yardflow.operators.skew import find_heavy_keys, salted_join
 from yardflow.sources.scratch import materialize
 
 ENDING_BYTES = 2
 
-# The counts of this many words are broadcast. All other words meet theirs in a join.
+# The symbols of this many words are broadcast. All other words meet theirs in a join.
 BROADCAST_WORDS = 200_000
+CHUNK_TOKENS = 300_000
+
+# A table of weights has at least this many rows times the root of the number of training tokens.
+ROWS_PER_ROOT = 24
+MIN_HASH_BITS = 14
 
 # A replica learns from about this many tokens. Its changes travel in shards, and are summed this many at a time.
 TOKENS_PER_REPLICA = 3_000_000
@@ -40,23 +48,25 @@ REPLICAS_PER_SUM = 256
 
 @dataclass(frozen=True)
 class Alphabet:
-    """The symbol of each word of the `shortlist`, followed by that of each group of endings."""
+    """The number of the group of each word of the `shortlist`, followed by that of each group of endings."""
 
     shortlist: pa.Array
-    symbols: np.ndarray
-    # For each symbol, the sum of count + 1 over its words. Each group of endings includes one unseen word.
+    groups: np.ndarray
+    # For each group, the sum of count + 1 over its words. Each group of endings includes one unseen word.
     masses: np.ndarray
 
-    def encode(self, tokens: Words) -> np.ndarray:
-        """The symbol of each token."""
-        listed = pc.index_in(tokens.to_arrow(), self.shortlist).fill_null(-1).to_numpy()
-        by_ending = len(self.shortlist) + _ending_groups(tokens, len(self.symbols) - len(self.shortlist))
-        return self.symbols[np.where(listed >= 0, listed, by_ending)]
+    @property
+    def endings(self) -> int:
+        """The number of groups of endings."""
+        return len(self.groups) - len(self.shortlist)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` has the `uses` of every training `word`; there are `words` of them, and `tokens` uses in all."""
+    """`counts` has the `uses` and the `symbol` of every training `word`: `words` of them, with `tokens` uses in all.
+
+    The symbols from `words` on stand for the unseen words of each group of endings.
+    """
 
     counts: DataFrame
     tokens: int
@@ -82,7 +92,7 @@ def _count_words(groups: int, texts: list[bytes]) -> Columns:
 
 
 def _alphabet(counts: DataFrame, size: int, groups: int) -> Alphabet:
-    """Number the symbols by falling frequency, so that each class holds symbols of like frequency."""
+    """Number the groups by falling frequency, so that each class holds groups of like frequency."""
     listed, by_ending = most_used(counts, size - groups), np.ones(groups)
     for ending, mass in counts.groupBy("ending").agg(F.sum(F.col("uses") + 1)).collect():
         by_ending[ending] += mass
@@ -92,81 +102,164 @@ def _alphabet(counts: DataFrame, size: int, groups: int) -> Alphabet:
     return Alphabet(listed["word"].combine_chunks(), np.argsort(order), np.pad(masses[order], (0, size - len(masses))))
 
 
-def _train_replica(shared: Broadcast[tuple[Alphabet, MaxEnt]], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Learn from a partition, and emit the change of the weights, times the tokens behind it."""
-    alphabet, maxent = shared.value
-    learner, learnt = Learner(maxent), 0
-    for _, texts in (chunk for batch in batches for chunk in text_chunks(batch["text"])):
-        tokens = _tokens(texts)
-        learner.learn(alphabet.encode(tokens), tokens.per_text)
-        learnt += len(tokens.starts)
+def _number_words(counts: DataFrame, alphabet: Alphabet) -> tuple[DataFrame, list[Band]]:
+    """Give each word a `symbol`, such that the equally frequent words of a group form one band."""
+    listed = literal_table(counts.sparkSession, enumerate(alphabet.shortlist.to_pylist()), "entry int, word binary")
+    entry = F.coalesce("entry", F.col("ending") + len(alphabet.shortlist)).alias("entry")
+    words = counts.join(F.broadcast(listed), "word", "left").select("word", "uses", entry)
+    sizes = sorted(words.groupBy("entry", "uses").count().collect())
+    sizes += [(unseen, 0, 1) for unseen in range(len(alphabet.shortlist), len(alphabet.groups))]
+    numbered = with_offsets(words, ["entry", "uses", "word"], F.lit(1))
+    numbered = materialize(numbered.select("word", "uses", F.col("offset").alias("symbol")))
+    return numbered, [(alphabet.groups[entry], uses + 1, size) for entry, uses, size in sizes]
+
+
+def _untrained_model(docs: DataFrame, width: int, hash_bits: int | None) -> LanguageModel:
+    if width < 2 or width % 2:
+        raise ValueError("width must be even and positive")
+    groups = width**2 // 2
+    counts = map_texts(docs, partial(_count_words, groups), "word binary, ending int, uses long")
+    counts = materialize(counts.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("uses").alias("uses")))
+    words, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("uses"), F.lit(0))).first()
+    alphabet = _alphabet(counts, width**2, groups)
+    counts, bands = _number_words(counts, alphabet)
+    if hash_bits is None:
+        hash_bits = table_bits(tokens)
+    maxent = MaxEnt.from_masses(alphabet.masses.reshape(width, width), hash_bits, bands)
+    return LanguageModel(counts, tokens, words, alphabet, maxent)
+
+
+def table_bits(tokens: int) -> int:
+    """The `hash_bits` that suit a corpus of so many tokens."""
+    return max(MIN_HASH_BITS, (ROWS_PER_ROOT * math.isqrt(tokens)).bit_length())
+
+
+def _symbol_type(words: int, endings: int) -> np.dtype:
+    return np.min_scalar_type(words + endings)
+
+
+def _encode_frequent(shared: Broadcast[pa.Table], words: int, endings: int, texts: list[bytes]) -> Columns:
+    """Each text's symbols, as if all but the frequent words were unseen, and a list of those other words."""
+    tokens, frequent = _tokens(texts), shared.value
+    spelt = tokens.to_arrow()
+    symbols = frequent["symbol"].take(pc.index_in(spelt, frequent["word"])).fill_null(-1).to_numpy()
+    rare = symbols < 0
+    symbols = np.where(rare, words + _ending_groups(tokens, endings), symbols).astype(_symbol_type(words, endings))
+    packed = [own.tobytes() for own in np.split(symbols, np.cumsum(tokens.per_text)[:-1])]
+    return packed, lists_of(spelt.filter(rare), tokens.sum_per_text(rare).astype(np.int64))
+
+
+def _encode(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each row's `doc_id`, its packed `symbols`, and the symbols `found` for its rarer words, by their `places`."""
+    frequent = most_used(model.counts, BROADCAST_WORDS).select(["word", "symbol"]).combine_chunks()
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    encode = partial(_encode_frequent, shared, model.words, model.alphabet.endings)
+    texts = with_text_results(docs.select("doc_id", "text"), encode, "symbols binary, rare array<binary>")
+    texts = materialize(texts.drop("text").withColumn("row", F.monotonically_increasing_id()))
+
+    # A word that is rare in training can still flood the scored texts. One row in a hundred shows that.
+    rare = texts.select("row", F.posexplode("rare").alias("place", "word"))
+    heavy = find_heavy_keys(rare.where(lot("row", 0) % 100 == 0), "word")
+    known = salted_join(rare, model.counts.select("word", "symbol"), ["word"], heavy).select("row", "place", "symbol")
+    known = known.repartition("row").groupBy("row").agg(F.collect_list(F.struct("place", "symbol")).alias("known"))
+    found = F.col("known.place").alias("places"), F.col("known.symbol").alias("found")
+    return materialize(texts.join(known, "row", "left").select("doc_id", "symbols", *found))
+
+
+def _symbol_chunks(words: int, endings: int, batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Whole encoded texts in runs of about `CHUNK_TOKENS`: their rows, their symbols end to end, and their sizes."""
+    kind = _symbol_type(words, endings)
+    sizes = pc.binary_length(batch["symbols"]).to_numpy().astype(np.int64) // kind.itemsize
+    for rows in bounded_slices(sizes, CHUNK_TOKENS):
+        symbols = np.frombuffer(b"".join(batch["symbols"][rows].to_pylist()), kind).astype(np.int64)
+        (places, per_text), (found, _) = flatten(batch["places"][rows]), flatten(batch["found"][rows])
+        rare = np.flatnonzero(symbols >= words)
+        rare_before = np.searchsorted(rare, offsets_of(sizes[rows])[:-1])
+        symbols[rare[np.repeat(rare_before, per_text) + places]] = found
+        yield rows, symbols, sizes[rows]
+
+
+def _train_replica(
+    shared: Broadcast[MaxEnt], words: int, endings: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """Learn from a partition, and emit the change of the weights, in half precision, and the tokens behind it."""
+    learner, learnt = Learner(shared.value), 0
+    for _, symbols, sizes in (chunk for batch in batches for chunk in _symbol_chunks(words, endings, batch)):
+        learner.learn(symbols, sizes)
+        learnt += len(symbols)
     if learnt:
-        changes = np.array_split((learner.model.weights - maxent.weights).ravel() * np.float32(learnt), SHARDS)
-        yield range(SHARDS), [learnt] * SHARDS, [change.tobytes() for change in changes]
+        shards = (np.array_split(model.weights.ravel(), SHARDS) for model in (shared.value, learner.model))
+        for shard, (before, after) in enumerate(zip(*shards, strict=True)):
+            yield [shard], [learnt], [(after - before).astype(np.float16).tobytes()]
 
 
-def _sum_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _average_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     sums: dict[int, tuple[int, np.ndarray]] = {}
     for batch in batches:
         for shard, tokens, change in zip(*batch.columns, strict=True):
-            tokens_so_far, so_far = sums.get(shard.as_py(), (0, np.zeros(1)))
-            sums[shard.as_py()] = tokens_so_far + tokens.as_py(), so_far + np.frombuffer(change.as_py(), np.float32)
+            tokens_so_far, so_far = sums.get(shard.as_py(), (0, np.zeros(1, np.float32)))
+            weighted = np.frombuffer(change.as_py(), np.float16) * np.float32(tokens.as_py())
+            sums[shard.as_py()] = tokens_so_far + tokens.as_py(), so_far + weighted
     for shard, (tokens, change) in sums.items():
-        yield [shard], [tokens], [change.astype(np.float32).tobytes()]
+        yield [shard], [tokens], [(change / tokens).astype(np.float16).tobytes()]
 
 
-def _train_round(texts: DataFrame, replicas: int, alphabet: Alphabet, maxent: MaxEnt) -> MaxEnt:
-    """Let replicas of the model learn from their shares of the texts, and average them."""
-    shared = texts.sparkSession.sparkContext.broadcast((alphabet, maxent))
-    layout = "shard int, tokens long, change binary"
-    changes = map_partitions(texts.coalesce(replicas), partial(_train_replica, shared), layout)
+def _train_round(texts: DataFrame, replicas: int, model: LanguageModel) -> MaxEnt:
+    """Let replicas of the model learn from their shares of the encoded texts, and average them."""
+    maxent, layout = model.maxent, "shard int, tokens long, change binary"
+    shared = texts.sparkSession.sparkContext.broadcast(maxent)
+    train = partial(_train_replica, shared, model.words, model.alphabet.endings)
+    changes = map_partitions(texts.coalesce(replicas), train, layout)
     while replicas > 1:
         replicas = -(-replicas // REPLICAS_PER_SUM)
         teams = changes.withColumn("team", F.spark_partition_id() % replicas)
         teams = teams.repartition(SHARDS * replicas, "shard", "team").drop("team")
-        changes = map_partitions(teams, _sum_changes, layout)
-    means = [np.frombuffer(change, np.float32) / np.float32(tokens) for _, tokens, change in sorted(changes.collect())]
-    shared.unpersist()
+        changes = map_partitions(teams, _average_changes, layout)
+    means = [np.frombuffer(change, np.float16) for _, _, change in sorted(changes.collect())]
+    shared.destroy()
     if not means:
         return maxent
     return replace(maxent, weights=maxent.weights + np.concatenate(means).reshape(maxent.weights.shape))
 
 
+def _train(texts: DataFrame, model: LanguageModel, rounds: int, seed: int) -> LanguageModel:
+    replicas = 1 + model.tokens // (rounds * TOKENS_PER_REPLICA)
+    for turn in range(rounds):
+        dealt = texts.where(lot("doc_id", seed) % rounds == turn)
+        model = replace(model, maxent=_train_round(dealt, replicas, model))
+    return model
+
+
+def _score_texts(shared: Broadcast[MaxEnt], words: int, endings: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+    maxent = shared.value
+    for rows, symbols, sizes in _symbol_chunks(words, endings, batch):
+        log_counts = np.log10(maxent.tree.masses[maxent.tree.blocks(symbols)])
+        by_token = (symbols < words).astype(np.int64), log_counts, maxent.log10_probabilities(symbols, sizes)
+        yield batch["doc_id"][rows], sizes, *(np.add.reduceat(values, offsets_of(sizes)[:-1]) for values in by_token)
+
+
+def _score(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(model.maxent)
+    key = texts.schema["doc_id"].dataType.simpleString()
+    layout = f"doc_id {key}, n_tokens long, n_known long, log_counts double, score double"
+    scored = map_batches(texts, partial(_score_texts, shared, model.words, model.alphabet.endings), layout)
+    base = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(model.tokens + model.words + 1))
+    return scored.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), "score")
+
+
 def train_language_model(
-    docs: DataFrame, width: int = 16, hash_bits: int = 14, rounds: int = 3, seed: int = 0
+    docs: DataFrame, width: int = 16, hash_bits: int | None = None, rounds: int = 3, seed: int = 0
 ) -> LanguageModel:
     """Count every token of `docs`, and then learn from each of them once.
 
-    The model has an even number, `width`, of classes with as many symbols each, and 2 ** `hash_bits`
-    rows of weights for each kind of context. The documents are dealt to `rounds`. In each, replicas
-    descend the gradient on their own partitions and are then averaged (McDonald, Hall and Mann,
-    NAACL 2010). A null text is empty, repeated rows count again, and no rows give a uniform model.
+    Each softmax has an even number, `width`, of outcomes, and there are as many levels of them as the
+    vocabulary needs. Each kind of context has 2 ** `hash_bits` rows of weights, by default as `table_bits`
+    says. The documents are dealt to `rounds`. In each, replicas descend the gradient on their own
+    partitions and are then averaged (McDonald, Hall and Mann, NAACL 2010). A null text is empty,
+    repeated rows count again, and no rows give a uniform model.
     """
-    if width < 2 or width % 2:
-        raise ValueError("width must be even and positive")
-    groups = width**2 // 2
-    counts = map_texts(docs, partial(_count_words, groups), "word binary, ending int, uses long")
-    counts = materialize(counts.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("uses").alias("uses")))
-    words, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("uses"), F.lit(0))).first()
-    alphabet = _alphabet(counts, width**2, groups)
-    maxent = MaxEnt.from_masses(alphabet.masses.reshape(width, width), hash_bits)
-    replicas = 1 + tokens // (rounds * TOKENS_PER_REPLICA)
-    for turn in range(rounds):
-        texts = docs.where(lot("doc_id", seed) % rounds == turn).select(text_bytes())
-        maxent = _train_round(texts, replicas, alphabet, maxent)
-    return LanguageModel(counts, tokens, words, alphabet, maxent)
-
-
-def _score_texts(shared: Broadcast[tuple[Alphabet, MaxEnt, pa.Table]], texts: list[bytes]) -> Columns:
-    """All of each text's score but the counts of its rarer words, which are listed instead."""
-    alphabet, maxent, frequent = shared.value
-    tokens = _tokens(texts)
-    symbols, words = alphabet.encode(tokens), tokens.to_arrow()
-    log_shares = maxent.log10_probabilities(symbols, tokens.per_text) - np.log10(alphabet.masses[symbols])
-    uses = frequent["uses"].take(pc.index_in(words, frequent["word"])).fill_null(0).to_numpy()
-    n_rare = tokens.sum_per_text(uses == 0).astype(np.int64)
-    log_counts, rare = tokens.sum_per_text(np.log10(uses + 1)), lists_of(words.filter(uses == 0), n_rare)
-    return tokens.per_text, tokens.per_text - n_rare, log_counts, tokens.sum_per_text(log_shares), rare
+    model = _untrained_model(docs, width, hash_bits)
+    return _train(_encode(docs, model), model, rounds, seed)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -176,23 +269,17 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     and two log10 probabilities: `base_score` under add-one unigrams, and `score` under the model.
     A null or blank text is just the end mark. Other columns are ignored, and an empty table gives no rows.
     """
-    frequent = most_used(model.counts.drop("ending"), BROADCAST_WORDS).combine_chunks()
-    shared = docs.sparkSession.sparkContext.broadcast((model.alphabet, model.maxent, frequent))
-    parts = "n_tokens long, n_frequent long, log_counts double, log_shares double, rare array<binary>"
-    scored = with_text_results(docs.select("doc_id", "text"), partial(_score_texts, shared), parts)
-    scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    return _score(_encode(docs, model), model)
 
-    # A word that is rare in training can still flood the scored texts. One row in a hundred shows that.
-    rare = scored.select("row", F.explode("rare").alias("word"))
-    heavy = find_heavy_keys(rare.where(lot("row", 0) % 100 == 0), "word")
-    known = salted_join(rare, model.counts.select("word", "uses"), ["word"], heavy).groupBy("row")
-    known = known.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("uses") + 1)).alias("rare_counts"))
-    log_counts = F.col("log_counts") + F.coalesce("rare_counts", F.lit(0))
-    scored = scored.drop("rare").join(known, "row", "left")
-    return scored.select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (log_counts - F.col("n_tokens") * F.log10(F.lit(model.tokens + model.words + 1))).alias("base_score"),
-        (log_counts + F.col("log_shares")).alias("score"),
-    )
+
+def train_and_score(
+    docs: DataFrame, held_out: Column, width: int = 16, hash_bits: int | None = None, rounds: int = 3, seed: int = 0
+) -> tuple[LanguageModel, DataFrame]:
+    """`train_language_model` on the rows whose `doc_id` is not `held_out`, and `score_documents` on all rows.
+
+    The words of each text are looked up only once for both.
+    """
+    model = _untrained_model(docs.where(~held_out), width, hash_bits)
+    texts = _encode(docs, model)
+    model = _train(texts.where(~held_out), model, rounds, seed)
+    return model, _score(texts, model)

@@ -1,26 +1,29 @@
 """A hashed maximum-entropy model of the next symbol, with a class-factored softmax.
 
-There are `width` classes of `width` symbols. One softmax picks the class and another the symbol in
-it (Goodman, "Classes for fast maximum entropy training", ICASSP 2001). The logits of both are sums
+One softmax picks the class, another the group in it, and further ones narrow that down to the symbol
+(Goodman, "Classes for fast maximum entropy training", ICASSP 2001). The logits of all are sums
 of table rows, found by hashing n-gram and skip contexts (Mikolov, Deoras, Povey, Burget and
 Černocký, "Strategies for training large scale neural network language models", ASRU 2011).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 
-from yardflow.llm.arrays import run_members
+from yardflow.llm.arrays import run_members, scramble
+from yardflow.llm.class_tree import MAX_LOGIT, Band, ClassTree
 
 # The distances back of the symbols that make up each feature: a bigram, a trigram and two skip-grams.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
+# The same contexts over the symbols' groups help to pick the next group where the symbols are too rare to tell.
+# There are few groups in any corpus, so their tables stay small.
+GROUP_HASH_BITS = 14
 
 BATCH_TOKENS = 2048
-MAX_LOGIT = 30.0
 LEARNING_RATE = 0.5
 # A row's step shrinks with the root of its uses, as if it had had this many before training began.
 PRIOR_USES = 16
@@ -28,69 +31,85 @@ PRIOR_USES = 16
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Choice(NamedTuple):
-    """One softmax for each token of a batch: the table `rows` behind it, its `probabilities`, and the `target`."""
+class Choices(NamedTuple):
+    """The softmaxes of a batch of `tokens`: the `owner` of each in the batch, its `probabilities` and its `target`.
+
+    `rows` has the table rows behind them, context by context. Contexts of groups serve only the leading softmaxes.
+    """
 
     tokens: slice
-    rows: np.ndarray
+    owner: np.ndarray
+    rows: list[np.ndarray]
     probabilities: np.ndarray
     target: np.ndarray
 
 
+def _contexts(symbols: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """A hash for each context (rows) of each token. A symbol of its own stands before every text."""
+    contexts = np.zeros((len(CONTEXTS), len(symbols)), np.uint64)
+    for context, distances in zip(contexts, CONTEXTS, strict=True):
+        for distance in distances:
+            earlier = np.where(place >= distance, np.roll(symbols, distance), -1)
+            context[:] = scramble(context + earlier.view(np.uint64) + _GOLDEN)
+    return contexts
+
+
+def _rows(contexts: np.ndarray, softmax: np.ndarray, bits: int, first_row: int) -> np.ndarray:
+    """The row of each context and softmax, in tables of 2 ** `bits` rows that lie end to end."""
+    hashed = (contexts + softmax.view(np.uint64)) * _GOLDEN >> (64 - bits)
+    return hashed.view(np.int64) + (first_row + (np.arange(len(CONTEXTS))[:, None] << bits))
+
+
 @dataclass(frozen=True)
 class MaxEnt:
-    """`weights` has one table per context, end to end.
+    """`weights` has one table per context of symbols and then one per context of groups, end to end.
 
-    Row 0 of `priors` holds the logarithms of the classes' frequencies, and row 1 + c those of the
-    symbols within class c. With all weights zero, the model is a unigram model.
+    With all weights zero, the model is the unigram model of its `tree`.
     """
 
-    priors: np.ndarray
+    tree: ClassTree
     weights: np.ndarray
     hash_bits: int
 
     @classmethod
-    def from_masses(cls, masses: np.ndarray, hash_bits: int) -> MaxEnt:
-        """The untrained model of symbols whose frequencies are given as a square, one row per class."""
-        table = np.vstack([masses.sum(axis=1), masses])
-        shares = np.maximum(table / np.maximum(table.sum(axis=1, keepdims=True), 1), np.exp(-MAX_LOGIT))
-        weights = np.zeros((len(CONTEXTS) << hash_bits, len(masses)), np.float32)
-        return cls(np.log(shares).astype(np.float32), weights, hash_bits)
-
-    def _contexts(self, symbols: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-        """A number for each context (rows) of each token. A symbol of its own stands before every text."""
-        boundary, (_, place) = self.priors.shape[1] ** 2, run_members(per_text)
-        contexts = np.zeros((len(CONTEXTS), len(symbols)), np.int64)
-        for context, distances in zip(contexts, CONTEXTS, strict=True):
-            for distance in distances:
-                context *= boundary + 1
-                context += np.where(place >= distance, np.roll(symbols, distance), boundary)
-        return contexts * len(self.priors)
-
-    def choices(self, symbols: np.ndarray, per_text: np.ndarray) -> Iterator[Choice]:
-        """Predict class and symbol, batch by batch, for texts of `per_text` symbols that lie end to end.
+    def from_masses(cls, masses: np.ndarray, hash_bits: int, bands: Iterable[Band] | None = None) -> MaxEnt:
+        """The untrained model of groups whose frequencies are given as a square, one row per class.
+
+        `bands` tells the symbols of the groups. Without it, each group is one symbol.
+        """
+        if bands is None:
+            bands = ((group, mass, 1) for group, mass in enumerate(masses.flat))
+        rows = (len(CONTEXTS) << hash_bits) + (len(CONTEXTS) << GROUP_HASH_BITS)
+        return cls(ClassTree.of(masses, bands), np.zeros((rows, len(masses)), np.float32), hash_bits)
+
+    def choices(self, symbols: np.ndarray, per_text: np.ndarray) -> Iterator[Choices]:
+        """Predict the path to each symbol, batch by batch, for texts of `per_text` symbols that lie end to end.
 
         A batch takes every so-manyth token, so that no single text dominates it.
         """
-        width, contexts = self.priors.shape[1], self._contexts(symbols, per_text)
-        tables, batches = np.arange(len(CONTEXTS))[:, None] << self.hash_bits, -(-len(symbols) // BATCH_TOKENS)
+        width, blocks, (_, place) = self.tree.width, self.tree.blocks(symbols), run_members(per_text)
+        of_symbols, of_groups = _contexts(symbols, place), _contexts(self.tree.groups[blocks], place)
+        batches, group_tables = -(-len(symbols) // BATCH_TOKENS), len(CONTEXTS) << self.hash_bits
         for batch in range(batches):
             tokens = slice(batch, None, batches)
-            own_contexts, (classes, members) = contexts[:, tokens].copy(), np.divmod(symbols[tokens], width)
-            for softmax, target in ((np.zeros_like(classes), classes), (classes + 1, members)):
-                hashed = (own_contexts + softmax).view(np.uint64) * _GOLDEN >> (64 - self.hash_bits)
-                rows, scores = tables + hashed.view(np.int64), self.priors.take(softmax, axis=0)
-                for own_rows in rows:
-                    scores += self.weights.take(own_rows, axis=0)
-                np.exp(scores.clip(-MAX_LOGIT, MAX_LOGIT, out=scores), out=scores)
-                scores /= (scores @ np.ones(width, np.float32))[:, None]
-                yield Choice(tokens, rows, scores, np.arange(len(target)) * width + target)
+            owner, softmax, prior, target = self.tree.paths(symbols[tokens].copy(), blocks[tokens].copy())
+            leading = np.tile(of_groups[:, tokens], 2)
+            rows = [
+                *_rows(of_symbols[:, tokens].take(owner, axis=1), softmax, self.hash_bits, 0),
+                *_rows(leading, softmax[: leading.shape[1]], GROUP_HASH_BITS, group_tables),
+            ]
+            scores = self.tree.priors.take(prior, axis=0)
+            for own_rows in rows:
+                scores[: len(own_rows)] += self.weights.take(own_rows, axis=0)
+            np.exp(scores.clip(-MAX_LOGIT, MAX_LOGIT, out=scores), out=scores)
+            scores /= (scores @ np.ones(width, np.float32))[:, None]
+            yield Choices(tokens, owner, rows, scores, np.arange(len(target)) * width + target)
 
     def log10_probabilities(self, symbols: np.ndarray, per_text: np.ndarray) -> np.ndarray:
         """The probability of each symbol, given those before it in its text."""
         result = np.zeros(len(symbols))
-        for choice in self.choices(symbols, per_text):
-            result[choice.tokens] += np.log10(choice.probabilities.take(choice.target), dtype=float)
+        for tokens, owner, _, probabilities, target in self.choices(symbols, per_text):
+            result[tokens] = np.bincount(owner, np.log10(probabilities.take(target), dtype=float))
         return result
 
 
@@ -103,16 +122,24 @@ class Learner:
 
     def learn(self, symbols: np.ndarray, per_text: np.ndarray) -> None:
         """Take one step for every batch of the texts."""
-        # Viewed as complex numbers, two weights are updated at a time, which halves the cost of the scatter.
-        pairs = self.model.weights.view(np.complex64)
-        columns = np.arange(pairs.shape[1])
-        for _, rows, error, target in self.model.choices(symbols, per_text):
+        for _, _, rows, error, target in self.model.choices(symbols, per_text):
             error.ravel()[target] -= 1
-            before = self._uses[rows]
-            np.add.at(self._uses, rows.ravel(), 1)
-            after = self._uses[rows]
-            # The last term damps a row that many tokens of one batch would push the same way.
-            steps = (-LEARNING_RATE / (np.sqrt(after) + LEARNING_RATE * (after - before))).astype(np.float32)
-            for own_rows, step in zip(rows, steps, strict=True):
-                cells = (own_rows * len(columns))[:, None] + columns
-                np.add.at(pairs.ravel(), cells.ravel(), (error * step[:, None]).view(np.complex64).ravel())
+            for own_rows in rows:
+                self._step(own_rows, error[: len(own_rows)])
+
+    def _step(self, rows: np.ndarray, error: np.ndarray) -> None:
+        weights, before = self.model.weights, self._uses.take(rows)
+        np.add.at(self._uses, rows, 1)
+        after = self._uses.take(rows)
+        hits = (after - before).astype(np.float32)
+        # The last term damps a row that many tokens of one batch would push the same way.
+        change = error * (-LEARNING_RATE / (np.sqrt(after.astype(np.float32)) + LEARNING_RATE * hits))[:, None]
+
+        # Only rows that occur several times need the slow scatter. As complex numbers it adds two weights at a time.
+        repeated, pairs = np.flatnonzero(hits > 1), weights.view(np.complex64)
+        cells = (rows[repeated] * pairs.shape[1])[:, None] + np.arange(pairs.shape[1])
+        np.add.at(pairs.ravel(), cells.ravel(), change.take(repeated, axis=0).view(np.complex64).ravel())
+        change[repeated] = 0
+        change += weights.take(rows, axis=0)
+        whole_row = np.dtype((np.void, weights.strides[0]))
+        weights.view(whole_row).put(rows, change.view(whole_row))

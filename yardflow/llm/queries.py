@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from yardflow.llm.embedding_dedup import near_duplicate_vectors
 from yardflow.llm.frames import in_fold
 from yardflow.llm.language_id import identify_languages, learn_languages
-from yardflow.llm.language_model import score_documents, train_language_model
+from yardflow.llm.language_model import train_and_score
 from yardflow.llm.mixing import cyclic_weights, mix_sources
 from yardflow.llm.packing import pack_documents
 from yardflow.llm.quality import QualityModel, fit_quality_model, with_quality
@@ -123,9 +123,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under the corpus's own language model, and under its unigrams."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_MODEL_FOLD)
-    model = train_language_model(docs.where(~held_out))
+    model, scores = train_and_score(docs, held_out)
     counts = "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens")
-    return score_documents(docs, model).select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
