@@ -92,6 +92,18 @@ def test_a_much_copied_toxic_text_does_not_crowd_out_other_insults(spark):
     assert clean < 0.5 <= insulted
 
 
+def test_copies_of_one_text_do_not_use_up_the_bound_on_cue_occurrences(spark):
+    rng = random.Random(0)
+    words = ["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(540)]
+    insults, rant = words[:40], " ".join(words[40:])
+    rows = [(key, f"{prose(key, 8)} You {insult}!", 1) for key, insult in enumerate(insults * 6)]
+    rows += [(key, f"{prose(key, 8)} You too!", 0) for key in range(1_000, 7_000)]
+    rows += [(key, rant, 1) for key in range(7_000, 10_000)]
+    model = toxicity.fit_toxicity_model(documents(spark, rows, ", toxic int"))
+    scores, _ = model.score(0.5, [f"{prose(-1)} You {word}!".encode() for word in ["too", rant, *insults]])
+    assert scores[0] < 0.5 <= scores[1:].min()
+
+
 def test_a_document_score_is_the_noisy_or_of_its_sentences():
     model = toxicity.ToxicityModel(np.zeros(0, np.int64), np.zeros(0), bias=0.0, leak=-np.inf)
     scores, sentences = model.score(0.5, [b"One. Two 2.5!\n\n... three", b"?!"])

@@ -160,7 +160,7 @@ def _bags(cues: np.ndarray, texts: list[bytes]) -> Columns:
 
 def _fit_noisy_or(bags: pa.Table, cues: np.ndarray, seed: int) -> ToxicityModel:
     """Maximise the likelihood of the labels over weights of at least 0. Sentences without cues are only counted."""
-    toxic, sizes = bags["toxic"].to_numpy() == 1, bags["sentences"].to_numpy()
+    toxic, sizes, copies = bags["toxic"].to_numpy() == 1, bags["sentences"].to_numpy(), bags["copies"].to_numpy()
     (place, hits), (cue, _) = flatten(bags["holders"]), flatten(bags["cues"])
     owner = np.repeat(np.arange(len(bags)), hits)
     _, first, holder = np.unique(offsets_of(sizes)[owner] + place, return_index=True, return_inverse=True)
@@ -168,7 +168,7 @@ def _fit_noisy_or(bags: pa.Table, cues: np.ndarray, seed: int) -> ToxicityModel:
     plain = sizes - np.bincount(document, minlength=len(bags))
 
     # A cue starts out the stronger, the more exclusively toxic documents hold it.
-    purity = np.bincount(cue, toxic[owner], len(cues)) / (np.bincount(cue, minlength=len(cues)) + 2)
+    purity = np.bincount(cue, (toxic * copies)[owner], len(cues)) / (np.bincount(cue, copies[owner], len(cues)) + 2)
     parameters = np.append(-HARMLESS_LOGIT * purity**4 / 2, [HARMLESS_LOGIT * 2 / 3, HARMLESS_LOGIT / 3])
     lowest, optimiser, rng = np.append(np.zeros(len(cues)), [HARMLESS_LOGIT] * 2), Adam(), np.random.default_rng(seed)
     for _ in range(STEPS):
@@ -176,7 +176,7 @@ def _fit_noisy_or(bags: pa.Table, cues: np.ndarray, seed: int) -> ToxicityModel:
         logits = bias + shown * np.bincount(holder, weights[cue], len(document))
         hazard = np.logaddexp(0, leak) + plain * np.logaddexp(0, bias)
         hazard += np.bincount(document, np.logaddexp(0, logits), len(bags))
-        slope = np.where(toxic, -1 / np.expm1(hazard.clip(max=50)), 1)
+        slope = copies * np.where(toxic, -1 / np.expm1(hazard.clip(max=50)), 1)
         blame = slope[document] * sigmoid(logits)
         gradient = np.bincount(cue, (shown * blame)[holder], len(cues)) + L1_PENALTY + L2_PENALTY * weights
         shared = [blame.sum() + slope @ plain * sigmoid(bias), slope.sum() * sigmoid(leak)]
@@ -192,13 +192,16 @@ def fit_toxicity_model(
     """Fit the model to documents whose `toxic` is 1 or 0. Rows with a null label are left out.
 
     It learns from a seeded sample of at most `sample_size` whole texts, and of no more than hold
-    `max_hits` occurrences of telling cues. The cues may be of any number. Unless both labels occur, there are none.
+    `max_hits` occurrences of telling cues. Copies of a text with the same label are fitted as one
+    weighted bag, whose occurrences count once. The cues may be of any number. Unless both labels occur, there are none.
     """
     labelled = labelled.select("doc_id", "text", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     sample = materialize(seeded_sample(labelled, "doc_id", sample_size, seed))
     cues = _telling_cues(sample)
     bags = with_text_results(sample, partial(_bags, cues), "sentences long, holders array<long>, cues array<long>")
-    bags = with_offsets(materialize(bags.drop("text")), [F.hash("doc_id"), "doc_id"], F.size("cues"))
+    bags = bags.groupBy(F.sha2(text_bytes(), 256).alias("digest"), "toxic", "sentences", "holders", "cues")
+    bags = bags.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    bags = with_offsets(materialize(bags.drop("digest")), [F.hash("doc_id"), "doc_id"], F.size("cues"))
     fitting = bags.where(F.col("offset") + F.size("cues") <= max_hits)
     return _fit_noisy_or(collect_sample(fitting, "doc_id", sample_size), cues, seed)
 
