@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardflow.operators.relational import literal_table
-from yardflow.sources import task_files
+from yardflow.sources import folder_watch, task_files
 from yardflow.sources.filesystem import Folder
 from yardflow.sources.scratch import materialize
 
 # The readers travel with the tasks, so the executors don't need this package installed.
 cloudpickle.register_pickle_by_value(task_files)
+cloudpickle.register_pickle_by_value(folder_watch)
 
 # The folders of this many levels are dealt out anew. Below that, each task walks its own.
 DEALT_LEVELS = 2
@@ -32,14 +33,29 @@ OPENING_BYTES = 32 << 10
 END_OF_FILE = 1 << 62
 
 
+def _files_below(entries: DataFrame, location: str) -> DataFrame:
+    for _ in range(DEALT_LEVELS):
+        entries = entries.mapInArrow(partial(task_files.list_entries, location, False), task_files.ENTRY_COLUMNS)
+        entries = entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "file_path")
+    return entries.mapInArrow(partial(task_files.list_entries, location, True), task_files.ENTRY_COLUMNS)
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The `file_path` and `length` of every file under a folder, at any depth."""
-    location, columns = Folder(spark, path).path, "file_path string, length long"
-    entries = literal_table(spark, [("", None)], columns)
-    for _ in range(DEALT_LEVELS):
-        entries = entries.mapInArrow(partial(task_files.list_entries, location, False), columns)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return materialize(entries.mapInArrow(partial(task_files.list_entries, location, True), columns))
+    top = literal_table(spark, [("", None)], task_files.ENTRY_COLUMNS)
+    return materialize(_files_below(top, Folder(spark, path).path))
+
+
+def stream_files(spark: SparkSession, path: str, keeps_running: bool) -> DataFrame:
+    """The files that have landed under a folder, as a stream with the columns of `list_files`.
+
+    A batch has all files that are there by then, so its reader needs a log of those it has taken.
+    There is a batch for each run or, in a stream that `keeps_running`, for each change of the folder.
+    """
+    location = Folder(spark, path).path
+    spark.dataSource.register(folder_watch.FolderWatch)
+    changes = spark.readStream.format(folder_watch.FolderWatch.name())
+    return _files_below(changes.load(location=location, keeps_running=keeps_running), location)
 
 
 def _read_ranges(ranges: DataFrame, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ BATCH_BYTES = 8 << 20
 BATCH_ENTRIES = 10_000
 PEEK_BYTES = 1 << 16
 
+ENTRY_COLUMNS = "file_path string, length long"
 ENTRY_SCHEMA = pa.schema({"file_path": pa.string(), "length": pa.int64()})
 
 
@@ -44,6 +46,13 @@ def list_entries(location: str, recursive: bool, batches: Iterator[pa.RecordBatc
                 found = []
 
 
+def folder_checksum(location: str) -> str:
+    """A text that changes when a file under a folder comes, goes or changes its length. No list of files is kept."""
+    top = pa.RecordBatch.from_pylist([{"file_path": ""}], ENTRY_SCHEMA)
+    files = (file for batch in list_entries(location, True, iter([top])) for file in batch.to_pylist())
+    return hex(sum(int.from_bytes(hashlib.blake2b(repr(file).encode(), digest_size=16).digest()) for file in files))
+
+
 def _line_start(file: pa.NativeFile, position: int) -> int:
     """The start of the first line that starts at or after a position, or the end of the file."""
     while 0 < position < file.size():

@@ -2,71 +2,36 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from yardflow.incremental.star import FactMerger
 from yardflow.plans.star_mart import FACT
 from yardflow.schemas import DEFAULT_CODES, BusinessCodes
 from yardflow.sources.extracts import Extracts
-from yardflow.sources.files import list_files
-from yardflow.sources.filesystem import Folder
-from yardflow.sources.scratch import materialize, scratch_scope
+from yardflow.sources.files import stream_files
+from yardflow.sources.scratch import materialize
 from yardflow.staging.cleaning import has_required_columns
 from yardflow.staging.csv_load import DEFAULT_SETTINGS, LoadSettings, create_staging_tables, load_new_files
-from yardflow.streaming.runner import LANDING_OPTIONS, StreamTarget, first_sightings
+from yardflow.streaming.runner import StreamTarget, first_sightings
 
 CLEAN_HISTORY = "clean_history"
-LANDED_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-SCHEME_AND_HOST = r"\A[^/]*:(?://[^/]*)?"
-
-# The paths that Spark's file sources pass over.
-HIDDEN_PATH = r"(?:\A|/)[_.]"
-
-
-def _watching_session(spark: SparkSession) -> SparkSession:
-    """A file stream lists in a session of its own. This one uses a task per core, and not one per path."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
-    return session
-
-
-def _relative_path(location: Column, folder: Folder) -> Column:
-    prefix = re.sub(SCHEME_AND_HOST, "", folder.path).rstrip("/")
-    return F.substr(F.regexp_replace(location, SCHEME_AND_HOST, ""), F.lit(len(prefix) + 2))
 
 
 def stream_csv_staging(source: str, target: StreamTarget, settings: LoadSettings = DEFAULT_SETTINGS) -> StreamingQuery:
     """Load CSV extracts into the seven staging tables as they land under `source`.
 
     Each file is loaded by the batch load's rules, whose log also makes a repeated batch harmless.
-    A file must appear whole: write it under another name, then rename it. Spark's stream omits empty
-    files and hidden folders, so those are taken from a listing, at the start and with every batch.
+    A file must appear whole: write it under another name, then rename it. Executors list the files,
+    empty and hidden ones too, and a join with the log tells the new ones, so no one process holds them.
     """
     staging = target.store
 
-    def omitted() -> DataFrame:
-        return list_files(staging.spark, source).where((F.col("length") == 0) | F.col("file_path").rlike(HIDDEN_PATH))
-
     def load(files: DataFrame, _batch_no: int) -> None:
-        seen = materialize(materialize(files, session=staging.spark).union(omitted()))
-        load_new_files(source, seen.distinct(), staging, settings)
+        load_new_files(source, materialize(files, session=staging.spark), staging, settings)
 
     create_staging_tables(staging)
-    with scratch_scope():
-        load_new_files(source, omitted(), staging, settings)
-    landed = (
-        _watching_session(staging.spark)
-        .readStream.format("binaryFile")
-        .schema(LANDED_FILE_COLUMNS)
-        .options(**LANDING_OPTIONS, maxFilesPerTrigger=settings.files_per_commit)
-        .load(source)
-        .select(_relative_path(F.col("path"), Folder(staging.spark, source)).alias("file_path"), "length")
-    )
-    return target.start("csv_staging", landed, load)
+    return target.start("csv_landings", stream_files(staging.spark, source, bool(target.interval)), load)
 
 
 def stream_clean_history(history: DataFrame, target: StreamTarget) -> StreamingQuery:
