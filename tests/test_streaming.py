@@ -168,6 +168,31 @@ def test_a_late_lift_in_the_next_month_completes_an_order(landing):
     assert_same_rows(placed(), [(1, "S2")])
 
 
+def test_only_affected_orders_and_their_distinct_lifts_are_recomputed(landing, monkeypatch):
+    scanned, place = [], placements._placements
+
+    def recording(stretches):
+        scanned.append({row.item_key for row in stretches.collect()})
+        return place(stretches)
+
+    def run(name, orders, lifts):
+        landing.land("pregate_transact", name, orders)
+        landing.land("item_location", name, lifts)
+        streams = map(landing.stream, ["pregate_transact", "item_location"])
+        query = placements.stream_order_placements(*streams, StreamTarget(landing.store))
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+
+    monkeypatch.setattr(placements, "_placements", recording)
+    orders = [order(key, upd_ts=at("2022-01-01 11:00")) for key in (1, 2)]
+    lifts = [lift(key, "S1", "2022-01-01 11:30") for key in (1, 2, 3)]
+    run("first", orders * 2, lifts * 2)
+    run("second", orders[:1], [lifts[0], lift(1, "S2", "2022-01-01 13:00"), lift(2, "S2", "2022-01-01 18:00")])
+    assert scanned == [{1, 2}, {1}]
+    stored = landing.store.read(placements.ORDER_PLACEMENTS)
+    assert_same_rows(stored.select("item_key", "lifts", "first_stack"), [(1, 2, "S1"), (2, 1, "S1")])
+
+
 def test_each_landing_file_loads_once_and_a_refused_one_stops_nothing(spark, tmp_path, store):
     source = write_files(tmp_path / "in", {"b/5_ITEM_OOG.csv": "ITEM_KEY\n1\n1\n", "b/4_ITEM_REEFER.csv": "KEY\n1\n"})
     loading.stream_csv_staging(source, StreamTarget(store)).awaitTermination()

@@ -1,7 +1,8 @@
 """Matching the stream of receipt orders with the stream of lifts.
 
 A stream-stream outer join needs a watermark and forms every pair of order and lift. Here both
-streams feed one stored timeline, and each batch recomputes only the stretches of it that it touched.
+streams feed one stored timeline, and each batch recomputes only the orders that it can affect. The
+timeline is all the state: it holds rows as they came, and repeats are dropped among those that are used.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from yardflow.operators.skew import join_lookup, time_pieces
 from yardflow.schemas import RECEIPT
 from yardflow.sources.scratch import materialize
 from yardflow.sources.store import Update, touched_parts
-from yardflow.streaming.runner import StreamTarget, first_sightings
+from yardflow.streaming.runner import StreamTarget
 
 ORDER_PLACEMENTS = "order_placements"
 TIMELINE = "state/order_timeline"
@@ -61,14 +62,30 @@ def _placements(stretches: DataFrame) -> DataFrame:
     )
 
 
+def _affected(timeline: DataFrame, new_events: DataFrame) -> DataFrame:
+    """The distinct orders with a new event in their slot of time or the next, and the lifts of those two slots."""
+    slot, is_lift = time_slot("exec_ts", PLACEMENT_TIME), F.col("stack").isNotNull()
+    own_and_next = F.explode(F.array(F.col("own"), F.col("own") + 1))
+    touched = new_events.select("item_key", slot.alias("slot")).distinct()
+    ordered = timeline.where(~is_lift).select("item_key", slot.alias("own")).distinct()
+    needed = (
+        ordered.withColumn("slot", own_and_next)
+        .join(touched, ["item_key", "slot"], "left_semi")
+        .withColumn("slot", own_and_next)
+        .groupBy("item_key", "slot")
+        .agg(F.bool_or(F.col("slot") == F.col("own")).alias("is_due"))
+    )
+    events = join_lookup(timeline.withColumn("slot", slot), materialize(needed), ["item_key", "slot"])
+    return events.where(is_lift | F.col("is_due")).select(timeline.columns).distinct()
+
+
 def _apply(new_events: DataFrame, update: Update, part_seconds: int) -> None:
     """An order's lifts only grow in number, so of its stored and its recomputed row the greater is right."""
     update.append(TIMELINE, new_events, time_slot("exec_ts", part_seconds))
     time, reach = F.col("exec_ts"), duration(2 * PLACEMENT_TIME)
     around = new_events.select(F.explode(F.array(time - reach, time + reach)).alias("time"))
     nearby = update.read(TIMELINE, touched_parts(around, time_slot("time", part_seconds)))
-    touched = _in_stretches(new_events).select("item_key", "slot").distinct()
-    changed = _placements(join_lookup(_in_stretches(nearby), touched, ["item_key", "slot"], "left_semi"))
+    changed = _placements(_in_stretches(_affected(nearby, new_events)))
     update.merge(
         ORDER_PLACEMENTS,
         materialize(changed),
@@ -86,5 +103,5 @@ def stream_order_placements(
     small `days_per_part`. It must stay the same for the life of the store.
     """
     receipts = orders.where(code("r_d") == RECEIPT).select("item_key", F.col("upd_ts").alias("exec_ts")).dropna()
-    timeline = first_sightings(positions(history).dropna().unionByName(receipts, allowMissingColumns=True))
+    timeline = positions(history).dropna().unionByName(receipts, allowMissingColumns=True)
     return target.maintain(ORDER_PLACEMENTS, timeline, partial(_apply, part_seconds=days_per_part * DAY))
