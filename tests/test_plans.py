@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import physical_plan
+from yardflow import session
 from yardflow.catalog import QUERIES
 from yardflow.operators.skew import COPIES_PER_BLOCK, repeat_rows
 
@@ -49,6 +50,24 @@ def test_stack_stays_do_not_repeat_their_first_pass(plans_of):
     assert history_scans(plans) == 2 and shuffles(plans) <= 8
 
 
+def test_the_reconciliation_takes_one_mart_at_a_time(plans_of):
+    assert max(history_scans([plan]) for plan in plans_of("mart_reconciliation")) == 1
+
+
+def test_the_reconciliation_gets_more_tasks_for_more_rows(spark, data_root, monkeypatch):
+    setting, widths, write = "spark.sql.shuffle.partitions", [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        widths.append(int(spark.conf.get(setting)))
+        write(writer, *arguments, **options)
+
+    own, history = int(spark.conf.get(setting)), spark.read.parquet(str(data_root / "sf0.001/item_location.parquet"))
+    monkeypatch.setattr(session, "TASK_INPUT_ROWS", history.count() // (2 * own))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    QUERIES["mart_reconciliation"](spark, str(data_root / "sf0.001"))
+    assert min(widths) >= 2 * own and int(spark.conf.get(setting)) == own
+
+
 def test_only_rows_with_vast_counts_leave_their_task_to_be_repeated(spark):
     counted = spark.range(40, numPartitions=4).withColumn("copies", F.expr(f"if(id = 0, {30 * COPIES_PER_BLOCK}, 2)"))
     tasks = repeat_rows(counted, "copies").groupBy("id", F.spark_partition_id().alias("task")).count().collect()

@@ -11,7 +11,9 @@ from yardflow.functions.text import matches_codes
 from yardflow.marts import star, wide
 from yardflow.operators.relational import count_per_key, tally, union_all
 from yardflow.schemas import DEFAULT_CODES, BusinessCodes
+from yardflow.session import bounded_tasks
 from yardflow.sources.extracts import Extracts
+from yardflow.sources.scratch import materialize
 from yardflow.staging.cleaning import has_required_columns
 
 # The widths of the wide mart's location dimension in a warehouse database.
@@ -73,11 +75,8 @@ def star_fanout(extracts: Extracts, codes: BusinessCodes = DEFAULT_CODES) -> Dat
     )
 
 
-def mart_reconciliation(extracts: Extracts, codes: BusinessCodes = DEFAULT_CODES) -> DataFrame:
-    """Per month and direction, the visits that both marts count, file under other months, or count alone."""
-    entry = ["item_key", "r_d", "year", "month"]
-    wide_entries = wide.wide_moves(extracts, codes).select("item_key", "r_d", *year_and_month("arr_ts")).dropna()
-    sides = {"wide": wide_entries, "star": star.move_months(extracts, codes)}
+def _compare_entries(wide_entries: DataFrame, star_entries: DataFrame) -> DataFrame:
+    entry, sides = ["item_key", "r_d", "year", "month"], {"wide": wide_entries, "star": star_entries}
     entries = (
         union_all(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
         .groupBy(entry)
@@ -100,6 +99,17 @@ def mart_reconciliation(extracts: Extracts, codes: BusinessCodes = DEFAULT_CODES
     )
 
 
+def mart_reconciliation(extracts: Extracts, codes: BusinessCodes = DEFAULT_CODES) -> DataFrame:
+    """Per month and direction, the visits that both marts count, file under other months, or count alone.
+
+    Each mart's entries are stored first. All steps are keyed by visit, so Spark would otherwise run the
+    sorts and aggregations of both marts and of the comparison in one task, which holds them all at once.
+    """
+    with bounded_tasks(extracts.item.sparkSession, extracts.by_name().values()):
+        wide_entries = wide.wide_moves(extracts, codes).select("item_key", "r_d", *year_and_month("arr_ts")).dropna()
+        return materialize(_compare_entries(materialize(wide_entries), materialize(star.move_months(extracts, codes))))
+
+
 def location_key_conflicts(extracts: Extracts) -> DataFrame:
     """The wide mart's locations whose key collides or outgrows its column, and the visits they affect."""
     conflicts = {
