@@ -155,6 +155,20 @@ def test_a_late_lift_joins_two_sessions_of_a_running_stream(landing):
         query.stop()
 
 
+def test_sessions_count_a_resent_lift_once_without_state_for_every_row(landing):
+    def run(name, lifts):
+        landing.land("item_location", name, lifts)
+        query = tracking.stream_handling_sessions(landing.stream("item_location"), StreamTarget(landing.store))
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+        return tracking.count_session_stacks(landing.store.read(tracking.HANDLING_SESSIONS)).select("lifts", "stacks")
+
+    first, second = lift(1, "S1", "2022-01-01 10:00"), lift(1, "S2", "2022-01-01 10:00")
+    assert_same_rows(run("first", [first, first]), [(1, 1)])
+    assert_same_rows(run("second", [lift(1, "s1 ", "2022-01-01 10:00"), second]), [(2, 2)])
+    assert_same_rows(run("third", [first, second]), [(2, 2)])
+
+
 def test_a_late_lift_in_the_next_month_completes_an_order(landing):
     def placed():
         streams = map(landing.stream, ["pregate_transact", "item_location"])

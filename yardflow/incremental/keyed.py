@@ -47,11 +47,13 @@ def merge_by_key(
     changes: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     keys_per_part: int = KEYS_PER_PART,
+    reduced: bool = False,
 ) -> None:
     """Replace the stored rows of the changed keys by `combine` of them and the changes.
 
     Only the parts that hold such keys are rewritten, and their other rows are merely copied. `combine`
     must accept its own results. A table that was stored with another `keys_per_part` is cut anew.
+    The changes are first combined on their own, unless they are `reduced`: cheap to read, and few for each key.
     """
     part, layout = key_part(keys_per_part), f"{name}/keys per part/"
     if name not in update or not update.has_applied(f"{layout}{keys_per_part}"):
@@ -59,7 +61,7 @@ def merge_by_key(
         update.forget_applied(layout)
         update.mark_applied(f"{layout}{keys_per_part}")
         return
-    changes = materialize(combine(changes))
+    changes = changes if reduced else materialize(combine(changes))
     parts, keys = touched_parts(changes, part), broadcast_if_small(changes.select("item_key"))
     stored = update.read(name, parts)
     merged = combine(stored.join(keys, "item_key", "left_semi").unionByName(changes))

@@ -14,6 +14,7 @@ from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yardflow.operators.relational import empty_table
@@ -56,7 +57,10 @@ class Snapshot:
 
     def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
         """A table, or only the given parts of it."""
-        folders, schema = self.folders(name, parts), self.schemas()[name]
+        return self._read_folders(name, self.folders(name, parts))
+
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        schema = self.schemas()[name]
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
     def has_applied(self, source: str, sequence: int = 0) -> bool:
@@ -107,6 +111,15 @@ class Update(Snapshot):
         for value, folders in self._write(name, rows, part).items():
             stored.setdefault(value, []).extend(folders)
 
+    def append_unseen(self, name: str, rows: DataFrame, part: Column) -> DataFrame:
+        """Add the distinct rows that a table lacks, and return them as stored. Only their own parts are read."""
+        self._parts_of(name, rows)
+        stored, before = self.read(name, touched_parts(rows, part)), set(self.folders(name))
+        both = rows.withColumn("_is_new", F.lit(True)).unionByName(stored.withColumn("_is_new", F.lit(False)))
+        unseen = both.groupBy(rows.columns).agg(F.bool_and("_is_new").alias("_is_new")).where("_is_new")
+        self.append(name, unseen.drop("_is_new"), part)
+        return self._read_folders(name, [folder for folder in self.folders(name) if folder not in before])
+
     def replace(self, name: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
         """Make a table hold exactly these rows, and return them as stored."""
         self.create(name, rows.schema)

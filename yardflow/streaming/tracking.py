@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardflow.entities.history import positions
-from yardflow.functions.clock import MINUTE, duration, time_slot
+from yardflow.functions.clock import DAY, MINUTE, duration, time_slot
 from yardflow.incremental.keyed import KEYS_PER_PART, merge_by_key
 from yardflow.operators.ordered import max_before, with_running
-from yardflow.operators.skew import time_pieces
+from yardflow.operators.skew import Pieces, find_heavy_keys, time_pieces
 from yardflow.sources.scratch import materialize
 from yardflow.sources.store import Update
-from yardflow.streaming.runner import StreamTarget, first_sightings
+from yardflow.streaming.runner import StreamTarget
 
 CURRENT_POSITION = "current_position"
 HANDLING_SESSIONS = "handling_sessions"
 SESSION_GAP = 30 * MINUTE
 
+# The lifts that the sessions count already, and the span of time that one part of them covers.
+COUNTED_LIFTS = "state/session_lifts"
+LIFT_PART_TIME = 30 * DAY
+
 
 def _latest_positions(sightings: DataFrame) -> DataFrame:
     latest = F.max(F.struct("last_ts", F.col("stack").isNull().alias("has_left"), "stack"))
@@ -57,10 +63,23 @@ def _bursts(new_lifts: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _join_sessions(sessions: DataFrame, gap: int) -> DataFrame:
-    """Join sessions that lie within `gap` of each other. A heavy key is scanned in spans of time, side by side."""
+def _as_sessions(new_lifts: DataFrame, gap: int) -> DataFrame:
+    """Each lift as a session of its own. Only those of heavy keys are worth a shuffle that makes them bursts."""
+    singles = new_lifts.select(
+        "item_key",
+        F.col("exec_ts").alias("session_start"),
+        F.col("exec_ts").alias("session_end"),
+        F.lit(1).cast("long").alias("lifts"),
+        F.array("stack").alias("stack_codes"),
+    )
+    heavy = find_heavy_keys(new_lifts, "item_key")
+    if not heavy:
+        return singles
+    return singles.where(~heavy.matches()).unionByName(materialize(_bursts(new_lifts.where(heavy.matches()), gap)))
+
+
+def _join_in_pieces(sessions: DataFrame, gap: int, pieces: Pieces | None) -> DataFrame:
     key, order = ["item_key"], ["session_start", "session_end"]
-    pieces = time_pieces(sessions, "item_key", "session_start")
     scanned = with_running(sessions, key, order, pieces, reach=max_before(F.col("session_end")))
     opens = F.col("reach").isNull() | (F.col("session_start") > F.col("reach") + duration(gap))
     marked = scanned.withColumn("continues", ~opens).drop("reach")
@@ -80,6 +99,18 @@ def _join_sessions(sessions: DataFrame, gap: int) -> DataFrame:
     )
 
 
+def _join_sessions(sessions: DataFrame, gap: int) -> DataFrame:
+    """Join sessions that lie within `gap` of each other.
+
+    Ordinary keys need a single shuffle. A heavy key is scanned in spans of time, side by side, which needs three.
+    """
+    pieces = time_pieces(sessions, "item_key", "session_start")
+    if pieces is None:
+        return _join_in_pieces(sessions, gap, None)
+    ordinary, heavy = sessions.where(~pieces.split), sessions.where(pieces.split)
+    return _join_in_pieces(ordinary, gap, None).unionByName(_join_in_pieces(heavy, gap, pieces))
+
+
 def stream_handling_sessions(
     history: DataFrame, target: StreamTarget, gap: int = SESSION_GAP, keys_per_part: int = KEYS_PER_PART
 ) -> StreamingQuery:
@@ -87,13 +118,14 @@ def stream_handling_sessions(
 
     Spark's session windows emit a session only once a watermark has closed it. Here new lifts are
     joined with the stored sessions instead, so open sessions show and a late lift can bridge two.
+    The lifts are stored with the sessions, and a batch finds its repeats among those of its own times.
     """
 
-    def apply(new_lifts: DataFrame, update: Update) -> None:
-        bursts = _bursts(new_lifts, gap)
-        merge_by_key(update, HANDLING_SESSIONS, bursts, lambda rows: _join_sessions(rows, gap), keys_per_part)
+    def apply(lifts: DataFrame, update: Update) -> None:
+        new = _as_sessions(update.append_unseen(COUNTED_LIFTS, lifts, time_slot("exec_ts", LIFT_PART_TIME)), gap)
+        merge_by_key(update, HANDLING_SESSIONS, new, partial(_join_sessions, gap=gap), keys_per_part, reduced=True)
 
-    return target.maintain(HANDLING_SESSIONS, first_sightings(positions(history).dropna()), apply)
+    return target.maintain(HANDLING_SESSIONS, positions(history).dropna(), apply)
 
 
 def count_session_stacks(sessions: DataFrame) -> DataFrame:
