@@ -13,6 +13,7 @@ from tests.llm.builders import ODD_ROWS, documents, prose, words_of
 from yardflow.llm import language_model
 from yardflow.llm.language_model import score_documents, train_language_model
 from yardflow.llm.maxent import Learner, MaxEnt
+from yardflow.sources import scratch
 
 
 def bracketed(seed):
@@ -98,3 +99,11 @@ def test_every_symbol_of_a_deep_tree_has_its_own_share_of_one():
 def test_the_tables_keep_growing_with_the_corpus():
     bits = [language_model.table_bits(10**power) for power in range(6, 13)]
     assert bits == sorted(set(bits))
+
+
+def test_training_leaves_one_encoded_copy_of_the_texts_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "BROADCAST_WORDS", 20)
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    train_language_model(documents(spark, [(key, prose(key)) for key in range(30)]), rounds=1)
+    stored = [spark.read.parquet(str(path)).columns for path in tmp_path.glob("*/rows")]
+    assert sum("symbols" in columns for columns in stored) == 1

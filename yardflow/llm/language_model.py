@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -28,7 +28,7 @@ from yardflow.llm.tasks import Columns, map_batches, map_partitions, map_texts,
 from yardflow.llm.words import Words
 from yardflow.operators.relational import literal_table
 from yardflow.operators.skew import find_heavy_keys, salted_join
-from yardflow.sources.scratch import materialize
+from yardflow.sources.scratch import materialize, materialize_only
 
 ENDING_BYTES = 2
 
@@ -109,8 +109,12 @@ def _number_words(counts: DataFrame, alphabet: Alphabet) -> tuple[DataFrame, lis
     words = counts.join(F.broadcast(listed), "word", "left").select("word", "uses", entry)
     sizes = sorted(words.groupBy("entry", "uses").count().collect())
     sizes += [(unseen, 0, 1) for unseen in range(len(alphabet.shortlist), len(alphabet.groups))]
-    numbered = with_offsets(words, ["entry", "uses", "word"], F.lit(1))
-    numbered = materialize(numbered.select("word", "uses", F.col("offset").alias("symbol")))
+
+    def with_symbols() -> DataFrame:
+        ordered = with_offsets(words, ["entry", "uses", "word"], F.lit(1))
+        return ordered.select("word", "uses", F.col("offset").alias("symbol"))
+
+    numbered = materialize_only(counts.sparkSession, with_symbols)
     return numbered, [(alphabet.groups[entry], uses + 1, size) for entry, uses, size in sizes]
 
 
@@ -118,8 +122,9 @@ def _untrained_model(docs: DataFrame, width: int, hash_bits: int | None) -> Lang
     if width < 2 or width % 2:
         raise ValueError("width must be even and positive")
     groups = width**2 // 2
-    counts = map_texts(docs, partial(_count_words, groups), "word binary, ending int, uses long")
-    counts = materialize(counts.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("uses").alias("uses")))
+    by_chunk = map_texts(docs, partial(_count_words, groups), "word binary, ending int, uses long")
+    totals = by_chunk.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("uses").alias("uses"))
+    counts = materialize_only(docs.sparkSession, lambda: totals)
     words, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("uses"), F.lit(0))).first()
     alphabet = _alphabet(counts, width**2, groups)
     counts, bands = _number_words(counts, alphabet)
@@ -149,8 +154,7 @@ def _encode_frequent(shared: Broadcast[pa.Table], words: int, endings: int, text
     return packed, lists_of(spelt.filter(rare), tokens.sum_per_text(rare).astype(np.int64))
 
 
-def _encode(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each row's `doc_id`, its packed `symbols`, and the symbols `found` for its rarer words, by their `places`."""
+def _look_up_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
     frequent = most_used(model.counts, BROADCAST_WORDS).select(["word", "symbol"]).combine_chunks()
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
     encode = partial(_encode_frequent, shared, model.words, model.alphabet.endings)
@@ -163,7 +167,14 @@ def _encode(docs: DataFrame, model: LanguageModel) -> DataFrame:
     known = salted_join(rare, model.counts.select("word", "symbol"), ["word"], heavy).select("row", "place", "symbol")
     known = known.repartition("row").groupBy("row").agg(F.collect_list(F.struct("place", "symbol")).alias("known"))
     found = F.col("known.place").alias("places"), F.col("known.symbol").alias("found")
-    return materialize(texts.join(known, "row", "left").select("doc_id", "symbols", *found))
+    # Stored first, so that the shuffles of the words are gone before that of the texts is written.
+    by_row = materialize_only(docs.sparkSession, lambda: known.select("row", *found))
+    return texts.join(by_row.hint("merge"), "row", "left").select("doc_id", "symbols", "places", "found")
+
+
+def _encode(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each row's `doc_id`, its packed `symbols`, and the symbols `found` for its rarer words, by their `places`."""
+    return materialize_only(docs.sparkSession, partial(_look_up_words, docs, model))
 
 
 def _symbol_chunks(words: int, endings: int, batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -180,16 +191,18 @@ def _symbol_chunks(words: int, endings: int, batch: pa.RecordBatch) -> Iterator[
 
 
 def _train_replica(
-    shared: Broadcast[MaxEnt], words: int, endings: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast[MaxEnt], words: int, endings: int, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     """Learn from a partition, and emit the change of the weights, in half precision, and the tokens behind it."""
+    # A reused worker still holds the buffers in which it counted and encoded words.
+    pa.default_memory_pool().release_unused()
     learner, learnt = Learner(shared.value), 0
     for _, symbols, sizes in (chunk for batch in batches for chunk in _symbol_chunks(words, endings, batch)):
         learner.learn(symbols, sizes)
         learnt += len(symbols)
     if learnt:
-        shards = (np.array_split(model.weights.ravel(), SHARDS) for model in (shared.value, learner.model))
-        for shard, (before, after) in enumerate(zip(*shards, strict=True)):
+        pieces = (np.array_split(model.weights.ravel(), shards) for model in (shared.value, learner.model))
+        for shard, (before, after) in enumerate(zip(*pieces, strict=True)):
             yield [shard], [learnt], [(after - before).astype(np.float16).tobytes()]
 
 
@@ -204,29 +217,29 @@ def _average_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield [shard], [tokens], [(change / tokens).astype(np.float16).tobytes()]
 
 
-def _train_round(texts: DataFrame, replicas: int, model: LanguageModel) -> MaxEnt:
-    """Let replicas of the model learn from their shares of the encoded texts, and average them."""
+def _train_round(texts: DataFrame, replicas: int, model: LanguageModel) -> None:
+    """Let replicas learn from their shares of the encoded texts, and add their mean change to the model's weights."""
     maxent, layout = model.maxent, "shard int, tokens long, change binary"
     shared = texts.sparkSession.sparkContext.broadcast(maxent)
-    train = partial(_train_replica, shared, model.words, model.alphabet.endings)
+    train = partial(_train_replica, shared, model.words, model.alphabet.endings, SHARDS)
     changes = map_partitions(texts.coalesce(replicas), train, layout)
     while replicas > 1:
         replicas = -(-replicas // REPLICAS_PER_SUM)
         teams = changes.withColumn("team", F.spark_partition_id() % replicas)
         teams = teams.repartition(SHARDS * replicas, "shard", "team").drop("team")
         changes = map_partitions(teams, _average_changes, layout)
-    means = [np.frombuffer(change, np.float16) for _, _, change in sorted(changes.collect())]
+    means = materialize_only(texts.sparkSession, lambda: changes)
     shared.destroy()
-    if not means:
-        return maxent
-    return replace(maxent, weights=maxent.weights + np.concatenate(means).reshape(maxent.weights.shape))
+    # In place and shard by shard, so that this process never holds a second copy of the tables.
+    shards = np.array_split(maxent.weights.ravel(), SHARDS)
+    for shard, _, change in means.toLocalIterator():
+        shards[shard] += np.frombuffer(change, np.float16)
 
 
 def _train(texts: DataFrame, model: LanguageModel, rounds: int, seed: int) -> LanguageModel:
     replicas = 1 + model.tokens // (rounds * TOKENS_PER_REPLICA)
     for turn in range(rounds):
-        dealt = texts.where(lot("doc_id", seed) % rounds == turn)
-        model = replace(model, maxent=_train_round(dealt, replicas, model))
+        _train_round(texts.where(lot("doc_id", seed) % rounds == turn), replicas, model)
     return model
 
 
