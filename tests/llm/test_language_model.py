@@ -2,7 +2,9 @@
 
 import itertools
 import math
+import pickle
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +12,8 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.builders import ODD_ROWS, documents, prose, words_of
-from yardflow.llm import language_model
+from yardflow.llm import language_model, maxent
+from yardflow.llm.arrays import run_members, scramble, sort_with_order
 from yardflow.llm.language_model import score_documents, train_language_model
 from yardflow.llm.maxent import Learner, MaxEnt
 from yardflow.sources import scratch
@@ -96,6 +99,83 @@ def test_every_symbol_of_a_deep_tree_has_its_own_share_of_one():
     assert (10 ** by_token[1::2].reshape(len(symbols), -1)).sum(axis=1) == pytest.approx(1, abs=1e-5)
 
 
+def deep_model(hash_bits):
+    """An untrained model of 2,000 symbols, whose paths differ in length."""
+    bands = [(0, 50, 1), (1, 9, 2), (1, 3, 5), (1, 2, 37), (5, 2, 700), (9, 1, 1_255)]
+    groups, masses, sizes = np.array(bands).T
+    return MaxEnt.from_masses(np.bincount(groups, masses * sizes, 16).reshape(4, 4), hash_bits, bands)
+
+
+def plain_softmaxes(model, symbols, per_text, tokens):
+    """For every choice of the `tokens`: its owner, its rows table by table, its probabilities and its target."""
+    blocks, (_, place), golden = model.tree.blocks(symbols), run_members(per_text), np.uint64(0x9E3779B97F4A7C15)
+    owner, softmax, prior, target = np.hstack(model.tree.paths(symbols[tokens], blocks[tokens]))
+    scores, rows, first_row = model.tree.priors[prior], [], 0
+    of_groups = model.tree.groups[blocks], maxent.GROUP_HASH_BITS, 2 * len(symbols[tokens])
+    for values, bits, served in (symbols, model.hash_bits, len(owner)), of_groups:
+        for distances in maxent.CONTEXTS:
+            context = np.zeros(len(values), np.uint64)
+            for distance in distances:
+                earlier = np.where(place >= distance, np.roll(values, distance), -1)
+                context = scramble(context + earlier.view(np.uint64) + golden)
+            hashed = (context[tokens][owner] + softmax.view(np.uint64)) * golden >> (64 - bits)
+            rows.append(first_row + hashed.view(np.int64)[:served])
+            scores[:served] += model.weights[rows[-1]]
+            first_row += 1 << bits
+    odds = np.exp(scores.clip(-maxent.MAX_LOGIT, maxent.MAX_LOGIT))
+    return owner, rows, odds / odds.sum(axis=1, keepdims=True), target
+
+
+@pytest.mark.parametrize("hash_bits", [4, 16])
+@pytest.mark.parametrize("per_text", [[1], [2, 1, 3_000, 3, 17_001]])
+def test_learning_and_scoring_in_tiles_equal_plain_gradient_descent(hash_bits, per_text):
+    per_text, symbols = np.array(per_text), np.random.default_rng(0).zipf(1.2, sum(per_text)) % 2_000
+    plain, batches = deep_model(hash_bits), -(-len(symbols) // maxent.BATCH_TOKENS)
+    learner, uses = Learner(plain), np.full(len(plain.weights), maxent.PRIOR_USES)
+    learner.learn(symbols, per_text)
+    for batch in range(batches):
+        _, by_table, error, target = plain_softmaxes(plain, symbols, per_text, slice(batch, None, batches))
+        error[np.arange(len(target)), target] -= 1
+        for rows in by_table:
+            hits = np.bincount(rows, minlength=len(uses))
+            uses += hits
+            rates = maxent.LEARNING_RATE / (np.sqrt(uses[rows]) + maxent.LEARNING_RATE * hits[rows])
+            np.subtract.at(plain.weights, rows, rates[:, None] * error[: len(rows)])
+    np.testing.assert_allclose(learner.model.weights, plain.weights, atol=1e-5)
+
+    owner, _, probabilities, target = plain_softmaxes(learner.model, symbols, per_text, slice(None))
+    expected = np.bincount(owner, np.log10(probabilities[np.arange(len(target)), target]))
+    np.testing.assert_allclose(learner.model.log10_probabilities(symbols, per_text), expected, atol=1e-5)
+
+
+@pytest.mark.parametrize("largest", [5, 2**22, 2**40, 2**62])
+def test_sorting_with_positions_equals_a_stable_argsort(largest):
+    values = np.random.default_rng(0).choice([0, 1, largest - 1, largest], 1_000)
+    ascending, order = sort_with_order(values)
+    assert order.tolist() == np.argsort(values, kind="stable").tolist()
+    assert ascending.tolist() == sorted(values.tolist())
+
+
+def test_weights_begin_on_a_cache_line_in_learners_and_after_travelling():
+    learner = Learner(deep_model(16))
+    learner.learn(np.arange(2_000), np.array([2_000]))
+    received = pickle.loads(pickle.dumps(learner.model, pickle.HIGHEST_PROTOCOL))
+    assert np.array_equal(received.weights, learner.model.weights)
+    assert [model.weights.ctypes.data % 64 for model in (learner.model, received)] == [0, 0]
+
+
+def test_the_contexts_of_a_long_text_are_not_all_held_at_once():
+    learner, symbols = Learner(deep_model(10)), np.arange(500_000) % 2_000
+    tracemalloc.start()
+    try:
+        learner.learn(symbols, np.array([len(symbols)]))
+        learner.model.log10_probabilities(symbols, np.array([len(symbols)]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 90 * len(symbols)
+
+
 def test_the_tables_keep_growing_with_the_corpus():
     bits = [language_model.table_bits(10**power) for power in range(6, 13)]
     assert bits == sorted(set(bits))

@@ -42,6 +42,23 @@ def bounded_slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
 
 
+def sort_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whole numbers, none negative, in stable ascending order, and the position that each came from.
+
+    Sorting them with their positions in the low bits is several times faster than a stable `argsort`.
+    """
+    shift = len(values).bit_length()
+    bits = shift + int(values.max(initial=0)).bit_length()
+    if bits > 63:
+        order = np.argsort(values, kind="stable")
+        return values[order], order
+    keys = values.astype(np.uint32 if bits <= 32 else np.int64)
+    keys <<= shift
+    keys |= np.arange(len(keys), dtype=keys.dtype)
+    keys.sort()
+    return (keys >> shift).astype(np.int64, copy=False), (keys & (1 << shift) - 1).astype(np.int64, copy=False)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit values: the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -13,11 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from yardflow.llm.arrays import offsets_of
+from yardflow.llm.arrays import offsets_of, sort_with_order
 
 # A run of consecutive symbols: their group, the mass of each, and their number.
 Band = tuple[int, int, int]
 
+# Choices, in the order of their symbols: whose each is, a number for its softmax, its priors and its target.
+Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+GROUP_LEVELS = 2
 MAX_LOGIT = 30.0
 
 
@@ -31,6 +35,12 @@ def _blocks(bands: Iterable[Band], width: int) -> Iterator[tuple[int, int, int]]
             depth += 1
 
 
+def _divide(values: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like `np.divmod`, which lacks the fast loop that `//` has for a single divisor."""
+    quotients = values // divisor
+    return quotients, values - quotients * divisor
+
+
 @dataclass(frozen=True)
 class ClassTree:
     """Node n chooses among the slots from n * width on, and hangs in slot `parents[n]`. Node 0 is the root.
@@ -79,30 +89,36 @@ class ClassTree:
         return self.priors.shape[1]
 
     def blocks(self, symbols: np.ndarray) -> np.ndarray:
-        """The block of each symbol."""
-        return np.searchsorted(self.starts, symbols, side="right") - 1
+        """The block of each symbol. They are searched in order, so that one search finds the next one's memory."""
+        (ascending, order), blocks = sort_with_order(symbols), np.empty(len(symbols), np.int64)
+        blocks[order] = np.searchsorted(self.starts[1:], ascending, side="right")
+        return blocks
 
-    def paths(self, symbols: np.ndarray, blocks: np.ndarray) -> list[np.ndarray]:
-        """Every choice on the way to the symbols: whose it is, a number for its softmax, its priors and its target.
+    def paths(self, symbols: np.ndarray, blocks: np.ndarray) -> list[Level]:
+        """Every choice on the way to the symbols. No level has two choices of one symbol.
 
         The choices of all symbols' classes and groups come first, and those within groups after them.
         """
         width, everyone = self.width, np.arange(len(symbols))
-        classes, members = np.divmod(self.groups[blocks], width)
+        classes, members = _divide(self.groups[blocks], width)
         root = np.zeros_like(classes)
         steps = [(everyone, root, root, classes), (everyone, classes + 1, classes + 1, members)]
 
         owner, slot = everyone, self.slots[blocks]
         while len(below := np.flatnonzero(slot >= width * (width + 1))):
-            owner, (node, target) = owner[below], np.divmod(slot[below], width)
+            owner, (node, target) = owner[below], _divide(slot[below], width)
             steps.append((owner, node, node, target))
             slot = self.parents[node]
 
-        depths, offsets = self.depths[blocks], symbols - self.starts[blocks]
+        depths = self.depths[blocks]
+        owner = np.flatnonzero(depths > 0)
+        depths, offsets = depths[owner], symbols[owner] - self.starts[blocks[owner]]
         for level in range(depths.max(initial=0)):
-            owner, span = np.flatnonzero(depths > level), width**level
-            within = offsets[owner] % (span * width)
+            span = width**level
+            _, within = _divide(offsets, span * width)
             # No two nodes have their second slot begin at the same symbol, so that names a node inside a block.
             name = len(self.priors) + symbols[owner] - within + span
             steps.append((owner, name, np.full(len(owner), len(self.priors) - 1), within // span))
-        return [np.concatenate(column) for column in zip(*steps, strict=True)]
+            deeper = np.flatnonzero(depths > level + 1)
+            owner, depths, offsets = owner[deeper], depths[deeper], offsets[deeper]
+        return steps

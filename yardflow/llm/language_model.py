@@ -246,8 +246,9 @@ def _train(texts: DataFrame, model: LanguageModel, rounds: int, seed: int) -> La
 def _score_texts(shared: Broadcast[MaxEnt], words: int, endings: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     maxent = shared.value
     for rows, symbols, sizes in _symbol_chunks(words, endings, batch):
-        log_counts = np.log10(maxent.tree.masses[maxent.tree.blocks(symbols)])
-        by_token = (symbols < words).astype(np.int64), log_counts, maxent.log10_probabilities(symbols, sizes)
+        blocks = maxent.tree.blocks(symbols)
+        log_counts = np.log10(maxent.tree.masses[blocks])
+        by_token = (symbols < words).astype(np.int64), log_counts, maxent.log10_probabilities(symbols, sizes, blocks)
         yield batch["doc_id"][rows], sizes, *(np.add.reduceat(values, offsets_of(sizes)[:-1]) for values in by_token)
 
 

@@ -8,14 +8,16 @@ of table rows, found by hashing n-gram and skip contexts (Mikolov, Deoras, Povey
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from yardflow.llm.arrays import run_members, scramble
-from yardflow.llm.class_tree import MAX_LOGIT, Band, ClassTree
+from yardflow.llm.arrays import offsets_of, scramble
+from yardflow.llm.class_tree import GROUP_LEVELS, MAX_LOGIT, Band, ClassTree, Level
 
 # The distances back of the symbols that make up each feature: a bigram, a trigram and two skip-grams.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
@@ -28,36 +30,60 @@ LEARNING_RATE = 0.5
 # A row's step shrinks with the root of its uses, as if it had had this many before training began.
 PRIOR_USES = 16
 
+# These only keep the work inside the processor's caches: paths are found for several batches'
+# worth of tokens at once, and weights are fetched for a tile of softmaxes at a time.
+BATCHES_AT_ONCE = 8
+TILE_SOFTMAXES = 2048
+CACHE_LINE_BYTES = 64
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_REACH = max(map(max, CONTEXTS))
 
 
 class Choices(NamedTuple):
-    """The softmaxes of a batch of `tokens`: the `owner` of each in the batch, its `probabilities` and its `target`.
+    """Some softmaxes: the table `rows` behind them, context by context, and the `prior` and `target` of each.
 
-    `rows` has the table rows behind them, context by context. Contexts of groups serve only the leading softmaxes.
+    `group_rows` serve only the leading softmaxes.
     """
 
-    tokens: slice
-    owner: np.ndarray
-    rows: list[np.ndarray]
-    probabilities: np.ndarray
+    rows: np.ndarray
+    group_rows: np.ndarray
+    prior: np.ndarray
     target: np.ndarray
 
 
-def _contexts(symbols: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """A hash for each context (rows) of each token. A symbol of its own stands before every text."""
-    contexts = np.zeros((len(CONTEXTS), len(symbols)), np.uint64)
-    for context, distances in zip(contexts, CONTEXTS, strict=True):
-        for distance in distances:
-            earlier = np.where(place >= distance, np.roll(symbols, distance), -1)
-            context[:] = scramble(context + earlier.view(np.uint64) + _GOLDEN)
-    return contexts
+def _aligned_zeros(*shape: int) -> np.ndarray:
+    """An array that begins on a cache line, so that a row of 16 lies in one line and not in two."""
+    cells = np.zeros(math.prod(shape) + CACHE_LINE_BYTES, np.float32)
+    first = -cells.ctypes.data % CACHE_LINE_BYTES // cells.itemsize
+    return cells[first : first + math.prod(shape)].reshape(shape)
+
+
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view with each row as one element, which numpy scatters faster."""
+    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
+
 
+def _prefetch(table: np.ndarray, rows: np.ndarray) -> None:
+    """Read one cell of each row. In so tight a loop the processor waits for many rows at once, not for each in turn."""
+    table.take(rows * table.shape[1], mode="wrap")
 
-def _rows(contexts: np.ndarray, softmax: np.ndarray, bits: int, first_row: int) -> np.ndarray:
-    """The row of each context and softmax, in tables of 2 ** `bits` rows that lie end to end."""
-    hashed = (contexts + softmax.view(np.uint64)) * _GOLDEN >> (64 - bits)
-    return hashed.view(np.int64) + (first_row + (np.arange(len(CONTEXTS))[:, None] << bits))
+
+def _contexts(spaced: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A hash for each context (rows) of the tokens at these `places` among the `spaced` symbols."""
+    earlier = {distance: spaced[places - distance].view(np.uint64) + _GOLDEN for distance in range(1, _REACH + 1)}
+    hashes = {(distance,): scramble(symbols) for distance, symbols in earlier.items()}
+    for distances in CONTEXTS:
+        for known in range(1, len(distances)):
+            hashes[distances[: known + 1]] = scramble(hashes[distances[:known]] + earlier[distances[known]])
+    return np.stack([hashes[distances] * _GOLDEN for distances in CONTEXTS])
+
+
+def _rows(contexts: np.ndarray, softmax: np.ndarray, bits: int) -> np.ndarray:
+    """Turn the `contexts` of each softmax, in place, into rows of tables of 2 ** `bits` rows."""
+    contexts += softmax.view(np.uint64) * _GOLDEN
+    contexts >>= 64 - bits
+    return contexts.view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -80,66 +106,170 @@ class MaxEnt:
         if bands is None:
             bands = ((group, mass, 1) for group, mass in enumerate(masses.flat))
         rows = (len(CONTEXTS) << hash_bits) + (len(CONTEXTS) << GROUP_HASH_BITS)
-        return cls(ClassTree.of(masses, bands), np.zeros((rows, len(masses)), np.float32), hash_bits)
+        return cls(ClassTree.of(masses, bands), _aligned_zeros(rows, len(masses)), hash_bits)
+
+    @classmethod
+    def from_weights(cls, tree: ClassTree, weights: np.ndarray, hash_bits: int) -> MaxEnt:
+        """A model with its own, aligned copy of the weights."""
+        own = _aligned_zeros(*weights.shape)
+        own[:] = weights
+        return cls(tree, own, hash_bits)
 
-    def choices(self, symbols: np.ndarray, per_text: np.ndarray) -> Iterator[Choices]:
-        """Predict the path to each symbol, batch by batch, for texts of `per_text` symbols that lie end to end.
+    def __reduce__(self) -> tuple:
+        """Keep the weights aligned in the workers that receive the model."""
+        return self.from_weights, (self.tree, self.weights, self.hash_bits)
 
-        A batch takes every so-manyth token, so that no single text dominates it.
-        """
-        width, blocks, (_, place) = self.tree.width, self.tree.blocks(symbols), run_members(per_text)
-        of_symbols, of_groups = _contexts(symbols, place), _contexts(self.tree.groups[blocks], place)
-        batches, group_tables = -(-len(symbols) // BATCH_TOKENS), len(CONTEXTS) << self.hash_bits
-        for batch in range(batches):
-            tokens = slice(batch, None, batches)
-            owner, softmax, prior, target = self.tree.paths(symbols[tokens].copy(), blocks[tokens].copy())
-            leading = np.tile(of_groups[:, tokens], 2)
-            rows = [
-                *_rows(of_symbols[:, tokens].take(owner, axis=1), softmax, self.hash_bits, 0),
-                *_rows(leading, softmax[: leading.shape[1]], GROUP_HASH_BITS, group_tables),
-            ]
-            scores = self.tree.priors.take(prior, axis=0)
-            for own_rows in rows:
-                scores[: len(own_rows)] += self.weights.take(own_rows, axis=0)
-            np.exp(scores.clip(-MAX_LOGIT, MAX_LOGIT, out=scores), out=scores)
-            scores /= (scores @ np.ones(width, np.float32))[:, None]
-            yield Choices(tokens, owner, rows, scores, np.arange(len(target)) * width + target)
-
-    def log10_probabilities(self, symbols: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-        """The probability of each symbol, given those before it in its text."""
-        result = np.zeros(len(symbols))
-        for tokens, owner, _, probabilities, target in self.choices(symbols, per_text):
-            result[tokens] = np.bincount(owner, np.log10(probabilities.take(target), dtype=float))
+    def tables(self, values: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Views of the weights, or of other values for their rows, as the tables of symbols and those of groups."""
+        of_symbols, of_groups = np.split(values, [len(CONTEXTS) << self.hash_bits])
+        return np.split(of_symbols, len(CONTEXTS)), np.split(of_groups, len(CONTEXTS))
+
+    def choices(self, steps: Level, of_symbols: np.ndarray, of_groups: np.ndarray, leading: int) -> Choices:
+        """The softmaxes at these `steps` of paths, given the tokens' contexts. The `leading` ones lead to a group."""
+        owner, softmax, prior, target = steps
+        rows = _rows(of_symbols.take(owner, axis=1, mode="wrap"), softmax, self.hash_bits)
+        group_rows = _rows(of_groups.take(owner[:leading], axis=1, mode="wrap"), softmax[:leading], GROUP_HASH_BITS)
+        return Choices(rows, group_rows, prior, target)
+
+    def log10_probabilities(
+        self, symbols: np.ndarray, per_text: np.ndarray, blocks: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The probability of each symbol, given those before it in its text. Known `blocks` are not searched again."""
+        texts = _Texts(self.tree, symbols, per_text, self.tree.blocks(symbols) if blocks is None else blocks)
+        predictor, result = _Predictor(self), np.zeros(len(symbols))
+        for first in range(0, len(symbols), BATCHES_AT_ONCE * BATCH_TOKENS):
+            tokens = slice(first, first + BATCHES_AT_ONCE * BATCH_TOKENS)
+            levels, *contexts = texts.paths_and_contexts(tokens)
+            for depth, steps in enumerate(levels):
+                tiles = predictor.tiles(self.choices(steps, *contexts, len(steps[0]) if depth < GROUP_LEVELS else 0))
+                shares = np.concatenate([odds.take(targets) / totals for _, odds, totals, targets in tiles])
+                result[tokens][steps[0]] += np.log10(shares, dtype=float)
         return result
 
 
+class _Texts:
+    """Texts of `per_text` symbols that lie end to end."""
+
+    def __init__(self, tree: ClassTree, symbols: np.ndarray, per_text: np.ndarray, blocks: np.ndarray) -> None:
+        self._tree, self._symbols, self._blocks = tree, symbols, blocks
+        # The symbols and their groups, with a symbol of its own before every text as far back as contexts reach.
+        self._places = np.arange(len(symbols)) + np.repeat(_REACH * np.arange(1, len(per_text) + 1), per_text)
+        self._spaced = np.full((2, len(symbols) + _REACH * len(per_text)), -1)
+        self._spaced[0][self._places], self._spaced[1][self._places] = symbols, tree.groups[blocks]
+
+    def paths_and_contexts(self, tokens: slice | np.ndarray) -> tuple[list[Level], np.ndarray, np.ndarray]:
+        """The levels of these tokens' paths, their contexts of symbols, and their contexts of groups."""
+        levels, places = self._tree.paths(self._symbols[tokens], self._blocks[tokens]), self._places[tokens]
+        return levels, _contexts(self._spaced[0], places), _contexts(self._spaced[1], places)
+
+
+class _Predictor:
+    """Computes softmaxes in small buffers that each tile overwrites. `fetched` has the weights of a tile's `rows`."""
+
+    def __init__(self, model: MaxEnt) -> None:
+        self._priors, width = model.tree.priors, model.tree.width
+        self._tables, self._group_tables = model.tables(model.weights)
+        self._odds, self._spare, *self.fetched = _aligned_zeros(2 + len(CONTEXTS), TILE_SOFTMAXES, width)
+        self._ones, self._row_starts = np.ones(width, np.float32), np.arange(TILE_SOFTMAXES) * width
+
+    def tiles(self, choices: Choices) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each tile: its softmaxes, their odds, the totals of those, and the cells of the targets among them."""
+        for first in range(0, len(choices.prior), TILE_SOFTMAXES):
+            size = min(TILE_SOFTMAXES, len(choices.prior) - first)
+            tile, leading = slice(first, first + size), min(size, choices.group_rows.shape[1] - first)
+            # No index is ever clipped. In its default mode, `take` would copy the rows twice.
+            odds = self._priors.take(choices.prior[tile], 0, self._odds[:size], "clip")
+            for context, table in enumerate(self._tables):
+                rows = choices.rows[context, tile]
+                _prefetch(table, rows)
+                odds += table.take(rows, 0, self.fetched[context][:size], "clip")
+            if leading > 0:
+                for context, table in enumerate(self._group_tables):
+                    odds[:leading] += table.take(choices.group_rows[context, tile], 0, self._spare[:leading], "clip")
+            np.exp(odds.clip(-MAX_LOGIT, MAX_LOGIT, out=odds), out=odds)
+            yield tile, odds, odds @ self._ones, self._row_starts[:size] + choices.target[tile]
+
+
+def _cut(level: Level, edges: np.ndarray) -> Iterator[Level]:
+    """The parts of a level whose owners lie between consecutive `edges`."""
+    for start, stop in pairwise(level[0].searchsorted(edges).tolist()):
+        yield tuple(column[start:stop] for column in level)
+
+
+def _count_uses(uses: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add a batch's `rows` to their table's `uses`. Returns the rate of each, and how often the batch hits it."""
+    before = uses.take(rows, mode="wrap")
+    np.add.at(uses, rows, uses.dtype.type(1))
+    after = uses.take(rows, mode="wrap")
+    hits = (after - before).astype(np.float32)
+    # The last term damps a row that many tokens of one batch would push the same way.
+    return -LEARNING_RATE / (np.sqrt(after.astype(np.float32)) + LEARNING_RATE * hits), hits
+
+
+def _column_pairs(matrix: np.ndarray) -> np.ndarray:
+    """A view of the columns, two at a time as complex numbers, which halves the additions of a scatter."""
+    return matrix.view(np.complex64).T
+
+
+def _scatter(table: np.ndarray, rows: np.ndarray, rates: np.ndarray, error_pairs: np.ndarray) -> None:
+    """Add errors, given as `_column_pairs`, at their `rates` to `rows` that may repeat."""
+    rates = rates.astype(np.complex64)
+    _prefetch(table, rows)
+    for weights, error in zip(_column_pairs(table), error_pairs, strict=True):
+        np.add.at(weights, rows, error * rates)
+
+
 class Learner:
     """Trains a private copy of a model by stochastic gradient descent."""
 
     def __init__(self, model: MaxEnt) -> None:
-        self.model = replace(model, weights=model.weights.copy())
-        self._uses = np.full(len(model.weights), PRIOR_USES, np.int64)
+        self.model, width = MaxEnt.from_weights(model.tree, model.weights, model.hash_bits), model.tree.width
+        self._tables, self._group_tables = model.tables(self.model.weights)
+        self._uses, self._group_uses = model.tables(np.full(len(model.weights), PRIOR_USES, np.uint32))
+        self._predictor, self._ones = _Predictor(self.model), np.ones((2, width), np.float32)
+        self._padded, self._spare = _aligned_zeros(TILE_SOFTMAXES, 2), _aligned_zeros(TILE_SOFTMAXES, width)
+        self._errors = _aligned_zeros(0, width)
 
     def learn(self, symbols: np.ndarray, per_text: np.ndarray) -> None:
-        """Take one step for every batch of the texts."""
-        for _, _, rows, error, target in self.model.choices(symbols, per_text):
-            error.ravel()[target] -= 1
-            for own_rows in rows:
-                self._step(own_rows, error[: len(own_rows)])
-
-    def _step(self, rows: np.ndarray, error: np.ndarray) -> None:
-        weights, before = self.model.weights, self._uses.take(rows)
-        np.add.at(self._uses, rows, 1)
-        after = self._uses.take(rows)
-        hits = (after - before).astype(np.float32)
-        # The last term damps a row that many tokens of one batch would push the same way.
-        change = error * (-LEARNING_RATE / (np.sqrt(after.astype(np.float32)) + LEARNING_RATE * hits))[:, None]
-
-        # Only rows that occur several times need the slow scatter. As complex numbers it adds two weights at a time.
-        repeated, pairs = np.flatnonzero(hits > 1), weights.view(np.complex64)
-        cells = (rows[repeated] * pairs.shape[1])[:, None] + np.arange(pairs.shape[1])
-        np.add.at(pairs.ravel(), cells.ravel(), change.take(repeated, axis=0).view(np.complex64).ravel())
-        change[repeated] = 0
-        change += weights.take(rows, axis=0)
-        whole_row = np.dtype((np.void, weights.strides[0]))
-        weights.view(whole_row).put(rows, change.view(whole_row))
+        """Take one step for every batch. A batch takes every so-manyth token, so that no single text dominates it."""
+        texts = _Texts(self.model.tree, symbols, per_text, self.model.tree.blocks(symbols))
+        count = -(-len(symbols) // BATCH_TOKENS)
+        for first in range(0, count, BATCHES_AT_ONCE):
+            batches = [np.arange(batch, len(symbols), count) for batch in range(first, count)[:BATCHES_AT_ONCE]]
+            levels, *contexts = texts.paths_and_contexts(np.concatenate(batches))
+            edges = offsets_of([len(tokens) for tokens in batches])
+            cut = [_cut(level, edges) for level in levels]
+            for tokens, *own in zip(batches, *cut, strict=True):
+                steps = tuple(map(np.concatenate, zip(*own, strict=True)))
+                self._step(self.model.choices(steps, *contexts, GROUP_LEVELS * len(tokens)))
+
+    def _step(self, choices: Choices) -> None:
+        """Change a row that only one softmax reads while it is at hand, and the others when all have read them."""
+        rates, hits = zip(*map(_count_uses, self._uses, choices.rows), strict=True)
+        errors = self._predict_and_change(choices, [own * (count == 1) for own, count in zip(rates, hits, strict=True)])
+        for table, rows, own, count in zip(self._tables, choices.rows, rates, hits, strict=True):
+            shared = np.flatnonzero(count > 1)
+            _scatter(table, rows[shared], own[shared], _column_pairs(errors.take(shared, axis=0)).copy())
+        leading = _column_pairs(errors[: choices.group_rows.shape[1]]).copy()
+        for table, uses, rows in zip(self._group_tables, self._group_uses, choices.group_rows, strict=True):
+            _scatter(table, rows, _count_uses(uses, rows)[0], leading)
+
+    def _predict_and_change(self, choices: Choices, rates: list[np.ndarray]) -> np.ndarray:
+        """The errors of the softmaxes, after adding them to their `rows`. A repeated row must have the rate zero."""
+        if len(choices.prior) > len(self._errors):
+            self._errors = _aligned_zeros(2 * len(choices.prior), self.model.tree.width)
+        tables, changed = list(map(_whole_rows, self._tables)), _whole_rows(self._spare)
+        for tile, odds, totals, targets in self._predictor.tiles(choices):
+            error = np.divide(odds, self._spread(totals), out=self._errors[tile])
+            error.ravel()[targets] -= 1
+            for context, table in enumerate(tables):
+                change = self._spread(rates[context][tile])
+                change *= error
+                change += self._predictor.fetched[context][: len(change)]
+                table.put(choices.rows[context, tile], changed[: len(change)], "clip")
+        return self._errors[: len(choices.prior)]
+
+    def _spread(self, values: np.ndarray) -> np.ndarray:
+        """Fill each row of the spare buffer with its value. For rows this short, a product beats broadcasting."""
+        self._padded[: len(values), 0] = values
+        return np.matmul(self._padded[: len(values)], self._ones, out=self._spare[: len(values)])
